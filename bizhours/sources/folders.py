@@ -1,0 +1,39 @@
+"""The few file-system calls that Spark's readers and writers do not offer.
+
+They go through Hadoop, so they work on every store that Spark itself can reach.
+"""
+
+import re
+
+from pyspark.sql import SparkSession
+
+
+def _resolve(spark: SparkSession, path: str):
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at `path`."""
+    file_system, location = _resolve(spark, path)
+    return file_system.exists(location)
+
+
+def create(spark: SparkSession, path: str) -> None:
+    """Make a folder, along with any missing parents."""
+    file_system, location = _resolve(spark, path)
+    file_system.mkdirs(location)
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a folder to a path that does not exist yet."""
+    file_system, location = _resolve(spark, source)
+    if not file_system.rename(location, _resolve(spark, target)[1]):
+        raise OSError(f"could not move {source} to {target}")
+
+
+def finished_outputs(spark: SparkSession, parent: str) -> list[str]:
+    """Names of the folders in `parent` whose Spark write ran to its end."""
+    literal_parent = re.sub(r"([\\*?\[\]{}])", r"\\\1", parent)
+    file_system, markers = _resolve(spark, f"{literal_parent}/*/_SUCCESS")
+    return [marker.getPath().getParent().getName() for marker in file_system.globStatus(markers)]

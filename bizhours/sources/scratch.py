@@ -1,0 +1,34 @@
+"""Intermediate results, kept in the shared folder named by `spark.checkpoint.dir`."""
+
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def _shared_folder(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if configured:
+        return configured.rstrip("/")
+    if context.master.split("[")[0] != "local":
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="bizhours-"))
+    return context.getCheckpointDir()
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """An unused path under `<shared folder>/bizhours-<application id>`."""
+    application = f"bizhours-{spark.sparkContext.applicationId}"
+    return f"{_shared_folder(spark)}/{application}/{purpose}-{uuid.uuid4().hex}"
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute `rows` once, into a scratch table, and continue from there.
+
+    This cuts the lineage and survives the loss of executors. It also tells Spark the true size
+    of the rows, so they are broadcast in later joins only if they really are small.
+    """
+    path = scratch_folder(rows.sparkSession, "step")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
