@@ -4,12 +4,15 @@ They go through Hadoop, so they work on every store that Spark itself can reach.
 """
 
 import re
+import uuid
 
 from pyspark.sql import SparkSession
 
+_OWN_NAME = f"bizhours-{uuid.uuid4().hex}"
+
 
 def _resolve(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -25,6 +28,16 @@ def create(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
+def own_folder(spark: SparkSession, parent: str) -> str:
+    """This application's own folder in `parent`: made on first use, removed when it ends."""
+    path = f"{parent}/{_OWN_NAME}"
+    file_system, location = _resolve(spark, path)
+    if not file_system.exists(location):
+        file_system.mkdirs(location)
+        file_system.deleteOnExit(location)
+    return path
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename a folder to a path that does not exist yet."""
     file_system, location = _resolve(spark, source)
@@ -32,8 +45,11 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
-def finished_outputs(spark: SparkSession, parent: str) -> list[str]:
-    """Names of the folders in `parent` whose Spark write ran to its end."""
+def matching(spark: SparkSession, parent: str, pattern: str) -> list[str]:
+    """The paths below `parent` that match a glob pattern, relative to it and sorted."""
     literal_parent = re.sub(r"([\\*?\[\]{}])", r"\\\1", parent)
-    file_system, markers = _resolve(spark, f"{literal_parent}/*/_SUCCESS")
-    return [marker.getPath().getParent().getName() for marker in file_system.globStatus(markers)]
+    file_system, glob = _resolve(spark, f"{literal_parent}/{pattern}")
+    depth = pattern.count("/") + 1
+    found = file_system.globStatus(glob)
+    paths = (found[index].getPath().toString() for index in range(len(found)))
+    return sorted("/".join(path.split("/")[-depth:]) for path in paths)

@@ -74,10 +74,16 @@ def grid_cell(at: str, side_m: float) -> Column:
     return F.expr(f"struct({', '.join(f'floor({at}.{a} / {side_m}D) AS {a}' for a in AXES)})")
 
 
-def grid_cells_around(at: str, side_m: float) -> Column:
-    """The eight cubes that together hold everything within half a side of a position."""
-    corner = ", ".join(
-        f"floor({at}.{axis} / {side_m}D - 0.5D) + getbit(corner, {bit}) AS {axis}"
-        for bit, axis in enumerate(AXES)
+def grid_cells_around(at: str, reach_m: float, side_m: float) -> Column:
+    """The cubes that together hold everything within reach of a position.
+
+    There are at most eight if their side is at least twice the reach, and the larger they are,
+    the more often there is only one.
+    """
+    xs, ys, zs = (
+        f"sequence(floor(({at}.{a} - {reach_m}D) / {side_m}D),"
+        f" floor(({at}.{a} + {reach_m}D) / {side_m}D))"
+        for a in AXES
     )
-    return F.expr(f"transform(sequence(0, 7), corner -> struct({corner}))")
+    column = f"transform({zs}, z -> struct(x AS x, y AS y, z AS z))"
+    return F.expr(f"flatten(transform({xs}, x -> flatten(transform({ys}, y -> {column}))))")

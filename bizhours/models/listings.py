@@ -15,7 +15,7 @@ from bizhours.models.fitting import NEUTRAL_STARS, add_features, fit_probability
 from bizhours.operators.listings import add_weekly_measures, with_hours
 from bizhours.operators.reviews import latest_deliveries
 from bizhours.operators.skew import spread_join
-from bizhours.sources.scratch import materialize
+from bizhours.scratch import materialize
 from bizhours.sources.tables import replace_table
 
 

@@ -16,9 +16,10 @@ from bizhours.models.fitting import NEUTRAL_STARS, add_features, fit_probability
 from bizhours.operators.grouping import count_by
 from bizhours.operators.reviews import dated, latest_deliveries
 from bizhours.operators.skew import HotKeys
-from bizhours.sources.scratch import materialize
+from bizhours.scratch import materialize
 
 _YEAR_DAYS = 365.25
+_PRIOR_OUTCOMES = 8
 
 
 def _split_at(reviews: DataFrame, cutoff: date) -> DataFrame:
@@ -32,38 +33,48 @@ def predict_cool_reviews(reviews: DataFrame, cutoff: date) -> DataFrame:
     The model reads the whole text, its length and the rating, and how often earlier reviews by
     the same author and of the same business were cool. It sees no vote of a returned review.
     """
-    examples = materialize(
-        _split_at(reviews, cutoff)
-        .withColumn("words", F.array_distinct(words("text")))
-        .selectExpr(
-            "review_id",
-            "user_id",
-            "business_id",
-            "is_past",
-            "cool > 0 AS is_cool",
-            "IF(is_past, int(cool > 0), NULL) AS outcome",
-            "transform(words, word -> hash(word)) AS words",
-            "log1p(coalesce(length(text), 0)) AS text_length",
-            "double(size(words) = 0) AS lacks_text",
-            f"IF(stars BETWEEN 1 AND 5, stars, {NEUTRAL_STARS}D) AS rating",
-        )
+    split = _split_at(reviews, cutoff)
+    outcomes = split.selectExpr(
+        "review_id", "user_id", "business_id", "IF(is_past, int(cool > 0), NULL) AS outcome"
     )
-    (usual,) = examples.agg(F.expr("coalesce(avg(outcome), 0)")).first()
-    described = examples
+    numbers = {
+        "text_length": "log1p(coalesce(length(text), 0))",
+        "lacks_text": "double(coalesce(text, '') = '')",
+        "rating": f"IF(stars BETWEEN 1 AND 5, stars, {NEUTRAL_STARS}D)",
+        "author_record": "user_id_record",
+        "business_record": "business_id_record",
+    }
+    # The records are worked out on ids alone, so that the texts are shuffled only once.
+    described = split.join(_track_records(outcomes), "review_id").select(
+        "review_id",
+        "is_past",
+        F.expr("cool > 0 AS is_cool"),
+        words("text").alias("words"),
+        *(F.expr(f"{value} AS {name}") for name, value in numbers.items()),
+    )
+    examples = materialize(add_features(described, list(numbers), "words", buckets=2**14))
+    predict = fit_probability(examples.where("is_past"), "is_cool")
+    return predict(examples.where("NOT is_past")).select("review_id", "is_cool", "probability")
+
+
+def _track_records(outcomes: DataFrame) -> DataFrame:
+    """Per review, how far the known outcomes of its author and its business lie above the mean.
+
+    A review's own outcome is left out, and short records shrink towards 0.
+    """
+    outcomes = materialize(outcomes)
+    (mean,) = outcomes.agg(F.expr("coalesce(avg(outcome), 0)")).first()
+    others = f"""coalesce(
+        (excess - coalesce(outcome - {mean}D, 0))
+        / (seen - int(outcome IS NOT NULL) + {_PRIOR_OUTCOMES}), 0)"""
+    described = outcomes
     for key in ("user_id", "business_id"):
-        record = examples.groupBy(key).agg(
-            F.expr(f"sum(outcome - {usual}D) AS excess"), F.expr("count(outcome) AS seen")
+        records = outcomes.groupBy(key).agg(
+            F.expr(f"sum(outcome - {mean}D) AS excess"), F.expr("count(outcome) AS seen")
         )
-        # A training review's own outcome is taken out of the record that describes it.
-        others = f"""coalesce(
-            (excess - coalesce(outcome - {usual}D, 0)) / (seen - int(outcome IS NOT NULL) + 8), 0)"""
-        described = HotKeys.of(examples, [key]).join(described, record, "left")
+        described = HotKeys.of(outcomes, [key]).join(described, records, "left")
         described = described.withColumn(f"{key}_record", F.expr(others)).drop("excess", "seen")
-
-    numbers = ["text_length", "lacks_text", "rating", "user_id_record", "business_id_record"]
-    described = add_features(described, numbers, "words", buckets=2**14)
-    predict = fit_probability(described.where("is_past"), "is_cool")
-    return predict(described.where("NOT is_past")).select("review_id", "is_cool", "probability")
+    return described.select("review_id", "user_id_record", "business_id_record")
 
 
 def predict_stars(reviews: DataFrame, cutoff: date) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bizhours.operators.skew import HotKeys, spread_join
-from bizhours.sources.scratch import materialize
+from bizhours.scratch import materialize
 
 
 def connected_components(links: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from bizhours.operators.grouping import count_by, top_per_group
 from bizhours.operators.skew import HotKeys, spread_join
-from bizhours.sources.scratch import materialize
+from bizhours.scratch import materialize
 
 POPULAR_FROM = 200
 _PROFILE_LENGTH = 16

@@ -11,15 +11,16 @@ import math
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bizhours.functions import geo
 from bizhours.operators.grouping import count_by
 from bizhours.operators.skew import HotKeys, spread_join
-from bizhours.sources.scratch import materialize
+from bizhours.scratch import materialize
 
 CELL_CAPACITY = 256
+_BLOCK_REACHES = 5
 _REFINEMENT = 4
 _RESOLUTION_M = 1e-6
 
@@ -51,7 +52,7 @@ def nearest_within(
     visits = (
         probes.select("probe", *on, "latitude", "longitude", "at")
         .distinct()
-        .withColumn("cell", F.explode(geo.grid_cells_around("at", side)))
+        .withColumn("cell", F.explode(geo.grid_cells_around("at", reach, side)))
         .withColumn("bound", F.lit(reach))
     )
     sites = materialize(_sites(targets, on, others_only))
@@ -138,13 +139,14 @@ def neighbours_of_sparse(sparse: DataFrame, points: DataFrame, radius_m: float)
     place, then has a bounded number of them around it.
     """
     reach = geo.chord(radius_m)
+    side = _BLOCK_REACHES * reach
     around = sparse.select(
         F.expr("id AS sparse_id"),
         F.expr("at AS sparse_at"),
-        F.explode(geo.grid_cells_around("at", 2 * reach)).alias("block"),
+        F.explode(geo.grid_cells_around("at", reach, side)).alias("block"),
     )
     return (
-        spread_join(points.withColumn("block", geo.grid_cell("at", 2 * reach)), around, ["block"])
+        spread_join(points.withColumn("block", geo.grid_cell("at", side)), around, ["block"])
         .where("id != sparse_id")
         .where(geo.straight_distance("at", "sparse_at") <= reach)
         .drop("block", "sparse_at")
@@ -155,51 +157,64 @@ def proximity_links(points: DataFrame, radius_m: float, on: Sequence[str] = ())
     """Links `a`, `b` that connect the same ids as linking all points within the radius would.
 
     The points of a tight cell are all within reach of each other, so each is linked just to the
-    cell's leader. Two leaders are linked if any points of their cells are within reach.
+    cell's leader. Two leaders are linked if any points of their cells are within reach. A pair
+    of cells is settled by two known points that are, or by boxes that are not; the pairs left
+    open are split into pairs of ever smaller parts until they are settled too.
     """
     reach, side = geo.chord(radius_m), tight_cell_side(radius_m)
     cell = [*on, "cell"]
     points = points.select("id", "at", *on, geo.grid_cell("at", side).alias("cell"))
     cells = materialize(
-        points.groupBy(cell)
-        .agg(F.expr("min(struct(id, at)) AS leader"), geo.bounding_box("at").alias("box"))
-        .selectExpr(*cell, "leader.id AS leader", "cell AS part", "leader.at AS known", "box")
+        points.groupBy(cell).agg(
+            F.expr("min(id) AS leader"),
+            F.expr("min(id) != max(id) AS has_followers"),
+            *_outline(),
+        )
     )
-    members = spread_join(points, cells.select(*cell, "leader"), cell)
-    links = [members.selectExpr("id AS a", "leader AS b")]
-
-    # Each point is within reach of its leader, so leaders of touching cells are within three.
-    block_side = 2 * 3 * reach
-    left = cells.withColumn("block", F.explode(geo.grid_cells_around("known", block_side)))
-    right = cells.withColumn("block", geo.grid_cell("known", block_side))
-    pairs = _side(left, "a", [*on, "block"]).join(_side(right, "b", [*on, "block"]), [*on, "block"])
-    pairs = pairs.where("cell_a < cell_b")
+    leaders = cells.where("has_followers").select(*cell, "leader")
+    links = [spread_join(points, leaders, cell).selectExpr("id AS a", "leader AS b")]
 
-    same_cells = Window.partitionBy(*on, "cell_a", "cell_b")
+    pairs = _close_cells(cells.withColumn("part", F.col("cell")), reach, on)
     while True:
-        touching = geo.straight_distance("known_a", "known_b") <= reach + _RESOLUTION_M
-        pairs = materialize(
-            pairs.where(geo.distance_between_boxes("box_a", "box_b") <= reach).select(
-                *on,
-                *(f"{name}_{end}" for name in ("cell", "leader", "part") for end in "ab"),
-                F.max(touching).over(same_cells).alias("is_linked"),
-            )
-        )
+        pairs = materialize(_settled(pairs, reach, on))
         links.append(pairs.where("is_linked").selectExpr("leader_a AS a", "leader_b AS b"))
         pairs = pairs.where("NOT is_linked")
         if pairs.isEmpty():
             return reduce(DataFrame.union, links)
 
-        parts = points.groupBy(
-            *cell,
-            geo.grid_cell("at", side).alias("whole"),
-            geo.grid_cell("at", side / _REFINEMENT).alias("part"),
-        ).agg(F.expr("min(at) AS known"), geo.bounding_box("at").alias("box"))
-        side /= _REFINEMENT
+        whole, side = geo.grid_cell("at", side).alias("whole"), side / _REFINEMENT
+        parts = points.groupBy(*cell, whole, geo.grid_cell("at", side).alias("part")).agg(*_outline())
         for end in "ab":
             pairs = pairs.withColumnRenamed(f"part_{end}", f"whole_{end}")
-            pairs = pairs.join(_side(parts, end, on), [*on, f"cell_{end}", f"whole_{end}"])
+            pairs = pairs.join(_as_end(parts, end, on), [*on, f"cell_{end}", f"whole_{end}"])
+
+
+def _outline() -> list[Column]:
+    """Aggregates: one `known` position among a group of points, and the `box` around them all."""
+    return [F.expr("min(at) AS known"), geo.bounding_box("at").alias("box")]
+
+
+def _close_cells(cells: DataFrame, reach: float, on: Sequence[str]) -> DataFrame:
+    """Each pair of cells that might touch, once. A block has room for only so many cells."""
+    # All points of a cell are within reach of its known one, so if two cells touch, their known
+    # points are within three times the reach.
+    span = 3 * reach
+    side = _BLOCK_REACHES * span
+    block = [*on, "block"]
+    left = cells.withColumn("block", F.explode(geo.grid_cells_around("known", span, side)))
+    right = cells.withColumn("block", geo.grid_cell("known", side))
+    return _as_end(left, "a", block).join(_as_end(right, "b", block), block).where("cell_a < cell_b")
+
+
+def _settled(pairs: DataFrame, reach: float, on: Sequence[str]) -> DataFrame:
+    """Drop the pairs of parts that cannot touch, and mark the cells that do as `is_linked`."""
+    touching = geo.straight_distance("known_a", "known_b") <= reach + _RESOLUTION_M
+    return pairs.where(geo.distance_between_boxes("box_a", "box_b") <= reach).select(
+        *on,
+        *(f"{name}_{end}" for name in ("cell", "leader", "part") for end in "ab"),
+        F.max(touching).over(Window.partitionBy(*on, "cell_a", "cell_b")).alias("is_linked"),
+    )
 
 
-def _side(rows: DataFrame, end: str, shared: Sequence[str]) -> DataFrame:
+def _as_end(rows: DataFrame, end: str, shared: Sequence[str]) -> DataFrame:
     return rows.toDF(*(name if name in shared else f"{name}_{end}" for name in rows.columns))

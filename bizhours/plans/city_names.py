@@ -7,7 +7,7 @@ from bizhours.functions import geo
 from bizhours.functions.text import unaccented, words
 from bizhours.operators.grouping import first_per_group
 from bizhours.schemas import CITY, LOCATION
-from bizhours.sources.scratch import materialize
+from bizhours.scratch import materialize
 
 _NAME = ["state", "name"]
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from bizhours.functions.clock import DAY_SECONDS, period_number
 from bizhours.operators.skew import spread_join
 from bizhours.operators.timeline import least_after, scan_timeline, total_before
-from bizhours.sources.scratch import materialize
+from bizhours.scratch import materialize
 
 WATCH_PERIOD = timedelta(days=30)
 

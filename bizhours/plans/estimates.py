@@ -91,8 +91,10 @@ def cool_heavy_hitters(reviews: DataFrame, share: float = 0.001) -> DataFrame:
             F.expr(f"approx_top_k_accumulate(business_id, {counters}) AS sketch"),
         )
     )
-    merged = sketches.selectExpr(
-        "sum(total) AS total_cool_reviews", f"approx_top_k_combine(sketch, {counters}) AS sketch"
+    # Grouping gives no row for no input, where a global merge of no sketches would fail.
+    merged = sketches.groupBy(F.lit("all")).agg(
+        F.expr("sum(total) AS total_cool_reviews"),
+        F.expr(f"approx_top_k_combine(sketch, {counters}) AS sketch"),
     )
     frequent = merged.selectExpr(
         f"inline(approx_top_k_estimate(sketch, {counters})) AS (business_id, cool_reviews)",

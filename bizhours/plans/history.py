@@ -16,7 +16,7 @@ from bizhours.operators.timeline import greatest_before, least_after, scan_timel
 from bizhours.operators.updates import current_listings
 from bizhours.plans import reports
 from bizhours.sources.csv_reports import ReportVersions
-from bizhours.sources.scratch import materialize
+from bizhours.scratch import materialize
 
 
 def hours_history(updates: DataFrame) -> DataFrame:
@@ -125,7 +125,7 @@ class OpenLateVersions:
 
     def backfill(self, run_dates: Iterable[date], snapshot: DataFrame, updates: DataFrame) -> None:
         """Publish the dates that have no finished version yet."""
-        published = self._versions.revisions()
+        published = self._versions.published()
         missing = sorted({day for day in run_dates if day.isoformat() not in published})
         run_side_by_side(
             self._versions.spark, lambda day: self.publish(day, snapshot, updates), missing

@@ -55,15 +55,15 @@ class CoolestBusinessRefresh:
         if not self._votes.has(batch):
             self._votes.write(batch, self._revised_votes(reviews))
         if not self._standings.has(batch):
-            self._standings.write(batch, self._new_standings(self._votes.read_batch(batch), updates))
-        if str(batch) not in self._reports.revisions():
+            self._standings.write(batch, self._new_standings(self._votes.changes(batch), updates))
+        if str(batch) not in self._reports.published():
             competing = self._standings.read().where("competes_in IS NOT NULL")
             scored = competing.select("competes_in.*", "business_id", "cool_reviews")
             self._reports.publish(str(batch), reports.location_leaders(scored))
 
     def report(self) -> DataFrame:
         """The newest published report."""
-        newest = max(self._reports.revisions(), key=int)
+        newest = max(self._reports.published(), key=int)
         return self._reports.read([newest]).drop("version")
 
     def _revised_votes(self, reviews: DataFrame) -> DataFrame:

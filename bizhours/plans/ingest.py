@@ -5,9 +5,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from bizhours import schemas
-from bizhours.execution import cached
 from bizhours.operators import decoding
 from bizhours.sources.dumps import read_dump
 from bizhours.sources.tables import replace_table
@@ -40,23 +40,24 @@ def load_businesses(
 
     Undecodable lines go to `rejects_path`; with `strict`, one raises `InvalidInputError`.
     """
-    decoded = decoding.decode_lines(read_dump(spark, dump), schemas.BUSINESSES)
-    return _load(decoded, path, rejects_path, strict)
+    records = _decodable(read_dump(spark, dump), schemas.BUSINESSES, rejects_path, strict)
+    return replace_table(records, path)
 
 
 def load_reviews(
     spark: SparkSession, dump: str, path: str, rejects_path: str, *, strict: bool = False
 ) -> DataFrame:
     """As `load_businesses`, for the review dump. Its `date` becomes `review_date`, as text."""
-    decoded = decoding.decode_lines(read_dump(spark, dump), schemas.DUMPED_REVIEWS)
-    return _load(decoded.withColumnRenamed("date", "review_date"), path, rejects_path, strict)
+    records = _decodable(read_dump(spark, dump), schemas.DUMPED_REVIEWS, rejects_path, strict)
+    return replace_table(records.withColumnRenamed("date", "review_date"), path)
 
 
-def _load(decoded: DataFrame, path: str, rejects_path: str, strict: bool) -> DataFrame:
-    with cached(without_accepted_text(decoded)) as records:
-        rejects = decoding.rejected(records).select("file_name", "reason", "line")
-        quarantine(rejects, rejects_path, [decoding.MALFORMED_JSON] if strict else [])
-        return replace_table(decoding.accepted(records).drop("file_name", "line"), path)
+def _decodable(lines: DataFrame, schema: StructType, rejects_path: str, strict: bool) -> DataFrame:
+    # Two passes over the dump, the first without decoding any field. Caching the records in
+    # between would need as much executor disk as the whole dump.
+    rejects = decoding.rejected(decoding.decode_lines(lines, StructType()))
+    quarantine(rejects, rejects_path, [decoding.MALFORMED_JSON] if strict else [])
+    return decoding.decode_json_lines(lines, schema).select(schema.names)
 
 
 def quarantine_unusable_lines(

@@ -1,7 +1,6 @@
 """The network of authors and the businesses they wrote cool reviews for."""
 
-import math
-from itertools import count
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,7 +10,7 @@ from bizhours.operators.grouping import count_by, top_per_group
 from bizhours.operators.overlaps import strongest_overlaps
 from bizhours.operators.reviews import cool_links, cool_reviews, dated
 from bizhours.operators.skew import HotKeys, spread_join
-from bizhours.sources.scratch import materialize
+from bizhours.scratch import materialize
 
 
 def co_reviewed_businesses(reviews: DataFrame, places: int = 5, min_shared: int = 2) -> DataFrame:
@@ -36,47 +35,60 @@ def co_reviewed_businesses(reviews: DataFrame, places: int = 5, min_shared: int
     )
 
 
-def cool_graph_rank(reviews: DataFrame, damping: float = 0.85, tolerance: float = 0.01) -> DataFrame:
+def cool_graph_rank(
+    reviews: DataFrame, damping: float = 0.85, tolerance: float = 0.01
+) -> DataFrame:
     """PageRank of each business in the undirected network, within a relative `tolerance`.
 
     Scores solve `score = 1 - damping + damping * sum(neighbour's score / neighbour's degree)`.
+    A sweep passes a guess at the business scores to the authors and back. Part of the outcome,
+    the `floor`, does not depend on the guess. If no score moves by more than `tolerance` times
+    its floor, all are provably within the tolerance. Chebyshev extrapolation from the last two
+    guesses gets there in about a quarter of the sweeps that plain iteration takes.
     """
     links = materialize(cool_links(reviews))
     by_business, by_user = HotKeys.of(links, ["business_id"]), HotKeys.of(links, ["user_id"])
-    base = 1 - damping
-    scores = materialize(
-        count_by(links, ["business_id"], "authors").selectExpr(
-            "*", "double(authors) AS guess", "double(authors) AS earlier"
-        )
-    )
-    # Chebyshev weights for an operator whose eigenvalues lie from 0 to damping squared.
-    stretch = 2 / (2 - damping**2)
-    spread = damping**2 / (2 - damping**2)
-    weight = 1.0
-    for sweep in count():
-        given = scores.selectExpr("business_id", "guess / authors AS share")
-        users = (
-            by_business.join(links, given)
-            .groupBy("user_id")
-            .agg(F.expr(f"({base}D + {damping}D * sum(share)) / count(*) AS share"))
+    base, decay = 1 - damping, damping**2
+
+    def back_from_authors(shares: DataFrame) -> DataFrame:
+        users = shares.groupBy("user_id").agg(
+            F.expr("avg(share) AS share"), F.expr("count(*) AS degree")
         )
-        received = (
+        return (
             by_user.join(links, users)
             .groupBy("business_id")
-            .agg(F.expr(f"{base}D + {damping}D * sum(share) AS score"))
+            .agg(
+                F.expr("count(*) AS authors"),
+                F.expr(f"{base}D * (1 + {damping}D * sum(1 / degree)) AS floor"),
+                F.expr(f"{decay}D * sum(share) AS passed_on"),
+            )
+            .selectExpr("business_id", "authors", "floor", "floor + passed_on AS score")
         )
+
+    # The first guess is in proportion to the floor and has the right total.
+    start = F.expr(f"floor / {1 - decay}D")
+    floors = back_from_authors(links.withColumn("share", F.lit(0.0)))
+    scores = materialize(floors.withColumns({"guess": start, "tried": start}))
+    for weight in _chebyshev_weights(decay / (2 - decay)):
+        shares = by_business.join(links, scores.selectExpr("business_id", "guess / authors AS share"))
+        improved = f"guess + {2 / (2 - decay)}D * (score - guess)"
         scores = materialize(
-            received.join(scores.drop("score"), "business_id").selectExpr(
-                "business_id",
-                "authors",
-                "score",
-                "guess AS earlier",
-                f"earlier + {weight}D * (guess + {stretch}D * (score - guess) - earlier) AS guess",
+            back_from_authors(shares)
+            .join(scores.select("business_id", "guess", "tried"), "business_id")
+            .withColumns(
+                {"guess": F.expr(f"tried + {weight}D * ({improved} - tried)"), "tried": F.col("guess")}
             )
         )
-        if scores.where(f"abs(score - earlier) > {tolerance * base}D").isEmpty():
+        if scores.where(f"abs(score - tried) > {tolerance}D * floor").isEmpty():
             return scores.select("business_id", "authors", "score")
-        weight = 1 / (1 - spread**2 * (0.5 if sweep == 0 else weight / 4))
+
+
+def _chebyshev_weights(spectral_radius: float) -> Iterator[float]:
+    yield 1.0
+    weight = 2.0
+    while True:
+        weight = 1 / (1 - spectral_radius**2 * weight / 4)
+        yield weight
 
 
 def vote_rings(

@@ -1,8 +1,8 @@
 """The nightly run: JSON-lines dumps in, CSV reports out.
 
 Each dump is read and parsed once. Unusable lines go to a quarantine table first, so a strict
-run stops before it touches last night's reports. Every output folder is replaced whole, which
-makes it safe to run again after a stop at any point.
+run stops before it touches last night's reports. Each output replaces the earlier one whole and
+at once (see `sources.revisions`), so it is safe to run again after a stop at any point.
 """
 
 import logging
@@ -124,5 +124,5 @@ def _coolest(businesses: DataFrame, cool_reviews: DataFrame) -> DataFrame:
 
 
 def _publish(report: DataFrame, path: str) -> None:
-    write_report(report, path)
-    log.info("wrote %s", path)
+    folder = write_report(report, path)
+    log.info("published %s", folder)

@@ -10,7 +10,7 @@ from bizhours.operators import listings, spatial
 from bizhours.operators.components import connected_components
 from bizhours.operators.grouping import count_by
 from bizhours.operators.skew import spread_join
-from bizhours.sources.scratch import materialize
+from bizhours.scratch import materialize
 
 
 def _with_match(businesses: DataFrame, nearest: DataFrame, target: str) -> DataFrame:

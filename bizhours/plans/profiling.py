@@ -12,7 +12,7 @@ from bizhours.functions.hours import DAYS
 from bizhours.functions.json_values import json_type, object_entries
 from bizhours.operators.decoding import decode_json_lines
 from bizhours.operators.grouping import count_by
-from bizhours.sources.scratch import materialize
+from bizhours.scratch import materialize
 
 
 def missing_day_counts(businesses: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from bizhours.functions.text import folded
 from bizhours.operators.grouping import count_by
 from bizhours.operators.listings import HAS_LOCATION
 from bizhours.schemas import CITY
-from bizhours.sources.scratch import materialize
+from bizhours.scratch import materialize
 
 # Failures that leave a report without a key or without a measure.
 BLOCKING_CHECKS = ("null_location", "null_cool")

@@ -15,7 +15,7 @@ from bizhours.operators.reviews import (
 from bizhours.operators.skew import spread_join
 from bizhours.plans.reports import coolest_candidates, location_leaders
 from bizhours.schemas import CITY, LOCATION
-from bizhours.sources.scratch import materialize
+from bizhours.scratch import materialize
 
 
 def top_per_location(businesses: DataFrame, reviews: DataFrame, places: int = 3) -> DataFrame:

@@ -7,8 +7,26 @@ from there. For lasting output, call the job itself with paths of your own.
 `sql/` states the exact results once more in DuckDB's SQL; see `duckdb_sql`.
 """
 
+import inspect
+from collections.abc import Callable
 from importlib.resources import files
 
+from pyspark.sql import DataFrame, SparkSession
+
+from bizhours.queries import changes, hours, nightly, places, predictions, quality, reviews, streams
+
+TOPICS = (nightly, hours, reviews, quality, places, changes, streams, predictions)
+
+
+def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """All queries by name, topic by topic."""
+    return {
+        name: query
+        for topic in TOPICS
+        for name, query in vars(topic).items()
+        if inspect.isfunction(query) and inspect.getmodule(query) is topic and name[0] != "_"
+    }
+
 
 def duckdb_sql(name: str) -> str:
     """The statement `sql/<name>.sql`, with the definitions that all statements share.

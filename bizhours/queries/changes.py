@@ -11,7 +11,7 @@ from bizhours.plans.incremental import CoolestBusinessRefresh
 from bizhours.plans.upserts import ListingsTable, ReviewsTable
 from bizhours.schemas import LOCATION
 from bizhours.sources.replay import in_batches
-from bizhours.sources.scratch import scratch_folder
+from bizhours.scratch import scratch_folder
 from bizhours.sources.tables import Tables, replace_table
 
 RUN_DATES = (date(2024, 10, 1), date(2024, 11, 1), date(2024, 12, 1), date(2025, 1, 1))

@@ -12,7 +12,7 @@ from bizhours.schemas import LOCATION
 from bizhours.sources import csv_reports
 from bizhours.sources.csv_reports import read_report
 from bizhours.sources.dumps import write_dump
-from bizhours.sources.scratch import scratch_folder
+from bizhours.scratch import scratch_folder
 from bizhours.sources.tables import Tables
 
 

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from bizhours.models import listings, reviews
-from bizhours.sources.scratch import scratch_folder
+from bizhours.scratch import scratch_folder
 from bizhours.sources.tables import Tables
 
 TRAINING_CUTOFF = date(2024, 7, 1)

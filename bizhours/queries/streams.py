@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from bizhours.sources.replay import replay
-from bizhours.sources.scratch import scratch_folder
+from bizhours.scratch import scratch_folder
 from bizhours.sources.tables import Tables
 from bizhours.streaming import closures, deliveries, reports
 

@@ -5,6 +5,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from bizhours import folders
+
 
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -18,9 +20,8 @@ def _shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path under `<shared folder>/bizhours-<application id>`."""
-    application = f"bizhours-{spark.sparkContext.applicationId}"
-    return f"{_shared_folder(spark)}/{application}/{purpose}-{uuid.uuid4().hex}"
+    """An unused path that every executor can reach and that lasts until the application ends."""
+    return f"{folders.own_folder(spark, _shared_folder(spark))}/{purpose}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:

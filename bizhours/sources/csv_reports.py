@@ -3,11 +3,11 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructType
 
-from bizhours.sources import folders
+from bizhours.sources import revisions
 
 SEPARATOR = ";"
 
@@ -17,29 +17,31 @@ _DIALECT = {
     "header": True,
     "encoding": "UTF-8",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
 
 
-def write_report(report: DataFrame, folder: str, rows_per_file: int = 5_000_000) -> None:
-    """Replace `folder` with the report, as files that each start with a header.
+def write_report(report: DataFrame, output: str, rows_per_file: int = 5_000_000) -> str:
+    """Publish the report in place of an earlier one, and return the folder that has its files.
 
-    Values holding a separator, a quote or a line break are quoted. A file with quoted line
-    breaks cannot be split between readers, hence the bound on its rows.
+    Every file starts with a header. Values holding a separator, a quote or a line break are
+    quoted. Such a file cannot be split between readers, hence the bound on its rows.
     """
-    writer = report.write.options(**_DIALECT, emptyValue="", maxRecordsPerFile=rows_per_file)
-    writer.csv(folder, mode="overwrite")
+    path = revisions.upcoming(report.sparkSession, output)
+    report.write.options(**_DIALECT, emptyValue="", maxRecordsPerFile=rows_per_file).csv(path)
+    return path
 
 
-def _read_files(spark: SparkSession, paths: str | list[str], schema: StructType | str) -> DataFrame:
+def _read_files(spark: SparkSession, paths: list[str], schema: StructType | str) -> DataFrame:
     return spark.read.options(**_DIALECT, multiLine=True, mode="FAILFAST").csv(paths, schema)
 
 
-def read_report(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
-    """Read a written report. CSV has no null text, so a null string comes back as ''."""
-    return _read_files(spark, folder, schema).fillna("")
+def read_report(spark: SparkSession, output: str, schema: StructType | str) -> DataFrame:
+    """The report last published. CSV has no null text, so a null string comes back as ''."""
+    return _read_files(spark, [revisions.current(spark, output)], schema).fillna("")
 
 
 def render_delimited(
@@ -51,7 +53,7 @@ def render_delimited(
     """
     booleans = {field.name for field in rows.schema if field.dataType == BooleanType()}
 
-    def spelled(name: str):
+    def spelled(name: str) -> Column:
         text = F.col(name).cast("string")
         if name in booleans:
             text = F.when(F.col(name), "True").when(~F.col(name), "False")
@@ -62,30 +64,23 @@ def render_delimited(
 
 @dataclass(frozen=True)
 class ReportVersions:
-    """Named versions of one report, in folders `<version>.<revision>`.
-
-    Publishing a version again writes its next revision, and readers take the newest finished
-    one. A version is therefore never seen half written, nor missing while it is replaced.
-    """
+    """Named versions of one report. A version is visible only once it is complete."""
 
     spark: SparkSession
     folder: str
     schema: str
 
-    def revisions(self) -> dict[str, int]:
-        """The newest finished revision of each published version."""
-        names = (name.rpartition(".") for name in folders.finished_outputs(self.spark, self.folder))
-        return dict(sorted((version, int(revision)) for version, _, revision in names))
+    def published(self) -> list[str]:
+        """The names of the complete versions."""
+        return list(revisions.all_current(self.spark, self.folder))
 
     def publish(self, version: str, report: DataFrame) -> None:
         """Add or replace one version, leaving all others as they are."""
-        write_report(report, f"{self.folder}/{version}.{self.revisions().get(version, 0) + 1}")
+        write_report(report, f"{self.folder}/{version}")
 
     def read(self, versions: Sequence[str] | None = None) -> DataFrame:
         """The rows of the given versions, or of all, with a leading `version` column."""
-        revisions = self.revisions()
-        wanted = revisions if versions is None else versions
-        paths = [f"{self.folder}/{version}.{revisions[version]}" for version in wanted]
-        version = F.regexp_extract("_metadata.file_path", r"([^/]+)\.\d+/[^/]+$", 1)
-        rows = _read_files(self.spark, paths, self.schema)
-        return rows.select(version.alias("version"), "*").fillna("")
+        paths = revisions.all_current(self.spark, self.folder)
+        wanted = [paths[version] for version in (paths if versions is None else versions)]
+        version = "element_at(split(_metadata.file_path, '/'), -3) AS version"
+        return _read_files(self.spark, wanted, self.schema).selectExpr(version, "*").fillna("")

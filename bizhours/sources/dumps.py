@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 _LINE_SCHEMA = "line string"
+# Spark gives the name percent-encoded, but leaves a plus sign as it is.
+_FILE_NAME = "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name"
 
 
 def read_dump(spark: SparkSession, path: str) -> DataFrame:
     """`file_name` and `line` for every line, blank ones too, of a file, folder or glob."""
-    return spark.read.schema(_LINE_SCHEMA).text(path).select("_metadata.file_name", "line")
+    return spark.read.schema(_LINE_SCHEMA).text(path).selectExpr(_FILE_NAME, "line")
 
 
 def watch_dump(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
@@ -15,7 +17,7 @@ def watch_dump(spark: SparkSession, folder: str, files_per_batch: int | None = N
     reader = spark.readStream.schema(_LINE_SCHEMA)
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.text(folder).select("_metadata.file_name", "line")
+    return reader.text(folder).selectExpr(_FILE_NAME, "line")
 
 
 def write_dump(lines: DataFrame, folder: str) -> None:

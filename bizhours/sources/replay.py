@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from bizhours.sources import folders
-from bizhours.sources.scratch import scratch_folder
+from bizhours import folders
+from bizhours.scratch import scratch_folder
 
 BATCHES = 3
 

@@ -1,8 +1,8 @@
 """Parquet tables that incremental and streaming jobs extend one numbered batch at a time.
 
-Each batch is one Spark write to a folder of its own, and counts only once that write has
-finished. A job that stops halfway leaves nothing visible, and writing a finished batch again
-does nothing, so a job resumes by simply repeating its last batch. One writer at a time.
+Each batch is an output of its own (see `revisions`), so it counts only once it is complete.
+Writing a complete batch again does nothing, and a job resumes after a stop by simply repeating
+its last batch. A table has one writer at a time.
 """
 
 from collections.abc import Sequence
@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from bizhours.execution import cached
 from bizhours.operators.grouping import first_per_group
-from bizhours.sources import folders
+from bizhours.sources import revisions
 
 
 class AppendTable:
@@ -23,50 +24,38 @@ class AppendTable:
         self.folder = folder
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
-    def has(self, batch: int) -> bool:
-        """Whether the batch has been written."""
-        return folders.exists(self.spark, f"{self.folder}/batch-{batch}/_SUCCESS")
+    def batches(self) -> dict[int, str]:
+        """The path of every complete batch, by number."""
+        outputs = revisions.all_current(self.spark, self.folder)
+        return {int(name.removeprefix("batch-")): path for name, path in outputs.items()}
 
     def write(self, batch: int, rows: DataFrame) -> None:
         """Store a batch, unless it is there already. Batch numbers must rise."""
-        written = self._finished()["batch"]
+        written = self.batches()
         if batch in written:
             return
-        if written and batch < written[-1]:
-            raise ValueError(f"batch {batch} comes after batch {written[-1]} in {self.folder}")
-        numbered = rows.select(*self.schema.names, F.lit(batch).cast("long").alias("batch"))
-        numbered.write.parquet(f"{self.folder}/batch-{batch}", mode="overwrite")
-
-    def read(self) -> DataFrame:
-        """The rows of all batches."""
-        return self._read_batches(self._finished()["batch"]).drop("batch")
-
-    def read_batch(self, batch: int) -> DataFrame:
-        """The rows that one batch wrote."""
-        return self._read_batches([batch]).drop("batch")
-
-    def _finished(self) -> dict[str, list[int]]:
-        names = [name.split("-") for name in folders.finished_outputs(self.spark, self.folder)]
-        return {
-            wanted: sorted(int(number) for kind, number in names if kind == wanted)
-            for wanted in ("batch", "snapshot")
-        }
-
-    def _read_batches(self, batches: Sequence[int]) -> DataFrame:
+        if batch < max(written, default=0):
+            raise ValueError(f"batch {batch} is out of order in {self.folder}")
+        numbered = rows.selectExpr(*self.schema.names, f"{batch}L AS batch")
+        numbered.write.parquet(revisions.upcoming(self.spark, f"{self.folder}/batch-{batch}"))
+
+    def read(self, batches: Sequence[int] | None = None) -> DataFrame:
+        """The rows of the given batches, or of all, each with the number of its `batch`."""
+        written = self.batches()
+        paths = [written[batch] for batch in (written if batches is None else batches)]
         schema = StructType([*self.schema, StructField("batch", LongType())])
-        rows = self.spark.read.schema(schema).parquet(
-            *(f"{self.folder}/batch-{batch}" for batch in batches)
-        )
-        return rows if batches else rows.where("false")
+        rows = self.spark.read.schema(schema).parquet(*paths)
+        # The filter lets Spark drop an empty table, and the joins with it, from the plan.
+        return rows if paths else rows.where("false")
 
 
-class KeyedTable(AppendTable):
+class KeyedTable:
     """A table whose batches replace rows by key; a batch holds at most one row per key.
 
     A batch stores only the rows it changes, so a merge writes in proportion to the batch and
-    not to the table. Reads lay the batches over the last snapshot, where `snapshot-N` is the
-    whole table before batch N. A new snapshot is taken after every `snapshot_every` batches,
-    which bounds the work of a read.
+    not to the table. Reads lay the changes over the last snapshot, where snapshot N is the whole
+    table before batch N. One is taken after every `snapshot_every` batches, which bounds the
+    work of a read. Keys must not be null.
     """
 
     def __init__(
@@ -77,55 +66,56 @@ class KeyedTable(AppendTable):
         keys: Sequence[str],
         snapshot_every: int = 16,
     ):
-        super().__init__(spark, folder, schema)
         self.keys = list(keys)
         self.snapshot_every = snapshot_every
+        self._changes = AppendTable(spark, f"{folder}/changes", schema)
+        self._snapshots = AppendTable(spark, f"{folder}/snapshots", self._changes.schema)
+        self._columns = self._changes.schema.names
 
     def initialize(self, rows: DataFrame) -> None:
         """Store the table's first state, unless it has one. These rows may repeat a key."""
-        if not self._finished()["snapshot"]:
-            self._write_snapshot(0, rows)
+        if not self._snapshots.batches():
+            self._snapshots.write(0, rows)
+
+    def has(self, batch: int) -> bool:
+        """Whether the batch has been applied."""
+        snapshot, batches = self._layers()
+        return batch in batches or batch < (snapshot or 0)
 
     def write(self, batch: int, rows: DataFrame) -> None:
-        """Replace the stored rows of each key in `rows`, unless the batch is there already."""
-        super().write(batch, rows)
-        _, batches = self._layers()
-        if len(batches) >= self.snapshot_every:
-            self._write_snapshot(batches[-1] + 1, self.read())
+        """Replace the stored rows of each key in `rows`, unless the batch has been applied."""
+        if self.has(batch):
+            return
+        self._changes.write(batch, rows)
+        if len(self._layers()[1]) >= self.snapshot_every:
+            self._snapshots.write(batch + 1, self.read())
 
     def add(self, batch: int, increments: DataFrame) -> None:
         """Add to the stored totals, in a table whose other columns are all totals."""
-        sums = (F.expr(f"sum({c}) AS {c}") for c in self.schema.names if c not in self.keys)
-        touched = self.read(only=increments).unionByName(increments)
-        self.write(batch, touched.groupBy(self.keys).agg(*sums))
+        sums = (F.expr(f"sum({c}) AS {c}") for c in self._columns if c not in self.keys)
+        with cached(increments):
+            touched = self.read(only=increments).unionByName(increments)
+            self.write(batch, touched.groupBy(self.keys).agg(*sums))
 
     def read(self, only: DataFrame | None = None) -> DataFrame:
-        """The current rows, or just those whose key occurs in `only`.
-
-        `only` is applied to the stored files before the layers are merged, so looking up a
-        small batch scans the table but does not shuffle it.
-        """
-
-        def wanted(rows: DataFrame) -> DataFrame:
-            return rows if only is None else rows.join(only.select(self.keys), self.keys, "semi")
-
+        """The current rows, or just those whose key occurs in `only`."""
         snapshot, batches = self._layers()
-        changes = self._read_batches(batches)
-        current = wanted(changes)
+        changes = self._changes.read(batches)
+        rows = changes
         if len(batches) > 1:
-            current = first_per_group(current, self.keys, [F.desc("batch")])
-        current = current.select(self.schema.names)
-        if snapshot is None:
-            return current
-        base = self.spark.read.schema(self.schema).parquet(f"{self.folder}/snapshot-{snapshot}")
-        return current.unionByName(wanted(base).join(changes.select(self.keys), self.keys, "anti"))
+            rows = first_per_group(changes, self.keys, [F.desc("batch")])
+        if snapshot is not None:
+            unchanged = self._snapshots.read([snapshot]).join(changes, self.keys, "anti")
+            rows = rows.unionByName(unchanged)
+        if only is not None:
+            rows = rows.join(only.select(self.keys).distinct(), self.keys, "semi")
+        return rows.select(self._columns)
+
+    def changes(self, batch: int) -> DataFrame:
+        """The rows that one batch wrote."""
+        return self._changes.read([batch]).drop("batch")
 
     def _layers(self) -> tuple[int | None, list[int]]:
         """The newest snapshot, if any, and the batches that came after it."""
-        finished = self._finished()
-        snapshot = max(finished["snapshot"], default=None)
-        return snapshot, [batch for batch in finished["batch"] if batch >= (snapshot or 0)]
-
-    def _write_snapshot(self, number: int, rows: DataFrame) -> None:
-        path = f"{self.folder}/snapshot-{number}"
-        rows.select(self.schema.names).write.parquet(path, mode="overwrite")
+        snapshot = max(self._snapshots.batches(), default=None)
+        return snapshot, [batch for batch in self._changes.batches() if batch >= (snapshot or 0)]

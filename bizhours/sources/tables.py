@@ -1,4 +1,4 @@
-"""The five input tables of a data folder."""
+"""Parquet tables: the five inputs of a data folder, and the ones that jobs publish."""
 
 from dataclasses import dataclass
 
@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from bizhours import schemas
+from bizhours.sources import revisions
 
 
 @dataclass(frozen=True)
@@ -44,7 +45,13 @@ class Tables:
         return self.spark.read.schema(schema).parquet(f"{self.folder}/{table}.parquet")
 
 
-def replace_table(rows: DataFrame, path: str) -> DataFrame:
-    """Write `rows` as the Parquet table at `path`, in place of an earlier one, and read it back."""
-    rows.write.parquet(path, mode="overwrite")
+def replace_table(rows: DataFrame, output: str) -> DataFrame:
+    """Publish `rows` as a Parquet table, in place of an earlier one, and read it back."""
+    path = revisions.upcoming(rows.sparkSession, output)
+    rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def read_table(spark: SparkSession, output: str) -> DataFrame:
+    """The table that `replace_table` last published."""
+    return spark.read.parquet(revisions.current(spark, output))

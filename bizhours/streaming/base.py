@@ -7,21 +7,23 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from bizhours.execution import cached
 
+Store = Callable[[int, DataFrame], None]
 
-def each_batch(
-    stream: DataFrame, folder: str, store: Callable[[int, DataFrame], None]
-) -> DataStreamWriter:
-    """A writer that passes each batch's number and new or changed rows to `store`."""
 
-    def process(rows: DataFrame, batch: int) -> None:
+def each_batch(stream: DataFrame, folder: str, store: Store) -> DataStreamWriter:
+    """A writer that passes the number and the rows of each batch to `store`."""
+    writer = stream.writeStream.option("checkpointLocation", f"{folder}/checkpoint")
+    return writer.foreachBatch(lambda rows, batch: store(batch, rows))
+
+
+def each_change(aggregate: DataFrame, folder: str, store: Store) -> DataStreamWriter:
+    """The same for a streaming aggregate: `store` gets the groups that the batch has changed."""
+
+    def store_all(batch: int, rows: DataFrame) -> None:
         with cached(rows):
-            # Spark saves a batch's state only if all of it is read, even where `store` finds
-            # that it had finished this batch before a stop.
-            rows.count()
+            # Spark saves a batch's state only if all of the batch is read, and `store` reads
+            # none of a batch that it had finished before a stop.
+            rows.write.format("noop").mode("append").save()
             store(batch, rows)
 
-    return (
-        stream.writeStream.outputMode("update")
-        .option("checkpointLocation", f"{folder}/checkpoint")
-        .foreachBatch(process)
-    )
+    return each_batch(aggregate, folder, store_all).outputMode("update")

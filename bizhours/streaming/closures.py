@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from bizhours.operators.reviews import dated
 from bizhours.plans.closures import WATCH_PERIOD, closures, reviews_after
-from bizhours.sources.scratch import materialize
+from bizhours.scratch import materialize
 from bizhours.sources.stored import AppendTable, KeyedTable
 from bizhours.streaming.base import each_batch
 
@@ -50,7 +50,7 @@ class ReviewsAfterClosure:
     def _store(self, batch: int, arrivals: DataFrame) -> None:
         self._reviews.write(batch, arrivals.where("update_id IS NULL"))
         reviewed = (
-            self._reviews.read_batch(batch)
+            self._reviews.read([batch])
             .groupBy("business_id")
             .agg(F.expr("min(written_at) AS first"), F.expr("max(written_at) AS last"))
         )

@@ -112,7 +112,7 @@ class DeliveryOutages:
 
     def result(self) -> DataFrame:
         """The outages so far."""
-        return self._alerts.read()
+        return self._alerts.read().drop("batch")
 
     def _store(self, batch: int, deliveries: DataFrame) -> None:
         with cached(monitoring.active_stretches(deliveries, self.allowed_silence)) as stretches:

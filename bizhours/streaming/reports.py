@@ -15,7 +15,7 @@ from bizhours.plans import reports
 from bizhours.plans.trends import city_review_counts
 from bizhours.schemas import CITY, LOCATION
 from bizhours.sources.stored import KeyedTable
-from bizhours.streaming.base import each_batch
+from bizhours.streaming.base import each_batch, each_change
 
 _HOMES_SCHEMA = "business_id string, state string, city string, postal_code string"
 
@@ -44,7 +44,7 @@ class HoursPercentiles:
             .groupBy(*LOCATION)
             .agg(F.expr("count(*) AS businesses"), *reports.open_and_closed_percentiles())
         )
-        return each_batch(changed, self.folder, self._report.write)
+        return each_change(changed, self.folder, self._report.write)
 
     def result(self) -> DataFrame:
         """The report over all lines so far."""
@@ -68,7 +68,7 @@ class CoolestBusiness:
 
     def writer(self, reviews: DataFrame) -> DataStreamWriter:
         """Counts cool reviews in Spark's state store and updates the affected locations."""
-        return each_batch(cool_review_counts(reviews), self.folder, self._store)
+        return each_change(cool_review_counts(reviews), self.folder, self._store)
 
     def result(self) -> DataFrame:
         """The current leader of every location that has a candidate."""
@@ -170,7 +170,7 @@ class OpenLateCounts:
         )
         self._changed.write(batch, newer)
 
-        applied = self._changed.read_batch(batch)
+        applied = self._changed.changes(batch)
         moves = applied.selectExpr("stack(2, counts_for, 1L, counted_for, -1L) AS (place, count)")
         replaced = self._initial.read(only=applied.where("is_first"))
         self._counts.add(
