@@ -36,6 +36,13 @@ def is_interval(raw: Column) -> Column:
     return raw.rlike(_INTERVAL)
 
 
+def lacks_day(day: str, hours: str = "hours") -> Column:
+    """Whether there are hours, but none for `day`. Any value, even 'closed', counts as hours."""
+    if day not in DAYS:
+        raise ValueError(f"day must be one of {DAYS}, got {day!r}")
+    return F.expr(f"{hours} IS NOT NULL AND {hours}['{day}'] IS NULL")
+
+
 def days_without_hours(hours: str = "hours") -> Column:
     """Names of the days that are absent from the map or null in it."""
     return F.expr(f"filter({_DAY_NAMES}, day -> {hours}[day] IS NULL)")

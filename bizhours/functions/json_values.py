@@ -19,25 +19,25 @@ from pyspark.sql.types import (
 )
 
 
-def _sole_object(text: str, shape: str) -> Column:
-    # The parser stops after the first value. Inside an array that ends with the text's own
-    # hash, anything that trails the object either breaks the syntax or displaces the hash.
-    return F.expr(f"""
-        transform(
-            array(try_parse_json(concat('[', {text}, ',', xxhash64({text}), ']'))),
-            pair -> IF(try_variant_get(pair, '$[1]', 'bigint') = xxhash64({text}),
-                       try_variant_get(pair, '$[0]', '{shape}'),
-                       NULL))[0]""")
+def parse_sealed(text: str) -> Column:
+    """Parse `text` as the first element of an array whose second is the text's own hash.
 
+    The parser stops after one value and would ignore whatever follows it. Inside this array,
+    trailing text either breaks the syntax or displaces the hash.
+    """
+    return F.expr(f"try_parse_json(concat('[', {text}, ',', xxhash64({text}), ']'))")
 
-def object_fields(text: str, names: Iterable[str]) -> Column:
-    """The named top-level fields as a struct of variants; null unless `text` is one object."""
-    return _sole_object(text, f"struct<{', '.join(f'`{name}`: variant' for name in names)}>")
 
+def sole_object(sealed: str, text: str, names: Iterable[str] | None = None) -> Column:
+    """The top-level fields out of `parse_sealed`; null unless `text` is exactly one JSON object.
 
-def object_entries(text: str) -> Column:
-    """All top-level fields as a map of variants; null unless `text` is one object."""
-    return _sole_object(text, "map<string, variant>")
+    They come as a struct of the variants with the given names, or else as a map of all.
+    """
+    shape = "map<string, variant>"
+    if names is not None:
+        shape = f"struct<{', '.join(f'`{name}`: variant' for name in names)}>"
+    is_intact = f"try_variant_get({sealed}, '$[1]', 'bigint') = xxhash64({text})"
+    return F.expr(f"IF({is_intact}, try_variant_get({sealed}, '$[0]', '{shape}'), NULL)")
 
 
 def is_missing(value: str) -> Column:

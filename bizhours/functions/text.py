@@ -12,6 +12,8 @@ _BASE_LETTERS = {
     if len(parts := unicodedata.normalize("NFD", letter)) > 1
 }
 
+_WORD = r"[\p{L}\p{M}\p{N}]+"
+
 # One `'name': word` piece of a nested attribute, and a whole value in Python-style quotes.
 _NESTED_PIECE = "'([^']*)': ([A-Za-z0-9]+)"
 _QUOTED = r"(?s)^u?'(.*)'\z"
@@ -24,7 +26,7 @@ def folded(name: str) -> Column:
 
 def words(text: str) -> Column:
     """The runs of letters and digits in a text, in lower case; none for null."""
-    return F.expr(rf"regexp_extract_all(lower(coalesce({text}, '')), r'[\p{{L}}\p{{N}}]+', 0)")
+    return F.expr(f"regexp_extract_all(lower(coalesce({text}, '')), r'{_WORD}', 0)")
 
 
 def unaccented(text: str) -> Column:

@@ -3,8 +3,7 @@
 from collections.abc import Callable, Sequence
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.feature import ElementwiseProduct, HashingTF, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,7 +34,18 @@ def fit_probability(examples: DataFrame, label: str) -> Callable[[DataFrame], Da
     labelled = examples.where(f"{label} IS NOT NULL")
     if labelled.isEmpty():
         return lambda rows: rows.withColumn("probability", F.lit(0.5))
-    regression = LogisticRegression(regParam=0.03, maxIter=25, tol=1e-4, family="binomial")
+    regression = LogisticRegression(regParam=0.03, maxIter=10, family="binomial")
     model = regression.fit(labelled.selectExpr("features", f"double({label}) AS label"))
-    chance = vector_to_array(F.col("probability"))[1].alias("probability")
-    return lambda rows: model.transform(rows).select(*rows.columns, chance)
+
+    # Not `model.transform`: in Spark 4.1 that ships the training summary and its session to the
+    # executors, which fails once the session has used an `Observation`.
+    def add_probability(rows: DataFrame) -> DataFrame:
+        weigh = ElementwiseProduct(
+            scalingVec=model.coefficients.toArray(), inputCol="features", outputCol="weighted"
+        )
+        terms = F.unwrap_udt("weighted")["values"]
+        log_odds = F.aggregate(terms, F.lit(model.intercept), lambda total, term: total + term)
+        scored = weigh.transform(rows).withColumn("probability", 1 / (1 + F.exp(-log_odds)))
+        return scored.drop("weighted")
+
+    return add_probability

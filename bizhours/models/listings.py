@@ -8,16 +8,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bizhours.execution import run_side_by_side
-from bizhours.functions.clock import HOUR_SECONDS, review_time
+from bizhours.functions.clock import DAY_SECONDS, HOUR_SECONDS, review_time
 from bizhours.functions.hours import DAYS, WEEK_SECONDS, daily_seconds
 from bizhours.functions.text import category_list, folded
 from bizhours.models.fitting import NEUTRAL_STARS, add_features, fit_probability, fold_of
+from bizhours.operators.grouping import count_by
 from bizhours.operators.listings import add_weekly_measures, with_hours
 from bizhours.operators.reviews import latest_deliveries
 from bizhours.operators.skew import spread_join
 from bizhours.scratch import materialize
 from bizhours.sources.tables import replace_table
 
+# The trait that all businesses have, for those that have no other known one.
+_ANY_BUSINESS = "any"
+_PRIOR_BUSINESSES = 5
+
 
 def schedule_clusters(
     businesses: DataFrame, profiles_path: str, clusters: int = 8, seed: int = 7
@@ -64,31 +69,35 @@ def estimate_weekly_hours(businesses: DataFrame, folds: int = 5) -> DataFrame:
     blends the median weeks of its traits, trusting those that are common and consistent. The
     medians come from the other folds only, so a business's own hours never reach its prediction.
     """
-    measured = materialize(
+    traits = f"""concat(
+        array_compact(array('{_ANY_BUSINESS}', 'name:' || name)),
+        transform(categories, category -> 'category:' || category))"""
+    described = materialize(
         add_weekly_measures(businesses)
         .withColumns({"categories": category_list(), "name": folded("name")})
-        .selectExpr(
-            "business_id",
-            "open_seconds",
-            """concat(
-                array_compact(array('any', 'name:' || name)),
-                transform(categories, category -> 'category:' || category)) AS traits""",
-        )
+        .groupBy("business_id")
+        .agg(F.expr("max(open_seconds) AS listed_seconds"), F.expr(f"max({traits}) AS traits"))
+        .withColumn("fold", fold_of("business_id", folds))
     )
-    traits = measured.select(
-        "business_id",
-        "open_seconds",
-        fold_of("business_id", folds).alias("fold"),
-        F.explode("traits").alias("trait"),
+    by_trait = described.withColumn("trait", F.explode("traits")).drop("traits")
+    blend = f"coalesce(sum(trust * median) / sum(trust), {WEEK_SECONDS / 2}D)"
+    return (
+        spread_join(by_trait, _evidence(by_trait, folds), ["trait", "fold"], "left")
+        .groupBy("business_id", "listed_seconds")
+        .agg(F.expr(f"least({blend}, {WEEK_SECONDS}D) AS predicted_seconds"))
     )
+
+
+def _evidence(by_trait: DataFrame, folds: int) -> DataFrame:
+    """Per trait and fold: the `median` week in the other folds, and how far to `trust` it."""
     other_folds = f"explode(array_remove(sequence(0, {folds - 1}), fold))"
-    quartiles = "percentile(open_seconds, array(0.25D, 0.5D, 0.75D), count) AS quartiles"
-    # A trait seen a few times is assumed to vary by a day per week until it shows otherwise.
-    spread = f"(seen * (quartiles[2] - quartiles[0]) + 5 * {24 * HOUR_SECONDS}) / (seen + 5)"
-    evidence = (
-        traits.where("open_seconds IS NOT NULL")
-        .groupBy("trait", "fold", "open_seconds")
-        .count()
+    quartiles = "percentile(listed_seconds, array(0.25D, 0.5D, 0.75D), count) AS quartiles"
+    # A trait seen only a few times is assumed to vary by a day per week.
+    support = f"(seen / (seen + {_PRIOR_BUSINESSES}))"
+    spread = f"{support} * (quartiles[2] - quartiles[0]) + (1 - {support}) * {DAY_SECONDS}"
+    relevance = f"IF(trait = '{_ANY_BUSINESS}', 0.01D, 1D)"
+    return (
+        count_by(by_trait.dropna(subset="listed_seconds"), ["trait", "fold", "listed_seconds"])
         .withColumn("fold", F.expr(other_folds))
         .groupBy("trait", "fold")
         .agg(F.expr("sum(count) AS seen"), F.expr(quartiles))
@@ -96,19 +105,7 @@ def estimate_weekly_hours(businesses: DataFrame, folds: int = 5) -> DataFrame:
             "trait",
             "fold",
             "quartiles[1] AS median",
-            f"seen / (seen + 5) / pow({spread}, 2) AS trust",
-        )
-    )
-    predicted = f"""coalesce(
-        sum(trust * median) FILTER (WHERE trait != 'any') / sum(trust) FILTER (WHERE trait != 'any'),
-        max(median),
-        {WEEK_SECONDS / 2}D)"""
-    return (
-        spread_join(traits, evidence, ["trait", "fold"], "left")
-        .groupBy("business_id")
-        .agg(
-            F.expr("max(open_seconds) AS listed_seconds"),
-            F.expr(f"least({predicted}, {WEEK_SECONDS}D) AS predicted_seconds"),
+            f"{relevance} * {support} / pow({spread}, 2) AS trust",
         )
     )
 

@@ -89,7 +89,7 @@ def predict_stars(reviews: DataFrame, cutoff: date) -> DataFrame:
         .where("user_id IS NOT NULL AND stars BETWEEN 1 AND 5")
         .select("review_id", "user_id", "business_id", "stars", "is_past")
     )
-    (mean,) = ratings.where("is_past").agg(F.expr(f"coalesce(avg(stars), {NEUTRAL_STARS}D)")).first()
+    (mean,) = ratings.where("is_past").selectExpr(f"coalesce(avg(stars), {NEUTRAL_STARS}D)").first()
     fitted = ratings.withColumn("predicted", F.lit(mean))
     for key in ("business_id", "user_id"):
         offsets = (

@@ -14,13 +14,14 @@ from pyspark.sql.types import DoubleType, StringType, StructType
 
 from bizhours.errors import InvalidInputError
 from bizhours.functions.evaluation import computed_once
-from bizhours.functions.json_values import is_missing, object_fields, typed
+from bizhours.functions.json_values import is_missing, parse_sealed, sole_object, typed
 from bizhours.schemas import DUMPED_REVIEWS, LOCATION
 
 MALFORMED_JSON = "malformed_json"
 NO_HOURS = "no_hours"
 WRONG_TYPE = "wrong_type"
 MISSING_FIELD = "missing_field"
+REASONS = (MALFORMED_JSON, NO_HOURS, WRONG_TYPE, MISSING_FIELD)
 
 # Reasons that point to a broken producer rather than to everyday dirt.
 INVALID_RECORD = (WRONG_TYPE, MISSING_FIELD)
@@ -28,8 +29,16 @@ INVALID_RECORD = (WRONG_TYPE, MISSING_FIELD)
 _IDENTITY = ("business_id", *LOCATION)
 
 
-def _parse(lines: DataFrame, names: Iterable[str]) -> DataFrame:
-    return lines.withColumn("fields", computed_once(object_fields("line", names)))
+def parse_lines(lines: DataFrame, names: Iterable[str] | None = None) -> DataFrame:
+    """Add `fields`: the named top-level fields as a struct of variants, or all of them as a map.
+
+    It is null unless the line is exactly one JSON object.
+    """
+    return (
+        lines.withColumn("sealed", computed_once(parse_sealed("line")))
+        .withColumn("fields", computed_once(sole_object("sealed", "line", names)))
+        .drop("sealed")
+    )
 
 
 def _typed_fields(schema: StructType) -> list[Column]:
@@ -45,7 +54,7 @@ def decode_lines(lines: DataFrame, schema: StructType) -> DataFrame:
 
     A field that is absent or of another JSON type is null and costs the row nothing else.
     """
-    parsed = _parse(lines, schema.names)
+    parsed = parse_lines(lines, schema.names)
     return parsed.select(*lines.columns, _malformed().alias("reason"), *_typed_fields(schema))
 
 
@@ -60,7 +69,7 @@ def screen_business_lines(lines: DataFrame) -> DataFrame:
     A day whose value is not a string keeps its JSON text: it is unreadable, but not absent.
     """
     identity = {name: typed(f"fields.{name}", StringType()) for name in _IDENTITY}
-    records = _parse(lines, [*_IDENTITY, "hours"]).withColumns(
+    records = parse_lines(lines, [*_IDENTITY, "hours"]).withColumns(
         {**identity, "hours": F.expr("try_cast(fields.hours AS map<string, string>)")}
     )
     misfits = (F.isnull(name) & ~is_missing(f"fields.{name}") for name in ("hours", *_IDENTITY))
@@ -74,7 +83,7 @@ def screen_business_lines(lines: DataFrame) -> DataFrame:
 
 
 def _screen_reviews(lines: DataFrame, names: Iterable[str]) -> DataFrame:
-    records = _parse(lines, names).withColumns(
+    records = parse_lines(lines, names).withColumns(
         {
             "business_id": typed("fields.business_id", StringType()),
             "is_cool": typed("fields.cool", DoubleType()) > 0,
@@ -106,6 +115,11 @@ def screen_whole_reviews(lines: DataFrame) -> DataFrame:
     return whole.withColumnRenamed("date", "review_date")
 
 
+def without_accepted_text(screened: DataFrame) -> DataFrame:
+    """Blank the raw `line` of accepted rows: only rejects need it, and it dwarfs the rest."""
+    return screened.withColumn("line", F.expr("IF(reason IS NULL, NULL, line)"))
+
+
 def accepted(screened: DataFrame) -> DataFrame:
     """The rows without a reason."""
     return screened.where("reason IS NULL").drop("reason")

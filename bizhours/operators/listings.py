@@ -34,10 +34,8 @@ def trading(listings: DataFrame) -> DataFrame:
 
 
 def closed_on_day(listings: DataFrame, day: str = "Sunday") -> DataFrame:
-    """The listings that publish hours but none for `day`. Any value, even 'closed', is hours."""
-    if day not in hours.DAYS:
-        raise ValueError(f"day must be one of {hours.DAYS}, got {day!r}")
-    return with_hours(listings).where(f"hours['{day}'] IS NULL")
+    """The listings that publish hours but none for `day`."""
+    return listings.where(hours.lacks_day(day))
 
 
 def flatten_hours(listings: DataFrame) -> DataFrame:

@@ -7,8 +7,8 @@ from bizhours.operators.grouping import count_by, top_per_group
 from bizhours.operators.skew import HotKeys, spread_join
 from bizhours.scratch import materialize
 
-POPULAR_FROM = 200
-_PROFILE_LENGTH = 16
+POPULAR_FROM = 100
+_LEADING_ITEMS = 16
 
 
 def strongest_overlaps(
@@ -20,10 +20,13 @@ def strongest_overlaps(
     best `partners` (most shared items, then smallest id), and connects the same owners as all
     qualifying pairs would. It omits only pairs that can change neither.
 
-    Owners meet through the items they both hold, which for an ordinary item is bounded work.
-    Through a popular item an owner offers itself only where that can matter (see `_redundant`),
-    and the items it did not offer itself through are counted afterwards, for the pairs found.
+    Owners meet through each item that both hold, which for an ordinary item is bounded work.
+    An owner's *leading* items, the most popular of its popular ones, are kept out of that join.
+    They are counted afterwards for the pairs that have met, and for the few further pairs that
+    `_through_leading_items` cannot rule out.
     """
+    if min_shared < 2:
+        raise ValueError("pairs must share at least two items")
     by_item = HotKeys.of(holdings, ["item"])
     popularity = count_by(holdings, ["item"], "owners").where("owners > 1")
     holdings = materialize(by_item.join(holdings, popularity))
@@ -36,33 +39,47 @@ def strongest_overlaps(
     if popular.isEmpty():
         return meetings(holdings).where(f"shared >= {min_shared}")
 
-    unoffered = materialize(_redundant(popular, min_shared, partners))
-    pairs = materialize(meetings(holdings.join(unoffered, ["owner", "item"], "anti")))
+    leading = materialize(_leading_items(popular))
+    met = meetings(holdings.join(leading, ["owner", "item"], "anti"))
+    # An item that leads for only one owner of a pair makes them meet in one direction only.
+    both_ways = met.selectExpr("stack(2, owner, other, shared, other, owner, 0L)")
+    further = _through_leading_items(leading, min_shared, partners).withColumn("shared", F.lit(0))
+    pairs = materialize(_summed(further.union(both_ways)))
     uncounted = (
-        spread_join(pairs, unoffered.selectExpr("owner AS other", "item"), ["other"])
+        spread_join(pairs, leading.selectExpr("owner AS other", "item"), ["other"])
         .join(popular, ["owner", "item"], "semi")
-        .selectExpr("owner", "other", "1L AS shared")
-    )
-    return (
-        pairs.unionByName(uncounted)
-        .groupBy("owner", "other")
-        .agg(F.expr("sum(shared) AS shared"))
-        .where(f"shared >= {min_shared}")
+        .selectExpr("owner", "other", "1L")
     )
+    return _summed(pairs.union(uncounted)).where(f"shared >= {min_shared}")
 
 
-def _redundant(popular: DataFrame, min_shared: int, partners: int) -> DataFrame:
-    """The (`owner`, `item`) through which nobody needs to find that owner.
+def _summed(pairs: DataFrame) -> DataFrame:
+    return pairs.groupBy("owner", "other").agg(F.expr("sum(shared) AS shared"))
 
-    It is enough to find each pair through the least popular item it shares. List an owner's
-    items from the most popular down, and call the list up to an item its *profile* there. A pair
-    to be found through that item shares nothing outside the profile. So a profile shorter than
-    `min_shared` is useless, and owners with equal profiles are interchangeable: only the first
-    `partners + 1` of them by id can be among anyone's best.
-    """
-    ranked = top_per_group(popular, ["owner"], [F.desc("owners"), "item"], _PROFILE_LENGTH)
+
+def _leading_items(popular: DataFrame) -> DataFrame:
+    """Each owner's leading items, each with its `profile`: the list of those up to it."""
+    ranked = top_per_group(popular, ["owner"], [F.desc("owners"), "item"], _LEADING_ITEMS)
     so_far = Window.partitionBy("owner").orderBy("place")
-    profiles = ranked.select("owner", "item", F.collect_list("item").over(so_far).alias("profile"))
-    long_enough = profiles.where(f"size(profile) >= {min_shared}")
-    needed = top_per_group(long_enough, ["profile"], ["owner"], partners + 1)
-    return profiles.join(needed, ["owner", "item"], "anti").select("owner", "item")
+    return ranked.select("owner", "item", F.collect_list("item").over(so_far).alias("profile"))
+
+
+def _through_leading_items(leading: DataFrame, min_shared: int, partners: int) -> DataFrame:
+    """The pairs that share only leading items and yet may matter.
+
+    Look at such a pair's least popular shared item. All that they share is in their profiles
+    there, so owners with equal profiles are interchangeable, and only the first `partners + 1`
+    of them by id can be among anyone's best. The pair also shares an earlier item, so it is
+    enough to match on two items at once, which few owners have in common by chance.
+    """
+
+    def by_two_items(rows: DataFrame, owner_as: str) -> DataFrame:
+        earlier = "explode(slice(profile, 1, size(profile) - 1)) AS earlier"
+        return rows.selectExpr(f"owner AS {owner_as}", "item", earlier)
+
+    long_enough = leading.where(f"size(profile) >= {min_shared}")
+    contenders = top_per_group(long_enough, ["profile"], ["owner"], partners + 1)
+    matched = spread_join(
+        by_two_items(long_enough, "owner"), by_two_items(contenders, "other"), ["item", "earlier"]
+    )
+    return matched.where("owner != other").select("owner", "other")

@@ -4,7 +4,6 @@ Adaptive execution splits a skewed join only if both inputs come straight from a
 lookups here are aggregates, which rules that out, so hot keys are salted explicitly.
 """
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -13,6 +12,7 @@ from pyspark.sql import functions as F
 
 ROWS_PER_PIECE_SETTING = "spark.bizhours.hotKey.rowsPerPiece"
 _DEFAULT_ROWS_PER_PIECE = 100_000
+_DRAWS_PER_PIECE = 50
 _MAX_HOT_KEYS = 256
 _MAX_PIECES = 8192
 
@@ -26,12 +26,19 @@ class HotKeys:
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str]) -> "HotKeys":
-        """Find them in one pass over the key columns, with a sketch of fixed size."""
+        """Estimate them from a sample of the key columns; a poor estimate costs only time."""
         setting = rows.sparkSession.conf.get(ROWS_PER_PIECE_SETTING, None)
-        piece = int(setting or _DEFAULT_ROWS_PER_PIECE)
-        sketch = f"approx_top_k(xxhash64({', '.join(keys)}), {_MAX_HOT_KEYS}, {4 * _MAX_HOT_KEYS})"
-        (frequent,) = rows.selectExpr(f"filter({sketch}, key -> key.count > {piece})").first()
-        return cls(keys, {key: min(math.ceil(n / piece), _MAX_PIECES) for key, n in frequent})
+        rows_per_piece = int(setting or _DEFAULT_ROWS_PER_PIECE)
+        draws = min(_DRAWS_PER_PIECE, rows_per_piece)
+        hottest = (
+            rows.sample(draws / rows_per_piece, seed=0)
+            .groupBy(F.expr(f"xxhash64({', '.join(keys)})"))
+            .agg(F.expr(f"least(ceil(count(*) / {draws}), {_MAX_PIECES}) AS pieces"))
+            .where("pieces > 1")
+            .orderBy(F.desc("pieces"))
+            .take(_MAX_HOT_KEYS)
+        )
+        return cls(keys, dict(hottest))
 
     def join(self, rows: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
         """Exactly `rows.join(lookup, keys, how)`, with each hot key spread over several tasks."""

@@ -182,8 +182,10 @@ def proximity_links(points: DataFrame, radius_m: float, on: Sequence[str] = ())
         if pairs.isEmpty():
             return reduce(DataFrame.union, links)
 
-        whole, side = geo.grid_cell("at", side).alias("whole"), side / _REFINEMENT
-        parts = points.groupBy(*cell, whole, geo.grid_cell("at", side).alias("part")).agg(*_outline())
+        whole = geo.grid_cell("at", side).alias("whole")
+        side /= _REFINEMENT
+        part = geo.grid_cell("at", side).alias("part")
+        parts = points.groupBy(*cell, whole, part).agg(*_outline())
         for end in "ab":
             pairs = pairs.withColumnRenamed(f"part_{end}", f"whole_{end}")
             pairs = pairs.join(_as_end(parts, end, on), [*on, f"cell_{end}", f"whole_{end}"])
@@ -203,7 +205,8 @@ def _close_cells(cells: DataFrame, reach: float, on: Sequence[str]) -> DataFrame
     block = [*on, "block"]
     left = cells.withColumn("block", F.explode(geo.grid_cells_around("known", span, side)))
     right = cells.withColumn("block", geo.grid_cell("known", side))
-    return _as_end(left, "a", block).join(_as_end(right, "b", block), block).where("cell_a < cell_b")
+    pairs = _as_end(left, "a", block).join(_as_end(right, "b", block), block)
+    return pairs.where("cell_a < cell_b")
 
 
 def _settled(pairs: DataFrame, reach: float, on: Sequence[str]) -> DataFrame:

@@ -8,7 +8,13 @@ from bizhours.operators.skew import spread_join
 
 # Orders the changes of one listing, whenever they were delivered.
 VERSION = "struct(changed_at, update_id)"
-VERSION_TYPE = "struct<changed_at: timestamp_ntz, update_id: bigint>"
+
+
+def before_any_update(snapshot: DataFrame) -> DataFrame:
+    """Give snapshot rows a null `changed_at` and `update_id`, which every change sorts after."""
+    return snapshot.selectExpr(
+        "*", "CAST(NULL AS timestamp_ntz) AS changed_at", "CAST(NULL AS bigint) AS update_id"
+    )
 
 
 def latest_updates(updates: DataFrame) -> DataFrame:
@@ -16,6 +22,13 @@ def latest_updates(updates: DataFrame) -> DataFrame:
     return first_per_group(updates, ["business_id"], [F.desc("changed_at"), F.desc("update_id")])
 
 
+def newer_updates(updates: DataFrame, stored: DataFrame) -> DataFrame:
+    """Each listing's newest change, if it is newer than the one that `stored` holds."""
+    versions = stored.where("update_id IS NOT NULL").selectExpr("business_id", f"{VERSION} AS held")
+    offered = latest_updates(updates).join(versions, "business_id", "left")
+    return offered.where(f"held IS NULL OR {VERSION} > held").drop("held")
+
+
 def current_listings(snapshot: DataFrame, updates: DataFrame) -> DataFrame:
     """The snapshot, with all rows of an updated id giving way to its newest change."""
     updated_ids = updates.select("business_id").distinct()

@@ -4,16 +4,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bizhours.functions import geo
-from bizhours.functions.text import unaccented, words
+from bizhours.functions.text import folded, unaccented, words
 from bizhours.operators.grouping import first_per_group
 from bizhours.schemas import CITY, LOCATION
 from bizhours.scratch import materialize
 
-_NAME = ["state", "name"]
+# A state and a city name with everything removed that typists disagree on.
+_NAME = ["region", "name"]
+
+# Position alone merges a name only into one that has this many times as many listings.
+_DOMINANCE = 4
+
+# Medians, because a swapped or mistyped coordinate would drag a mean far away.
+_CENTRE = f"struct({', '.join(f'percentile_approx(at.{a}, 0.5, 1000) AS {a}' for a in geo.AXES)})"
 
 
 def canonical_city_names(businesses: DataFrame, radius_m: float = 25_000.0) -> DataFrame:
-    """Map every (`state`, `city`) as typed to a `canonical_city`, and say what it `matched_by`.
+    """Map every `state` and `city` as typed to canonical ones, and say what it `matched_by`.
 
     Spellings that differ only in case, accents, spacing or punctuation are one name
     ('spelling'). A name that adds words to a more common one in the same state, such as
@@ -22,64 +29,63 @@ def canonical_city_names(businesses: DataFrame, radius_m: float = 25_000.0) -> D
     city of its own, as `Harbury Falls` may well be. Each city takes its commonest spelling,
     which maps to 'itself'.
     """
-    placed = businesses.dropna(subset=CITY).withColumn(
-        "at", F.when(geo.has_valid_coordinates(), geo.position())
+    locations = materialize(_named_locations(businesses))
+    spellings = locations.groupBy(*_NAME, *CITY).agg(
+        F.expr("sum(listings) AS listings"), F.expr(f"{_CENTRE} AS at")
     )
-    # Medians, because a swapped or mistyped coordinate would drag a mean far away.
-    centre = ", ".join(f"percentile_approx(at.{axis}, 0.5, 1000) AS {axis}" for axis in geo.AXES)
-    locations = materialize(
-        placed.groupBy(*LOCATION)
-        .agg(F.expr("count(*) AS listings"), F.expr(f"struct({centre}) AS at"))
-        .withColumn("name", unaccented("city"))
-        .withColumn("name", F.array_join(words("name"), " "))
-    )
-    spellings = locations.groupBy(*_NAME, "city").agg(F.expr("sum(listings) AS listings"))
     names = materialize(
-        spellings.groupBy(_NAME)
-        .agg(
-            F.expr("min_by(city, struct(-listings, city)) AS usual"),
+        spellings.groupBy(_NAME).agg(
+            F.expr("min_by(struct(state, city, at), struct(-listings, state, city)) AS usual"),
             F.expr("sum(listings) AS total"),
         )
-        .join(locations.groupBy(_NAME).agg(F.expr(f"struct({centre}) AS at")), _NAME)
     )
+    is_usual = "state = usual.state AND city = usual.city"
     return (
         spellings.join(names, _NAME)
         .join(_parents(names, locations, radius_m), _NAME, "left")
         .selectExpr(
             *CITY,
-            "coalesce(parent_usual, usual) AS canonical_city",
+            "coalesce(parent, usual).state AS canonical_state",
+            "coalesce(parent, usual).city AS canonical_city",
             "listings",
-            "coalesce(evidence, IF(city = usual, 'itself', 'spelling')) AS matched_by",
+            f"coalesce(evidence, IF({is_usual}, 'itself', 'spelling')) AS matched_by",
         )
     )
 
 
-def _parents(names: DataFrame, locations: DataFrame, radius_m: float) -> DataFrame:
-    """For each name that extends another, that city's usual spelling and the `evidence`."""
-    stems = "transform(split(name, ' '), (word, i) -> substring_index(name, ' ', i))"
-    parents = names.toDF("state", "parent", "parent_usual", "parent_total", "parent_at")
-    candidates = (
-        names.withColumn("parent", F.expr(f"explode({stems})"))
-        .where("parent != ''")
-        .join(parents, ["state", "parent"])
-        .where("total <= parent_total")
+def _named_locations(businesses: DataFrame) -> DataFrame:
+    """Each location's `listings`, centre, bare name, and the `stems` of its first few words."""
+    stems = "array_remove(transform(words, (word, i) -> array_join(slice(words, 1, i), '')), '')"
+    return (
+        businesses.dropna(subset=CITY)
+        .withColumn("at", F.when(geo.has_valid_coordinates(), geo.position()))
+        .groupBy(*LOCATION)
+        .agg(F.expr("count(*) AS listings"), F.expr(f"{_CENTRE} AS at"))
+        .withColumns({"region": folded("state"), "name": unaccented("city")})
+        .withColumn("words", words("name"))
+        .withColumns({"name": F.array_join("words", ""), "stems": F.expr(stems)})
     )
-    codes = locations.where("postal_code != ''").select(*_NAME, "postal_code")
-    sharing = (
-        codes.withColumn("parent", F.expr(f"explode({stems})"))
-        .join(codes.toDF("state", "parent", "postal_code"), ["state", "parent", "postal_code"], "semi")
-        .selectExpr(*_NAME, "parent", "'postal_code' AS evidence")
-        .distinct()
+
+
+def _parents(names: DataFrame, locations: DataFrame, radius_m: float) -> DataFrame:
+    """For each name that extends another city's, that `parent` and the `evidence`."""
+    stem = ["region", "stem"]
+    codes = locations.where("postal_code != ''").selectExpr(
+        "region", "name AS stem", "postal_code", "'postal_code' AS evidence"
     )
-    is_near = geo.straight_distance("at", "parent_at") <= geo.chord(radius_m)
-    by_position = F.when(is_near & F.expr("4 * total <= parent_total"), "position")
+    is_near = geo.straight_distance("usual.at", "parent.at") <= geo.chord(radius_m)
+    by_position = F.when(is_near & F.expr(f"{_DOMINANCE} * total <= parent_total"), "position")
     supported = (
-        candidates.join(sharing, [*_NAME, "parent"], "left")
+        locations.selectExpr(*_NAME, "postal_code", "explode(stems) AS stem")
+        .join(codes.distinct(), [*stem, "postal_code"], "left")
+        .groupBy(*_NAME, "stem")
+        .agg(F.expr("max(evidence) AS evidence"))
+        .join(names, _NAME)
+        .join(names.toDF(*stem, "parent", "parent_total"), stem)
         .withColumn("evidence", F.coalesce("evidence", by_position))
-        .where("evidence IS NOT NULL")
+        .where("evidence IS NOT NULL AND total <= parent_total")
     )
     # A name that itself joins another city cannot lend its spelling to a longer one.
-    absorbed = supported.selectExpr("state", "name AS parent")
-    rooted = supported.join(absorbed, ["state", "parent"], "anti")
-    best = first_per_group(rooted, _NAME, [F.desc("parent_total"), "parent"])
-    return best.select(*_NAME, "parent_usual", "evidence")
+    rooted = supported.join(supported.selectExpr("region", "name AS stem"), stem, "anti")
+    best = first_per_group(rooted, _NAME, [F.desc("parent_total"), "stem"])
+    return best.select(*_NAME, "parent", "evidence")

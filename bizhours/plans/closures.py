@@ -15,7 +15,8 @@ WATCH_PERIOD = timedelta(days=30)
 
 def closures(updates: DataFrame) -> DataFrame:
     """The changes that delete a listing or mark it as closed for good, copies included."""
-    return updates.where("is_deleted OR is_open = 0").select("update_id", "business_id", "changed_at")
+    closing = updates.where("is_deleted OR is_open = 0")
+    return closing.select("update_id", "business_id", "changed_at")
 
 
 def reviews_after(
@@ -31,8 +32,11 @@ def reviews_after(
     watched = closed.withColumn("first", period_number("changed_at", seconds)).selectExpr(
         "business_id", "explode(array(first, first + 1)) AS period"
     )
+    # A literal bound reaches the scan, which then skips the files of older reviews.
+    (earliest,) = closed.selectExpr("string(min(changed_at))").first()
+    recent = written.where(F.col("written_at") > F.lit(earliest).cast("timestamp_ntz"))
     nearby = spread_join(
-        written.withColumn("period", period_number("written_at", seconds)),
+        recent.withColumn("period", period_number("written_at", seconds)),
         watched.distinct(),
         ["business_id", "period"],
         "semi",
@@ -40,10 +44,11 @@ def reviews_after(
     # A review may come with several dates. Within one period their spans always run together,
     # and across periods each is clipped to start where the one before it ended.
     earlier = Window.partitionBy("business_id", "review_id").orderBy("period")
+    start = F.greatest(F.col("first") - F.lit(period), F.lag("stop").over(earlier))
     span_ends = (
         nearby.groupBy("business_id", "review_id", "period")
         .agg(F.expr("min(written_at) AS first"), F.expr("max(written_at) AS stop"))
-        .withColumn("start", F.greatest(F.col("first") - F.lit(period), F.lag("stop").over(earlier)))
+        .withColumn("start", start)
         .selectExpr("business_id", "stack(2, start, 1, stop, -1) AS (time, change)")
     )
     events = materialize(

@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bizhours.execution import run_side_by_side
+from bizhours.execution import cached, run_side_by_side
 from bizhours.functions.clock import HOUR_SECONDS, moment, period_number
 from bizhours.functions.hours import DAYS
 from bizhours.operators.listings import add_weekly_measures
@@ -15,8 +15,9 @@ from bizhours.operators.skew import HotKeys, spread_join
 from bizhours.operators.timeline import greatest_before, least_after, scan_timeline, total_before
 from bizhours.operators.updates import current_listings
 from bizhours.plans import reports
-from bizhours.sources.csv_reports import ReportVersions
+from bizhours.schemas import CITY
 from bizhours.scratch import materialize
+from bizhours.sources.csv_reports import ReportVersions
 
 
 def hours_history(updates: DataFrame) -> DataFrame:
@@ -117,19 +118,25 @@ class OpenLateVersions:
     def __init__(self, spark: SparkSession, folder: str):
         self._versions = ReportVersions(spark, folder, reports.OPEN_LATE_SCHEMA)
 
-    def publish(self, run_date: date, snapshot: DataFrame, updates: DataFrame) -> None:
-        """Write or replace the version of one date."""
-        known = updates.where(F.col("delivered_at") < moment(run_date))
-        report = reports.open_late(current_listings(snapshot, known))
-        self._versions.publish(run_date.isoformat(), report)
+    def publish(self, run_dates: Iterable[date], snapshot: DataFrame, updates: DataFrame) -> None:
+        """Write or replace the versions of these dates. Hours are parsed once for all of them."""
+        read = ["business_id", *CITY, "is_reportable", "late_days"]
+        feed = ["update_id", "is_deleted", "changed_at", "delivered_at"]
+        listings = reports.measure(snapshot).select(read)
+        changes = reports.measure(updates).select(*read, *feed)
+
+        def publish_one(run_date: date) -> None:
+            known = changes.where(F.col("delivered_at") < moment(run_date))
+            report = reports.open_late(current_listings(listings.where(reports.IS_LATE), known))
+            self._versions.publish(run_date.isoformat(), report)
+
+        with cached(listings), cached(changes):
+            run_side_by_side(self._versions.spark, publish_one, sorted(set(run_dates)))
 
     def backfill(self, run_dates: Iterable[date], snapshot: DataFrame, updates: DataFrame) -> None:
-        """Publish the dates that have no finished version yet."""
-        published = self._versions.published()
-        missing = sorted({day for day in run_dates if day.isoformat() not in published})
-        run_side_by_side(
-            self._versions.spark, lambda day: self.publish(day, snapshot, updates), missing
-        )
+        """Publish those of the dates that have no complete version yet."""
+        published = {date.fromisoformat(version) for version in self._versions.published()}
+        self.publish(set(run_dates) - published, snapshot, updates)
 
     def read(self) -> DataFrame:
         """All finished versions, with their `run_date`."""

@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bizhours.operators.listings import HAS_LOCATION
 from bizhours.operators.reviews import latest_deliveries
-from bizhours.operators.updates import VERSION, VERSION_TYPE
+from bizhours.operators.updates import before_any_update
 from bizhours.plans import reports
 from bizhours.schemas import LOCATION
 from bizhours.sources.csv_reports import ReportVersions
@@ -33,7 +32,7 @@ class CoolestBusinessRefresh:
         self._standings = KeyedTable(
             spark,
             f"{folder}/standings",
-            f"business_id string, cool_reviews bigint, version {VERSION_TYPE}, "
+            "business_id string, cool_reviews bigint, changed_at timestamp_ntz, update_id bigint, "
             "competes_in struct<state: string, city: string, postal_code: string>",
             ["business_id"],
         )
@@ -41,13 +40,9 @@ class CoolestBusinessRefresh:
 
     def initialize(self, snapshot: DataFrame) -> None:
         """Start from a snapshot of the listings, unless that has been done."""
+        candidates = before_any_update(reports.coolest_candidates(reports.measure(snapshot)))
         self._standings.initialize(
-            reports.coolest_candidates(snapshot).selectExpr(
-                "business_id",
-                "0L AS cool_reviews",
-                f"CAST(NULL AS {VERSION_TYPE}) AS version",
-                f"{_LOCATION} AS competes_in",
-            )
+            candidates.selectExpr("*", "0L AS cool_reviews", f"{_LOCATION} AS competes_in")
         )
 
     def refresh(self, batch: int, reviews: DataFrame, updates: DataFrame) -> None:
@@ -81,13 +76,11 @@ class CoolestBusinessRefresh:
         gains_and_losses = votes.selectExpr(
             "stack(2, counts_for, 1L, counted_for, -1L) AS (business_id, cool_reviews)"
         ).where("business_id IS NOT NULL")
-        competes = (
-            f"NOT is_deleted AND {HAS_LOCATION} AND hours IS NOT NULL AND hours['Sunday'] IS NULL"
-        )
-        moves = updates.selectExpr(
+        moves = reports.measure(updates).selectExpr(
             "business_id",
-            f"{VERSION} AS version",
-            f"IF({competes}, {_LOCATION}, NULL) AS competes_in",
+            "changed_at",
+            "update_id",
+            f"IF(NOT is_deleted AND {reports.IS_CANDIDATE}, {_LOCATION}, NULL) AS competes_in",
         )
         changes = gains_and_losses.unionByName(moves, allowMissingColumns=True)
         return (
@@ -96,7 +89,7 @@ class CoolestBusinessRefresh:
             .agg(
                 F.expr("coalesce(sum(cool_reviews), 0) AS cool_reviews"),
                 # Null sorts first: any change beats the snapshot, which beats a mere vote.
-                F.expr("max(struct(version, competes_in)) AS listing"),
+                F.expr("max(struct(changed_at, update_id, competes_in)) AS listing"),
             )
             .select("business_id", "cool_reviews", "listing.*")
         )

@@ -3,7 +3,7 @@
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -15,19 +15,16 @@ from bizhours.sources.tables import replace_table
 log = logging.getLogger(__name__)
 
 
-def without_accepted_text(screened: DataFrame) -> DataFrame:
-    """Blank the raw `line` of accepted rows: only rejects need it, and it dwarfs the rest."""
-    return screened.withColumn("line", F.expr("IF(reason IS NULL, NULL, line)"))
-
-
 def quarantine(rejects: DataFrame, path: str, stop_at: Sequence[str] = ()) -> DataFrame:
     """Replace the quarantine table at `path` and return its rows.
 
     If a line was rejected for a reason in `stop_at`, raises `InvalidInputError` afterwards, so
     that the table is there to look into.
     """
-    stored = replace_table(rejects, path)
-    log.info("set rejected lines aside in %s", path)
+    counts = Observation()
+    by_reason = (F.expr(f"count_if(reason = '{name}') AS {name}") for name in decoding.REASONS)
+    stored = replace_table(rejects.observe(counts, *by_reason), path)
+    log.info("set lines aside in %s: %s", path, counts.get)
     if stop_at:
         decoding.stop_at(stored, stop_at)
     return stored

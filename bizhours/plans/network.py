@@ -70,14 +70,13 @@ def cool_graph_rank(
     floors = back_from_authors(links.withColumn("share", F.lit(0.0)))
     scores = materialize(floors.withColumns({"guess": start, "tried": start}))
     for weight in _chebyshev_weights(decay / (2 - decay)):
-        shares = by_business.join(links, scores.selectExpr("business_id", "guess / authors AS share"))
+        given = scores.selectExpr("business_id", "guess / authors AS share")
         improved = f"guess + {2 / (2 - decay)}D * (score - guess)"
+        extrapolated = F.expr(f"tried + {weight}D * ({improved} - tried)")
         scores = materialize(
-            back_from_authors(shares)
+            back_from_authors(by_business.join(links, given))
             .join(scores.select("business_id", "guess", "tried"), "business_id")
-            .withColumns(
-                {"guess": F.expr(f"tried + {weight}D * ({improved} - tried)"), "tried": F.col("guess")}
-            )
+            .withColumns({"guess": extrapolated, "tried": F.col("guess")})
         )
         if scores.where(f"abs(score - tried) > {tolerance}D * floor").isEmpty():
             return scores.select("business_id", "authors", "score")

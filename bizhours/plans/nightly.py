@@ -6,18 +6,17 @@ at once (see `sources.revisions`), so it is safe to run again after a stop at an
 """
 
 import logging
-from collections.abc import Iterator
-from contextlib import ExitStack, contextmanager
+from contextlib import ExitStack
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from bizhours.execution import cached, run_side_by_side
 from bizhours.operators import decoding
 from bizhours.operators.grouping import count_by
 from bizhours.plans import reports
-from bizhours.plans.ingest import quarantine, without_accepted_text
+from bizhours.plans.ingest import quarantine
 from bizhours.sources.csv_reports import write_report
 from bizhours.sources.dumps import read_dump
 
@@ -27,102 +26,67 @@ log = logging.getLogger(__name__)
 def run_nightly(
     spark: SparkSession,
     business_dump: str,
-    review_dump: str,
-    percentiles_path: str,
-    open_late_path: str,
-    coolest_path: str,
+    review_dump: str | None = None,
+    percentiles_path: str | None = None,
+    open_late_path: str | None = None,
+    coolest_path: str | None = None,
     *,
     rejects_path: str | None = None,
     strict: bool = False,
 ) -> None:
-    """Write all three reports.
+    """Publish each report that is given a path. Only the coolest business needs the reviews.
 
-    Rejected lines go to `rejects_path`, by default `<percentiles_path>-rejected`. With `strict`,
-    a record with a missing or mistyped field raises `InvalidInputError`.
+    Rejected lines go to `rejects_path`, by default the first report's path plus `-rejected`.
+    With `strict`, a record with a missing or mistyped field raises `InvalidInputError`.
     """
-    rejects_path = rejects_path or f"{percentiles_path.rstrip('/')}-rejected"
-    dumps = {
-        "businesses": _business_records(spark, business_dump),
-        "reviews": _review_records(spark, review_dump),
-    }
-    with _usable(dumps, rejects_path, strict) as (businesses, cool_reviews):
-        outputs = [
-            (reports.hours_percentiles(businesses), percentiles_path),
-            (reports.open_late(businesses), open_late_path),
-            (_coolest(businesses, cool_reviews), coolest_path),
-        ]
-        run_side_by_side(spark, lambda output: _publish(*output), outputs)
-
-
-def run_hours_percentiles(
-    spark: SparkSession, business_dump: str, path: str, rejects_path: str, *, strict: bool = False
-) -> None:
-    """Write only the weekly-hours percentiles."""
-    dumps = {"businesses": _business_records(spark, business_dump)}
-    with _usable(dumps, rejects_path, strict) as (businesses,):
-        _publish(reports.hours_percentiles(businesses), path)
-
-
-def run_open_late(
-    spark: SparkSession, business_dump: str, path: str, rejects_path: str, *, strict: bool = False
-) -> None:
-    """Write only the count of businesses open past 21:00."""
-    dumps = {"businesses": _business_records(spark, business_dump)}
-    with _usable(dumps, rejects_path, strict) as (businesses,):
-        _publish(reports.open_late(businesses), path)
-
-
-def run_coolest_business(
-    spark: SparkSession,
-    business_dump: str,
-    review_dump: str,
-    path: str,
-    rejects_path: str,
-    *,
-    strict: bool = False,
-) -> None:
-    """Write only each location's coolest business without Sunday hours."""
-    dumps = {
-        "businesses": _business_records(spark, business_dump),
-        "reviews": _review_records(spark, review_dump),
-    }
-    with _usable(dumps, rejects_path, strict) as (businesses, cool_reviews):
-        _publish(_coolest(businesses, cool_reviews), path)
-
-
-def _business_records(spark: SparkSession, dump: str) -> DataFrame:
-    return decoding.screen_business_lines(read_dump(spark, dump))
-
-
-def _review_records(spark: SparkSession, dump: str) -> DataFrame:
-    screened = decoding.screen_review_lines(read_dump(spark, dump))
-    return screened.where("reason IS NOT NULL OR is_cool")
-
-
-@contextmanager
-def _usable(dumps: dict[str, DataFrame], rejects_path: str, strict: bool) -> Iterator[list]:
-    """Quarantine the rejects of the screened dumps, then yield their accepted records."""
-    with ExitStack() as stack:
-        held = {
-            source: stack.enter_context(cached(without_accepted_text(records)))
-            for source, records in dumps.items()
+    first_path = percentiles_path or open_late_path or coolest_path
+    if not first_path:
+        raise ValueError("give the path of at least one report")
+    if coolest_path and not review_dump:
+        raise ValueError("the coolest-business report needs the review dump")
+
+    businesses = reports.measure(decoding.screen_business_lines(read_dump(spark, business_dump)))
+    if not percentiles_path and not open_late_path:
+        businesses = businesses.drop("open_seconds", "late_days")
+    screened = {"businesses": businesses}
+    if coolest_path:
+        reviews = decoding.screen_review_lines(read_dump(spark, review_dump))
+        screened["reviews"] = reviews.where("reason IS NOT NULL OR is_cool")
+
+    with ExitStack() as caches:
+        # What is kept between the writes is a few short columns, and the text of the rejects.
+        records = {
+            source: caches.enter_context(cached(decoding.without_accepted_text(rows)))
+            for source, rows in screened.items()
         }
-        rejects = (
-            decoding.rejected(records).select(
-                F.lit(source).alias("source"), "file_name", "reason", "line"
-            )
-            for source, records in held.items()
+        quarantine(
+            _rejects(records),
+            rejects_path or f"{first_path.rstrip('/')}-rejected",
+            stop_at=decoding.INVALID_RECORD if strict else (),
         )
-        stop_at = decoding.INVALID_RECORD if strict else ()
-        quarantine(reduce(DataFrame.unionByName, rejects), rejects_path, stop_at)
-        yield [decoding.accepted(records) for records in held.values()]
+
+        listings = decoding.accepted(records["businesses"])
+        outputs = []
+        if percentiles_path:
+            outputs.append((reports.hours_percentiles(listings), percentiles_path))
+        if open_late_path:
+            outputs.append((reports.open_late(listings), open_late_path))
+        if coolest_path:
+            cool_reviews = decoding.accepted(records["reviews"])
+            counts = count_by(cool_reviews, ["business_id"], "cool_reviews")
+            outputs.append((reports.coolest_business(listings, counts), coolest_path))
+        run_side_by_side(spark, lambda output: _publish(*output), outputs)
 
 
-def _coolest(businesses: DataFrame, cool_reviews: DataFrame) -> DataFrame:
-    counts = count_by(cool_reviews, ["business_id"], "cool_reviews")
-    return reports.coolest_business(businesses, counts)
+def _rejects(records: dict[str, DataFrame]) -> DataFrame:
+    by_source = (
+        decoding.rejected(rows).select(F.lit(source).alias("source"), "file_name", "reason", "line")
+        for source, rows in records.items()
+    )
+    return reduce(DataFrame.union, by_source)
 
 
 def _publish(report: DataFrame, path: str) -> None:
-    folder = write_report(report, path)
-    log.info("published %s", folder)
+    written = Observation()
+    folder = write_report(report.observe(written, F.expr("count(*) AS rows")), path)
+    log.info("published %s rows in %s", written.get["rows"], folder)

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from bizhours.functions.hours import WEEK_SECONDS
 from bizhours.operators import listings
 from bizhours.operators.grouping import percentile_columns, whole_percentiles
+from bizhours.operators.skew import spread_join
+from bizhours.operators.updates import latest_updates
 from bizhours.schemas import CITY, LOCATION
 
 
@@ -71,16 +73,28 @@ def clock_time_percentiles(businesses: DataFrame) -> DataFrame:
     return days.groupBy(*LOCATION).agg(F.expr("count(*) AS open_days"), *percentiles)
 
 
-def diff_open_percentiles(old: DataFrame, new: DataFrame) -> DataFrame:
-    """The locations whose weekly-hours percentiles differ between two versions of the listings."""
-    before = open_percentiles(old).toDF(*LOCATION, "old_p50", "old_p95")
-    after = open_percentiles(new).toDF(*LOCATION, "new_p50", "new_p95")
+def percentile_changes(snapshot: DataFrame, updates: DataFrame) -> DataFrame:
+    """The locations whose weekly-hours percentiles the updates have changed.
+
+    Both versions come out of one aggregation, to which a listing brings its old value, its new
+    value or both.
+    """
+    updated = updates.selectExpr("business_id", "true AS is_replaced").distinct()
+    listed = spread_join(_weekly(snapshot), updated, ["business_id"], "left").selectExpr(
+        *LOCATION, "open_seconds AS old", "IF(is_replaced, NULL, open_seconds) AS new"
+    )
+    changed = _weekly(latest_updates(updates).where("NOT is_deleted"))
     status = """CASE
         WHEN old_p50 IS NULL THEN 'added'
         WHEN new_p50 IS NULL THEN 'removed'
         WHEN old_p50 != new_p50 OR old_p95 != new_p95 THEN 'changed' END AS status"""
     return (
-        before.join(after, list(LOCATION), "full")
+        listed.union(changed.selectExpr(*LOCATION, "NULL AS old", "open_seconds AS new"))
+        .groupBy(*LOCATION)
+        .agg(
+            *whole_percentiles("old", percentile_columns("old", (50, 95))),
+            *whole_percentiles("new", percentile_columns("new", (50, 95))),
+        )
         .selectExpr(*LOCATION, status, "old_p50", "old_p95", "new_p50", "new_p95")
         .where("status IS NOT NULL")
     )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bizhours.functions import geo
-from bizhours.functions.hours import daily_seconds, DAYS
+from bizhours.functions.hours import DAYS, daily_seconds
 from bizhours.functions.text import category_list, folded
 from bizhours.operators import listings, spatial
 from bizhours.operators.components import connected_components
@@ -63,8 +63,9 @@ def duplicate_listing_groups(businesses: DataFrame, radius_m: float = 100.0) ->
 
     Matches chain, and a group is named by its smallest id. An unmatched id is a group of one.
     """
-    named = spatial.place(businesses).withColumn("name", folded("name")).where("name != ''")
-    links = spatial.proximity_links(named.withColumnRenamed("business_id", "id"), radius_m, ["name"])
+    points = spatial.place(businesses).withColumnRenamed("business_id", "id")
+    named = points.where("trim(name) != ''").withColumn("name", folded("name"))
+    links = spatial.proximity_links(named, radius_m, on=["name"])
     groups = connected_components(links).withColumnRenamed("node", "business_id")
     return (
         businesses.select("business_id")

@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from bizhours import schemas
-from bizhours.functions.evaluation import computed_once
 from bizhours.functions.hours import DAYS
-from bizhours.functions.json_values import json_type, object_entries
-from bizhours.operators.decoding import decode_json_lines
+from bizhours.functions.json_values import json_type
+from bizhours.operators.decoding import decode_json_lines, parse_lines
 from bizhours.operators.grouping import count_by
 from bizhours.scratch import materialize
 
@@ -61,12 +60,8 @@ def json_field_profile(**dumps: DataFrame) -> DataFrame:
     `share` is relative to the dump's number of JSON-object lines.
     """
     tagged = (lines.select(F.lit(name).alias("source"), "line") for name, lines in dumps.items())
-    objects = (
-        reduce(DataFrame.union, tagged)
-        .select("source", computed_once(object_entries("line")).alias("entries"))
-        .where("entries IS NOT NULL")
-    )
-    fields = objects.selectExpr("source", "posexplode_outer(entries) AS (index, field_name, value)")
+    objects = parse_lines(reduce(DataFrame.union, tagged)).where("fields IS NOT NULL")
+    fields = objects.selectExpr("source", "posexplode_outer(fields) AS (index, field_name, value)")
     # Every object has exactly one first field, or one outer row if it is empty. Counting those
     # gives the number of lines without a second pass over the dump.
     counts = materialize(

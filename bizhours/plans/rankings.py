@@ -13,7 +13,7 @@ from bizhours.operators.reviews import (
     latest_deliveries,
 )
 from bizhours.operators.skew import spread_join
-from bizhours.plans.reports import coolest_candidates, location_leaders
+from bizhours.plans.reports import coolest_candidates, location_leaders, measure
 from bizhours.schemas import CITY, LOCATION
 from bizhours.scratch import materialize
 
@@ -35,7 +35,7 @@ def coolest_by_votes(businesses: DataFrame, reviews: DataFrame, day: str = "Sund
         .groupBy("business_id")
         .agg(F.expr("sum(cool) AS cool_votes"), F.expr("count(*) AS cool_reviews"))
     )
-    candidates = coolest_candidates(listings.trading(businesses), day)
+    candidates = coolest_candidates(measure(listings.trading(businesses), day=day))
     return location_leaders(attach_review_counts(candidates, votes), "cool_votes")
 
 

@@ -1,12 +1,13 @@
-"""The three nightly reports, as functions of decoded listings and review counts."""
+"""The three nightly reports. Each reads listings that have been through `measure`."""
 
 from datetime import time
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bizhours.functions.hours import LATE, WEEK_SECONDS
-from bizhours.operators import grouping, listings
+from bizhours.functions.hours import LATE, WEEK_SECONDS, lacks_day
+from bizhours.operators import listings
+from bizhours.operators.grouping import count_by, first_per_group, whole_percentiles
 from bizhours.operators.reviews import attach_review_counts
 from bizhours.schemas import CITY, LOCATION
 
@@ -19,49 +20,62 @@ COOLEST_SCHEMA = (
     "state string, city string, postal_code string, business_id string, cool_reviews bigint"
 )
 
+# Which measured listings count in the open-late report, and which compete for coolest business.
+IS_LATE = "is_reportable AND late_days > 0"
+IS_CANDIDATE = "is_reportable AND lacks_day"
 
-def open_and_closed_percentiles(weight: str = "1") -> list[Column]:
+
+def measure(businesses: DataFrame, late_after: time = LATE, day: str = "Sunday") -> DataFrame:
+    """Replace `hours` by the few values that the reports read, keeping every row.
+
+    These are weekly `open_seconds`, the `late_days` that run past `late_after`, whether the
+    listing `lacks_day` hours on `day`, and whether it `is_reportable`: has hours and a location.
+    """
+    flags = {
+        "is_reportable": F.expr(f"hours IS NOT NULL AND {listings.HAS_LOCATION}"),
+        "lacks_day": lacks_day(day),
+    }
+    measured = listings.add_weekly_measures(businesses, late_after)
+    return measured.withColumns(flags).drop("hours", "week")
+
+
+def open_and_closed_percentiles() -> list[Column]:
     """Aggregates over `open_seconds`: `open_p50`, `open_p95`, `close_p50` and `close_p95`.
 
     Closed time falls as open time rises, so its 95th percentile is the week minus the 5th of
     open time, and one buffer serves all four. Nothing is lost to truncation: hours are whole
     minutes, which makes every fifth percentile a whole number of seconds.
     """
-    percents = {"open_p50": 50, "open_p95": 95, "close_p50": 50, "close_p95": 5}
-    median, high, mirrored_median, low = grouping.whole_percentiles("open_seconds", percents, weight)
-    return [
-        median,
-        high,
-        (WEEK_SECONDS - mirrored_median).alias("close_p50"),
-        (WEEK_SECONDS - low).alias("close_p95"),
-    ]
+    percents = {"open_p5": 5, "open_p50": 50, "open_p95": 95}
+    low, median, high = whole_percentiles("open_seconds", percents)
+    closed = (WEEK_SECONDS - median).alias("close_p50"), (WEEK_SECONDS - low).alias("close_p95")
+    return [median, high, *closed]
 
 
-def hours_percentiles(businesses: DataFrame) -> DataFrame:
+def hours_percentiles(measured: DataFrame) -> DataFrame:
     """Median and 95th percentile of weekly seconds open and closed, per location."""
-    measured = listings.add_weekly_measures(listings.reportable(businesses))
-    return measured.groupBy(*LOCATION).agg(*open_and_closed_percentiles())
+    return measured.where("is_reportable").groupBy(*LOCATION).agg(*open_and_closed_percentiles())
 
 
-def open_late(businesses: DataFrame, after: time = LATE) -> DataFrame:
-    """The `count` of listings open past the given time on some day, per city that has any."""
-    return grouping.count_by(listings.open_past(listings.reportable(businesses), after), CITY)
+def open_late(measured: DataFrame) -> DataFrame:
+    """The `count` of listings that are open late on some day, per city that has any."""
+    return count_by(measured.where(IS_LATE), CITY)
 
 
-def coolest_candidates(businesses: DataFrame, day: str = "Sunday") -> DataFrame:
-    """The businesses without hours on `day`, each once, in the smallest such location."""
-    return listings.home_locations(listings.closed_on_day(businesses, day))
+def coolest_candidates(measured: DataFrame) -> DataFrame:
+    """The businesses without hours on the day, each once, in the smallest such location."""
+    return listings.smallest_location(measured.where(IS_CANDIDATE))
 
 
 def location_leaders(scored: DataFrame, score: str = "cool_reviews") -> DataFrame:
     """Each location's business with the highest score, even 0; ties go to the smallest id."""
-    leaders = grouping.first_per_group(scored, LOCATION, [F.desc(score), "business_id"])
+    leaders = first_per_group(scored, LOCATION, [F.desc(score), "business_id"])
     return leaders.select(*LOCATION, *(name for name in scored.columns if name not in LOCATION))
 
 
-def coolest_business(businesses: DataFrame, counts: DataFrame, day: str = "Sunday") -> DataFrame:
-    """Per location, the business without hours on `day` that has the most `cool_reviews`.
+def coolest_business(measured: DataFrame, counts: DataFrame) -> DataFrame:
+    """Per location, the business without hours on the day that has the most `cool_reviews`.
 
     Reviews are counted before the join, so the most reviewed business is one row in it.
     """
-    return location_leaders(attach_review_counts(coolest_candidates(businesses, day), counts))
+    return location_leaders(attach_review_counts(coolest_candidates(measured), counts))

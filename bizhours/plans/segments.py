@@ -8,20 +8,20 @@ from bizhours.functions.text import attribute_settings, category_list
 from bizhours.operators import listings
 from bizhours.operators.grouping import merge_metrics, percentile_columns, whole_percentiles
 from bizhours.operators.reviews import attach_review_counts, cool_review_counts
+from bizhours.plans.reports import measure
 from bizhours.schemas import LOCATION
 
-_OPEN_LATE = "count_if(late_days > 0) AS open_late"
-_NO_SUNDAY = "count_if(hours IS NOT NULL AND hours['Sunday'] IS NULL) AS no_sunday"
-
 
 def location_overview(businesses: DataFrame, reviews: DataFrame) -> DataFrame:
     """One wide row per location with its listing, hours, late-opening and review measures."""
     opening = (
-        listings.add_weekly_measures(listings.located(businesses))
+        measure(listings.located(businesses))
         .groupBy(*LOCATION)
         .agg(
-            *map(F.expr, ("count(*) AS listings", "count(hours) AS with_hours")),
-            *map(F.expr, (_OPEN_LATE, _NO_SUNDAY)),
+            F.expr("count(*) AS listings"),
+            F.expr("count_if(is_reportable) AS with_hours"),
+            F.expr("count_if(late_days > 0) AS open_late"),
+            F.expr("count_if(lacks_day) AS no_sunday"),
             *whole_percentiles("open_seconds", {"open_p50": 50}),
         )
     )
@@ -37,11 +37,13 @@ def location_overview(businesses: DataFrame, reviews: DataFrame) -> DataFrame:
 def category_hours_profile(businesses: DataFrame) -> DataFrame:
     """Weekly hours, late opening and missing Sunday hours per state and category."""
     return (
-        listings.add_weekly_measures(listings.reportable(businesses))
+        measure(listings.reportable(businesses))
         .withColumn("category", F.explode(category_list()))
         .groupBy("state", "category")
         .agg(
-            *map(F.expr, ("count(*) AS businesses", _OPEN_LATE, _NO_SUNDAY)),
+            F.expr("count(*) AS businesses"),
+            F.expr("count_if(late_days > 0) AS open_late"),
+            F.expr("count_if(lacks_day) AS no_sunday"),
             *whole_percentiles("open_seconds", percentile_columns("open", (50, 95))),
         )
     )
@@ -50,11 +52,11 @@ def category_hours_profile(businesses: DataFrame) -> DataFrame:
 def attribute_late_profile(businesses: DataFrame) -> DataFrame:
     """How often each attribute setting, nested ones included, goes with late opening."""
     return (
-        listings.add_weekly_measures(listings.with_hours(businesses))
+        measure(listings.with_hours(businesses))
         .where("attributes IS NOT NULL")
         .select("late_days", F.inline(attribute_settings()))
         .groupBy("attribute", "setting")
-        .agg(F.expr("count(*) AS businesses"), F.expr(_OPEN_LATE))
+        .agg(F.expr("count(*) AS businesses"), F.expr("count_if(late_days > 0) AS open_late"))
         .withColumn("late_share", F.expr("open_late / businesses"))
     )
 
@@ -68,7 +70,7 @@ def cool_rate_by_weekly_hours(
     """
     band = f"int(max(open_seconds) div {band_hours * HOUR_SECONDS} * {band_hours}) AS band_hours"
     banded = (
-        listings.add_weekly_measures(listings.with_hours(businesses))
+        measure(listings.with_hours(businesses))
         .groupBy("business_id")
         .agg(F.expr(band))
     )

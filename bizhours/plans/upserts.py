@@ -7,7 +7,7 @@ from pyspark.sql.types import LongType, StructField, StructType, TimestampNTZTyp
 from bizhours import schemas
 from bizhours.operators.reviews import latest_deliveries
 from bizhours.operators.skew import spread_join
-from bizhours.operators.updates import VERSION, latest_updates
+from bizhours.operators.updates import before_any_update, newer_updates
 from bizhours.sources.stored import KeyedTable
 
 
@@ -18,30 +18,22 @@ class ListingsTable:
     cannot bring it back.
     """
 
+    SCHEMA = StructType([f for f in schemas.BUSINESS_UPDATES if f.name != "delivered_at"])
+
     def __init__(self, spark: SparkSession, folder: str):
-        self._table = KeyedTable(spark, folder, schemas.BUSINESS_UPDATES, ["business_id"])
+        self._table = KeyedTable(spark, folder, self.SCHEMA, ["business_id"])
 
     def initialize(self, snapshot: DataFrame) -> None:
         """Store the snapshot as the first state, unless the table has one."""
-        no_change = {
-            field.name: F.lit(None).cast(field.dataType)
-            for field in schemas.BUSINESS_UPDATES
-            if field not in schemas.BUSINESSES
-        }
-        self._table.initialize(snapshot.withColumns(no_change))
+        self._table.initialize(before_any_update(snapshot).withColumn("is_deleted", F.lit(False)))
 
     def merge(self, batch: int, updates: DataFrame) -> None:
         """Store the changes that are newer than what the table holds."""
-        if self._table.has(batch):
-            return
-        stored = self._table.read(only=updates).where("update_id IS NOT NULL")
-        versions = stored.selectExpr("business_id", f"{VERSION} AS stored")
-        offered = latest_updates(updates).join(versions, "business_id", "left")
-        self._table.write(batch, offered.where(f"stored IS NULL OR {VERSION} > stored"))
+        self._table.write(batch, newer_updates(updates, self._table.read(only=updates)))
 
     def read(self) -> DataFrame:
         """All listing fields, with the `update_id` that set them (null from the snapshot)."""
-        listed = self._table.read().where("is_deleted IS NOT TRUE")
+        listed = self._table.read().where("NOT is_deleted")
         return listed.select("update_id", *schemas.BUSINESSES.names)
 
 

@@ -5,13 +5,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from bizhours.operators.listings import add_weekly_measures
-from bizhours.operators.updates import current_listings
 from bizhours.plans import history, percentiles
 from bizhours.plans.incremental import CoolestBusinessRefresh
 from bizhours.plans.upserts import ListingsTable, ReviewsTable
 from bizhours.schemas import LOCATION
-from bizhours.sources.replay import in_batches
 from bizhours.scratch import scratch_folder
+from bizhours.sources.replay import in_batches
 from bizhours.sources.tables import Tables, replace_table
 
 RUN_DATES = (date(2024, 10, 1), date(2024, 11, 1), date(2024, 12, 1), date(2025, 1, 1))
@@ -67,8 +66,7 @@ def versioned_open_late_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def percentiles_report_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The locations whose weekly-hours percentiles have changed since the snapshot."""
     tables = Tables(spark, data_dir)
-    current = current_listings(tables.businesses, tables.business_updates)
-    return percentiles.diff_open_percentiles(tables.businesses, current)
+    return percentiles.percentile_changes(tables.businesses, tables.business_updates)
 
 
 def reviews_as_of_listing(spark: SparkSession, data_dir: str) -> DataFrame:

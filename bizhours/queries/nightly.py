@@ -6,13 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bizhours import schemas
+from bizhours.execution import run_side_by_side
 from bizhours.operators import decoding, listings
-from bizhours.plans import ingest, nightly, reports
+from bizhours.plans import ingest, reports
+from bizhours.plans.nightly import run_nightly
 from bizhours.schemas import LOCATION
+from bizhours.scratch import scratch_folder
 from bizhours.sources import csv_reports
 from bizhours.sources.csv_reports import read_report
 from bizhours.sources.dumps import write_dump
-from bizhours.scratch import scratch_folder
 from bizhours.sources.tables import Tables
 
 
@@ -30,8 +32,8 @@ def nightly_reports(spark: SparkSession, data_dir: str) -> DataFrame:
         "open_late": reports.OPEN_LATE_SCHEMA,
         "coolest": reports.COOLEST_SCHEMA,
     }
-    dumps = _as_files(tables.business_lines), _as_files(tables.review_lines)
-    nightly.run_nightly(spark, *dumps, *(f"{out}/{name}" for name in written))
+    dumps = run_side_by_side(spark, _as_files, [tables.business_lines, tables.review_lines])
+    run_nightly(spark, *dumps, *(f"{out}/{name}" for name in written))
     named = (
         read_report(spark, f"{out}/{name}", schema).select(F.lit(name).alias("report"), "*")
         for name, schema in written.items()
@@ -42,23 +44,23 @@ def nightly_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 def hours_percentiles_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The written report of weekly open and closed time per location."""
     dump, out = _as_files(Tables(spark, data_dir).business_lines), scratch_folder(spark, "report")
-    nightly.run_hours_percentiles(spark, dump, f"{out}/report", f"{out}/rejected")
-    return read_report(spark, f"{out}/report", reports.PERCENTILES_SCHEMA)
+    run_nightly(spark, dump, percentiles_path=out)
+    return read_report(spark, out, reports.PERCENTILES_SCHEMA)
 
 
 def open_late_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The written report of businesses open past 21:00 per city."""
     dump, out = _as_files(Tables(spark, data_dir).business_lines), scratch_folder(spark, "report")
-    nightly.run_open_late(spark, dump, f"{out}/report", f"{out}/rejected")
-    return read_report(spark, f"{out}/report", reports.OPEN_LATE_SCHEMA)
+    run_nightly(spark, dump, open_late_path=out)
+    return read_report(spark, out, reports.OPEN_LATE_SCHEMA)
 
 
 def coolest_business_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The written report of each location's coolest business without Sunday hours."""
     tables, out = Tables(spark, data_dir), scratch_folder(spark, "report")
-    dumps = _as_files(tables.business_lines), _as_files(tables.review_lines)
-    nightly.run_coolest_business(spark, *dumps, f"{out}/report", f"{out}/rejected")
-    return read_report(spark, f"{out}/report", reports.COOLEST_SCHEMA)
+    dumps = run_side_by_side(spark, _as_files, [tables.business_lines, tables.review_lines])
+    run_nightly(spark, *dumps, coolest_path=out)
+    return read_report(spark, out, reports.COOLEST_SCHEMA)
 
 
 def scan_businesses(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bizhours.sources.replay import replay
 from bizhours.scratch import scratch_folder
+from bizhours.sources.replay import replay
 from bizhours.sources.tables import Tables
 from bizhours.streaming import closures, deliveries, reports
 
@@ -43,7 +43,8 @@ def stream_hours_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_open_late_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's listings open past 21:00, after all changes."""
     tables = Tables(spark, data_dir)
-    job = reports.OpenLateCounts(tables.businesses, scratch_folder(spark, "stream"))
+    job = reports.OpenLateCounts(spark, scratch_folder(spark, "stream"))
+    job.initialize(tables.businesses)
     replay(job.writer, tables.business_updates, order="delivered_at")
     return job.result()
 
@@ -51,7 +52,8 @@ def stream_open_late_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_coolest_business(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each location's coolest business without Sunday hours, after all reviews."""
     tables = Tables(spark, data_dir)
-    job = reports.CoolestBusiness(tables.businesses, scratch_folder(spark, "stream"))
+    job = reports.CoolestBusiness(spark, scratch_folder(spark, "stream"))
+    job.initialize(tables.businesses)
     replay(job.writer, tables.reviews.drop("text"), order="delivered_at")
     return job.result()
 
@@ -59,7 +61,8 @@ def stream_coolest_business(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_daily_cool_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reviews and cool reviews per city and day of writing."""
     tables = Tables(spark, data_dir)
-    job = reports.DailyCoolReviews(tables.businesses, scratch_folder(spark, "stream"))
+    job = reports.DailyCoolReviews(spark, scratch_folder(spark, "stream"))
+    job.initialize(tables.businesses)
     replay(job.writer, tables.reviews.drop("text"), order="delivered_at")
     return job.result()
 

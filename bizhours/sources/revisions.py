@@ -30,8 +30,9 @@ def current(spark: SparkSession, output: str) -> str:
 
 def all_current(spark: SparkSession, parent: str) -> dict[str, str]:
     """The same for every output in `parent` that has one, by the output's name."""
-    markers = (path.split("/") for path in folders.matching(spark, parent, f"*/{_REVISION}/_SUCCESS"))
-    return {name: f"{parent}/{name}/{revision}" for name, revision, _ in markers}
+    markers = folders.matching(spark, parent, f"*/{_REVISION}/_SUCCESS")
+    oldest_first = (marker.split("/") for marker in markers)
+    return {name: f"{parent}/{name}/{revision}" for name, revision, _ in oldest_first}
 
 
 def superseded(spark: SparkSession, output: str) -> list[str]:

@@ -2,6 +2,7 @@
 
 Every job owns one folder for its checkpoint and its tables, and has the same two methods:
 `writer(stream, ...)` returns a `DataStreamWriter` to give a trigger and start, and `result()`
-reads what has been stored so far. Output is written under Spark's batch number, so a batch that
-is repeated after a stop neither loses nor doubles rows.
+reads what has been stored so far. A job that starts from the listings has `initialize` too, to
+call first. Output is written under Spark's batch number, so a batch that is repeated after a
+stop neither loses nor doubles rows.
 """

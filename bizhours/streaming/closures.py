@@ -62,4 +62,5 @@ class ReviewsAfterClosure:
         columns = ["update_id", "business_id", "changed_at"]
         new = arrivals.where("update_id IS NOT NULL")
         affected = materialize(reopened.select(columns).union(new.select(columns)))
-        self._closures.write(batch, reviews_after(affected, self._reviews.read(), self.period))
+        if not affected.isEmpty():
+            self._closures.write(batch, reviews_after(affected, self._reviews.read(), self.period))

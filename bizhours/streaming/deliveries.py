@@ -12,7 +12,6 @@ from bizhours.execution import cached
 from bizhours.functions.clock import clock_seconds
 from bizhours.operators import decoding
 from bizhours.plans import monitoring
-from bizhours.plans.ingest import without_accepted_text
 from bizhours.sources.stored import AppendTable
 from bizhours.streaming.base import each_batch
 
@@ -50,7 +49,8 @@ class ReviewIngest:
         )
 
     def _store(self, batch: int, lines: DataFrame) -> None:
-        with cached(without_accepted_text(decoding.screen_whole_reviews(lines))) as screened:
+        screened = decoding.without_accepted_text(decoding.screen_whole_reviews(lines))
+        with cached(screened):
             self.accepted.write(batch, decoding.accepted(screened))
             self.quarantine.write(batch, decoding.rejected(screened))
 

@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from bizhours.execution import cached
 from bizhours.functions.hours import LATE
-from bizhours.operators import decoding, listings
+from bizhours.operators import decoding
 from bizhours.operators.grouping import count_by
+from bizhours.operators.listings import home_locations
 from bizhours.operators.reviews import cool_review_counts
-from bizhours.operators.updates import VERSION, VERSION_TYPE, latest_updates
+from bizhours.operators.updates import before_any_update, newer_updates
 from bizhours.plans import reports
 from bizhours.plans.trends import city_review_counts
 from bizhours.schemas import CITY, LOCATION
@@ -38,9 +40,8 @@ class HoursPercentiles:
 
     def writer(self, lines: DataFrame) -> DataStreamWriter:
         """Stores the locations that each batch has touched."""
-        businesses = decoding.accepted(decoding.screen_business_lines(lines))
         changed = (
-            listings.add_weekly_measures(businesses)
+            reports.measure(decoding.accepted(decoding.screen_business_lines(lines)))
             .groupBy(*LOCATION)
             .agg(F.expr("count(*) AS businesses"), *reports.open_and_closed_percentiles())
         )
@@ -57,12 +58,14 @@ class CoolestBusiness:
     Counts only grow, so a new leader is either the old one or a business that the batch touched.
     """
 
-    def __init__(self, businesses: DataFrame, folder: str):
-        spark = businesses.sparkSession
+    def __init__(self, spark: SparkSession, folder: str):
         self.folder = folder
         self._candidates = KeyedTable(spark, f"{folder}/candidates", _HOMES_SCHEMA, ["business_id"])
         self._leaders = KeyedTable(spark, f"{folder}/leaders", reports.COOLEST_SCHEMA, LOCATION)
-        self._candidates.initialize(reports.coolest_candidates(businesses))
+
+    def initialize(self, businesses: DataFrame) -> None:
+        """Fix the candidates and the leaders before any review, unless that has been done."""
+        self._candidates.initialize(reports.coolest_candidates(reports.measure(businesses)))
         unreviewed = self._candidates.read().withColumn("cool_reviews", F.expr("0L"))
         self._leaders.initialize(reports.location_leaders(unreviewed))
 
@@ -75,9 +78,9 @@ class CoolestBusiness:
         return self._leaders.read()
 
     def _store(self, batch: int, counts: DataFrame) -> None:
-        challengers = self._candidates.read().join(counts, "business_id")
-        field = self._leaders.read(only=challengers).unionByName(challengers)
-        self._leaders.write(batch, reports.location_leaders(field))
+        with cached(self._candidates.read().join(counts, "business_id")) as challengers:
+            field = self._leaders.read(only=challengers).unionByName(challengers)
+            self._leaders.write(batch, reports.location_leaders(field))
 
 
 class DailyCoolReviews:
@@ -86,8 +89,7 @@ class DailyCoolReviews:
     No day is ever closed, so the totals live in the stored table rather than in the state store.
     """
 
-    def __init__(self, businesses: DataFrame, folder: str):
-        spark = businesses.sparkSession
+    def __init__(self, spark: SparkSession, folder: str):
         self.folder = folder
         self._homes = KeyedTable(spark, f"{folder}/homes", _HOMES_SCHEMA, ["business_id"])
         self._totals = KeyedTable(
@@ -96,7 +98,10 @@ class DailyCoolReviews:
             "state string, city string, review_day date, reviews bigint, cool_reviews bigint",
             [*CITY, "review_day"],
         )
-        self._homes.initialize(listings.home_locations(businesses))
+
+    def initialize(self, businesses: DataFrame) -> None:
+        """Fix the city that each business's reviews count for, unless that has been done."""
+        self._homes.initialize(home_locations(businesses))
 
     def writer(self, reviews: DataFrame) -> DataStreamWriter:
         """Adds each batch to the days that it has reviews for."""
@@ -114,68 +119,45 @@ class DailyCoolReviews:
 class OpenLateCounts:
     """Each city's number of listings open late, over a snapshot and a stream of changes.
 
-    A change takes back whatever its listing counted for, and adds what it counts for now. What
-    the snapshot's rows count for is kept in `initial`, and each changed listing in `changed`.
+    A second table holds what each listing counts for. A change takes that back from the totals
+    and adds what the listing counts for now.
     """
 
-    def __init__(self, snapshot: DataFrame, folder: str, after: time = LATE):
-        spark = snapshot.sparkSession
+    def __init__(self, spark: SparkSession, folder: str, late_after: time = LATE):
         self.folder = folder
-        self.after = after
-        city = "struct<state: string, city: string>"
-        self._initial = KeyedTable(
-            spark,
-            f"{folder}/initial",
-            f"business_id string, {reports.OPEN_LATE_SCHEMA}",
-            ["business_id"],
-        )
-        self._changed = KeyedTable(
+        self.late_after = late_after
+        self._totals = KeyedTable(spark, f"{folder}/totals", reports.OPEN_LATE_SCHEMA, CITY)
+        self._listings = KeyedTable(
             spark,
-            f"{folder}/changed",
-            f"business_id string, version {VERSION_TYPE}, counts_for {city}, "
-            f"is_first boolean, counted_for {city}",
+            f"{folder}/listings",
+            "business_id string, changed_at timestamp_ntz, update_id bigint, "
+            + reports.OPEN_LATE_SCHEMA,
             ["business_id"],
         )
-        self._counts = KeyedTable(spark, f"{folder}/counts", reports.OPEN_LATE_SCHEMA, CITY)
-        late = listings.open_past(listings.located(snapshot), after)
-        self._initial.initialize(count_by(late, ["business_id", *CITY]))
-        self._counts.initialize(
-            self._initial.read().groupBy(*CITY).agg(F.expr("sum(count) AS count"))
-        )
+
+    def initialize(self, snapshot: DataFrame) -> None:
+        """Start from a snapshot of the listings, unless that has been done."""
+        late = reports.measure(snapshot, self.late_after).where(reports.IS_LATE)
+        self._listings.initialize(before_any_update(count_by(late, ["business_id", *CITY])))
+        totals = self._listings.read().groupBy(*CITY).agg(F.expr("sum(count) AS count"))
+        self._totals.initialize(totals)
 
     def writer(self, updates: DataFrame) -> DataStreamWriter:
         """Applies the changes that are newer than the stored ones, in whatever order they come."""
-        counts = f"NOT is_deleted AND {listings.HAS_LOCATION} AND late_days > 0"
-        reduced = listings.add_weekly_measures(updates, self.after).selectExpr(
-            "business_id",
-            "changed_at",
-            "update_id",
-            f"IF({counts}, struct(state, city), NULL) AS counts_for",
-        )
-        return each_batch(reduced, self.folder, self._store)
+        count = f"bigint(NOT is_deleted AND {reports.IS_LATE}) AS count"
+        measured = reports.measure(updates, self.late_after)
+        counted = measured.selectExpr("business_id", "changed_at", "update_id", *CITY, count)
+        return each_batch(counted, self.folder, self._store)
 
     def result(self) -> DataFrame:
         """The current `count` of every city that has a listing open late."""
-        return self._counts.read().where("count > 0")
+        return self._totals.read().where("count > 0")
 
     def _store(self, batch: int, updates: DataFrame) -> None:
-        stored = self._changed.read(only=updates).selectExpr(
-            "business_id", "version AS stored", "counts_for AS counted_for"
-        )
-        newer = (
-            latest_updates(updates)
-            .join(stored, "business_id", "left")
-            .selectExpr("*", f"{VERSION} AS version", "stored IS NULL AS is_first")
-            .where("is_first OR version > stored")
-        )
-        self._changed.write(batch, newer)
-
-        applied = self._changed.changes(batch)
-        moves = applied.selectExpr("stack(2, counts_for, 1L, counted_for, -1L) AS (place, count)")
-        replaced = self._initial.read(only=applied.where("is_first"))
-        self._counts.add(
-            batch,
-            moves.where("place IS NOT NULL")
-            .select("place.*", "count")
-            .union(replaced.selectExpr(*CITY, "-count")),
-        )
+        with cached(updates), cached(self._listings.read(only=updates)) as stored:
+            newer = newer_updates(updates, stored)
+            replaced = stored.join(newer, "business_id", "semi")
+            changes = newer.select(*CITY, "count").union(replaced.selectExpr(*CITY, "-count"))
+            # Totals first: they are worked out from the listings as they were before this batch.
+            self._totals.add(batch, changes.where("count != 0"))
+            self._listings.write(batch, newer)

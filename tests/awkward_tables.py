@@ -42,6 +42,7 @@ BAD_DATES = [
 ]
 # A town, the date line, the North Pole and the origin of the coordinates.
 CENTRES = [(48.0, 11.0), (48.0, 11.0), (-17.0, 180.0), (90.0, 0.0), (0.0, 0.0)]
+NOWHERE = [(None, 1.0), (91.0, 0.0), (0.0, -181.0), (math.nan, 0.0), (0.0, math.inf)]
 MISFITS = [None, 7, 0, -1, 2.5, 1e3, "3", True, False, [], ["x"], {}, {"cool": 1}, 2**40, 2**63]
 
 # Clocks in the tests' session zone jump from 02:00 to 03:00 on the tenth day from here.
@@ -50,7 +51,7 @@ START = datetime(2024, 3, 1)
 
 def _coordinates(rng):
     if rng.random() < 0.1:
-        return rng.choice([(None, 1.0), (91.0, 0.0), (0.0, -181.0), (math.nan, 0.0), (0.0, math.inf)])
+        return rng.choice(NOWHERE)
     latitude, longitude = rng.choice(CENTRES)
     if rng.random() < 0.1:
         return latitude, longitude
@@ -156,8 +157,9 @@ def _damaged(rng, record):
 
 
 def _lines(rng, records):
+    files = ["", "a b.json", "x/%y"]
     return [
-        {"line_id": 3 * n - 9, "file_name": ["", "a b.json", "x/%y"][n * 3 // len(records)], "line": line}
+        {"line_id": 3 * n - 9, "file_name": files[3 * n // len(records)], "line": line}
         for n, line in enumerate(_damaged(rng, record) for record in records)
     ]
 

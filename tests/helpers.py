@@ -68,8 +68,9 @@ def _same(a, b) -> bool:
 
 def assert_rows(result: DataFrame, expected) -> None:
     """The same rows in any order, repeats included, with a tolerance for doubles."""
-    actual = rows_of(result)
-    wanted = rows_of(expected) if isinstance(expected, DataFrame) else sorted(expected, key=_sort_key)
+    if isinstance(expected, DataFrame):
+        expected = rows_of(expected)
+    actual, wanted = rows_of(result), sorted(expected, key=_sort_key)
     for got, want in zip(actual, wanted):
         assert len(got) == len(want) and all(map(_same, got, want)), f"{got} != {want}"
     assert len(actual) == len(wanted)

@@ -65,6 +65,7 @@ def test_versions_appear_when_complete_and_are_replaced_singly(spark, tmp_path):
 
 
 def test_rendering_spells_out_booleans_and_nulls(spark):
-    rows = frame(spark, [(1, "foo", True), (None, "a;b", False), (-2, "", None)], "n int, s string, b boolean")
+    values = [(1, "foo", True), (None, "a;b", False), (-2, "", None)]
+    rows = frame(spark, values, "n int, s string, b boolean")
     rendered = render_delimited(rows, ["n", "s", "b"]).select("line")
     assert_rows(rendered, [("1;foo;True",), ("None;a;b;False",), ("-2;;None",)])

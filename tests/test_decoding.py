@@ -94,7 +94,8 @@ def test_review_lines_get_the_first_reason_that_applies(spark):
 def test_the_audit_accounts_for_every_line(awkward):
     audit = rows_of(ingest.audit_files(awkward.business_lines, awkward.review_lines))
     assert all(total == sum(outcomes) for _, _, total, *outcomes in audit)
-    assert sum(row[2] for row in audit) == awkward.business_lines.union(awkward.review_lines).count()
+    all_lines = awkward.business_lines.union(awkward.review_lines)
+    assert sum(row[2] for row in audit) == all_lines.count()
 
 
 def test_the_field_profile_counts_empty_objects_as_lines(spark):
@@ -117,7 +118,8 @@ def test_loading_again_replaces_the_table_and_strict_loading_leaves_it(spark, tm
 
 def test_strict_quarantine_stops_only_at_invalid_records(spark, tmp_path):
     everyday = lines(spark, ["foo", {"business_id": "a"}])
-    stored = ingest.quarantine_unusable_lines(everyday, lines(spark, []), str(tmp_path), strict=True)
+    no_reviews = lines(spark, [])
+    stored = ingest.quarantine_unusable_lines(everyday, no_reviews, str(tmp_path), strict=True)
     assert stored.count() == 2
     mistyped = lines(spark, [{"cool": "many"}])
     with pytest.raises(InvalidInputError, match="wrong_type.*many"):

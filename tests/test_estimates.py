@@ -4,7 +4,6 @@ import math
 from collections import Counter, defaultdict
 
 import pytest
-from pyspark.sql import functions as F
 
 from bizhours.operators import listings
 from bizhours.plans import estimates
@@ -14,7 +13,8 @@ from tests.helpers import reviews, rows_of
 
 def assert_within_ranks(estimate, values, percent, slack):
     last = len(values) - 1
-    low, high = math.floor(last * (percent - slack) / 100), math.ceil(last * (percent + slack) / 100)
+    low = math.floor(last * (percent - slack) / 100)
+    high = math.ceil(last * (percent + slack) / 100)
     assert sorted(values)[low] <= estimate <= sorted(values)[high]
 
 
@@ -33,7 +33,8 @@ def listed(spark, large_sample_dir, awkward):
 
 def test_hours_percentiles_are_within_one_percent_in_rank(listed):
     cities = defaultdict(list)
-    for _, state, city, _, seconds, _ in rows_of(listings.weekly_open_closed(listings.located(listed))):
+    weeks = listings.weekly_open_closed(listings.located(listed))
+    for state, city, seconds in rows_of(weeks.select("state", "city", "open_seconds")):
         cities[state, city].append(seconds)
     result = rows_of(estimates.hours_percentiles(listed))
     assert {row[:2]: row[2] for row in result} == {city: len(v) for city, v in cities.items()}
@@ -47,11 +48,13 @@ def test_lags_count_first_deliveries_and_are_within_half_a_percent_in_rank(spark
     first = spark.range(count).selectExpr(
         "string(id) AS review_id",
         "IF(id = 0, '2024-02-30 00:00:00', '2024-03-10 01:00:00') AS review_date",
-        "TIMESTAMP_NTZ '2024-03-09 23:59:59.5' + id * id % 9973 * INTERVAL 1 SECOND AS delivered_at",
+        "TIMESTAMP_NTZ '2024-03-09 23:59:59.5' + id * id % 9973 * INTERVAL 1 SECOND"
+        " AS delivered_at",
     )
     again = first.selectExpr("review_id", "'2024-03-10 01:00:00'", "delivered_at + INTERVAL 40 DAY")
     lags = [n * n % 9973 - 3601 for n in range(1, count)]
-    ((month, total, *percentiles),) = rows_of(estimates.delivery_lag(first.union(again).union(first)))
+    result = estimates.delivery_lag(first.union(again).union(first))
+    ((month, total, *percentiles),) = rows_of(result)
     assert (str(month), total) == ("2024-03-01", len(lags))
     for percent, estimate in zip((50, 95, 99), percentiles):
         assert_within_ranks(estimate, lags, percent, 0.5)

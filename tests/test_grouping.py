@@ -25,7 +25,7 @@ def test_percentiles_equal_rational_arithmetic(spark):
     groups = [list(range(1, 101)), [0, 3600]]
     groups += [[60 * rng.randrange(10081) for _ in range(rng.randint(1, 30))] for _ in range(500)]
     percents = (0, 5, 33, 50, 95, 99.9, 100)
-    rows = frame(spark, [(k, v) for k, values in enumerate(groups) for v in values], "k int, v long")
+    rows = frame(spark, [(k, v) for k, group in enumerate(groups) for v in group], "k int, v long")
     columns = grouping.percentile_columns("v", percents)
     result = rows.repartition(5).groupBy("k").agg(*grouping.whole_percentiles("v", columns))
 

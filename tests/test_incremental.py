@@ -71,8 +71,9 @@ def newest_first(rows, order="delivered_at"):
 
 
 def test_batches_hold_every_row_once_and_in_order(awkward):
-    bounds = F.min("delivered_at").cast("string"), F.max("delivered_at").cast("string"), F.count("*")
-    batches = [rows.agg(*bounds).first() for rows in in_batches(awkward.reviews, "delivered_at", 4)]
+    bounds = "string(min(delivered_at))", "string(max(delivered_at))", "count(*)"
+    parts = in_batches(awkward.reviews, "delivered_at", 4)
+    batches = [rows.selectExpr(*bounds).first() for rows in parts]
     assert sum(count for _, _, count in batches) == awkward.reviews.count()
     assert all(earlier[1] < later[0] for earlier, later in zip(batches, batches[1:]))
 
@@ -107,7 +108,7 @@ def test_a_half_written_batch_is_invisible_and_a_skipped_one_is_refused(spark, t
         table.write(0, frame(spark, [], PAIRS))
 
 
-def test_a_late_older_change_neither_overwrites_nor_revives(spark, tmp_path, stop_after_every_write):
+def test_an_older_change_neither_overwrites_nor_revives(spark, tmp_path, stop_after_every_write):
     def change(update_id, business_id, hour, name=None):
         fields = {"update_id": update_id, "business_id": business_id, "name": name}
         return {**fields, "is_deleted": name is None, "changed_at": NOON + timedelta(hours=hour)}
@@ -148,7 +149,7 @@ def test_the_refresh_resumes_within_a_batch(spark, awkward, tmp_path, stop_after
 def test_a_backfill_writes_only_the_missing_dates(spark, awkward, tmp_path):
     versions = OpenLateVersions(spark, str(tmp_path))
     known_then = awkward.business_updates.where("delivered_at < TIMESTAMP_NTZ '2024-11-01'")
-    versions.publish(date(2024, 11, 1), awkward.businesses, known_then)
+    versions.publish([date(2024, 11, 1)], awkward.businesses, known_then)
     versions.backfill(RUN_DATES, awkward.businesses, awkward.business_updates)
     assert not revisions.superseded(spark, str(tmp_path / "2024-11-01"))
     assert_matches_sql(versions.read(), "versioned_open_late_report", awkward.folder)
@@ -165,10 +166,12 @@ def test_a_backfill_writes_only_the_missing_dates(spark, awkward, tmp_path):
 def test_streamed_reports_survive_stops_and_disorder(
     spark, awkward, tmp_path, stop_after_every_write, statement, job_class, table
 ):
-    job = job_class(awkward.businesses, str(tmp_path / "job"))
+    job = job_class(spark, str(tmp_path / "job"))
+    job.initialize(awkward.businesses)
     stop_after_every_write()
     feed(spark, job, tmp_path, newest_first(getattr(awkward, table)))
-    reopened = job_class(awkward.businesses, str(tmp_path / "job"))
+    reopened = job_class(spark, str(tmp_path / "job"))
+    reopened.initialize(awkward.businesses)
     assert_matches_sql(reopened.result(), statement, awkward.folder)
 
 

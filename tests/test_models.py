@@ -60,7 +60,8 @@ def test_own_hours_do_not_reach_the_estimate(awkward, salting):
         return result.where("business_id = 'b1'").select("predicted_seconds")
 
     erased = F.expr("IF(business_id = 'b1', NULL, hours)")
-    assert_rows(estimate(awkward.businesses), estimate(awkward.businesses.withColumn("hours", erased)))
+    without_own_hours = awkward.businesses.withColumn("hours", erased)
+    assert_rows(estimate(awkward.businesses), estimate(without_own_hours))
 
 
 def test_closed_businesses_score_higher(spark, large_sample_dir):
@@ -83,7 +84,8 @@ def test_own_status_does_not_reach_the_closure_score(awkward):
 
 
 def test_cool_reviews_score_higher(spark, large_sample_dir):
-    assert area_under_curve(predictions.cool_review_model(spark, large_sample_dir), "is_cool") >= 0.7
+    result = predictions.cool_review_model(spark, large_sample_dir)
+    assert area_under_curve(result, "is_cool") >= 0.7
 
 
 def test_later_votes_do_not_reach_the_cool_probability(awkward, salting):

@@ -38,6 +38,7 @@ def test_overlaps_keep_every_best_partner_but_not_all_pairs(spark, salting, min_
         f"o{n}": {str(item) for item, chance in enumerate(chances) if rng.random() < chance}
         for n in range(400)
     }
+    held.update({f"wide{n}": {str(item) for item in rng.sample(range(64), 40)} for n in range(4)})
     shared = {(a, b): len(held[a] & held[b]) for a, b in itertools.permutations(held, 2)}
     qualifying = {pair: count for pair, count in shared.items() if count >= min_shared}
     holdings = frame(spark, [(o, i) for o in held for i in held[o]], "owner string, item string")
@@ -69,7 +70,8 @@ def test_ranks_are_within_one_percent_of_the_solved_equations(spark, sample_dir,
     for user, business in links:
         adjacent[index[user], index[business]] = adjacent[index[business], index[user]] = 1
     degrees = adjacent.sum(axis=0)
-    solved = np.linalg.solve(np.eye(len(index)) - 0.85 * adjacent / degrees, np.full(len(index), 0.15))
+    equations = np.eye(len(index)) - 0.85 * adjacent / degrees
+    solved = np.linalg.solve(equations, np.full(len(index), 0.15))
 
     ranks = rows_of(network.cool_graph_rank(deliveries))
     assert len(ranks) == len({business for _, business in links})
@@ -92,9 +94,10 @@ def test_a_ring_is_told_from_regulars_a_couple_and_a_crowd(spark, salting):
     rows += [review(f"couple{u % 2}", f"bistro{b}", 9 * b) for u, b in grid]
     rows += [review(f"tourist{n}", "landmark", rng.randrange(30)) for n in range(400)]
 
-    span = date(2024, 1, 1), date(2024, 3, 21)
     expected = [
-        ("ring0", 4, f"ring{u}", 3, *(day + timedelta(u % 2) for day in span), 0.75 if u == 3 else 1.0)
-        for u in range(4)
+        ("ring0", 4, "ring0", 3, date(2024, 1, 1), date(2024, 3, 21), 1.0),
+        ("ring0", 4, "ring1", 3, date(2024, 1, 2), date(2024, 3, 22), 1.0),
+        ("ring0", 4, "ring2", 3, date(2024, 1, 1), date(2024, 3, 21), 1.0),
+        ("ring0", 4, "ring3", 3, date(2024, 1, 2), date(2024, 3, 22), 0.75),
     ]
     assert_rows(network.vote_rings(reviews(spark, rows)), expected)

@@ -66,7 +66,7 @@ def test_two_dumps_become_three_reports(run, published):
     assert published() == EXPECTED
 
 
-def test_unusable_lines_are_set_aside_and_a_rerun_leaves_no_old_rows(spark, run, published, tmp_path):
+def test_bad_lines_are_set_aside_and_a_rerun_leaves_no_old_rows(spark, run, published, tmp_path):
     run([{**DINER, "city": "Yesterday"}, "old damage"], [])
     mistyped = {"business_id": "shop", "cool": "3"}
     assert run(["", DINER, '{"cut', SHOP, {"business_id": "x"}], [*REVIEWS, mistyped]) == 0
@@ -106,6 +106,6 @@ def test_ties_zeros_orphans_and_repeated_ids_in_the_coolest_report(spark):
     scores = [("twice", 5), ("orphan", 2), ("open", 9), ("no hours", 9)]
     counts = frame(spark, scores, "business_id string, cool_reviews bigint")
     assert_rows(
-        reports.coolest_business(listed, counts),
+        reports.coolest_business(reports.measure(listed), counts),
         [("AA", "Harbury", "01000", "a", 0), ("AA", "Harbury", "2", "twice", 5)],
     )

@@ -19,7 +19,8 @@ def scattered(seed, count):
     for _ in range(count):
         spread = rng.choice([0, 1e-4, 2e-3, 2e-2])
         longitude = (360 + rng.gauss(0, spread)) % 360 - 180
-        points.append((f"p{rng.randrange(count)}", rng.choice("xy"), rng.gauss(60, spread), longitude))
+        identity = f"p{rng.randrange(count)}", rng.choice("xy")
+        points.append((*identity, rng.gauss(60, spread), longitude))
     return points
 
 
@@ -82,13 +83,15 @@ def test_city_names_merge_only_with_evidence(spark):
         for _ in range(count)
     ]
     rows += [{"city": None}, {"state": "BB", "city": "saint emile", "postal_code": "1"}]
-    expected = [("AA", city, case[3], case[0], case[4]) for city, case in cases.items()]
-    expected.append(("BB", "saint emile", "saint emile", 1, "itself"))
+    rows += [{"state": "aa ", "city": "Saintemile", "postal_code": "1"}]
+    expected = [("AA", city, "AA", case[3], case[0], case[4]) for city, case in cases.items()]
+    expected.append(("BB", "saint emile", "BB", "saint emile", 1, "itself"))
+    expected.append(("aa ", "Saintemile", "AA", "Saint-Émile", 1, "spelling"))
     assert_rows(canonical_city_names(businesses(spark, rows)), expected)
 
 
 def test_every_typed_city_maps_to_one_that_maps_to_itself(spark, sample_dir, awkward):
     listed = Tables(spark, sample_dir).businesses.union(awkward.businesses)
-    names = {row[:2]: row[2] for row in rows_of(canonical_city_names(listed))}
+    names = {row[:2]: row[2:4] for row in rows_of(canonical_city_names(listed))}
     assert set(names) == set(rows_of(listed.select("state", "city").dropna()))
-    assert all(names[state, canonical] == canonical for (state, _), canonical in names.items())
+    assert all(names[canonical] == canonical for canonical in names.values())

@@ -16,14 +16,18 @@ from tests.helpers import settings
 
 def plan_of(rows) -> str:
     """The plan as it would be for inputs too large to broadcast."""
-    large = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "999"}
+    large = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.maxMetadataStringLength": "999",
+    }
     with settings(rows.sparkSession, large), redirect_stdout(io.StringIO()) as output:
         rows.explain()
-    return output.getvalue()
+    # A scan lists the filters above it once more, without evaluating them.
+    return re.sub("DataFilters: .*?, Format", "Format", output.getvalue())
 
 
 def test_the_three_reports_take_five_shuffles_and_no_python(awkward):
-    listed, counts = awkward.businesses, cool_review_counts(awkward.reviews)
+    listed, counts = reports.measure(awkward.businesses), cool_review_counts(awkward.reviews)
     plans = [
         plan_of(reports.hours_percentiles(listed)),
         plan_of(reports.open_late(listed)),
@@ -41,8 +45,9 @@ def test_review_counts_push_their_filter_down_and_skip_the_text(awkward):
 
 
 def test_lines_and_dates_are_parsed_once_despite_filters(awkward):
+    listings = decoding.accepted(decoding.screen_business_lines(awkward.business_lines))
     for records in (
-        reports.open_late(decoding.accepted(decoding.screen_business_lines(awkward.business_lines))),
+        reports.open_late(reports.measure(listings)),
         decoding.rejected(decoding.screen_review_lines(awkward.review_lines)),
         decoding.decode_json_lines(awkward.review_lines, schemas.DUMPED_REVIEWS).where("cool > 0"),
     ):
@@ -53,8 +58,8 @@ def test_lines_and_dates_are_parsed_once_despite_filters(awkward):
 @pytest.mark.parametrize(
     "job",
     [
-        reports.hours_percentiles,
-        reports.open_late,
+        lambda listed: reports.hours_percentiles(reports.measure(listed)),
+        lambda listed: reports.open_late(reports.measure(listed)),
         percentiles.clock_time_percentiles,
         coverage.effective_weekly_hours,
         coverage.location_coverage_gaps,
