@@ -13,9 +13,9 @@ EARTH_RADIUS_M = 6_371_000.0
 AXES = ("x", "y", "z")
 
 
-def has_valid_coordinates() -> Column:
-    """Whether `latitude` and `longitude` are in range; false for null and NaN."""
-    return F.expr("(abs(latitude) <= 90 AND abs(longitude) <= 180) IS TRUE")
+def has_valid_coordinates(latitude: str = "latitude", longitude: str = "longitude") -> Column:
+    """Whether both are in range; false for null and NaN."""
+    return F.expr(f"(abs({latitude}) <= 90 AND abs({longitude}) <= 180) IS TRUE")
 
 
 def position() -> Column:
@@ -49,6 +49,12 @@ def straight_distance(a: str, b: str) -> Column:
     return _length([f"{a}.{axis} - {b}.{axis}" for axis in AXES])
 
 
+def median_position(at: str) -> Column:
+    """Aggregate: the approximate median on each axis, which a stray position cannot drag away."""
+    medians = (f"percentile_approx({at}.{axis}, 0.5, 1000) AS {axis}" for axis in AXES)
+    return F.expr(f"struct({', '.join(medians)})")
+
+
 def bounding_box(at: str) -> Column:
     """Aggregate: the corners `low` and `high` of the smallest box around the positions."""
     low, high = (", ".join(f"{end}({at}.{a}) AS {a}" for a in AXES) for end in ("min", "max"))

@@ -9,12 +9,15 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType, StringType, TimestampNTZType
 
 ROWS_PER_PIECE_SETTING = "spark.bizhours.hotKey.rowsPerPiece"
 _DEFAULT_ROWS_PER_PIECE = 100_000
 _DRAWS_PER_PIECE = 50
 _MAX_HOT_KEYS = 256
 _MAX_PIECES = 8192
+_SALT = "hot_key_piece"
+_EXACT_TYPES = (StringType, IntegralType, TimestampNTZType)
 
 
 @dataclass(frozen=True)
@@ -40,22 +43,39 @@ class HotKeys:
         )
         return cls(keys, dict(hottest))
 
+    def partition(self, rows: DataFrame) -> DataFrame:
+        """Lay `rows` out as `join` needs them. Once cached, they join again without a shuffle."""
+        salted = self._salted(rows)
+        return salted.repartition(*self._join_columns).sortWithinPartitions(self._join_columns)
+
     def join(self, rows: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
         """Exactly `rows.join(lookup, keys, how)`, with each hot key spread over several tasks."""
         if how not in ("inner", "left", "semi", "anti"):
             raise ValueError(f"a {how} join would repeat the unmatched rows of the lookup")
-        if not self.pieces:
-            return rows.join(lookup, list(self.keys), how)
+        if self.pieces:
+            lookup = lookup.withColumn(_SALT, F.expr(f"explode(sequence(0, {self._count} - 1))"))
+        return self._salted(rows).join(lookup, self._join_columns, how).drop(_SALT)
+
+    @property
+    def _join_columns(self) -> list[str]:
+        return [*self.keys, _SALT] if self.pieces else list(self.keys)
 
+    @property
+    def _count(self) -> str:
+        """The number of pieces for a row's key, as SQL."""
         key = f"xxhash64({', '.join(self.keys)})"
         hot = ", ".join(f"{value}L" for value in self.pieces)
         counts = ", ".join(f"{value}L, {count}" for value, count in self.pieces.items())
-        pieces = f"IF({key} IN ({hot}), map({counts})[{key}], 1)"
-        # Unlike a random number, the partition id is the same when a lost task runs again.
-        # Unlike a hash of the row, it also separates exact copies.
-        salted = rows.withColumn("salt", F.expr(f"spark_partition_id() % {pieces}"))
-        copies = lookup.withColumn("salt", F.expr(f"explode(sequence(0, {pieces} - 1))"))
-        return salted.join(copies, [*self.keys, "salt"], how).drop("salt")
+        return f"IF({key} IN ({hot}), map({counts})[{key}], 1)"
+
+    def _salted(self, rows: DataFrame) -> DataFrame:
+        if not self.pieces or _SALT in rows.columns:
+            return rows
+        # The salt must be the same when a lost task runs again. That rules out random numbers,
+        # and doubles, whose sums depend on their order. The partition id separates exact copies.
+        exact = (f"`{f.name}`" for f in rows.schema if isinstance(f.dataType, _EXACT_TYPES))
+        scatter = f"xxhash64({', '.join(['spark_partition_id()', *exact])})"
+        return rows.withColumn(_SALT, F.expr(f"int(pmod({scatter}, {self._count}))"))
 
 
 def spread_join(

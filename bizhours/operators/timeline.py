@@ -68,6 +68,12 @@ def scan_timeline(
     )
 
 
+def earliest(rows: DataFrame, time: str) -> Column:
+    """The least value of a time column as a literal, by which a scan can skip older files."""
+    (text,) = rows.selectExpr(f"string(min({time}))").first()
+    return F.lit(text).cast("timestamp_ntz")
+
+
 def fill_calendar(
     counts: DataFrame, keys: Sequence[str], period: str, step: str = "1 DAY"
 ) -> DataFrame:

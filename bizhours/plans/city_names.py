@@ -15,9 +15,6 @@ _NAME = ["region", "name"]
 # Position alone merges a name only into one that has this many times as many listings.
 _DOMINANCE = 4
 
-# Medians, because a swapped or mistyped coordinate would drag a mean far away.
-_CENTRE = f"struct({', '.join(f'percentile_approx(at.{a}, 0.5, 1000) AS {a}' for a in geo.AXES)})"
-
 
 def canonical_city_names(businesses: DataFrame, radius_m: float = 25_000.0) -> DataFrame:
     """Map every `state` and `city` as typed to canonical ones, and say what it `matched_by`.
@@ -31,7 +28,7 @@ def canonical_city_names(businesses: DataFrame, radius_m: float = 25_000.0) -> D
     """
     locations = materialize(_named_locations(businesses))
     spellings = locations.groupBy(*_NAME, *CITY).agg(
-        F.expr("sum(listings) AS listings"), F.expr(f"{_CENTRE} AS at")
+        F.expr("sum(listings) AS listings"), geo.median_position("at").alias("at")
     )
     names = materialize(
         spellings.groupBy(_NAME).agg(
@@ -60,7 +57,7 @@ def _named_locations(businesses: DataFrame) -> DataFrame:
         businesses.dropna(subset=CITY)
         .withColumn("at", F.when(geo.has_valid_coordinates(), geo.position()))
         .groupBy(*LOCATION)
-        .agg(F.expr("count(*) AS listings"), F.expr(f"{_CENTRE} AS at"))
+        .agg(F.expr("count(*) AS listings"), geo.median_position("at").alias("at"))
         .withColumns({"region": folded("state"), "name": unaccented("city")})
         .withColumn("words", words("name"))
         .withColumns({"name": F.array_join("words", ""), "stems": F.expr(stems)})

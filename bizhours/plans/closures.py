@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from bizhours.functions.clock import DAY_SECONDS, period_number
 from bizhours.operators.skew import spread_join
-from bizhours.operators.timeline import least_after, scan_timeline, total_before
+from bizhours.operators.timeline import earliest, least_after, scan_timeline, total_before
 from bizhours.scratch import materialize
 
 WATCH_PERIOD = timedelta(days=30)
@@ -32,9 +32,7 @@ def reviews_after(
     watched = closed.withColumn("first", period_number("changed_at", seconds)).selectExpr(
         "business_id", "explode(array(first, first + 1)) AS period"
     )
-    # A literal bound reaches the scan, which then skips the files of older reviews.
-    (earliest,) = closed.selectExpr("string(min(changed_at))").first()
-    recent = written.where(F.col("written_at") > F.lit(earliest).cast("timestamp_ntz"))
+    recent = written.where(F.col("written_at") > earliest(closed, "changed_at"))
     nearby = spread_join(
         recent.withColumn("period", period_number("written_at", seconds)),
         watched.distinct(),

@@ -1,15 +1,14 @@
 """The network of authors and the businesses they wrote cool reviews for."""
 
-from collections.abc import Iterator
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bizhours.operators.components import connected_components
 from bizhours.operators.grouping import count_by, top_per_group
 from bizhours.operators.overlaps import strongest_overlaps
+from bizhours.operators.pagerank import bipartite_pagerank
 from bizhours.operators.reviews import cool_links, cool_reviews, dated
-from bizhours.operators.skew import HotKeys, spread_join
+from bizhours.operators.skew import spread_join
 from bizhours.scratch import materialize
 
 
@@ -38,56 +37,13 @@ def co_reviewed_businesses(reviews: DataFrame, places: int = 5, min_shared: int
 def cool_graph_rank(
     reviews: DataFrame, damping: float = 0.85, tolerance: float = 0.01
 ) -> DataFrame:
-    """PageRank of each business in the undirected network, within a relative `tolerance`.
+    """Each business's number of `authors` and its PageRank `score` in the undirected network.
 
-    Scores solve `score = 1 - damping + damping * sum(neighbour's score / neighbour's degree)`.
-    A sweep passes a guess at the business scores to the authors and back. Part of the outcome,
-    the `floor`, does not depend on the guess. If no score moves by more than `tolerance` times
-    its floor, all are provably within the tolerance. Chebyshev extrapolation from the last two
-    guesses gets there in about a quarter of the sweeps that plain iteration takes.
+    Unlike a count, the score weighs an author by their own standing and by how thinly they
+    spread their cool reviews. Scores average 1 over all authors and businesses.
     """
-    links = materialize(cool_links(reviews))
-    by_business, by_user = HotKeys.of(links, ["business_id"]), HotKeys.of(links, ["user_id"])
-    base, decay = 1 - damping, damping**2
-
-    def back_from_authors(shares: DataFrame) -> DataFrame:
-        users = shares.groupBy("user_id").agg(
-            F.expr("avg(share) AS share"), F.expr("count(*) AS degree")
-        )
-        return (
-            by_user.join(links, users)
-            .groupBy("business_id")
-            .agg(
-                F.expr("count(*) AS authors"),
-                F.expr(f"{base}D * (1 + {damping}D * sum(1 / degree)) AS floor"),
-                F.expr(f"{decay}D * sum(share) AS passed_on"),
-            )
-            .selectExpr("business_id", "authors", "floor", "floor + passed_on AS score")
-        )
-
-    # The first guess is in proportion to the floor and has the right total.
-    start = F.expr(f"floor / {1 - decay}D")
-    floors = back_from_authors(links.withColumn("share", F.lit(0.0)))
-    scores = materialize(floors.withColumns({"guess": start, "tried": start}))
-    for weight in _chebyshev_weights(decay / (2 - decay)):
-        given = scores.selectExpr("business_id", "guess / authors AS share")
-        improved = f"guess + {2 / (2 - decay)}D * (score - guess)"
-        extrapolated = F.expr(f"tried + {weight}D * ({improved} - tried)")
-        scores = materialize(
-            back_from_authors(by_business.join(links, given))
-            .join(scores.select("business_id", "guess", "tried"), "business_id")
-            .withColumns({"guess": extrapolated, "tried": F.col("guess")})
-        )
-        if scores.where(f"abs(score - tried) > {tolerance}D * floor").isEmpty():
-            return scores.select("business_id", "authors", "score")
-
-
-def _chebyshev_weights(spectral_radius: float) -> Iterator[float]:
-    yield 1.0
-    weight = 2.0
-    while True:
-        weight = 1 / (1 - spectral_radius**2 * weight / 4)
-        yield weight
+    ranks = bipartite_pagerank(cool_links(reviews).toDF("via", "node"), damping, tolerance)
+    return ranks.toDF("business_id", "authors", "score")
 
 
 def vote_rings(

@@ -1,6 +1,7 @@
-"""Checks on the decoded tables: what would distort the reports without breaking them."""
+"""Checks for what would distort the reports without breaking the run, before and after it."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -8,11 +9,11 @@ from pyspark.sql import functions as F
 from bizhours.errors import InvalidInputError
 from bizhours.functions.clock import review_time
 from bizhours.functions.geo import has_valid_coordinates
-from bizhours.functions.hours import DAYS, is_interval
+from bizhours.functions.hours import DAYS, WEEK_SECONDS, is_interval
 from bizhours.functions.text import folded
 from bizhours.operators.grouping import count_by
 from bizhours.operators.listings import HAS_LOCATION
-from bizhours.schemas import CITY
+from bizhours.schemas import CITY, LOCATION
 from bizhours.scratch import materialize
 
 # Failures that leave a report without a key or without a measure.
@@ -45,24 +46,40 @@ def check_inputs(businesses: DataFrame, reviews: DataFrame, *, strict: bool = Fa
         "negative_cool": F.expr("cool < 0"),
         "invalid_date": F.isnull(review_time()),
     }
-    listing_rows = count_by(businesses, ["business_id"], "copies")
-    reviewed = count_by(reviews, ["business_id"], "copies").join(
-        listing_rows.withColumnRenamed("copies", "listings"), "business_id", "left"
-    )
-    results = (
-        _row_checks(businesses, listing_checks)
-        .union(_row_checks(reviews, review_checks))
-        .union(_key_check(listing_rows, "repeated_business_id", "copies > 1"))
-        .union(
-            _key_check(
-                count_by(reviews, ["review_id"], "copies"), "repeated_review_id", "copies > 1"
-            )
-        )
-        .union(_key_check(reviewed, "unknown_business", "listings IS NULL"))
-    )
+    parts = [
+        _row_checks(businesses, listing_checks),
+        _row_checks(reviews, review_checks),
+        _key_check("repeated_business_id", businesses, ["business_id"], "copies > 1"),
+        _key_check("repeated_review_id", reviews, ["review_id"], "copies > 1"),
+        _key_check("unknown_business", reviews, ["business_id"], "known IS NULL", businesses),
+    ]
+    results = reduce(DataFrame.union, parts)
     return _stop_at_failures(results, BLOCKING_CHECKS) if strict else results
 
 
+def check_reports(percentiles: DataFrame, open_late: DataFrame, coolest: DataFrame) -> DataFrame:
+    """The same for the three nightly reports: what must hold in and between those of one run."""
+    in_order = " AND ".join(
+        f"{side}_p50 BETWEEN 0 AND {side}_p95 AND {side}_p95 <= {WEEK_SECONDS}"
+        for side in ("open", "close")
+    )
+    percentile_checks = {
+        "percentiles_out_of_order": F.expr(f"({in_order}) IS NOT TRUE"),
+        "medians_not_a_week": F.expr(f"open_p50 + close_p50 IS DISTINCT FROM {WEEK_SECONDS}"),
+    }
+    late_checks = {"late_count_not_positive": F.expr("(count > 0) IS NOT TRUE")}
+    stray = "known IS NULL OR copies > 1"
+    results = [
+        _row_checks(percentiles, percentile_checks),
+        _row_checks(open_late, late_checks),
+        _key_check("repeated_location", percentiles, LOCATION, "copies > 1"),
+        _key_check("late_city_unknown_or_repeated", open_late, CITY, stray, percentiles),
+        _key_check("winner_location_unknown_or_repeated", coolest, LOCATION, stray, percentiles),
+        _key_check("repeated_winner", coolest, ["business_id"], "copies > 1"),
+    ]
+    return reduce(DataFrame.union, results)
+
+
 def _row_checks(rows: DataFrame, checks: dict[str, Column]) -> DataFrame:
     failures = (F.count_if(fails).alias(name) for name, fails in checks.items())
     totals = rows.agg(F.expr("count(*) AS checked"), *failures)
@@ -70,7 +87,13 @@ def _row_checks(rows: DataFrame, checks: dict[str, Column]) -> DataFrame:
     return totals.selectExpr(f"stack({len(checks)}, {outcomes}) AS (check_name, checked, failed)")
 
 
-def _key_check(counts: DataFrame, name: str, fails: str) -> DataFrame:
+def _key_check(
+    name: str, rows: DataFrame, keys: Sequence[str], fails: str, known: DataFrame | None = None
+) -> DataFrame:
+    """A check on each key's number of `copies` in `rows`, and of rows in the `known` table."""
+    counts = count_by(rows, keys, "copies")
+    if known is not None:
+        counts = counts.join(count_by(known, keys, "known"), list(keys), "left")
     return counts.selectExpr(
         f"'{name}' AS check_name",
         "coalesce(sum(copies), 0) AS checked",

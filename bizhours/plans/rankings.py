@@ -5,14 +5,14 @@ from pyspark.sql import functions as F
 
 from bizhours.functions.hours import days_without_hours
 from bizhours.operators import listings
-from bizhours.operators.grouping import top_per_group
+from bizhours.operators.grouping import count_by, top_per_group
 from bizhours.operators.reviews import (
     attach_review_counts,
     cool_review_counts,
     cool_reviews,
     latest_deliveries,
 )
-from bizhours.operators.skew import spread_join
+from bizhours.operators.skew import HotKeys
 from bizhours.plans.reports import coolest_candidates, location_leaders, measure
 from bizhours.schemas import CITY, LOCATION
 from bizhours.scratch import materialize
@@ -56,13 +56,13 @@ def coolest_per_closed_day(businesses: DataFrame, reviews: DataFrame) -> DataFra
 
 def top_cool_authors(businesses: DataFrame, reviews: DataFrame, places: int = 10) -> DataFrame:
     """The authors of the most cool reviews in each city, and their share of its total."""
-    authored = cool_reviews(reviews).where("user_id IS NOT NULL").select("business_id", "user_id")
+    authored = cool_reviews(reviews).where("user_id IS NOT NULL")
+    visits = count_by(authored, ["business_id", "user_id"])
     authors = materialize(
-        spread_join(authored, listings.home_locations(businesses), ["business_id"])
+        HotKeys.of(authored, ["business_id"])
+        .join(visits, listings.home_locations(businesses))
         .groupBy(*CITY, "user_id")
-        .agg(
-            F.expr("count(*) AS cool_reviews"), F.expr("count(DISTINCT business_id) AS businesses")
-        )
+        .agg(F.expr("sum(count) AS cool_reviews"), F.expr("count(*) AS businesses"))
     )
     totals = authors.groupBy(*CITY).agg(F.expr("sum(cool_reviews) AS city_total"))
     ranked = top_per_group(authors, CITY, [F.desc("cool_reviews"), "user_id"], places)

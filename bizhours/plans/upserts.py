@@ -6,7 +6,7 @@ from pyspark.sql.types import LongType, StructField, StructType, TimestampNTZTyp
 
 from bizhours import schemas
 from bizhours.operators.reviews import latest_deliveries
-from bizhours.operators.skew import spread_join
+from bizhours.operators.skew import HotKeys
 from bizhours.operators.updates import before_any_update, newer_updates
 from bizhours.sources.stored import KeyedTable
 
@@ -62,16 +62,15 @@ class ReviewsTable:
         stored = self._table.read(only=reviews).selectExpr(
             "review_id", "struct(delivered_at, first_delivered_at, deliveries) AS stored"
         )
-        deliveries = reviews.select("review_id", "delivered_at")
+        deliveries = reviews.select("review_id", "delivered_at").distinct()
         counters = (
-            spread_join(deliveries, stored, ["review_id"], "left")
+            HotKeys.of(reviews, ["review_id"])
+            .join(deliveries, stored, "left")
             .where("stored IS NULL OR delivered_at > stored.delivered_at")
             .groupBy("review_id")
             .agg(
                 F.expr("min(least(stored.first_delivered_at, delivered_at)) AS first_delivered_at"),
-                F.expr(
-                    "coalesce(max(stored.deliveries), 0) + count(DISTINCT delivered_at)"
-                ).alias("deliveries"),
+                F.expr("coalesce(max(stored.deliveries), 0) + count(*) AS deliveries"),
             )
         )
         self._table.write(batch, latest_deliveries(reviews).join(counters, "review_id"))

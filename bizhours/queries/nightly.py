@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from bizhours import schemas
 from bizhours.execution import run_side_by_side
 from bizhours.operators import decoding, listings
-from bizhours.plans import ingest, reports
+from bizhours.plans import ingest, quality, reports
 from bizhours.plans.nightly import run_nightly
 from bizhours.schemas import LOCATION
 from bizhours.scratch import scratch_folder
@@ -24,9 +24,8 @@ def _as_files(lines: DataFrame) -> str:
     return folder
 
 
-def nightly_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows of all three written reports, each named in `report`."""
-    tables, out = Tables(spark, data_dir), scratch_folder(spark, "nightly")
+def _run_and_read(tables: Tables) -> dict[str, DataFrame]:
+    spark, out = tables.spark, scratch_folder(tables.spark, "nightly")
     written = {
         "percentiles": reports.PERCENTILES_SCHEMA,
         "open_late": reports.OPEN_LATE_SCHEMA,
@@ -34,13 +33,21 @@ def nightly_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     }
     dumps = run_side_by_side(spark, _as_files, [tables.business_lines, tables.review_lines])
     run_nightly(spark, *dumps, *(f"{out}/{name}" for name in written))
-    named = (
-        read_report(spark, f"{out}/{name}", schema).select(F.lit(name).alias("report"), "*")
-        for name, schema in written.items()
-    )
+    return {name: read_report(spark, f"{out}/{name}", schema) for name, schema in written.items()}
+
+
+def nightly_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of all three written reports, each named in `report`."""
+    written = _run_and_read(Tables(spark, data_dir))
+    named = (rows.select(F.lit(name).alias("report"), "*") for name, rows in written.items())
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), named)
 
 
+def output_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What must hold in and between the three written reports, and how many rows break it."""
+    return quality.check_reports(**_run_and_read(Tables(spark, data_dir)))
+
+
 def hours_percentiles_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The written report of weekly open and closed time per location."""
     dump, out = _as_files(Tables(spark, data_dir).business_lines), scratch_folder(spark, "report")

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bizhours.plans import city_names, places
+from bizhours.plans import city_names, places, repairs
 from bizhours.sources.tables import Tables
 
 
@@ -16,6 +16,11 @@ def infer_postal_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     return places.infer_postal_codes(Tables(spark, data_dir).businesses)
 
 
+def misplaced_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The listings placed over 100 km from their city, and whether their axes are swapped."""
+    return repairs.misplaced_listings(Tables(spark, data_dir).businesses)
+
+
 def duplicate_listing_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each business id with the group of ids that list the same name within 100 m."""
     return places.duplicate_listing_groups(Tables(spark, data_dir).businesses)

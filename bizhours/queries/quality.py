@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bizhours.plans import estimates, monitoring, profiling, quality
+from bizhours.plans import estimates, monitoring, profiling, quality, repairs
 from bizhours.sources.tables import Tables
 
 
@@ -50,6 +50,11 @@ def invalid_hours_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.invalid_hours_values(Tables(spark, data_dir).businesses)
 
 
+def suggest_hours_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A readable form for each unreadable hours entry whose intent is plain."""
+    return repairs.suggest_hours_repairs(Tables(spark, data_dir).businesses)
+
+
 def city_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cities that case or spacing splits into several report rows."""
     return quality.city_spelling_variants(Tables(spark, data_dir).businesses)

@@ -9,8 +9,9 @@ from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
 from bizhours import schemas
 from bizhours.execution import cached
-from bizhours.functions.clock import clock_seconds
 from bizhours.operators import decoding
+from bizhours.operators.grouping import first_per_group
+from bizhours.operators.timeline import earliest
 from bizhours.plans import monitoring
 from bizhours.sources.stored import AppendTable
 from bizhours.streaming.base import each_batch
@@ -58,31 +59,29 @@ class ReviewIngest:
 class DropRepeats:
     """Passes on each delivery of a review once: resent copies go, later revisions stay.
 
-    The feed must come in order of `delivered_at`, give or take `disorder`. That is how long a
-    delivery is remembered, which keeps the state to a sliver of the feed.
+    Copies share their `delivered_at`, so a batch is checked only against the stored rows that are
+    no older than its oldest: for a feed in order, the last instant of the batch before. Unlike a
+    watermark, this loses no straggler, and copies are merged before the shuffle.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, disorder: timedelta = timedelta(days=7)):
-        self.spark = spark
+    def __init__(self, spark: SparkSession, folder: str):
         self.folder = folder
-        self.disorder = disorder
+        self._deliveries = AppendTable(spark, f"{folder}/deliveries", schemas.REVIEWS)
 
     def writer(self, reviews: DataFrame) -> DataStreamWriter:
         """Appends the surviving rows, with all their fields, to a table."""
-        # A watermark needs a zoned timestamp after 1970; only its differences matter.
-        ticks = F.timestamp_seconds(clock_seconds("delivered_at") + 1)
-        return (
-            reviews.withColumn("ticks", ticks)
-            .withWatermark("ticks", f"{int(self.disorder.total_seconds()) + 1} seconds")
-            .dropDuplicates(["review_id", "delivered_at", "ticks"])
-            .drop("ticks")
-            .writeStream.format("parquet")
-            .options(path=f"{self.folder}/reviews", checkpointLocation=f"{self.folder}/checkpoint")
-        )
+        return each_batch(reviews, self.folder, self._store)
 
     def result(self) -> DataFrame:
         """The distinct deliveries."""
-        return self.spark.read.schema(schemas.REVIEWS).parquet(f"{self.folder}/reviews")
+        return self._deliveries.read().drop("batch")
+
+    def _store(self, batch: int, reviews: DataFrame) -> None:
+        key = ["review_id", "delivered_at"]
+        overlap = F.col("delivered_at") >= earliest(reviews, "delivered_at")
+        distinct = first_per_group(reviews, key, ["review_id"])
+        unseen = distinct.join(self._deliveries.read().where(overlap), key, "anti")
+        self._deliveries.write(batch, unseen)
 
 
 class DeliveryOutages:

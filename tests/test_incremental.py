@@ -203,13 +203,15 @@ def test_dump_files_are_ingested_once_as_they_land(spark, tmp_path, stop_after_e
     assert_rows(job.result(), [("day 1.json", 2, 1, 2), ("day 2.json", 0, 1, 0)])
 
 
-def test_copies_are_dropped_across_restarts_and_revisions_kept(spark, tmp_path):
+def test_only_copies_are_dropped_across_restarts(spark, tmp_path, stop_after_every_write):
     delivery = {"review_id": "r", "cool": 1, "delivered_at": NOON}
     revision = {"review_id": "r", "cool": 0, "delivered_at": NOON + timedelta(microseconds=1)}
-    job = deliveries.DropRepeats(spark, str(tmp_path / "job"), disorder=timedelta(0))
-    batches = [[delivery, delivery], [delivery, revision]]
+    straggler = {"review_id": "r", "cool": 5, "delivered_at": NOON - timedelta(days=900)}
+    job = deliveries.DropRepeats(spark, str(tmp_path / "job"))
+    stop_after_every_write()
+    batches = [[delivery, delivery], [delivery, revision], [straggler, delivery]]
     feed(spark, job, tmp_path, [frame(spark, rows, REVIEWS) for rows in batches])
-    assert_rows(job.result(), frame(spark, [delivery, revision], REVIEWS))
+    assert_rows(job.result(), frame(spark, [delivery, revision, straggler], REVIEWS))
 
 
 def test_an_outage_across_a_batch_border_is_reported_once(spark, tmp_path, stop_after_every_write):

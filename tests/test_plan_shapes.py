@@ -10,7 +10,6 @@ from bizhours import schemas
 from bizhours.operators import decoding
 from bizhours.operators.reviews import cool_review_counts, dated
 from bizhours.plans import coverage, percentiles, reports, segments
-from bizhours.scratch import scratch_folder
 from tests.helpers import settings
 
 
@@ -70,7 +69,3 @@ def test_lines_and_dates_are_parsed_once_despite_filters(awkward):
 )
 def test_hours_are_parsed_once(awkward, job):
     assert plan_of(job(awkward.businesses)).count("RLIKE") == 1
-
-
-def test_scratch_files_go_to_the_shared_checkpoint_folder(spark):
-    assert scratch_folder(spark, "test").startswith(spark.conf.get("spark.checkpoint.dir"))

@@ -1,11 +1,13 @@
 """Every query with an exact result against the same thing said in DuckDB's SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib.resources import files
 
 import pytest
 
+from bizhours.operators.skew import ROWS_PER_PIECE_SETTING
 from bizhours.queries import named_queries
-from tests.helpers import assert_matches_sql
+from tests.helpers import assert_matches_sql, settings
 
 QUERIES = named_queries()
 STATED_IN_SQL = sorted(
@@ -20,11 +22,25 @@ def test_every_statement_belongs_to_a_documented_query():
     assert all(query.__doc__ for query in QUERIES.values())
 
 
-@pytest.mark.parametrize("name", STATED_IN_SQL)
-def test_on_sample_tables(spark, sample_dir, name):
-    assert_matches_sql(QUERIES[name](spark, sample_dir), name, sample_dir)
+@pytest.fixture(scope="module", params=["sample_dir", "awkward_dir"])
+def comparisons(request, spark):
+    """The selected comparisons, run a few at a time because each is too small to fill the cores."""
+    folder = request.getfixturevalue(request.param)
+    hot_keys = {ROWS_PER_PIECE_SETTING: "10"} if request.param == "awkward_dir" else {}
+    selected = {item.name for item in request.session.items}
+
+    def compare(name):
+        assert_matches_sql(QUERIES[name](spark, folder), name, folder)
+
+    with settings(spark, hot_keys), ThreadPoolExecutor(4) as pool:
+        yield {
+            name: pool.submit(compare, name)
+            for name in STATED_IN_SQL
+            if f"test_rows_equal_the_sql[{request.param}-{name}]" in selected
+        }
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", STATED_IN_SQL)
-def test_on_awkward_tables_with_hot_keys(spark, awkward_dir, salting, name):
-    assert_matches_sql(QUERIES[name](spark, awkward_dir), name, awkward_dir)
+def test_rows_equal_the_sql(comparisons, name):
+    comparisons[name].result()
