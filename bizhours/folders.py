@@ -16,18 +16,6 @@ def _resolve(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    """Whether there is a file or folder at `path`."""
-    file_system, location = _resolve(spark, path)
-    return file_system.exists(location)
-
-
-def create(spark: SparkSession, path: str) -> None:
-    """Make a folder, along with any missing parents."""
-    file_system, location = _resolve(spark, path)
-    file_system.mkdirs(location)
-
-
 def own_folder(spark: SparkSession, parent: str) -> str:
     """This application's own folder in `parent`: made on first use, removed when it ends."""
     path = f"{parent}/{_OWN_NAME}"
@@ -38,13 +26,6 @@ def own_folder(spark: SparkSession, parent: str) -> str:
     return path
 
 
-def move(spark: SparkSession, source: str, target: str) -> None:
-    """Rename a folder to a path that does not exist yet."""
-    file_system, location = _resolve(spark, source)
-    if not file_system.rename(location, _resolve(spark, target)[1]):
-        raise OSError(f"could not move {source} to {target}")
-
-
 def matching(spark: SparkSession, parent: str, pattern: str) -> list[str]:
     """The paths below `parent` that match a glob pattern, relative to it and sorted."""
     literal_parent = re.sub(r"([\\*?\[\]{}])", r"\\\1", parent)

@@ -41,12 +41,13 @@ def schedule_clusters(
             F.transform(daily_seconds(), lambda day: day / HOUR_SECONDS).alias("day_hours"),
         )
     )
-    if weeks.isEmpty():
+    distinct_weeks = count_by(weeks, ["day_hours"])
+    if len(distinct_weeks.take(2)) < 2:
         assigned = weeks.withColumn("cluster_no", F.lit(0))
     else:
         vector = array_to_vector(F.col("day_hours"))
         kmeans = KMeans(k=clusters, seed=seed, weightCol="count", predictionCol="cluster_no")
-        model = kmeans.fit(weeks.groupBy("day_hours").count().withColumn("features", vector))
+        model = kmeans.fit(distinct_weeks.withColumn("features", vector))
         assigned = model.transform(weeks.withColumn("features", vector))
 
     means = ", ".join(f"avg(day_hours[{day}])" for day in days)

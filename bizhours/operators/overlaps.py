@@ -1,6 +1,11 @@
-"""Which owners have items in common, without pairing all owners of a popular item."""
+"""Which owners have items in common, without pairing all owners of a popular item.
 
-from pyspark.sql import DataFrame, Window
+What two owners share is their ordinary items plus their popular ones. An ordinary item has few
+owners, so they are simply paired. For the popular items, owners that hold exactly the same ones
+form a *kind*, and overlaps are worked out between kinds.
+"""
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bizhours.operators.grouping import count_by, top_per_group
@@ -8,78 +13,129 @@ from bizhours.operators.skew import HotKeys, spread_join
 from bizhours.scratch import materialize
 
 POPULAR_FROM = 100
-_LEADING_ITEMS = 16
+_LEADING_ITEMS = 8
+_BOTH_LEADING = "coalesce(array_size(array_intersect(leading, other_leading)), 0)"
+
+# Sets of items are compared by two 64-bit hashes.
+_FINGERPRINT = ["high_hash", "low_hash"]
 
 
 def strongest_overlaps(
     holdings: DataFrame, min_shared: int, partners: int, popular_from: int = POPULAR_FROM
 ) -> DataFrame:
-    """Pairs `owner`, `other` with their exact number of `shared` items, at least `min_shared`.
+    """`owner`, `other_owner` and their exact number of `shared` items, at least `min_shared`.
 
     `holdings` is a stored table of distinct (`owner`, `item`). The result has every owner's
     best `partners` (most shared items, then smallest id), and connects the same owners as all
     qualifying pairs would. It omits only pairs that can change neither.
-
-    Owners meet through each item that both hold, which for an ordinary item is bounded work.
-    An owner's *leading* items, the most popular of its popular ones, are kept out of that join.
-    They are counted afterwards for the pairs that have met, and for the few further pairs that
-    `_through_leading_items` cannot rule out.
     """
-    if min_shared < 2:
-        raise ValueError("pairs must share at least two items")
-    by_item = HotKeys.of(holdings, ["item"])
     popularity = count_by(holdings, ["item"], "owners").where("owners > 1")
-    holdings = materialize(by_item.join(holdings, popularity))
+    holdings = materialize(spread_join(holdings, popularity, ["item"]))
     popular = holdings.where(f"owners >= {popular_from}")
-
-    def meetings(offers: DataFrame) -> DataFrame:
-        met = by_item.join(holdings, offers.selectExpr("item", "owner AS other"))
-        return count_by(met.where("owner != other"), ["owner", "other"], "shared")
-
+    ordinary = holdings.where(f"owners < {popular_from}").drop("owners")
+    qualifies = f"owner != other_owner AND shared >= {min_shared}"
     if popular.isEmpty():
-        return meetings(holdings).where(f"shared >= {min_shared}")
-
-    leading = materialize(_leading_items(popular))
-    met = meetings(holdings.join(leading, ["owner", "item"], "anti"))
-    # An item that leads for only one owner of a pair makes them meet in one direction only.
-    both_ways = met.selectExpr("stack(2, owner, other, shared, other, owner, 0L)")
-    further = _through_leading_items(leading, min_shared, partners).withColumn("shared", F.lit(0))
-    pairs = materialize(_summed(further.union(both_ways)))
-    uncounted = (
-        spread_join(pairs, leading.selectExpr("owner AS other", "item"), ["other"])
-        .join(popular, ["owner", "item"], "semi")
-        .selectExpr("owner", "other", "1L")
+        paired = ordinary.join(_as_other(ordinary), "item")
+        return count_by(paired, ["owner", "other_owner"], "shared").where(qualifies)
+
+    kinds = materialize(_kinds(popular))
+    namesakes = kinds.where("owner = kind")
+    between = materialize(
+        _through_trailing_items(popular, namesakes)
+        .union(_through_leading_items(namesakes, min_shared, partners))
+        .groupBy("kind", "other_kind")
+        .agg(F.expr("sum(trailing) + max(both_leading) AS common"))
+    )
+    return (
+        _with_ordinary_items(ordinary, kinds, between)
+        .union(_by_popular_items_alone(kinds, between.where(f"common >= {min_shared}"), partners))
+        .where(qualifies)
+        .groupBy("owner", "other_owner")
+        .agg(F.expr("max(shared) AS shared"))
     )
-    return _summed(pairs.union(uncounted)).where(f"shared >= {min_shared}")
 
 
-def _summed(pairs: DataFrame) -> DataFrame:
-    return pairs.groupBy("owner", "other").agg(F.expr("sum(shared) AS shared"))
+def _as_other(rows: DataFrame) -> DataFrame:
+    return rows.toDF(*(name if name == "item" else f"other_{name}" for name in rows.columns))
 
 
-def _leading_items(popular: DataFrame) -> DataFrame:
-    """Each owner's leading items, each with its `profile`: the list of those up to it."""
-    ranked = top_per_group(popular, ["owner"], [F.desc("owners"), "item"], _LEADING_ITEMS)
-    so_far = Window.partitionBy("owner").orderBy("place")
-    return ranked.select("owner", "item", F.collect_list("item").over(so_far).alias("profile"))
+def _kinds(popular: DataFrame) -> DataFrame:
+    """Each owner's `kind`, named after its smallest owner, and its `leading` items' hashes.
 
+    The leading items are the few most popular ones; any further ones are *trailing*.
+    """
+    halves = (F.expr(f"bit_xor(xxhash64('{half}', item)) AS {half}") for half in _FINGERPRINT)
+    owners = popular.groupBy("owner").agg(*halves)
+    names = owners.groupBy(_FINGERPRINT).agg(F.expr("min(owner) AS kind"))
+    leading = (
+        top_per_group(popular, ["owner"], [F.desc("owners"), "item"], _LEADING_ITEMS)
+        .groupBy("owner")
+        .agg(F.expr("sort_array(collect_list(xxhash64(item))) AS leading"))
+    )
+    named = HotKeys.of(owners, _FINGERPRINT).join(owners.join(leading, "owner"), names)
+    return named.drop(*_FINGERPRINT)
 
-def _through_leading_items(leading: DataFrame, min_shared: int, partners: int) -> DataFrame:
-    """The pairs that share only leading items and yet may matter.
 
-    Look at such a pair's least popular shared item. All that they share is in their profiles
-    there, so owners with equal profiles are interchangeable, and only the first `partners + 1`
-    of them by id can be among anyone's best. The pair also shares an earlier item, so it is
-    enough to match on two items at once, which few owners have in common by chance.
-    """
+def _through_trailing_items(popular: DataFrame, namesakes: DataFrame) -> DataFrame:
+    """One row per ordered pair of kinds and shared item that is trailing for either of them."""
+    held = spread_join(popular, namesakes, ["owner"]).selectExpr(
+        "item", "kind", "leading", "array_contains(leading, xxhash64(item)) AS leads"
+    )
+    both_ways = "stack(2, kind, other_kind, true, other_kind, kind, leads)"
+    return (
+        HotKeys.of(popular, ["item"])
+        .join(held, _as_other(held.where("NOT leads")))
+        .withColumn("both_leading", F.expr(_BOTH_LEADING))
+        .selectExpr(f"{both_ways} AS (kind, other_kind, is_new)", "both_leading")
+        .where("is_new")
+        .selectExpr("kind", "other_kind", "1 AS trailing", "both_leading")
+    )
 
-    def by_two_items(rows: DataFrame, owner_as: str) -> DataFrame:
-        earlier = "explode(slice(profile, 1, size(profile) - 1)) AS earlier"
-        return rows.selectExpr(f"owner AS {owner_as}", "item", earlier)
 
-    long_enough = leading.where(f"size(profile) >= {min_shared}")
-    contenders = top_per_group(long_enough, ["profile"], ["owner"], partners + 1)
-    matched = spread_join(
-        by_two_items(long_enough, "owner"), by_two_items(contenders, "other"), ["item", "earlier"]
+def _through_leading_items(namesakes: DataFrame, min_shared: int, partners: int) -> DataFrame:
+    """The pairs of kinds that can matter although all they share is leading for both.
+
+    What such a pair shares is one of the few subsets of its leading items. Of all the kinds that
+    have a subset, only the first `partners + 1` can be among anyone's best on account of it.
+    """
+    subsets = materialize(
+        namesakes.selectExpr("*", "explode(sequence(1, shiftleft(1, size(leading)) - 1)) AS mask")
+        .where(f"bit_count(mask) >= {min_shared}")
+        .selectExpr("kind", "filter(leading, (item, i) -> getbit(mask, i) = 1) AS subset")
+        .selectExpr(
+            "kind",
+            "size(subset) AS both_leading",
+            *(f"xxhash64('{half}', subset) AS {half}" for half in _FINGERPRINT),
+        )
     )
-    return matched.where("owner != other").select("owner", "other")
+    firsts = top_per_group(subsets, _FINGERPRINT, ["kind"], partners + 1)
+    offers = firsts.selectExpr(*_FINGERPRINT, "kind AS other_kind")
+    matched = spread_join(subsets, offers, _FINGERPRINT)
+    return matched.selectExpr("kind", "other_kind", "0 AS trailing", "both_leading")
+
+
+def _with_ordinary_items(ordinary: DataFrame, kinds: DataFrame, between: DataFrame) -> DataFrame:
+    """All pairs that share an ordinary item, with everything that they share."""
+    held = spread_join(ordinary, kinds, ["owner"], "left")
+    # An owner without popular items is a kind of its own, which keeps null out of the join key.
+    held = materialize(held.withColumn("kind", F.coalesce("kind", "owner")))
+    paired = held.join(_as_other(held), "item").where("owner != other_owner")
+    counted = paired.groupBy("owner", "other_owner", "kind", "other_kind").agg(
+        F.expr("count(*) AS ordinary"), F.expr(f"max({_BOTH_LEADING}) AS both_leading")
+    )
+    return (
+        HotKeys.of(paired, ["kind", "other_kind"])
+        .join(counted, between, "left")
+        .selectExpr("owner", "other_owner", "ordinary + coalesce(common, both_leading) AS shared")
+    )
+
+
+def _by_popular_items_alone(kinds: DataFrame, between: DataFrame, partners: int) -> DataFrame:
+    """Each owner's best partners if only popular items counted, and the links between kinds."""
+    members = kinds.select("kind", "owner")
+    contenders = _as_other(top_per_group(members, ["kind"], ["owner"], partners + 1))
+    closest = top_per_group(between, ["kind"], [F.desc("common"), "other_kind"], partners + 1)
+    offers = HotKeys.of(between, ["other_kind"]).join(closest, contenders)
+    best = top_per_group(offers, ["kind"], [F.desc("common"), "other_owner"], partners + 1)
+    partnered = spread_join(members, best, ["kind"]).select("owner", "other_owner", "common")
+    return partnered.union(between)

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bizhours.functions import geo
-from bizhours.operators.grouping import count_by
+from bizhours.operators.grouping import count_by, top_per_group
 from bizhours.operators.skew import HotKeys, spread_join
 from bizhours.scratch import materialize
 
@@ -94,15 +94,10 @@ def nearest_within(
 
 def _sites(targets: DataFrame, on: Sequence[str], others_only: bool) -> DataFrame:
     """Of the targets at one place, those that can win a tie: the first, or the first two."""
-    spot = Window.partitionBy(*on, "latitude", "longitude").orderBy("target")
-    return (
-        targets.select("target", *on, "latitude", "longitude", "at")
-        .distinct()
-        .withColumn("rank", F.row_number().over(spot))
-        .where(f"rank <= {2 if others_only else 1}")
-        .selectExpr(
-            "target", *on, "latitude AS site_latitude", "longitude AS site_longitude", "at AS site"
-        )
+    spot = [*on, "latitude", "longitude"]
+    distinct = targets.select("target", *spot, "at").distinct()
+    return top_per_group(distinct, spot, ["target"], 2 if others_only else 1).selectExpr(
+        "target", *on, "latitude AS site_latitude", "longitude AS site_longitude", "at AS site"
     )
 
 
@@ -127,29 +122,34 @@ def _promising(offers: DataFrame, columns: Sequence[str], others_only: bool) ->
     )
 
 
-def tight_cell_side(radius_m: float) -> float:
-    """The side of a cube in which any two points are within the radius of each other."""
+def _tight_cell_side(radius_m: float) -> float:
+    """The side of a *tight* cell, in which any two points are within the radius of each other."""
     return geo.chord(radius_m) / math.sqrt(3) - _RESOLUTION_M
 
 
-def neighbours_of_sparse(sparse: DataFrame, points: DataFrame, radius_m: float) -> DataFrame:
-    """The rows of `points`, each with the id of every other `sparse` point within the radius.
+def isolated_points(points: DataFrame, radius_m: float, min_neighbours: int) -> DataFrame:
+    """Each `id` with fewer others within the radius, and the ids `around` it, its own included.
 
-    `sparse` must hold only a few points per tight cell. Every point, however crowded its own
-    place, then has a bounded number of them around it.
+    A point with enough company in its own tight cell needs no search. The others are few per
+    cell, so any point, however crowded its own place, is compared with a bounded number of them.
     """
     reach = geo.chord(radius_m)
     side = _BLOCK_REACHES * reach
-    around = sparse.select(
-        F.expr("id AS sparse_id"),
-        F.expr("at AS sparse_at"),
+    celled = points.withColumn("cell", geo.grid_cell("at", _tight_cell_side(radius_m)))
+    thin_cells = count_by(celled, ["cell"]).where(f"count <= {min_neighbours}")
+    seekers = spread_join(celled, thin_cells, ["cell"], "semi").select(
+        F.expr("id AS seeker"),
+        F.expr("at AS seeker_at"),
         F.explode(geo.grid_cells_around("at", reach, side)).alias("block"),
     )
+    met = spread_join(points.withColumn("block", geo.grid_cell("at", side)), seekers, ["block"])
+    close = met.where(geo.straight_distance("at", "seeker_at") <= reach)
     return (
-        spread_join(points.withColumn("block", geo.grid_cell("at", side)), around, ["block"])
-        .where("id != sparse_id")
-        .where(geo.straight_distance("at", "sparse_at") <= reach)
-        .drop("block", "sparse_at")
+        top_per_group(close, ["seeker"], ["id"], min_neighbours + 1)
+        .groupBy("seeker")
+        .agg(F.expr("collect_list(id) AS around"))
+        .where(f"size(around) <= {min_neighbours}")
+        .withColumnRenamed("seeker", "id")
     )
 
 
@@ -161,7 +161,7 @@ def proximity_links(points: DataFrame, radius_m: float, on: Sequence[str] = ())
     of cells is settled by two known points that are, or by boxes that are not; the pairs left
     open are split into pairs of ever smaller parts until they are settled too.
     """
-    reach, side = geo.chord(radius_m), tight_cell_side(radius_m)
+    reach, side = geo.chord(radius_m), _tight_cell_side(radius_m)
     cell = [*on, "cell"]
     points = points.select("id", "at", *on, geo.grid_cell("at", side).alias("cell"))
     cells = materialize(

@@ -18,7 +18,7 @@ def co_reviewed_businesses(reviews: DataFrame, places: int = 5, min_shared: int
     The result is exact: very active authors count like any other.
     """
     holdings = materialize(cool_links(reviews).toDF("item", "owner"))
-    overlaps = strongest_overlaps(holdings, min_shared, places)
+    overlaps = strongest_overlaps(holdings, min_shared, places).toDF("owner", "other", "shared")
     best = materialize(top_per_group(overlaps, ["owner"], [F.desc("shared"), "other"], places))
     authors = count_by(holdings, ["owner"], "authors")
     return (
@@ -74,7 +74,7 @@ def vote_rings(
 
     holdings = visits.selectExpr("user_id AS owner", "burst AS item")
     links = strongest_overlaps(holdings, min_businesses, partners=1)
-    groups = connected_components(links.selectExpr("owner AS a", "other AS b"))
+    groups = connected_components(links.selectExpr("owner AS a", "other_owner AS b"))
     groups = groups.where(f"size >= {min_accounts}").withColumnRenamed("node", "user_id")
 
     suspects = materialize(spread_join(visits, groups, ["user_id"]))

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bizhours.functions import geo
 from bizhours.functions.hours import DAYS, daily_seconds
 from bizhours.functions.text import category_list, folded
 from bizhours.operators import listings, spatial
@@ -92,31 +91,23 @@ def late_night_districts(
         spatial.place(listings.open_past(businesses))
         .groupBy(F.expr("business_id AS id"))
         .agg(F.expr("min_by(at, struct(latitude, longitude)) AS at"))
-        .withColumn("cell", geo.grid_cell("at", spatial.tight_cell_side(radius_m)))
     )
-    # A point with enough neighbours in its own cell is core without any search.
-    thin_cells = count_by(points, ["cell"]).where(f"count <= {min_neighbours}")
-    sparse = spread_join(points, thin_cells, ["cell"], "semi")
-    contacts = spatial.neighbours_of_sparse(sparse, points, radius_m)
-    surrounded = count_by(contacts, ["sparse_id"]).where(f"count >= {min_neighbours}")
-    fringe = materialize(sparse.join(surrounded.selectExpr("sparse_id AS id"), "id", "anti"))
-
+    fringe = materialize(spatial.isolated_points(points, radius_m, min_neighbours))
     cores = points.join(fringe, "id", "anti")
     components = connected_components(spatial.proximity_links(cores, radius_m))
-    cores = materialize(
-        cores.join(components.withColumnRenamed("node", "id"), "id", "left").selectExpr(
-            "id", "at", "coalesce(component, id) AS district_id"
-        )
+    districts = cores.join(components.withColumnRenamed("node", "id"), "id", "left").selectExpr(
+        "id", "'core' AS kind", "coalesce(component, id) AS district_id"
     )
-    touched = (
-        spatial.neighbours_of_sparse(fringe, cores, radius_m)
-        .groupBy(F.expr("sparse_id AS id"))
-        .agg(F.expr("min(district_id) AS district_id"))
-    )
-    others = fringe.join(touched, "id", "left").selectExpr(
-        "id", "IF(district_id IS NULL, 'alone', 'edge') AS kind", "district_id"
+    others = (
+        fringe.selectExpr("id", "explode(around) AS neighbour")
+        .join(districts.withColumnRenamed("id", "neighbour"), "neighbour", "left")
+        .groupBy("id")
+        .agg(
+            F.expr("IF(count(district_id) > 0, 'edge', 'alone') AS kind"),
+            F.expr("min(district_id) AS district_id"),
+        )
     )
-    assigned = materialize(cores.selectExpr("id", "'core' AS kind", "district_id").union(others))
+    assigned = materialize(districts.union(others))
 
     members = assigned.where("district_id IS NOT NULL")
     sizes = count_by(members, ["district_id"], "district_size")

@@ -2,31 +2,26 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from bizhours import folders
 from bizhours.scratch import scratch_folder
 
 BATCHES = 3
 
 
-def _batch_filters(rows: DataFrame, order: str, batches: int) -> list[Column]:
-    """Conditions that cut the rows into consecutive, similar-sized ranges of a non-null column."""
+def in_batches(rows: DataFrame, order: str, batches: int = BATCHES) -> list[DataFrame]:
+    """Cut all rows into consecutive ranges of a non-null column, of about equal size."""
     fractions = ", ".join(f"{batch / batches}D" for batch in range(batches))
     quantiles = f"CAST(percentile_approx({order}, array({fractions}), 100) AS array<string>)"
-    (borders,) = rows.selectExpr(quantiles).first()
-    if borders is None:
-        return [F.lit(False)] * batches
+    (starts,) = rows.selectExpr(quantiles).first()
+    if starts is None:
+        return [rows] * batches
     data_type = rows.schema[order].dataType
-    reached = [F.col(order) >= F.lit(border).cast(data_type) for border in borders[1:]]
-    return [low & ~high for low, high in zip([F.lit(True), *reached], [*reached, F.lit(False)])]
-
-
-def in_batches(rows: DataFrame, order: str, batches: int = BATCHES) -> list[DataFrame]:
-    """All rows, each in exactly one batch, with the batches in order of a non-null column."""
-    return [rows.where(condition) for condition in _batch_filters(rows, order, batches)]
+    reached = [F.col(order) >= F.lit(start).cast(data_type) for start in starts[1:]]
+    ranges = zip([F.lit(True), *reached], [*reached, F.lit(False)])
+    return [rows.where(own & ~following) for own, following in ranges]
 
 
 def replay(
@@ -38,19 +33,13 @@ def replay(
     each batch has landed, and runs until it has caught up, as a scheduled job would.
     """
     spark = feeds[0].sparkSession
-    roots = [scratch_folder(spark, "feed") for _ in feeds]
-    streams = []
-    for rows, root in zip(feeds, roots):
-        filters = _batch_filters(rows, order, batches)
-        number = F.coalesce(*(F.when(holds, batch) for batch, holds in enumerate(filters)))
-        rows.withColumn("batch", number).write.partitionBy("batch").parquet(f"{root}/waiting")
-        folders.create(spark, f"{root}/landed")
-        reader = spark.readStream.schema(rows.schema).option("recursiveFileLookup", True)
-        streams.append(reader.parquet(f"{root}/landed"))
-
-    job = writer(*streams).trigger(availableNow=True)
-    for batch in range(batches):
-        for root in roots:
-            if folders.exists(spark, f"{root}/waiting/batch={batch}"):
-                folders.move(spark, f"{root}/waiting/batch={batch}", f"{root}/landed/{batch}")
-        job.start().awaitTermination()
+    landings = [scratch_folder(spark, "feed") for _ in feeds]
+    job = None
+    for arrivals in zip(*(in_batches(rows, order, batches) for rows in feeds)):
+        for rows, landing in zip(arrivals, landings):
+            rows.write.parquet(landing, mode="append")
+        # A stream can be defined only once its folder exists.
+        job = job or writer(
+            *(spark.readStream.schema(f.schema).parquet(path) for f, path in zip(feeds, landings))
+        )
+        job.trigger(availableNow=True).start().awaitTermination()

@@ -30,8 +30,10 @@ def test_components_of_a_chain_a_star_and_scraps_across_partitions(spark, saltin
     assert_rows(found, brute_force.components(links))
 
 
-@pytest.mark.parametrize(("min_shared", "partners"), [(2, 5), (3, 1)])
-def test_overlaps_keep_every_best_partner_but_not_all_pairs(spark, salting, min_shared, partners):
+@pytest.mark.parametrize("min_shared, partners, popular_from", [(2, 5, 10), (3, 1, 10), (2, 2, 2)])
+def test_overlaps_keep_every_best_partner_but_not_all_pairs(
+    spark, salting, min_shared, partners, popular_from
+):
     rng = random.Random(6)
     chances = [1, 0.9, 0.6, 0.3, *60 * [0.02]]
     held = {
@@ -39,10 +41,12 @@ def test_overlaps_keep_every_best_partner_but_not_all_pairs(spark, salting, min_
         for n in range(400)
     }
     held.update({f"wide{n}": {str(item) for item in rng.sample(range(64), 40)} for n in range(4)})
+    for n in range(60):
+        held[f"farm{n}"] = {f"bot{bot}" for bot in range(11 + n % 2)} | {str(rng.randrange(64))}
     shared = {(a, b): len(held[a] & held[b]) for a, b in itertools.permutations(held, 2)}
     qualifying = {pair: count for pair, count in shared.items() if count >= min_shared}
     holdings = frame(spark, [(o, i) for o in held for i in held[o]], "owner string, item string")
-    overlaps = strongest_overlaps(holdings, min_shared, partners, popular_from=10)
+    overlaps = strongest_overlaps(holdings, min_shared, partners, popular_from)
     found = {(owner, other): count for owner, other, count in rows_of(overlaps)}
 
     def best(pairs):

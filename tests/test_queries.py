@@ -1,13 +1,16 @@
 """Every query with an exact result against the same thing said in DuckDB's SQL."""
 
 from concurrent.futures import ThreadPoolExecutor
+from datetime import datetime
 from importlib.resources import files
 
 import pytest
 
+from bizhours.execution import run_side_by_side
 from bizhours.operators.skew import ROWS_PER_PIECE_SETTING
 from bizhours.queries import named_queries
-from tests.helpers import assert_matches_sql, settings
+from tests import awkward_tables
+from tests.helpers import HOME, assert_matches_sql, settings
 
 QUERIES = named_queries()
 STATED_IN_SQL = sorted(
@@ -44,3 +47,19 @@ def comparisons(request, spark):
 @pytest.mark.parametrize("name", STATED_IN_SQL)
 def test_rows_equal_the_sql(comparisons, name):
     comparisons[name].result()
+
+
+@pytest.mark.parametrize("copies", [0, 2])
+def test_queries_without_sql_cope_with_nothing_to_tell_apart(spark, tmp_path, copies):
+    listing = {"business_id": "b", **HOME, "is_open": 1, "hours": {}}
+    review = {"business_id": "b", "user_id": "u", "cool": 1, "stars": 3.0}
+    deliveries = [
+        {**review, "review_id": str(time), "review_date": str(time), "delivered_at": time}
+        for time in (datetime(2024, 1, 1), datetime(2024, 8, 1))
+    ]
+    tables = {"businesses": copies * [listing], "reviews": copies * deliveries}
+    awkward_tables.write(str(tmp_path), tables)
+
+    names = sorted(set(QUERIES) - set(STATED_IN_SQL))
+    results = run_side_by_side(spark, lambda n: QUERIES[n](spark, str(tmp_path)).collect(), names)
+    assert all(None not in row for rows in results for row in rows)
