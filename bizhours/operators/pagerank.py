@@ -27,23 +27,26 @@ def bipartite_pagerank(links: DataFrame, damping: float, tolerance: float) -> Da
     by_node, by_via = HotKeys.of(links, ["node"]), HotKeys.of(links, ["via"])
     decay = damping**2
 
-    with cached(by_node.partition(links)) as outward, cached(by_via.partition(links)) as inward:
+    # Adaptive execution has sized the stored files, so their number suits the data.
+    partitions = max(len(links.inputFiles()), 1)
+    outward, inward = by_node.partition(links, partitions), by_via.partition(links, partitions)
 
-        def pass_back(shares: DataFrame) -> DataFrame:
-            vias = shares.groupBy("via").agg(
-                F.expr("avg(share) AS share"), F.expr("count(*) AS via_degree")
-            )
-            floor = f"{1 - damping}D * (1 + {damping}D * sum(1 / via_degree))"
-            return (
-                by_via.join(inward, vias)
-                .groupBy("node")
-                .agg(
-                    F.expr("count(*) AS degree"),
-                    F.expr(f"{floor} AS floor"),
-                    F.expr(f"{floor} + {decay}D * sum(share) AS score"),
-                )
+    def pass_back(shares: DataFrame) -> DataFrame:
+        vias = shares.groupBy("via").agg(
+            F.expr("avg(share) AS share"), F.expr("count(*) AS via_degree")
+        )
+        floor = f"{1 - damping}D * (1 + {damping}D * sum(1 / via_degree))"
+        return (
+            by_via.join(inward, vias)
+            .groupBy("node")
+            .agg(
+                F.expr("count(*) AS degree"),
+                F.expr(f"{floor} AS floor"),
+                F.expr(f"{floor} + {decay}D * sum(share) AS score"),
             )
+        )
 
+    with cached(outward), cached(inward):
         # The first guess is in proportion to the floor and has the right total.
         start = F.expr(f"floor / {1 - decay}D")
         floors = pass_back(links.withColumn("share", F.lit(0.0)))

@@ -43,10 +43,10 @@ class HotKeys:
         )
         return cls(keys, dict(hottest))
 
-    def partition(self, rows: DataFrame) -> DataFrame:
+    def partition(self, rows: DataFrame, partitions: int) -> DataFrame:
         """Lay `rows` out as `join` needs them. Once cached, they join again without a shuffle."""
-        salted = self._salted(rows)
-        return salted.repartition(*self._join_columns).sortWithinPartitions(self._join_columns)
+        spread = self._salted(rows).repartition(partitions, *self._join_columns)
+        return spread.sortWithinPartitions(self._join_columns)
 
     def join(self, rows: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
         """Exactly `rows.join(lookup, keys, how)`, with each hot key spread over several tasks."""

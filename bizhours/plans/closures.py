@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from bizhours.functions.clock import DAY_SECONDS, period_number
 from bizhours.operators.skew import spread_join
 from bizhours.operators.timeline import earliest, least_after, scan_timeline, total_before
-from bizhours.scratch import materialize
 
 WATCH_PERIOD = timedelta(days=30)
 
@@ -49,7 +48,7 @@ def reviews_after(
         .withColumn("start", start)
         .selectExpr("business_id", "stack(2, start, 1, stop, -1) AS (time, change)")
     )
-    events = materialize(
+    events = (
         span_ends.unionByName(
             nearby.selectExpr("business_id", "written_at AS time", "written_at"),
             allowMissingColumns=True,

@@ -24,6 +24,6 @@ def each_change(aggregate: DataFrame, folder: str, store: Store) -> DataStreamWr
             # Spark saves a batch's state only if all of the batch is read, and `store` reads
             # none of a batch that it had finished before a stop.
             rows.write.format("noop").mode("append").save()
-            store(batch, rows)
+            store(batch, rows.hint("rebalance"))
 
     return each_batch(aggregate, folder, store_all).outputMode("update")

@@ -87,8 +87,9 @@ class DropRepeats:
 class DeliveryOutages:
     """Reports each silence that is longer than allowed, once the next delivery has ended it.
 
-    Batches must come in order of `delivered_at`. The only state is when the feed was active, a
-    few rows a day, so the feed is never funnelled through one stateful key.
+    Batches must come in order of `delivered_at`. Each is reduced to when the feed was active, a
+    few rows a day, and stored with the last delivery before it. So the feed is never funnelled
+    through one stateful key.
     """
 
     def __init__(
@@ -114,9 +115,9 @@ class DeliveryOutages:
         return self._alerts.read().drop("batch")
 
     def _store(self, batch: int, deliveries: DataFrame) -> None:
-        with cached(monitoring.active_stretches(deliveries, self.allowed_silence)) as stretches:
-            so_far = self._activity.read().selectExpr("max(last) AS first", "max(last) AS last")
-            # Alerts first: they are worked out from the activity before this batch.
-            alerts = monitoring.outages(so_far.union(stretches), self.allowed_silence)
-            self._alerts.write(batch, alerts)
-            self._activity.write(batch, stretches)
+        previous = [batch - 1] if batch else []
+        so_far = self._activity.read(previous).selectExpr("max(last) AS first", "max(last) AS last")
+        stretches = monitoring.active_stretches(deliveries, self.allowed_silence)
+        self._activity.write(batch, so_far.union(stretches))
+        alerts = monitoring.outages(self._activity.read([batch]), self.allowed_silence)
+        self._alerts.write(batch, alerts)
