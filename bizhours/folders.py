@@ -5,6 +5,8 @@ They go through Hadoop, so they work on every store that Spark itself can reach.
 
 import re
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -26,6 +28,17 @@ def own_folder(spark: SparkSession, parent: str) -> str:
     return path
 
 
+@contextmanager
+def temporary_path(spark: SparkSession, parent: str) -> Iterator[str]:
+    """A new path in this application's own folder, cleared again at the end of the block."""
+    path = f"{own_folder(spark, parent)}/{uuid.uuid4().hex}"
+    try:
+        yield path
+    finally:
+        file_system, location = _resolve(spark, path)
+        file_system.delete(location, True)
+
+
 def matching(spark: SparkSession, parent: str, pattern: str) -> list[str]:
     """The paths below `parent` that match a glob pattern, relative to it and sorted."""
     literal_parent = re.sub(r"([\\*?\[\]{}])", r"\\\1", parent)

@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -30,6 +32,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage and survives the loss of executors. It also tells Spark the true size
     of the rows, so they are broadcast in later joins only if they really are small.
     """
-    path = scratch_folder(rows.sparkSession, "step")
+    return _written(rows, scratch_folder(rows.sparkSession, "step"))
+
+
+@contextmanager
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """As `materialize`, but only for the block, so that an endless stream leaves nothing behind."""
+    with folders.temporary_path(rows.sparkSession, _shared_folder(rows.sparkSession)) as path:
+        yield _written(rows, path)
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

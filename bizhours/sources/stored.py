@@ -5,14 +5,15 @@ Writing a complete batch again does nothing, and a job resumes after a stop by s
 its last batch. A table has one writer at a time.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from bizhours.execution import cached
 from bizhours.operators.grouping import first_per_group
+from bizhours.scratch import staged
 from bizhours.sources import revisions
 
 
@@ -79,27 +80,25 @@ class KeyedTable:
 
     def has(self, batch: int) -> bool:
         """Whether the batch has been applied."""
-        snapshot, batches = self._layers()
-        return batch in batches or batch < (snapshot or 0)
+        return batch in self._changes.batches()
 
     def write(self, batch: int, rows: DataFrame) -> None:
         """Replace the stored rows of each key in `rows`, unless the batch has been applied."""
-        if self.has(batch):
-            return
         self._changes.write(batch, rows)
-        if len(self._layers()[1]) >= self.snapshot_every:
-            self._snapshots.write(batch + 1, self.read())
+        _, batches = self._layers()
+        if len(batches) >= self.snapshot_every:
+            self._snapshots.write(max(batches) + 1, self.read())
 
     def add(self, batch: int, increments: DataFrame) -> None:
         """Add to the stored totals, in a table whose other columns are all totals."""
         sums = (F.expr(f"sum({c}) AS {c}") for c in self._columns if c not in self.keys)
-        with cached(increments):
-            touched = self.read(only=increments).unionByName(increments)
+        with staged(increments) as added:
+            touched = self.read(only=added).unionByName(added)
             self.write(batch, touched.groupBy(self.keys).agg(*sums))
 
-    def read(self, only: DataFrame | None = None) -> DataFrame:
-        """The current rows, or just those whose key occurs in `only`."""
-        snapshot, batches = self._layers()
+    def read(self, only: DataFrame | None = None, before: float = math.inf) -> DataFrame:
+        """The rows now or `before` a batch: all of them, or those whose key occurs in `only`."""
+        snapshot, batches = self._layers(before)
         changes = self._changes.read(batches)
         rows = changes
         if len(batches) > 1:
@@ -115,7 +114,7 @@ class KeyedTable:
         """The rows that one batch wrote."""
         return self._changes.read([batch]).drop("batch")
 
-    def _layers(self) -> tuple[int | None, list[int]]:
+    def _layers(self, before: float = math.inf) -> tuple[int | None, list[int]]:
         """The newest snapshot, if any, and the batches that came after it."""
-        snapshot = max(self._snapshots.batches(), default=None)
-        return snapshot, [batch for batch in self._changes.batches() if batch >= (snapshot or 0)]
+        snapshot = max((n for n in self._snapshots.batches() if n <= before), default=None)
+        return snapshot, [n for n in self._changes.batches() if (snapshot or 0) <= n < before]

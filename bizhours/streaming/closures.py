@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from bizhours.execution import cached
 from bizhours.operators.reviews import dated
 from bizhours.plans.closures import WATCH_PERIOD, closures, reviews_after
+from bizhours.scratch import staged
 from bizhours.sources.stored import AppendTable, KeyedTable
 from bizhours.streaming.base import each_batch
 
@@ -61,7 +61,7 @@ class ReviewsAfterClosure:
         )
         columns = ["update_id", "business_id", "changed_at"]
         new = arrivals.where("update_id IS NOT NULL")
-        with cached(reopened.select(columns).union(new.select(columns))) as affected:
+        with staged(reopened.select(columns).union(new.select(columns))) as affected:
             if not affected.isEmpty():
                 recounted = reviews_after(affected, self._reviews.read(), self.period)
                 self._closures.write(batch, recounted)

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from bizhours.execution import cached
 from bizhours.functions.hours import LATE
 from bizhours.operators import decoding
 from bizhours.operators.grouping import count_by
@@ -16,6 +15,7 @@ from bizhours.operators.updates import before_any_update, newer_updates
 from bizhours.plans import reports
 from bizhours.plans.trends import city_review_counts
 from bizhours.schemas import CITY, LOCATION
+from bizhours.scratch import staged
 from bizhours.sources.stored import KeyedTable
 from bizhours.streaming.base import each_batch, each_change
 
@@ -78,7 +78,7 @@ class CoolestBusiness:
         return self._leaders.read()
 
     def _store(self, batch: int, counts: DataFrame) -> None:
-        with cached(self._candidates.read().join(counts, "business_id")) as challengers:
+        with staged(self._candidates.read().join(counts, "business_id")) as challengers:
             field = self._leaders.read(only=challengers).unionByName(challengers)
             self._leaders.write(batch, reports.location_leaders(field))
 
@@ -154,10 +154,8 @@ class OpenLateCounts:
         return self._totals.read().where("count > 0")
 
     def _store(self, batch: int, updates: DataFrame) -> None:
-        with cached(updates), cached(self._listings.read(only=updates)) as stored:
-            newer = newer_updates(updates, stored)
-            replaced = stored.join(newer, "business_id", "semi")
-            changes = newer.select(*CITY, "count").union(replaced.selectExpr(*CITY, "-count"))
-            # Totals first: they are worked out from the listings as they were before this batch.
-            self._totals.add(batch, changes.where("count != 0"))
-            self._listings.write(batch, newer)
+        self._listings.write(batch, newer_updates(updates, self._listings.read(only=updates)))
+        applied = self._listings.changes(batch)
+        replaced = self._listings.read(only=applied, before=batch)
+        moves = applied.select(*CITY, "count").union(replaced.selectExpr(*CITY, "-count"))
+        self._totals.add(batch, moves.where("count != 0"))

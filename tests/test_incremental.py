@@ -89,9 +89,12 @@ def test_a_keyed_table_reads_the_same_before_and_after_its_snapshots(spark, tmp_
         expected = [row for row in expected if row[0] != key] + [(key, batch)]
         assert_rows(table.read(), expected)
     assert (tmp_path / "snapshots" / "batch-5").exists()
+    assert_rows(table.read(before=4), [("a", 1), ("b", 2), ("z", 0), ("z", 0)])
 
     for batch in (2, 6):
         table.write(batch, frame(spark, [("ignored", 0)], PAIRS))
+    with pytest.raises(ValueError, match="out of order"):
+        table.write(3, frame(spark, [("skipped", 0)], PAIRS))
     table.add(7, frame(spark, [("c", 10), ("d", 1), ("d", 1)], PAIRS))
     wanted = frame(spark, [("c",), ("c",), ("d",), ("ignored",)], "key string")
     assert_rows(table.read(only=wanted), [("c", 16), ("d", 2)])

@@ -5,7 +5,7 @@ from types import SimpleNamespace
 import pytest
 
 from bizhours import folders
-from bizhours.scratch import materialize, scratch_folder
+from bizhours.scratch import materialize, scratch_folder, staged
 from tests.helpers import assert_rows
 
 
@@ -32,3 +32,11 @@ def test_materialized_rows_no_longer_need_their_source(spark, tmp_path):
     rows = materialize(spark.read.text(str(source)))
     source.write_text("after")
     assert_rows(rows, [("before",)])
+
+
+def test_staged_rows_last_only_for_the_block(spark):
+    with staged(spark.range(2, numPartitions=1)) as rows:
+        assert_rows(rows, [(0,), (1,)])
+        folder = rows.inputFiles()[0].rpartition("/")[0]
+        assert folders.matching(spark, folder, "*.parquet")
+    assert not folders.matching(spark, folder, "*.parquet")
