@@ -23,7 +23,9 @@ def add_features(rows: DataFrame, numbers: Sequence[str], terms: str, buckets: i
     """
     hashing = HashingTF(inputCol=terms, outputCol="hashed", numFeatures=buckets, binary=True)
     assembler = VectorAssembler(inputCols=[*numbers, "hashed"], outputCol="features")
-    return assembler.transform(hashing.transform(rows)).drop(*numbers, terms, "hashed")
+    assembled = assembler.transform(hashing.transform(rows)).drop(*numbers, terms, "hashed")
+    # The assembler names every bucket in the schema, which would travel with each task and file.
+    return assembled.withMetadata("features", {})
 
 
 def fit_probability(examples: DataFrame, label: str) -> Callable[[DataFrame], DataFrame]:

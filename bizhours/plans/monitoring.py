@@ -58,11 +58,12 @@ def active_stretches(deliveries: DataFrame, allowed_silence: timedelta) -> DataF
 
 
 def outages(stretches: DataFrame, allowed_silence: timedelta) -> DataFrame:
-    """The silences between active stretches that are strictly longer than allowed.
+    """The silences longer than allowed between the active stretches of each `batch`.
 
     The window is over the calendar, not the deliveries: four rows a day for six hours.
     """
-    earlier = Window.orderBy("first").rowsBetween(Window.unboundedPreceding, -1)
+    in_order = Window.partitionBy("batch").orderBy("first")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
     gaps = stretches.select(
         F.max("last").over(earlier).alias("last_before"), F.expr("first AS first_after")
     )

@@ -45,9 +45,10 @@ class AppendTable:
         written = self.batches()
         paths = [written[batch] for batch in (written if batches is None else batches)]
         schema = StructType([*self.schema, StructField("batch", LongType())])
-        rows = self.spark.read.schema(schema).parquet(*paths)
-        # The filter lets Spark drop an empty table, and the joins with it, from the plan.
-        return rows if paths else rows.where("false")
+        if not paths:
+            # The filter lets Spark drop the empty table, and the joins with it, from the plan.
+            return self.spark.createDataFrame([], schema).where("false")
+        return self.spark.read.schema(schema).parquet(*paths)
 
 
 class KeyedTable:

@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from bizhours.execution import cached
+from bizhours.scratch import staged
 
 Store = Callable[[int, DataFrame], None]
 
@@ -20,10 +20,9 @@ def each_change(aggregate: DataFrame, folder: str, store: Store) -> DataStreamWr
     """The same for a streaming aggregate: `store` gets the groups that the batch has changed."""
 
     def store_all(batch: int, rows: DataFrame) -> None:
-        with cached(rows):
-            # Spark saves a batch's state only if all of the batch is read, and `store` reads
-            # none of a batch that it had finished before a stop.
-            rows.write.format("noop").mode("append").save()
-            store(batch, rows.hint("rebalance"))
+        # Spark saves a batch's state only if all of the batch is read, and `store` reads none of
+        # a batch that it had finished before a stop.
+        with staged(rows) as changed:
+            store(batch, changed)
 
     return each_batch(aggregate, folder, store_all).outputMode("update")
