@@ -28,6 +28,14 @@ def own_folder(spark: SparkSession, parent: str) -> str:
     return path
 
 
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Remove a path inside this application's own folder. Any other path is refused."""
+    if f"/{_OWN_NAME}/" not in path:
+        raise ValueError(f"{path} is not a scratch path of this application")
+    file_system, location = _resolve(spark, path)
+    file_system.delete(location, True)
+
+
 @contextmanager
 def temporary_path(spark: SparkSession, parent: str) -> Iterator[str]:
     """A new path in this application's own folder, cleared again at the end of the block."""
@@ -35,8 +43,7 @@ def temporary_path(spark: SparkSession, parent: str) -> Iterator[str]:
     try:
         yield path
     finally:
-        file_system, location = _resolve(spark, path)
-        file_system.delete(location, True)
+        remove_own(spark, path)
 
 
 def matching(spark: SparkSession, parent: str, pattern: str) -> list[str]:

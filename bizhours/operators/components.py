@@ -8,30 +8,36 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bizhours.operators.skew import HotKeys, spread_join
-from bizhours.scratch import materialize
+from bizhours.scratch import materialize, release
+
+_LINKS_IN_MEMORY = 500_000
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """`node`, `component` (its smallest node) and `size`, for the string ids in `a` and `b`.
+    """`node`, `component` (its smallest node) and `size`, for the ids in `a` and `b`.
 
     Each pass merges every node into the first, in a freshly hashed order, of all nodes that some
-    partition's links connect it to. That removes a constant share of the nodes however they are
+    block of links connects it to. That removes a constant share of the nodes however they are
     partitioned, so even one long chain needs only a logarithmic number of passes, and no
     component has to fit in a task. Nodes that are linked only to themselves are left out.
     """
-    links = links.select("a", "b").where("a != b")
+    links = materialize(links.select("a", "b").where("a != b").distinct())
     merges = []
     for seed in count():
-        links = materialize(links.distinct())
-        if merges and links.isEmpty():
-            break
         merges.append(materialize(_merge_targets(links, seed)))
-        links = _renamed(links, merges[-1], ("a", "b")).where("a != b")
+        contracted = materialize(_renamed(links, merges[-1], ("a", "b")).where("a != b").distinct())
+        release(links)
+        links = contracted
+        if links.isEmpty():
+            break
 
-    roots = merges.pop()
-    for merge in reversed(merges):
-        roots = _renamed(merge, roots, ("target",))
-    roots = materialize(roots) if merges else roots
+    roots = merges[-1]
+    if len(merges) > 1:
+        for merge in reversed(merges[:-1]):
+            roots = _renamed(merge, roots, ("target",))
+        roots = materialize(roots)
+        release(*merges)
+    release(links)
     components = roots.groupBy("target").agg(
         F.expr("min(node) AS component"), F.expr("count(*) AS size")
     )
@@ -49,11 +55,8 @@ def _renamed(rows: DataFrame, merge: DataFrame, columns: tuple[str, ...]) -> Dat
 
 
 def _merge_targets(links: DataFrame, seed: int) -> DataFrame:
-    # Nested, so that it is sent to the executors by value and they need not have this package.
-    def local_roots(batches):
-        batches = list(batches)
-        if not batches:
-            return
+    # Nested, so that they are sent to the executors by value, which then need not have this package.
+    def roots_of(batches):
         table = pa.Table.from_batches(batches)
         ends = pa.chunked_array(table["a"].chunks + table["b"].chunks)
         ends = ends.combine_chunks().dictionary_encode()
@@ -69,15 +72,26 @@ def _merge_targets(links: DataFrame, seed: int) -> DataFrame:
             np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
             while (root != root[root]).any():
                 root = root[root]
-        yield pa.record_batch({"node": nodes.take(by_rank), "root": nodes.take(by_rank[root])})
+        return pa.record_batch({"node": nodes.take(by_rank), "root": nodes.take(by_rank[root])})
+
+    def local_roots(batches):
+        block = []
+        for batch in batches:
+            block.append(batch)
+            if sum(map(len, block)) >= _LINKS_IN_MEMORY:
+                yield roots_of(block)
+                block = []
+        if block:
+            yield roots_of(block)
 
+    id_type = links.schema["a"].dataType.simpleString()
     hashed = links.selectExpr(
         "a", "b", f"xxhash64(a, {seed}) AS hash_a", f"xxhash64(b, {seed}) AS hash_b"
     )
     # Rebalancing keeps a node's links together, yet splits any partition that grows too large.
     return (
         hashed.hint("rebalance", "a")
-        .mapInArrow(local_roots, "node string, root string")
+        .mapInArrow(local_roots, f"node {id_type}, root {id_type}")
         .groupBy("node")
         .agg(F.expr(f"min_by(root, xxhash64(root, {seed})) AS target"))
     )

@@ -4,11 +4,15 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from pathlib import Path
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from bizhours import folders
 
+_MATERIALIZED: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -17,8 +21,7 @@ def _shared_folder(spark: SparkSession) -> str:
         return configured.rstrip("/")
     if context.master.split("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="bizhours-"))
-    return context.getCheckpointDir()
+    return Path(tempfile.gettempdir()).as_uri()
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -32,7 +35,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage and survives the loss of executors. It also tells Spark the true size
     of the rows, so they are broadcast in later joins only if they really are small.
     """
-    return _written(rows, scratch_folder(rows.sparkSession, "step"))
+    path = scratch_folder(rows.sparkSession, "step")
+    table = _written(rows, path)
+    _MATERIALIZED[table] = path
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove scratch tables that `materialize` returned and that nothing will read again."""
+    for table in tables:
+        folders.remove_own(table.sparkSession, _MATERIALIZED.pop(table))
 
 
 @contextmanager
