@@ -84,9 +84,9 @@ def store(rows: DataFrame) -> DataFrame:
         conf.set(_SHUFFLE_CLEANUP, before)
 
 
-def filter_by_id(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
-    """The `semi` or `anti` join on `doc_id`. Texts are shuffled only if the ids are too many."""
-    ids = ids.select("doc_id")
+def filter_by_id(docs: DataFrame, ids: DataFrame, how: str, column: str = "doc_id") -> DataFrame:
+    """The `semi` or `anti` join on a fixed-size id. Texts are shuffled only if the ids are many."""
+    ids = ids.select(column)
     if ids.count() <= MAX_BROADCAST_IDS:
         ids = F.broadcast(ids)
-    return docs.alias("docs").join(ids.alias("ids"), F.expr("docs.doc_id = ids.doc_id"), how)
+    return docs.alias("docs").join(ids.alias("ids"), F.expr(f"docs.{column} = ids.{column}"), how)

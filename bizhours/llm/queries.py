@@ -9,9 +9,13 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bizhours.llm import bpe, decontamination, near_duplicates, repeats
+from bizhours.llm import bpe, decontamination, licenses, near_duplicates, personal_data, repeats
+from bizhours.llm.language_model import PpmModel, unigram_scores
+from bizhours.llm.neighbours import GraphIndex
+from bizhours.llm.toxicity import ClassifierChain
 
 RANK_FILE_NAME = "byte_bpe_multi_50k.tiktoken"
+LABEL_CHAIN = ("quality", "toxic")
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -24,6 +28,17 @@ def default_rank_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], RANK_FILE_NAME)
 
 
+def held_out(row_id: str) -> Column:
+    """True for the seventh of all ids that models do not learn from."""
+    return (F.crc32(F.col(row_id).cast("string")) % 7).eqNullSafe(2).alias("held_out")
+
+
+def toxicity_chain(spark: SparkSession, data_dir: str) -> ClassifierChain:
+    """The chain over all columns of the folder's `labels`, trained on its documents."""
+    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    return ClassifierChain.train(docs, labels, LABEL_CHAIN)
+
+
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, and digests of its ids and of the bytes they decode to."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
@@ -56,6 +71,28 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under word counts and under PPM, and whether held out."""
+    docs = read_table(spark, data_dir, "documents")
+    training = docs.where(~held_out("doc_id"))
+    scores = unigram_scores(training, docs).join(PpmModel.train(training).score(docs), "document")
+    return scores.select("document.doc_id", held_out("document.doc_id"), *scores.columns[1:])
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's identifiers, counted and digested, and all spans, revealing terms included."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    listed = "transform({}, s -> concat_ws(':', s.kind, s.start, s.end))"
+    counted = "bigint(size(filter(spans, s -> s.kind = '{0}'))) AS n_{0}"
+    return personal_data.find_personal_data(docs).select(
+        "doc_id",
+        *(F.expr(counted.format(kind)) for kind in personal_data.IDENTIFIERS),
+        _list_digest(F.expr(listed.format("filter(spans, s -> s.kind != 'term')"))).alias("base_sha256"),
+        F.array_join(F.expr(listed.format("spans")), ",").alias("spans"),
+        F.expr(counted.format("term")),
+    )
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each document's words repeat an earlier passage, and a digest of the others."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
@@ -65,5 +102,30 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def license_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licenses that each document quotes or names, where, and how completely at best."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return licenses.scan_licenses(docs).selectExpr(
+        "doc_id",
+        "bigint(size(licenses)) AS n_matches",
+        "array_join(array_sort(array_distinct(licenses.license)), ',') AS licenses",
+        "nvl(array_max(licenses.coverage), 0) AS coverage",
+        "array_join(transform(licenses, m -> concat_ws(':', m.license, m.start, m.end)), ',') AS spans",
+    )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document is toxic, with the probability of every link of the chain."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    scored = toxicity_chain(spark, data_dir).predict(docs)
+    return scored.selectExpr("doc_id", "p_toxic >= 0.5 AS toxic", "p_toxic", "p_quality")
+
+
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth embedding, the 20 others with the largest inner products found."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    return GraphIndex.build(embeddings).search_to_recall(embeddings.where("vec_id % 20 = 0"), 20)
+
+
 def _list_digest(strings: Column) -> Column:
     return F.sha2(F.array_join(strings, ","), 256)

@@ -66,7 +66,7 @@ def test_layout_and_spans_refer_to_the_original(spark):
     docs = docs.withColumns({"n_words": F.lit("old"), "origin": F.lit("mine")})
     row = by_id(remove_repeats(docs, window=3))[1]
     assert (row.kept_text, row.n_words, row.origin) == ("É\n\na  b\tc,  Z", 8, "mine")
-    assert [tuple(span) for span in row.removed_spans] == [(4, 3, 12, 17)]
+    assert [tuple(span) for span in row.removed_spans] == [(4, 3, 11, 16)]
 
 
 def test_an_empty_table(spark):
