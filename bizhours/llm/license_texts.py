@@ -121,6 +121,11 @@ TEMPLATES = (
         Template(f"{short}-{float(v)}", GNU_HEADER.format(name=name, version=v), f"{name} {v}")
         for short, name, v in _GNU
     ),
-    *(Template(spdx, f"under {name}", f"under {name}") for spdx in _NAMES for name in _NAMES[spdx]),
+    *(
+        Template(spdx, f"{lead} {name}", f"under {name}")
+        for spdx, names in _NAMES.items()
+        for name in names
+        for lead in ("under", "under the terms of the")
+    ),
     *(Template(spdx, f"SPDX-License-Identifier: {spdx}", f"SPDX {spdx}") for spdx in _NAMES),
 )
