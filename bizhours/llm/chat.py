@@ -116,7 +116,7 @@ def render(turns: Column | str) -> Column:
 
 
 def viterbi(moves: np.ndarray, evidence: np.ndarray) -> list[int]:
-    """The best path, given log probabilities of moves (last row: start) and of each step's states."""
+    """The best path by the log probabilities of moves (last row: start) and of states per step."""
     best, origins = moves[-1] + evidence[0], []
     for step in evidence[1:]:
         extended = best[:, None] + moves[:-1]
@@ -177,8 +177,8 @@ def _turns(moves: np.ndarray, emissions: np.ndarray, text: str) -> list[dict]:
     if not text.strip():
         return []
     lines, bare, features = _observe(re.sub(r"\A\s*\n", "", text))
-    turns = []
-    for line, unmarked, state in zip(lines, bare, viterbi(moves, emissions.T[features].sum(axis=1))):
+    turns, states = [], viterbi(moves, emissions.T[features].sum(axis=1))
+    for line, unmarked, state in zip(lines, bare, states):
         if state % 2:
             turns[-1][1].append(line)
         else:

@@ -98,8 +98,9 @@ def _random_circles(nodes: DataFrame, size: int, degree: int) -> DataFrame:
 def _both_ways(lists: DataFrame, order: list, degree: int) -> DataFrame:
     """Each `hub` with its neighbours, and the first `degree` of the nodes that list it."""
     edges = lists.selectExpr("node", "inline(arrays_zip(neighbours, scores, fresh))")
-    reverse = top_per_group(edges.toDF("member", "hub", "score", "is_fresh"), ["hub"], order, degree)
-    return edges.toDF("hub", "member", "score", "is_fresh").unionByName(reverse.drop("place"))
+    reverse = edges.toDF("member", "hub", "score", "is_fresh")
+    chosen = top_per_group(reverse, ["hub"], order, degree).drop("place")
+    return edges.toDF("hub", "member", "score", "is_fresh").unionByName(chosen)
 
 
 def _descend(

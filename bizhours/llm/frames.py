@@ -50,7 +50,7 @@ def add_columns(
     """
     new = StructType.fromDDL(added)
     types = [to_arrow_type(field.dataType) for field in new]
-    kept = [name for name in rows.columns if name.lower() not in new.names]
+    kept = rows.drop(*new.names).columns
     # Numbered names keep the caller's columns apart from the inputs, whatever they are called.
     numbered = rows.select(*(f"`{name.replace('`', '``')}`" for name in kept), *inputs)
     numbered = numbered.toDF(*(f"_{position}" for position in range(len(numbered.columns))))

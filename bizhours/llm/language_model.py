@@ -121,11 +121,10 @@ def unigram_scores(training: DataFrame, docs: DataFrame) -> DataFrame:
     counts = store(count_tokens(training, _words_and_end, "string"))
     total, distinct = counts.selectExpr("nvl(sum(n), 0)", "count(*)").first()
     unseen = -math.log10(total + distinct + 1)
-    table = counts.withColumns({"base_score": F.log10(F.col("n") + 1) + unseen, "n_known": F.lit(1.0)})
+    table = counts.selectExpr("*", f"log10(n + 1) + {unseen}D AS base_score", "1D AS n_known")
     sums = sum_over_tokens(docs, _words_and_end, table, {"base_score": unseen, "n_known": 0.0})
-    return sums.selectExpr(
-        "document", "n_tokens", "bigint(n_known) AS n_known", f"{total}L AS train_tokens", "base_score"
-    )
+    known, trained = "bigint(n_known) AS n_known", f"{total}L AS train_tokens"
+    return sums.selectExpr("document", "n_tokens", known, trained, "base_score")
 
 
 def _newest(path: str, count: int | str) -> str:
@@ -133,7 +132,7 @@ def _newest(path: str, count: int | str) -> str:
 
 
 def _coded(count: str, total: str, kinds: str) -> str:
-    """log10 probability of a symbol, or of the escape if its count is 0. Empty contexts are free."""
+    """log10 probability of a symbol, or of the escape for count 0. Empty contexts are free."""
     return f"IF({kinds} = 0, 0, log10(IF({count} > 0, {count}, {kinds}) / ({total} + {kinds})))"
 
 

@@ -49,6 +49,10 @@ class _Match(NamedTuple):
     first: int
     last: int
 
+    def precedence(self) -> tuple[int, int]:
+        missing = len(self.wording.words) - self.aligned
+        return missing - self.aligned, self.last - self.first
+
 
 class _Scanner:
     def __init__(self, templates: Sequence[Template], min_coverage: float):
@@ -115,7 +119,7 @@ def _matches(
 
 def _without_overlaps(matches: list[_Match], size: int) -> list[_Match]:
     taken, kept = np.zeros(size, bool), []
-    for match in sorted(matches, key=lambda m: (len(m.wording.words) - 2 * m.aligned, m.last - m.first)):
+    for match in sorted(matches, key=_Match.precedence):
         if not taken[match.first : match.last + 1].any():
             taken[match.first : match.last + 1] = True
             kept.append(match)

@@ -78,7 +78,8 @@ class LogisticModel:
         position = np.full(FEATURES, -1, np.int32)
         position[columns] = np.arange(len(columns))
         kept = sparse.only((position[sparse.columns] >= 0) & (counts > 0)[sparse.rows])
-        kept = Sparse(kept.height, kept.rows, position[kept.columns], kept.values * ratio[kept.columns])
+        scaled = kept.values * ratio[kept.columns]
+        kept = Sparse(kept.height, kept.rows, position[kept.columns], scaled)
 
         def margins(weights):
             return kept @ weights + dense @ weights[len(columns) :]
@@ -102,7 +103,7 @@ def _sigmoid(margins: np.ndarray) -> np.ndarray:
 
 
 def _newton(margins: Callable, transposed: Callable, labels: np.ndarray, counts: np.ndarray):
-    """Newton steps, solved by conjugate gradients and halved where needed, until the loss settles."""
+    """Newton steps by conjugate gradients, halved where needed, until the loss settles."""
 
     def loss(weights):
         errors = np.logaddexp(0, np.where(labels, -1, 1) * margins(weights))

@@ -79,10 +79,8 @@ def near_duplicate_classes(
     link = partial(_links, candidate_texts, threshold, shingle, block_bytes)
 
     followed = store(connected_components(link(_followers(candidates))))
-    rest = link(_unsettled(members, followed))
-    classes = connected_components(
-        followed.selectExpr("component AS a", "node AS b").union(rest).union(copies.select("a", "b"))
-    )
+    links = followed.selectExpr("component AS a", "node AS b").union(copies.select("a", "b"))
+    classes = connected_components(links.union(link(_unsettled(members, followed))))
     result = store(
         signed.select("doc_id")
         .distinct()
@@ -142,11 +140,9 @@ def _followers(candidates: DataFrame) -> DataFrame:
 
 def _unsettled(members: DataFrame, classes: DataFrame) -> DataFrame:
     """The buckets that span several classes, pooled by their smallest class. Outsiders probe."""
-    classed = store(
-        members.join(classes.selectExpr("node AS doc_id", "component"), "doc_id", "left").selectExpr(
-            "band", "doc_id", "size", "nvl(component, doc_id) AS class_id"
-        )
-    )
+    joined = members.join(classes.selectExpr("node AS doc_id", "component"), "doc_id", "left")
+    class_id = F.coalesce("component", "doc_id").alias("class_id")
+    classed = store(joined.select("band", "doc_id", "size", class_id))
     mixed = store(
         classed.groupBy("band")
         .agg(F.min("class_id").alias("pool"), F.max("class_id").alias("last"))

@@ -16,7 +16,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import FloatType
 
 from bizhours.llm.arrays import bounds_of, ranges
-from bizhours.llm.descent import BLOCK_BYTES, block_count, block_of, build_graph, by_block, flat, matrix
+from bizhours.llm.descent import (
+    BLOCK_BYTES,
+    block_count,
+    block_of,
+    build_graph,
+    by_block,
+    flat,
+    matrix,
+)
 from bizhours.llm.frames import slices, store
 from bizhours.operators.grouping import first_per_group, top_per_group
 from bizhours.operators.skew import spread_join
@@ -25,6 +33,7 @@ from bizhours.scratch import release
 _LOG = logging.getLogger(__name__)
 _ENTRY_POINTS = 256
 _RECALL_QUERIES = 200
+_BEAM_COLUMNS = ("nodes", "scores", "frontier")
 _BEAM = "nodes array<long>, scores array<double>, frontier array<long>"
 
 
@@ -67,17 +76,13 @@ class GraphIndex:
         degree = self.links.agg(F.max(F.size("links"))).first()[0] or 0
         fetched_bytes = moving * beam * degree * vector_bytes
         blocks = block_count(beams, fetched_bytes if size * vector_bytes > BLOCK_BYTES else 0)
-        while moving:
+        while moving and degree:
             advanced = store(self._hop(beams, blocks, beam))
             release(beams)
             beams, moving = advanced, advanced.where("size(frontier) > 0").count()
 
-        # Nodes bear their smallest id, so the best k + 1 of them hold the best k other rows.
-        best = beams.selectExpr(
-            "query_id", f"inline(slice(arrays_zip(nodes, scores), 1, {k + 1})) AS (node, score)"
-        )
-        copies = top_per_group(self.members, ["node"], ["vec_id"], k + 1).drop("place")
-        return store(_ranked(spread_join(best, copies, ["node"]), k))
+        best = f"inline(slice(arrays_zip(nodes, scores), 1, {k + 1})) AS (node, score)"
+        return store(self._rows_of(beams.selectExpr("query_id", best), k))
 
     def search_to_recall(
         self, queries: DataFrame, k: int, min_recall: float = 0.92, beam: int = 128
@@ -95,20 +100,33 @@ class GraphIndex:
             beam *= 2
 
     def recall(self, queries: DataFrame, found: DataFrame, k: int) -> float:
-        """The share of true neighbours in `found`, for 200 random queries against every row."""
+        """The share of true neighbours in `found`, for 200 random queries against every row.
+
+        A row that ties with the last true neighbour is as good as that one.
+        """
         drawn = self._screened(queries).orderBy(F.xxhash64("query_id", F.lit(1)))
         sample = drawn.limit(_RECALL_QUERIES).toArrow()
         if not len(sample):
             return 1.0
         scored = self.nodes.mapInArrow(
-            partial(_best_in_slices, sample["query_id"].to_numpy(), matrix(sample["vector"]), k + 1),
-            "query_id long, node long, score double",
+            partial(_best_in_slices, sample, k + 1), "query_id long, node long, score double"
         )
         best = top_per_group(scored, ["query_id"], [F.desc("score"), "node"], k + 1).drop("place")
+        truth = self._rows_of(store(best), k).groupBy("query_id")
+        hits = (
+            truth.agg(F.expr("count(*) AS due"), F.expr("min(score) AS last"))
+            .join(found, "query_id", "left")
+            .groupBy("query_id", "due")
+            .agg(F.expr("count_if(score >= last - 1e-12 * abs(last)) AS hits"))
+        )
+        return hits.selectExpr("nvl(sum(hits) / sum(due), 1)").first()[0]
+
+    def _rows_of(self, best: DataFrame, k: int) -> DataFrame:
+        """Nodes bear their smallest id, so a query's best k + 1 hold its best k other rows."""
         copies = top_per_group(self.members, ["node"], ["vec_id"], k + 1).drop("place")
-        truth = _ranked(best.join(copies, "node"), k).select("query_id", "vec_id")
-        hits = truth.join(found, ["query_id", "vec_id"], "left")
-        return hits.selectExpr("nvl(avg(double(rank IS NOT NULL)), 1)").first()[0]
+        others = spread_join(best, copies, ["node"]).where("vec_id != query_id")
+        ranked = top_per_group(others, ["query_id"], [F.desc("score"), "vec_id"], k)
+        return ranked.selectExpr("query_id", "place AS rank", "vec_id", "score")
 
     def _screened(self, queries: DataFrame) -> DataFrame:
         return _one_per_id(queries, self.dimension).toDF("query_id", "vector")
@@ -126,7 +144,8 @@ class GraphIndex:
                 beams = [_extended(*start, ids, points, q, beam) for q in matrix(rows["vector"])]
                 yield from _with_beams(rows, beams).to_batches()
 
-        return queries.where(F.lit(len(entries) > 0)).mapInArrow(enter, f"{queries.schema.toDDL()}, {_BEAM}")
+        answerable = queries.where(F.lit(len(entries) > 0))
+        return answerable.mapInArrow(enter, f"{queries.schema.toDDL()}, {_BEAM}")
 
     def _hop(self, beams: DataFrame, blocks: int, beam: int) -> DataFrame:
         block = block_of("query_id", blocks)
@@ -157,12 +176,6 @@ def _bytes(nodes: DataFrame, dimension: int) -> int:
     return max(dimension * (4 if single else 8), 256)
 
 
-def _ranked(scored: DataFrame, k: int) -> DataFrame:
-    others = scored.where("vec_id != query_id")
-    best = top_per_group(others, ["query_id"], [F.desc("score"), "vec_id"], k)
-    return best.selectExpr("query_id", "place AS rank", "vec_id", "score")
-
-
 def _extended(nodes, scores, new_nodes, new_points, query, beam: int) -> tuple:
     """The best nodes and their scores once the new ones are scored, and which of them are new."""
     new_scores = np.einsum("ij,j->i", new_points.astype(np.float64), query.astype(np.float64))
@@ -175,7 +188,7 @@ def _extended(nodes, scores, new_nodes, new_points, query, beam: int) -> tuple:
 
 def _with_beams(queries: pa.Table, beams: list[tuple]) -> pa.Table:
     result = queries.select(["query_id", "vector"])
-    for name, rows in zip(("nodes", "scores", "frontier"), zip(*beams)):
+    for name, rows in zip(_BEAM_COLUMNS, zip(*beams)):
         lists = pa.ListArray.from_arrays(bounds_of(list(map(len, rows))), np.concatenate(rows))
         result = result.append_column(name, lists)
     return result
@@ -196,7 +209,7 @@ def _advance(queries: pa.Table, fetched: pa.Table, beam: int) -> pa.Table:
         return [items[start:end] for start, end in pairwise(bounds_of(lengths))]
 
     beams = []
-    for query, nodes, scores, frontier in zip(vectors, *map(rows_of, ("nodes", "scores", "frontier"))):
+    for query, nodes, scores, frontier in zip(vectors, *map(rows_of, _BEAM_COLUMNS)):
         at = np.searchsorted(source_ids, frontier)
         reached = np.sort(links[ranges(bounds[at], degrees[at])])
         reached = reached[np.diff(reached, prepend=-1) > 0]
@@ -205,7 +218,8 @@ def _advance(queries: pa.Table, fetched: pa.Table, beam: int) -> pa.Table:
     return _with_beams(queries, beams)
 
 
-def _best_in_slices(query_ids: np.ndarray, vectors: np.ndarray, k: int, batches):
+def _best_in_slices(queries: pa.Table, k: int, batches):
+    query_ids, vectors = queries["query_id"].to_numpy(), matrix(queries["vector"])
     for piece in slices(batches, "vector"):
         rows = pa.Table.from_batches([piece]).sort_by("node")
         scores = vectors.astype(np.float64) @ matrix(rows["vector"]).astype(np.float64).T

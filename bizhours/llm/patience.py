@@ -18,10 +18,8 @@ def align(text: Sequence, template: Sequence) -> list[Pair]:
     pairs, gaps = [], [(range(len(text)), range(len(template)))]
     while gaps:
         here, there = gaps.pop()
-        unique = _unique_positions(template, there)
-        anchors = longest_increasing(
-            [(at, unique[word]) for word, at in _unique_positions(text, here).items() if word in unique]
-        )
+        ours, theirs = _unique_positions(text, here), _unique_positions(template, there)
+        anchors = longest_increasing([(ours[w], theirs[w]) for w in ours if w in theirs])
         pairs += anchors
         if anchors:
             borders = [(here.start - 1, there.start - 1), *anchors, (here.stop, there.stop)]

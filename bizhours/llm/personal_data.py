@@ -122,13 +122,12 @@ def _matches(texts: DataFrame, patterns: Mapping[str, Column], context_chars: in
     Spark does not report where a pattern matches, so offsets are running sums of the lengths of
     the matches and of the gaps between them.
     """
-    found = texts.select(
-        "*", *(F.regexp_extract_all("text", p, 0).alias(kind) for kind, p in patterns.items())
-    ).select(
-        "key",
-        *patterns,
-        *(F.when(F.size(k) > 0, F.split("text", p)).alias(f"{k}_gaps") for k, p in patterns.items()),
+    values = (F.regexp_extract_all("text", p, 0).alias(kind) for kind, p in patterns.items())
+    gaps = (
+        F.when(F.size(kind) > 0, F.split("text", pattern)).alias(f"{kind}_gaps")
+        for kind, pattern in patterns.items()
     )
+    found = texts.select("*", *values).select("key", *patterns, *gaps)
     described = ", ".join(
         f"""transform({kind}, (value, i) -> named_struct(
             'kind', '{kind}', 'number', i, 'value', value, 'gap', length({kind}_gaps[i]),
@@ -137,11 +136,12 @@ def _matches(texts: DataFrame, patterns: Mapping[str, Column], context_chars: in
         for kind in patterns
     )
     rows = found.selectExpr("key", f"inline(concat({described}))")
+    in_order = Window.partitionBy("key", "kind").orderBy("number")
     return (
         rows.repartition("key")
         .groupBy(*rows.columns)
         .agg(F.expr("count(*) AS copies"))
-        .selectExpr("*", "sum(gap + length(value)) OVER (PARTITION BY key, kind ORDER BY number) AS end")
+        .withColumn("end", F.expr("sum(gap + length(value))").over(in_order))
         .selectExpr("*", "end - length(value) AS start")
     )
 
@@ -180,13 +180,14 @@ def _mentions(texts: DataFrame, policy: Policy) -> DataFrame:
 
 def _term_spans(texts: DataFrame, mentions: DataFrame, policy: Policy) -> DataFrame:
     """Where revealing terms stand, and what replaces them."""
-    words = F.regexp_extract_all("text", F.lit(f"{_LETTER}+"), 0)
-    anywhere = texts.select("key", F.explode(words).alias("word")).withColumn("term", F.lower("word"))
-    nearby = mentions.select("key", "entity", "copies", F.explode("words").alias("word"))
-    nearby = nearby.withColumn("term", F.lower("word"))
+    words, term = F.regexp_extract_all("text", F.lit(f"{_LETTER}+"), 0), F.lower("word")
+    anywhere = texts.select("key", F.explode(words).alias("word")).withColumn("term", term)
+    nearby = mentions.withColumn("word", F.explode("words")).withColumn("term", term)
+    nearby = nearby.select("key", "entity", "copies", "word", "term")
     vocabulary = store(anywhere.groupBy("term").agg(F.expr("count(*) AS uses")))
     total = vocabulary.agg(F.sum("uses")).first()[0] or 1
-    priors = store(mentions.groupBy("entity").agg(F.expr(f"sum(copies * size(words)) / {total} AS p")))
+    share = F.expr(f"sum(copies * size(words)) / {total} AS p")
+    priors = store(mentions.groupBy("entity").agg(share))
 
     revealing = _revealing(nearby, vocabulary, priors, policy)
     if policy.taxonomy is None:

@@ -80,14 +80,15 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's identifiers, counted and digested, and all spans, revealing terms included."""
+    """Each document's identifiers, counted and digested, and all spans, revealing terms too."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     listed = "transform({}, s -> concat_ws(':', s.kind, s.start, s.end))"
     counted = "bigint(size(filter(spans, s -> s.kind = '{0}'))) AS n_{0}"
+    identifiers = F.expr(listed.format("filter(spans, s -> s.kind != 'term')"))
     return personal_data.find_personal_data(docs).select(
         "doc_id",
         *(F.expr(counted.format(kind)) for kind in personal_data.IDENTIFIERS),
-        _list_digest(F.expr(listed.format("filter(spans, s -> s.kind != 'term')"))).alias("base_sha256"),
+        _list_digest(identifiers).alias("base_sha256"),
         F.array_join(F.expr(listed.format("spans")), ",").alias("spans"),
         F.expr(counted.format("term")),
     )
@@ -105,12 +106,13 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def license_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licenses that each document quotes or names, where, and how completely at best."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    spans = "transform(licenses, m -> concat_ws(':', m.license, m.start, m.end))"
     return licenses.scan_licenses(docs).selectExpr(
         "doc_id",
         "bigint(size(licenses)) AS n_matches",
         "array_join(array_sort(array_distinct(licenses.license)), ',') AS licenses",
         "nvl(array_max(licenses.coverage), 0) AS coverage",
-        "array_join(transform(licenses, m -> concat_ws(':', m.license, m.start, m.end)), ',') AS spans",
+        f"array_join({spans}, ',') AS spans",
     )
 
 

@@ -119,7 +119,7 @@ def _packed(windows: np.ndarray, buckets: np.ndarray) -> pa.RecordBatch:
 
 
 def _recurrences(windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The windows that are not the earliest with their fingerprint, and for each the one that is."""
+    """The windows that are not the earliest with their fingerprint, and the ones that are."""
     order = np.argsort(windows["fingerprint"])
     sizes = np.diff(run_starts(windows["fingerprint"][order]), append=len(order))
     order = order[np.repeat(sizes > 1, sizes)]

@@ -25,8 +25,8 @@ def count_tokens(docs: DataFrame, tokenize: Tokenizer, token_type: str) -> DataF
     """Each `token` of all texts with its count `n`. Every task sums its own counts first."""
 
     def summed(tables: list[pa.Table]) -> pa.Table:
-        sums = pa.concat_tables(tables).group_by("token", use_threads=False).aggregate([("n", "sum")])
-        return sums.rename_columns({"n_sum": "n"})
+        grouped = pa.concat_tables(tables).group_by("token", use_threads=False)
+        return grouped.aggregate([("n", "sum")]).rename_columns({"n_sum": "n"})
 
     def count(batches):
         held = []
@@ -74,20 +74,22 @@ def sum_over_tokens(
             columns = [piece["document"], lengths.astype(np.int64), rest, *sums]
             yield pa.record_batch(columns, names=["document", "n_tokens", "rare", *names])
 
-    document = F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("hash"))
     schema = [
         "document struct<doc_id: long, hash: long not null>",
         "n_tokens long",
         f"rare array<{table.schema['token'].dataType.simpleString()}>",
         *(f"{name} double" for name in names),
     ]
-    looked_up = docs.select("doc_id", whole_text()).select(document.alias("document"), "text")
-    partial_sums = store(looked_up.mapInArrow(look_up, ", ".join(schema)).dropDuplicates(["document"]))
+    texts = docs.select("doc_id", whole_text()).selectExpr(
+        "struct(bigint(doc_id) AS doc_id, xxhash64(text) AS hash) AS document", "text"
+    )
+    partial_sums = store(texts.mapInArrow(look_up, ", ".join(schema)).dropDuplicates(["document"]))
     rare_sums = (
         partial_sums.select("document", F.explode("rare").alias("token"))
         .join(table, "token", "left")
+        .fillna(dict(defaults))
         .groupBy("document")
-        .agg(*(F.sum(F.coalesce(n, F.lit(value))).alias(f"rare_{n}") for n, value in defaults.items()))
+        .agg(*(F.sum(name).alias(f"rare_{name}") for name in names))
     )
     return partial_sums.join(rare_sums, "document", "left").selectExpr(
         "document", "n_tokens", *(f"{name} + nvl(rare_{name}, 0) AS {name}" for name in names)

@@ -89,12 +89,13 @@ def _sample(
     strata = []
     positive = F.col(names[-1]).eqNullSafe(True)
     for stratum in (labelled.where(positive), labelled.where(~positive)):
-        drawn = stratum.where(F.col("size") <= size // 2).orderBy("digest").limit(rows // 2).toArrow()
+        shuffled = stratum.where(F.col("size") <= size // 2).orderBy("digest")
+        drawn = shuffled.limit(rows // 2).toArrow()
         drawn = drawn.filter(np.cumsum(drawn["size"].to_numpy()) <= size // 2)
         weights = np.full(len(drawn), stratum.count() / max(len(drawn), 1))
         strata.append(drawn.append_column("weight", pa.array(weights)))
-    chosen = F.broadcast(docs.sparkSession.createDataFrame(pa.concat_tables(strata).combine_chunks()))
-    sample = texts.drop("doc_id").join(chosen, "digest").dropDuplicates(["digest"])
+    chosen = docs.sparkSession.createDataFrame(pa.concat_tables(strata).combine_chunks())
+    sample = texts.drop("doc_id").join(F.broadcast(chosen), "digest").dropDuplicates(["digest"])
     return sample.toArrow().sort_by("digest")
 
 

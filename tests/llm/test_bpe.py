@@ -22,7 +22,9 @@ def rank_file():
 @pytest.fixture(scope="module")
 def library(rank_file):
     ranks = bpe.read_ranks(rank_file)
-    return tiktoken.Encoding("t", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding(
+        "whole", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+    )
 
 
 @settings(max_examples=500, deadline=None, database=None)
@@ -35,7 +37,8 @@ def test_cuts_change_no_piece(text, size):
 
 @pytest.mark.parametrize("segment_chars", [3, 1 << 15])
 def test_ids_are_the_librarys_and_decode_to_the_text(spark, rank_file, library, segment_chars):
-    texts = [*ODD_TEXTS, "it's <|endoftext|>  we'll\n\n 123", " ".join(prose(1, 30_000)), "x" * 99_999]
+    texts = [*ODD_TEXTS, "it's <|endoftext|>  we'll\n\n 123"]
+    texts += [" ".join(prose(1, 30_000)), "x" * 99_999]
     encoded = bpe.encode(documents(spark, texts), rank_file, segment_chars)
     for number, row in by_id(bpe.decode(encoded, rank_file)).items():
         assert row.text == texts[number]

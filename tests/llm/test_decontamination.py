@@ -57,8 +57,8 @@ def test_spans_point_into_the_original_text(spark):
     benchmark = frame(spark, quiz, "item_id string, question string, answer string")
     text = "Né 🙂 -- WHAT is   the capital, of Öz!! It's... emerald\ncity. emerald cityscape"
     row = find_contamination(documents(spark, ["é", text], 1), benchmark, ("question", "answer"))
-    spans = by_id(row)[1].hit_spans
-    assert [text[s.start : s.end] for s in spans] == ["WHAT is   the capital, of Öz", "emerald\ncity"]
+    quoted = [text[span.start : span.end] for span in by_id(row)[1].hit_spans]
+    assert quoted == ["WHAT is   the capital, of Öz", "emerald\ncity"]
 
 
 def test_a_window_does_not_reach_across_documents(spark):
@@ -76,7 +76,8 @@ def test_dropping_keeps_clean_rows_and_all_their_columns(spark):
 
 def test_empty_tables(spark):
     assert find_contamination(documents(spark, []), items(spark, [(1, "a")])).count() == 0
-    assert drop_contaminated(documents(spark, ODD_TEXTS), items(spark, [])).count() == len(ODD_TEXTS)
+    docs = documents(spark, ODD_TEXTS)
+    assert drop_contaminated(docs, items(spark, [])).count() == len(ODD_TEXTS)
 
 
 def test_the_query_equals_brute_force(spark, sample_dir):

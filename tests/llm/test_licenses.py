@@ -53,7 +53,8 @@ def test_coverage_follows_edits_and_every_occurrence_is_found(spark):
     words = license_texts.MIT.split()
     edited = "\n * ".join("changed" if n % 10 == 5 else word for n, word in enumerate(words))
     filler = " the ".join(prose(1, 50_000))
-    texts = [edited, " ".join(words[:80]), " ".join(words[::-1]), filler + license_texts.ISC * 3 + filler]
+    texts = [edited, " ".join(words[:80]), " ".join(words[::-1])]
+    texts.append(filler + license_texts.ISC * 3 + filler)
     changed, half, backwards, thrice = found(spark, texts)
     assert [match[:2] for match in changed] == [("MIT", pytest.approx(0.9, abs=0.02))]
     assert half == backwards == []
@@ -71,12 +72,13 @@ def test_notices_are_told_apart_by_name_and_version(spark):
         "under the MIT License or under the Apache License, Version 2.0": ["MIT", "Apache-2.0"],
         "She studied under a professor, and later at MIT got her license": [],
     }
-    assert [[m.license for m in matches] for matches in found(spark, list(cases))] == [*cases.values()]
+    names = [[match.license for match in matches] for matches in found(spark, list(cases))]
+    assert names == list(cases.values())
 
 
 def test_odd_rows_and_own_templates(spark):
     own = [license_texts.Template("Own", "Word!"), license_texts.Template("Empty", "")]
-    assert [len(matches) for matches in found(spark, ODD_TEXTS, templates=own)] == [0, 0, 0, 1, 0, 0]
+    assert list(map(len, found(spark, ODD_TEXTS, templates=own))) == [0, 0, 0, 1, 0, 0]
     docs = documents(spark, 2 * [(None, "all rights reserved")]).withColumn("licenses", F.lit(1))
     assert scan_licenses(docs).where("size(licenses) = 1").count() == 2
     assert scan_licenses(docs.limit(0)).count() == 0

@@ -14,7 +14,8 @@ SCHEMA = "vec_id long, embedding array<float>"
 
 
 def exact(vectors: dict, query_ids, k: int) -> list[tuple]:
-    ids, points = np.array(list(vectors)), np.array(list(vectors.values()), np.float32).astype(float)
+    ids = np.array(list(vectors))
+    points = np.array(list(vectors.values()), np.float32).astype(float)
     rows = []
     for query in query_ids:
         scores = points @ points[ids == query][0]
@@ -25,7 +26,7 @@ def exact(vectors: dict, query_ids, k: int) -> list[tuple]:
 
 def recall_of(found, truth) -> float:
     scores = {(query, vec_id): score for query, _, vec_id, score in found}
-    return np.mean([scores.get((q, v)) == pytest.approx(score, rel=1e-12) for q, _, v, score in truth])
+    return np.mean([scores.get((q, v)) == pytest.approx(s, rel=1e-12) for q, _, v, s in truth])
 
 
 def test_small_tables_give_all_candidates_and_skip_unusable_rows(spark):
@@ -39,7 +40,8 @@ def test_small_tables_give_all_candidates_and_skip_unusable_rows(spark):
 def test_clusters_unequal_lengths_and_a_crowd_of_copies(spark):
     chance = np.random.default_rng(0)
     points = chance.normal(size=(30, 16))[chance.integers(30, size=3000)]
-    points = (points + chance.normal(scale=0.3, size=points.shape)) * chance.uniform(0.7, 1, (3000, 1))
+    points += chance.normal(scale=0.3, size=points.shape)
+    points *= chance.uniform(0.7, 1, (3000, 1))
     points[::3] = 2 * points[0]
     vectors = dict(enumerate(points.tolist()))
     table = frame(spark, list(vectors.items()), SCHEMA)
@@ -62,6 +64,7 @@ def test_the_query_reaches_its_recall(spark, large_sample_dir):
     table = queries.read_table(spark, large_sample_dir, "embeddings")
     vectors = dict(table.select("vec_id", "embedding").collect())
     result = queries.nearest_neighbours(spark, large_sample_dir)
-    assert result.schema.simpleString() == "struct<query_id:bigint,rank:int,vec_id:bigint,score:double>"
+    assert result.columns == ["query_id", "rank", "vec_id", "score"]
+    assert [kind for _, kind in result.dtypes] == ["bigint", "int", "bigint", "double"]
     found, truth = rows_of(result), exact(vectors, [n for n in vectors if n % 20 == 0], 20)
     assert len(found) == len(truth) and recall_of(found, truth) >= 0.95

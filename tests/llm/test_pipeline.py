@@ -1,7 +1,6 @@
 """All stages together, on a made-up corpus with one planted case for each."""
 
 import pytest
-from pyspark.sql import functions as F
 
 import corpus_pipeline
 from bizhours.llm import bpe
@@ -20,10 +19,11 @@ def text(seed) -> str:
 def folder_with(spark, tmp_path):
     def write(rows):
         labels = [(number, 1, int(number < 20)) for number in range(80)]
+        quiz = [(1, "What is six times nine?")]
         tables = {
             "documents": frame(spark, [(*row, None, 0, "mine") for row in rows], DOCUMENTS),
             "labels": frame(spark, labels, "doc_id long, quality int, toxic int"),
-            "benchmark": frame(spark, [(1, "What is six times nine?")], "item_id long, text string"),
+            "benchmark": frame(spark, quiz, "item_id long, text string"),
         }
         for name, table in tables.items():
             table.write.parquet(f"{tmp_path}/{name}.parquet")
@@ -40,7 +40,7 @@ def test_every_stage_takes_effect_and_clean_documents_stay(spark, folder_with):
     result = corpus_pipeline.run(spark, folder_with(toxic + clean + copies + planted))
 
     masked = f"{text(106)} [EMAIL]"
-    decoded = bpe.decode(result, default_rank_file()).select("doc_id", F.col("decoded").cast("string"))
+    decoded = bpe.decode(result, default_rank_file()).selectExpr("doc_id", "string(decoded)")
     assert_rows(decoded, [*clean, (103, ""), (106, masked)])
     assert result.where("doc_id = 106").first().n_chars == len(masked)
     checks = result.selectExpr("round_trip", "n_tokens = size(token_ids)", "spans")

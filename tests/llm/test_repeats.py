@@ -74,7 +74,7 @@ def test_an_empty_table(spark):
 
 
 def test_the_query_equals_brute_force(spark, sample_dir):
-    rows = [(d.doc_id, d.text) for d in queries.read_table(spark, sample_dir, "documents").collect()]
+    rows = queries.read_table(spark, sample_dir, "documents").select("doc_id", "text").collect()
     result = by_id(queries.repeated_passages(spark, sample_dir))
     for (doc_id, _), (words, kept) in brute_force(rows, 20).items():
         digest = hashlib.sha256(b" ".join(kept)).hexdigest()

@@ -30,7 +30,8 @@ def corpus():
 def chain(spark, corpus):
     texts, labels = corpus
     odd = [(None, 1, 1, 1), (600, None, None, None), (10**6, 1, 1, 1), labels[0]]
-    return ClassifierChain.train(documents(spark, texts), frame(spark, labels[:600] + odd, LABELS), CATEGORIES)
+    known = frame(spark, labels[:600] + odd, LABELS)
+    return ClassifierChain.train(documents(spark, texts), known, CATEGORIES)
 
 
 def test_every_category_is_right_on_held_out_texts(spark, corpus, chain):
@@ -47,17 +48,19 @@ def test_labels_that_were_merely_memorised_are_not_passed_on(spark, monkeypatch)
     chance, fits = random.Random(1), []
     labels = [(number, *3 * [chance.randrange(2)]) for number in range(400)]
     fit = toxicity.LogisticModel.fit
-    monkeypatch.setattr(toxicity.LogisticModel, "fit", lambda *given: fits.append(given) or fit(*given))
+    monkeypatch.setattr(toxicity.LogisticModel, "fit", lambda *a: fits.append(a) or fit(*a))
     docs = documents(spark, [" ".join(prose(number, 30, 600)) for number in range(400)])
     noise = ClassifierChain.train(docs, frame(spark, labels, LABELS), CATEGORIES[:2])
     features, inputs, truth, _ = fits[-1]
     in_sample = noise.models[0].probabilities(features, inputs[:, :1])
-    assert abs(np.corrcoef(inputs[:, 1], truth)[0, 1]) < 0.2 < 0.7 < np.corrcoef(in_sample, truth)[0, 1]
+    assert abs(np.corrcoef(inputs[:, 1], truth)[0, 1]) < 0.2
+    assert np.corrcoef(in_sample, truth)[0, 1] > 0.7
 
 
 def test_the_sample_keeps_its_bounds_and_the_true_proportions(spark, corpus):
     texts, labels = corpus
-    sample = toxicity._sample(documents(spark, texts), frame(spark, labels, LABELS), CATEGORIES, 100, 9000)
+    tables = documents(spark, texts), frame(spark, labels, LABELS)
+    sample = toxicity._sample(*tables, CATEGORIES, rows=100, size=9000)
     assert 30 < len(sample) <= 100 and sum(map(len, sample["text"].to_pylist())) <= 9000
     weights, is_toxic = (sample[name].to_numpy() for name in ("weight", "label_2"))
     assert weights[is_toxic].sum() == pytest.approx(sum(row[3] for row in labels))
