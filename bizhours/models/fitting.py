@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 # The middle of the rating scale, which stands in for a rating that is missing or off the scale.
 NEUTRAL_STARS = 3.0
 
+_UNLIMITED = 2**31 - 1
+
 
 def fold_of(key: str, folds: int) -> Column:
     """A stable fold number from 0 to `folds - 1` for an id."""
@@ -31,12 +33,13 @@ def add_features(rows: DataFrame, numbers: Sequence[str], terms: str, buckets: i
 def fit_probability(examples: DataFrame, label: str) -> Callable[[DataFrame], DataFrame]:
     """Fit a ridge logistic regression of a boolean `label` on `features`, skipping null labels.
 
-    Returns a function that adds `probability`. With nothing to learn from, it is one half.
+    The fit runs until it converges. Returns a function that adds `probability`. With nothing to
+    learn from, it is one half.
     """
     labelled = examples.where(f"{label} IS NOT NULL")
     if labelled.isEmpty():
         return lambda rows: rows.withColumn("probability", F.lit(0.5))
-    regression = LogisticRegression(regParam=0.03, maxIter=10, family="binomial")
+    regression = LogisticRegression(regParam=0.03, maxIter=_UNLIMITED, tol=1e-6, family="binomial")
     model = regression.fit(labelled.selectExpr("features", f"double({label}) AS label"))
 
     # Not `model.transform`: in Spark 4.1 that ships the training summary and its session to the

@@ -3,7 +3,7 @@
 A review counts once, as last delivered, and only if its date is valid.
 """
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
@@ -109,26 +109,22 @@ def predict_stars(reviews: DataFrame, cutoff: date) -> DataFrame:
     )
 
 
-def forecast_volume(
-    reviews: DataFrame, start: date, days: int, history: timedelta = timedelta(days=3 * 365)
-) -> DataFrame:
+def forecast_volume(reviews: DataFrame, start: date, days: int) -> DataFrame:
     """The `actual` and the `forecast` number of reviews written on each day from `start` on.
 
     The square root of the daily count, which evens out its noise, is regressed on the weekday,
-    a trend and a yearly wave. A day's weight halves with each year of age. The trend needs eight
-    weeks of history and the wave a year and a half; with less they are left out.
+    a trend and a yearly wave. All earlier days count, and a day's weight halves with each year of
+    age. A ridge penalty worth about one day keeps the terms near 0 that a short history cannot
+    support.
     """
     written = dated(latest_deliveries(reviews)).selectExpr(
         f"datediff(date(written_at), DATE '{start}') AS day"
     )
     counts = materialize(count_by(written, ["day"], "actual"))
-    (first,) = counts.where(f"day >= {-history.days}").agg(F.expr("least(min(day), 0)")).first()
+    (first,) = counts.agg(F.expr("least(min(day), 0)")).first()
 
     terms = [f"double(pmod(day, 7) = {weekday})" for weekday in range(7)]
-    if -first >= 8 * 7:
-        terms.append("years")
-    if -first >= 1.5 * _YEAR_DAYS:
-        terms += ["sin(2 * pi() * years)", "cos(2 * pi() * years)"]
+    terms += ["years", "sin(2 * pi() * years)", "cos(2 * pi() * years)"]
     calendar = (
         reviews.sparkSession.range(first, days, numPartitions=1)
         .selectExpr("int(id) AS day", f"id / {_YEAR_DAYS}D AS years")
@@ -141,7 +137,9 @@ def forecast_volume(
         past = calendar.where("day < 0").selectExpr(
             "features", "sqrt(actual) AS label", "pow(2, years) AS weight"
         )
-        future = LinearRegression(weightCol="weight", regParam=1e-4).fit(past).transform(future)
+        penalty = 1 / sum(2 ** (day / _YEAR_DAYS) for day in range(first, 0))
+        regression = LinearRegression(weightCol="weight", regParam=penalty, standardization=False)
+        future = regression.fit(past).transform(future)
     else:
         future = future.withColumn("prediction", F.lit(0.0))
     return future.selectExpr(

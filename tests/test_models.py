@@ -1,6 +1,6 @@
 """Held-out accuracy of the models, and that no answer leaks into its own prediction."""
 
-from datetime import date
+from datetime import date, datetime, timedelta
 
 import numpy as np
 import pytest
@@ -10,6 +10,7 @@ from bizhours.models import listings, reviews
 from bizhours.operators.listings import daily_open_seconds
 from bizhours.queries import predictions
 from bizhours.sources.tables import Tables, read_table
+from tests import helpers
 from tests.helpers import assert_rows, rows_of
 
 CUTOFF = date(2024, 7, 1)
@@ -133,3 +134,14 @@ def test_later_reviews_do_not_reach_the_forecast(awkward):
 @pytest.mark.parametrize("start", [date(2024, 3, 1), date(2024, 3, 2), date(2024, 3, 9)])
 def test_a_forecast_needs_no_minimum_of_history(awkward, start):
     assert_all_between(reviews.forecast_volume(awkward.reviews, start, days=7), "forecast", 0, 20)
+
+
+def test_reviews_of_any_age_reach_the_forecast(spark):
+    def forecast(days_ago):
+        dates = [str(datetime(2024, 7, 1) - timedelta(days=age)) for age in days_ago]
+        written = helpers.reviews(spark, [{"review_date": text} for text in dates])
+        return reviews.forecast_volume(written, CUTOFF, days=1).first().forecast
+
+    steady = list(range(1, 1500))
+    assert forecast([*steady, 1400]) == pytest.approx(1, abs=0.01)
+    assert forecast([*steady, *10 * steady[1200:]]) != pytest.approx(1, abs=0.01)
