@@ -29,14 +29,16 @@ def suggest_hours_repairs(businesses: DataFrame) -> DataFrame:
     """Each unreadable key or value of `hours`, with a `suggested` one where the intent is plain.
 
     `Sun` and `sunday ` become `Sunday`. `9-17`, `9am-5pm` and `9:0:0-17:0:0` become `9:0-17:0`,
-    and `18:0-26:0` becomes `18:0-2:0`. Split shifts, `closed` and a bare `9-5` get nothing.
+    and `18:0-26:0` becomes `18:0-2:0`. Split shifts and `closed` get nothing. Nor do `9-5` and
+    `9.00-5.00`, which may end in the afternoon or at night, or `9am-9am`, all day or never.
     """
     key = F.lower(F.trim("raw"))
     days = F.filter(day_names(), lambda day: F.lower(day).startswith(key) & (F.length(key) >= 3))
     is_plain = """
-        opens < 1440 AND (closes - opens < 1440 OR closes = 1440)
+        opens < 1440 AND (closes - opens < 1440 OR closes = 1440) AND closes != opens
         AND CASE regexp_count(raw, '(?i)[ap]m')
-            WHEN 0 THEN closes > opens OR raw RLIKE '[:.]' WHEN 1 THEN false ELSE true END"""
+            WHEN 0 THEN closes > opens OR opens >= 13 * 60 OR closes < 60
+            WHEN 1 THEN false ELSE true END"""
     interval = "concat(opens div 60, ':', opens % 60, '-', closes div 60 % 24, ':', closes % 60)"
     suggested = F.when(F.col("problem") == "unknown_key", F.get(days, 0)).when(
         F.expr(is_plain), F.expr(interval)
@@ -54,10 +56,12 @@ def misplaced_listings(
     """The listings whose coordinates are out of range, or far from the middle of their city.
 
     `distance_m` is from that middle, null if out of range, and `is_swapped` says that exchanging
-    latitude and longitude would put the listing within the radius. A city needs `min_places`
-    distinct valid positions to have a middle.
+    latitude and longitude would put the listing within the radius. It takes `min_places` distinct
+    valid positions to tell which of them is the stray. Without such a middle, or without a city,
+    only the range is checked, and `is_swapped` says that the exchange would be in range.
     """
-    listed = businesses.select("business_id", *CITY, "latitude", "longitude").dropna()
+    listed = businesses.select("business_id", *CITY, "latitude", "longitude")
+    listed = listed.dropna(subset=["latitude", "longitude"])
     centres = (
         place(listed.where("trim(city) != ''").drop("business_id").distinct())
         .groupBy(*CITY)
@@ -67,7 +71,7 @@ def misplaced_listings(
 
     def from_centre(latitude: str, longitude: str) -> Column:
         return F.when(
-            geo.has_valid_coordinates(latitude, longitude),
+            geo.has_valid_coordinates(latitude, longitude) & F.isnotnull("centre_latitude"),
             geo.great_circle_m(latitude, longitude, "centre_latitude", "centre_longitude"),
         )
 
@@ -76,12 +80,16 @@ def misplaced_listings(
         "degrees(atan2(centre.z, hypot(centre.x, centre.y))) AS centre_latitude",
         "degrees(atan2(centre.y, centre.x)) AS centre_longitude",
     )
+    fits_swapped = F.coalesce(
+        from_centre("longitude", "latitude") <= radius_m,
+        geo.has_valid_coordinates("longitude", "latitude"),
+    )
     return (
-        spread_join(listed, middles, CITY)
+        spread_join(listed, middles, CITY, "left")
         .select(
             *listed.columns,
             from_centre("latitude", "longitude").alias("distance_m"),
-            (from_centre("longitude", "latitude") <= radius_m).eqNullSafe(True).alias("is_swapped"),
+            fits_swapped.alias("is_swapped"),
         )
-        .where(f"distance_m IS NULL OR distance_m > {radius_m}D")
+        .where(~geo.has_valid_coordinates() | (F.col("distance_m") > radius_m))
     )

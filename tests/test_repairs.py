@@ -19,6 +19,8 @@ VALUES = {
     "0:0-24:0": "0:0-0:0",
     "18:0-26:0": "18:0-2:0",
     **dict.fromkeys(["9-5", "1-5pm", "13pm-2am", "1:0-26:0", "25:0-26:0", "9:60-17:0", "18:0-"]),
+    "9.00-0.30": "9:0-0:30",
+    **dict.fromkeys(["9.00-5.00", "9:00 to 5:00", "12.00-3.00", "9am-9am", "22.00-22.00"]),
     **dict.fromkeys(["closed", "", "11:0-14:0,17:0-22:0", "-1:0-22:0", "99999999999:0-1:0"]),
 }
 KEYS = {"Sun": "Sunday", " tuesday ": "Tuesday", "THURS": "Thursday", "S": None, "Sunny": None}
@@ -40,13 +42,17 @@ def test_strays_are_found_around_a_city_on_the_date_line(spark, salting):
     positions += [("unknown", (None, 3.0)), *30 * [("far", strays["far"])]]
     rows = [{"business_id": b, "latitude": at[0], "longitude": at[1]} for b, at in positions]
     rows.append({"business_id": "lonely", "city": "Hamlet", "latitude": 99.0, "longitude": 0.0})
+    rows.append({"business_id": "neighbour", "city": "Hamlet", "latitude": 9.0, "longitude": 0.0})
+    rows.append({"business_id": "nowhere", "city": None, "latitude": 0.0, "longitude": 999.0})
 
     found = rows_of(repairs.misplaced_listings(businesses(spark, rows)))
-    assert len(found) == 33
+    assert len(found) == 35
     assert {row[0]: row[-2:] for row in found} == {
         "far": (pytest.approx(brute_force.distance_m(strays["far"], middle), abs=3000), False),
         "swapped": (None, True),
         "garbled": (None, False),
+        "lonely": (None, True),
+        "nowhere": (None, False),
     }
 
 
