@@ -11,6 +11,9 @@ _BASE_LETTERS = {
     for letter in map(chr, (*range(0x00C0, 0x0250), *range(0x1E00, 0x1F00)))
     if len(parts := unicodedata.normalize("NFD", letter)) > 1
 }
+# Latin letters that do not decompose, as they are typed without their keys.
+_BASE_LETTERS |= dict(zip("øØłŁđĐðÐħĦı", "oOlLdDdDhHi"))
+_LIGATURES = {"ß": "ss", "æ": "ae", "Æ": "Ae", "œ": "oe", "Œ": "Oe", "þ": "th", "Þ": "Th"}
 
 _WORD = r"[\p{L}\p{M}\p{N}]+"
 
@@ -32,6 +35,8 @@ def words(text: str) -> Column:
 def unaccented(text: str) -> Column:
     """Latin letters without their accents, whether precomposed or combining."""
     bare = F.translate(text, "".join(_BASE_LETTERS), "".join(_BASE_LETTERS.values()))
+    for ligature, letters in _LIGATURES.items():
+        bare = F.replace(bare, F.lit(ligature), F.lit(letters))
     return F.regexp_replace(bare, r"\p{InCombiningDiacriticalMarks}", "")
 
 

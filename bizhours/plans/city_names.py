@@ -12,19 +12,35 @@ from bizhours.scratch import materialize
 # A state and a city name with everything removed that typists disagree on.
 _NAME = ["region", "name"]
 
-# Position alone merges a name only into one that has this many times as many listings.
-_DOMINANCE = 4
+# The usual abbreviations in place names.
+_ABBREVIATIONS = {
+    "st": "saint",
+    "ste": "sainte",
+    "ft": "fort",
+    "mt": "mount",
+    "twp": "township",
+    "boro": "borough",
+    "hts": "heights",
+    "n": "north",
+    "e": "east",
+    "s": "south",
+    "w": "west",
+}
+# Words that, after a town's name, usually name the town next to it.
+_NEIGHBOUR_WORDS = (
+    "beach falls gardens grove heights hills junction lake park springs valley".split()
+)
 
 
 def canonical_city_names(businesses: DataFrame, radius_m: float = 25_000.0) -> DataFrame:
     """Map every `state` and `city` as typed to canonical ones, and say what it `matched_by`.
 
-    Spellings that differ only in case, accents, spacing or punctuation are one name
-    ('spelling'). A name that adds words to a more common one in the same state, such as
-    `Harbury/Old Town`, joins it if the two share a postal code ('postal_code'), or if it is far
-    rarer and its listings lie within the radius ('position'). Without such evidence it stays a
-    city of its own, as `Harbury Falls` may well be. Each city takes its commonest spelling,
-    which maps to 'itself'.
+    Spellings that differ only in case, accents, spacing, punctuation or abbreviations are one
+    name ('spelling'). A name and one in the same state that adds words to it, such as
+    `Harbury/Old Town`, are one city if they share a postal code ('postal_code') or lie within the
+    radius ('position'). Position is not enough for `Harbury Falls`, which may well be the next
+    town. Counts play no part in that. They only choose the city's name: its commonest, in the
+    commonest spelling, which maps to 'itself'.
     """
     locations = materialize(_named_locations(businesses))
     spellings = locations.groupBy(*_NAME, *CITY).agg(
@@ -36,23 +52,36 @@ def canonical_city_names(businesses: DataFrame, radius_m: float = 25_000.0) -> D
             F.expr("sum(listings) AS total"),
         )
     )
-    is_usual = "state = usual.state AND city = usual.city"
+    members = materialize(
+        names.join(_parents(names, locations, radius_m), _NAME, "left").withColumn(
+            "family", F.coalesce("stem", "name")
+        )
+    )
+    heads = members.groupBy("region", "family").agg(
+        F.expr("min_by(struct(name, usual, evidence), struct(-total, name)) AS head")
+    )
     return (
-        spellings.join(names, _NAME)
-        .join(_parents(names, locations, radius_m), _NAME, "left")
+        spellings.join(members, _NAME)
+        .join(heads, ["region", "family"])
         .selectExpr(
             *CITY,
-            "coalesce(parent, usual).state AS canonical_state",
-            "coalesce(parent, usual).city AS canonical_city",
+            "head.usual.state AS canonical_state",
+            "head.usual.city AS canonical_city",
             "listings",
-            f"coalesce(evidence, IF({is_usual}, 'itself', 'spelling')) AS matched_by",
+            """CASE WHEN name != head.name THEN coalesce(evidence, head.evidence)
+                    WHEN state = usual.state AND city = usual.city THEN 'itself'
+                    ELSE 'spelling' END AS matched_by""",
         )
     )
 
 
 def _named_locations(businesses: DataFrame) -> DataFrame:
     """Each location's `listings`, centre, bare name, and the `stems` of its first few words."""
-    stems = "array_remove(transform(words, (word, i) -> array_join(slice(words, 1, i), '')), '')"
+    in_full = ", ".join(f"'{short}', '{word}'" for short, word in _ABBREVIATIONS.items())
+    stems = """filter(
+        transform(words, (word, i) -> named_struct(
+            'stem', array_join(slice(words, 1, i), ''), 'next_word', word)),
+        start -> start.stem != '')"""
     return (
         businesses.dropna(subset=CITY)
         .withColumn("at", F.when(geo.has_valid_coordinates(), geo.position()))
@@ -60,29 +89,33 @@ def _named_locations(businesses: DataFrame) -> DataFrame:
         .agg(F.expr("count(*) AS listings"), geo.median_position("at").alias("at"))
         .withColumns({"region": folded("state"), "name": unaccented("city")})
         .withColumn("words", words("name"))
+        .withColumn("words", F.expr(f"transform(words, word -> nvl(map({in_full})[word], word))"))
         .withColumns({"name": F.array_join("words", ""), "stems": F.expr(stems)})
     )
 
 
 def _parents(names: DataFrame, locations: DataFrame, radius_m: float) -> DataFrame:
-    """For each name that extends another city's, that `parent` and the `evidence`."""
+    """For each name that extends another city's, that `stem` and the `evidence`."""
     stem = ["region", "stem"]
     codes = locations.where("postal_code != ''").selectExpr(
         "region", "name AS stem", "postal_code", "'postal_code' AS evidence"
     )
     is_near = geo.straight_distance("usual.at", "parent.at") <= geo.chord(radius_m)
-    by_position = F.when(is_near & F.expr(f"{_DOMINANCE} * total <= parent_total"), "position")
+    by_position = F.when(is_near & ~F.col("names_neighbour"), "position")
     supported = (
-        locations.selectExpr(*_NAME, "postal_code", "explode(stems) AS stem")
+        locations.selectExpr(*_NAME, "postal_code", "inline(stems)")
         .join(codes.distinct(), [*stem, "postal_code"], "left")
         .groupBy(*_NAME, "stem")
-        .agg(F.expr("max(evidence) AS evidence"))
+        .agg(
+            F.expr("max(evidence) AS evidence"),
+            F.max(F.col("next_word").isin(_NEIGHBOUR_WORDS)).alias("names_neighbour"),
+        )
         .join(names, _NAME)
-        .join(names.toDF(*stem, "parent", "parent_total"), stem)
+        .join(names.drop("total").toDF(*stem, "parent"), stem)
         .withColumn("evidence", F.coalesce("evidence", by_position))
-        .where("evidence IS NOT NULL AND total <= parent_total")
+        .where("evidence IS NOT NULL")
     )
-    # A name that itself joins another city cannot lend its spelling to a longer one.
+    # A name that itself joins a shorter one is not the head of a family.
     rooted = supported.join(supported.selectExpr("region", "name AS stem"), stem, "anti")
-    best = first_per_group(rooted, _NAME, [F.desc("parent_total"), "stem"])
-    return best.select(*_NAME, "parent", "evidence")
+    best = first_per_group(rooted, _NAME, [F.expr("evidence != 'postal_code'"), "stem"])
+    return best.select(*_NAME, "stem", "evidence")

@@ -90,6 +90,30 @@ def test_city_names_merge_only_with_evidence(spark):
     assert_rows(canonical_city_names(businesses(spark, rows)), expected)
 
 
+@pytest.mark.parametrize("bare, suffixed, usual", [(2, 9, "Marl Township"), (9, 2, "Marl")])
+def test_counts_choose_a_citys_name_but_not_its_members(spark, bare, suffixed, usual):
+    # Made-up towns as typed: listings, postal code, latitude and the expected name.
+    cases = {
+        "Marl": (bare, "1", 50.0, usual),
+        "Marl Township": (suffixed, "1", None, usual),
+        "Marl Twp.": (1, "7", None, usual),
+        "Marl (Centre)": (8, "2", 50.01, usual),
+        "Marl Crossing": (30, "3", 55.0, "Marl Crossing"),
+        "Brønnæs": (2, "4", 60.0, "Brønnæs"),
+        "Bronnaes": (1, "4", 60.0, "Brønnæs"),
+        "Saint Orrin": (1, "5", 40.0, "St. Orrin"),
+        "St. Orrin": (3, "5", 40.0, "St. Orrin"),
+        "Orrin": (1, "5", 40.0, "Orrin"),
+    }
+    rows = [
+        {"city": city, "postal_code": code, "latitude": latitude, "longitude": 8.0}
+        for city, (count, code, latitude, _) in cases.items()
+        for _ in range(count)
+    ]
+    names = canonical_city_names(businesses(spark, rows)).select("city", "canonical_city")
+    assert_rows(names, [(city, case[3]) for city, case in cases.items()])
+
+
 def test_every_typed_city_maps_to_one_that_maps_to_itself(spark, sample_dir, awkward):
     listed = Tables(spark, sample_dir).businesses.union(awkward.businesses)
     names = {row[:2]: row[2:4] for row in rows_of(canonical_city_names(listed))}
