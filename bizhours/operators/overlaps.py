@@ -2,18 +2,20 @@
 
 What two owners share is their ordinary items plus their popular ones. An ordinary item has few
 owners, so they are simply paired. For the popular items, owners that hold exactly the same ones
-form a *kind*, and overlaps are worked out between kinds.
+form a *kind*, and each kind's best partners are searched for (see `set_search`). Only the items
+beyond a kind's 64 most popular ones are still paired.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bizhours.operators.grouping import count_by, top_per_group
+from bizhours.operators.set_search import closest_sets
 from bizhours.operators.skew import HotKeys, spread_join
 from bizhours.scratch import materialize
 
 POPULAR_FROM = 100
-_LEADING_ITEMS = 8
+_LEADING_ITEMS = 64
 _BOTH_LEADING = "coalesce(array_size(array_intersect(leading, other_leading)), 0)"
 
 # Sets of items are compared by two 64-bit hashes.
@@ -62,7 +64,7 @@ def _as_other(rows: DataFrame) -> DataFrame:
 def _kinds(popular: DataFrame) -> DataFrame:
     """Each owner's `kind`, named after its smallest owner, and its `leading` items' hashes.
 
-    The leading items are the few most popular ones; any further ones are *trailing*.
+    The leading items are the most popular ones, in that order; any further ones are *trailing*.
     """
     halves = (F.expr(f"bit_xor(xxhash64('{half}', item)) AS {half}") for half in _FINGERPRINT)
     owners = popular.groupBy("owner").agg(*halves)
@@ -70,7 +72,7 @@ def _kinds(popular: DataFrame) -> DataFrame:
     leading = (
         top_per_group(popular, ["owner"], [F.desc("owners"), "item"], _LEADING_ITEMS)
         .groupBy("owner")
-        .agg(F.expr("sort_array(collect_list(xxhash64(item))) AS leading"))
+        .agg(F.expr("sort_array(collect_list(struct(place, xxhash64(item) AS id))).id AS leading"))
     )
     named = HotKeys.of(owners, _FINGERPRINT).join(owners.join(leading, "owner"), names)
     return named.drop(*_FINGERPRINT)
@@ -93,25 +95,14 @@ def _through_trailing_items(popular: DataFrame, namesakes: DataFrame) -> DataFra
 
 
 def _through_leading_items(namesakes: DataFrame, min_shared: int, partners: int) -> DataFrame:
-    """The pairs of kinds that can matter although all they share is leading for both.
-
-    What such a pair shares is one of the few subsets of its leading items. Of all the kinds that
-    have a subset, only the first `partners + 1` can be among anyone's best on account of it.
-    """
-    subsets = materialize(
-        namesakes.selectExpr("*", "explode(sequence(1, shiftleft(1, size(leading)) - 1)) AS mask")
-        .where(f"bit_count(mask) >= {min_shared}")
-        .selectExpr("kind", "filter(leading, (item, i) -> getbit(mask, i) = 1) AS subset")
-        .selectExpr(
-            "kind",
-            "size(subset) AS both_leading",
-            *(f"xxhash64('{half}', subset) AS {half}" for half in _FINGERPRINT),
-        )
-    )
-    firsts = top_per_group(subsets, _FINGERPRINT, ["kind"], partners + 1)
-    offers = firsts.selectExpr(*_FINGERPRINT, "kind AS other_kind")
-    matched = spread_join(subsets, offers, _FINGERPRINT)
-    return matched.selectExpr("kind", "other_kind", "0 AS trailing", "both_leading")
+    """The pairs of kinds that can matter although all they share is leading for both."""
+    sets = namesakes.select("kind", "leading")
+    found = closest_sets(sets.toDF("id", "items"), min_shared, partners + 1)
+    # A kind is paired with itself too, for the sake of its other owners.
+    found = found.toDF("kind", "other_kind").union(sets.select("kind", "kind"))
+    pairs = materialize(found.distinct())
+    described = spread_join(pairs.join(sets, "kind"), _as_other(sets), ["other_kind"])
+    return described.selectExpr(*pairs.columns, "0 AS trailing", f"{_BOTH_LEADING} AS both_leading")
 
 
 def _with_ordinary_items(ordinary: DataFrame, kinds: DataFrame, between: DataFrame) -> DataFrame:
@@ -120,13 +111,13 @@ def _with_ordinary_items(ordinary: DataFrame, kinds: DataFrame, between: DataFra
     # An owner without popular items is a kind of its own, which keeps null out of the join key.
     held = materialize(held.withColumn("kind", F.coalesce("kind", "owner")))
     paired = held.join(_as_other(held), "item").where("owner != other_owner")
-    counted = paired.groupBy("owner", "other_owner", "kind", "other_kind").agg(
-        F.expr("count(*) AS ordinary"), F.expr(f"max({_BOTH_LEADING}) AS both_leading")
+    counted = materialize(
+        paired.groupBy("owner", "other_owner", "kind", "other_kind").agg(
+            F.expr("count(*) AS ordinary"), F.expr(f"max({_BOTH_LEADING}) AS both_leading")
+        )
     )
-    return (
-        HotKeys.of(paired, ["kind", "other_kind"])
-        .join(counted, between, "left")
-        .selectExpr("owner", "other_owner", "ordinary + coalesce(common, both_leading) AS shared")
+    return spread_join(counted, between, ["kind", "other_kind"], "left").selectExpr(
+        "owner", "other_owner", "ordinary + coalesce(common, both_leading) AS shared"
     )
 
 

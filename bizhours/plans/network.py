@@ -1,6 +1,6 @@
 """The network of authors and the businesses they wrote cool reviews for."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bizhours.operators.components import connected_components
@@ -8,7 +8,7 @@ from bizhours.operators.grouping import count_by, top_per_group
 from bizhours.operators.overlaps import strongest_overlaps
 from bizhours.operators.pagerank import bipartite_pagerank
 from bizhours.operators.reviews import cool_links, cool_reviews, dated
-from bizhours.operators.skew import spread_join
+from bizhours.operators.skew import HotKeys, spread_join
 from bizhours.scratch import materialize
 
 
@@ -47,66 +47,104 @@ def cool_graph_rank(
 
 
 def vote_rings(
-    reviews: DataFrame,
-    min_businesses: int = 3,
-    min_accounts: int = 3,
-    quiet_days: int = 3,
-    burst_days: int = 7,
+    reviews: DataFrame, min_businesses: int = 3, min_accounts: int = 3, burst_days: int = 3
 ) -> DataFrame:
     """Groups of accounts whose cool reviews hit the same businesses at the same times.
 
-    A *burst* is a run of cool reviews of one business, ended by `quiet_days` without one or after
-    `burst_days`. Accounts that meet in the bursts of `min_businesses` different businesses are
-    linked. A linked group *pushes* the bursts that at least half of it took part in, and it is a
-    ring if `min_accounts` of its accounts each pushed that many businesses.
+    Accounts are *co-voters* if they meet in the time windows of `min_businesses` businesses. A
+    meeting is a *push* if one of the two has enough co-voters there to make `min_accounts`. Pushes
+    by the same two accounts, or by one account for the same business, belong to one ring. So an
+    account may be in several rings, and what others do elsewhere never hides one. Windows overlap
+    so that reviews at most `burst_days` apart always meet, on whatever days they fall.
 
-    One row per ring member: `ring_id` (its smallest account), `ring_size`, the
+    One row per ring and member: `ring_id` (its smallest account and business), `ring_size`, the
     `businesses_pushed` between `first_day` and `last_day`, and their `focus`, which is their
     share of all businesses that the account wrote a cool review for.
     """
     visits = materialize(
         dated(cool_reviews(reviews).where("user_id IS NOT NULL"))
-        .groupBy("user_id", "business_id")
-        .agg(F.expr("date(min(written_at)) AS day"))
+        .selectExpr("user_id", "business_id", "date(written_at) AS day")
+        .distinct()
     )
-    bursts = _bursts(visits.select("business_id", "day").distinct(), quiet_days, burst_days)
-    visits = materialize(spread_join(visits, bursts, ["business_id", "day"]))
-
-    holdings = visits.selectExpr("user_id AS owner", "burst AS item")
-    links = strongest_overlaps(holdings, min_businesses, partners=1)
-    groups = connected_components(links.selectExpr("owner AS a", "other_owner AS b"))
-    groups = groups.where(f"size >= {min_accounts}").withColumnRenamed("node", "user_id")
+    accounts = materialize(
+        visits.groupBy("user_id")
+        .agg(F.expr("count(DISTINCT business_id) AS reviewed"))
+        .where(f"reviewed >= {min_businesses}")
+    )
+    active = spread_join(visits, accounts, ["user_id"], "semi")
+    votes = _votes_in_company(active, min_businesses + 1, burst_days, min_accounts)
+    pushes = _pushes(votes, min_businesses, min_accounts)
 
-    suspects = materialize(spread_join(visits, groups, ["user_id"]))
-    turnout = count_by(suspects, ["component", "burst"], "turnout")
+    groups = connected_components(pushes.selectExpr("pair AS a", "stake AS b"))
     members = materialize(
-        spread_join(suspects, turnout, ["component", "burst"])
-        .withColumn("day", F.expr(f"IF(turnout >= greatest({min_accounts}, size / 2), day, NULL)"))
+        spread_join(pushes, groups.withColumnRenamed("node", "stake"), ["stake"])
         .groupBy("component", "user_id")
         .agg(
-            F.expr("count(day) AS businesses_pushed"),
-            F.expr("min(day) AS first_day"),
-            F.expr("max(day) AS last_day"),
-            F.expr("count(day) / count(*) AS focus"),
+            F.expr("count(DISTINCT business_id) AS businesses_pushed"),
+            F.expr("min(business_id) AS first_business"),
+            F.expr("min(first_day) AS first_day"),
+            F.expr("max(last_day) AS last_day"),
         )
         .where(f"businesses_pushed >= {min_businesses}")
     )
+    name = "min_by(concat(user_id, '/', first_business), user_id) AS ring_id"
     rings = (
         members.groupBy("component")
-        .agg(F.expr("min(user_id) AS ring_id"), F.expr("count(*) AS ring_size"))
+        .agg(F.expr(name), F.expr("count(*) AS ring_size"))
         .where(f"ring_size >= {min_accounts}")
     )
-    return spread_join(members, rings, ["component"]).select(
-        "ring_id", "ring_size", "user_id", "businesses_pushed", "first_day", "last_day", "focus"
+    return (
+        spread_join(members, rings, ["component"])
+        .join(accounts, "user_id")
+        .selectExpr(
+            *("ring_id", "ring_size", "user_id", "businesses_pushed", "first_day", "last_day"),
+            "businesses_pushed / reviewed AS focus",
+        )
     )
 
 
-def _bursts(active_days: DataFrame, quiet_days: int, burst_days: int) -> DataFrame:
-    """Name the `burst` of each (`business_id`, `day`). The calendar bounds each window."""
-    days = Window.partitionBy("business_id").orderBy("day")
-    continues = F.datediff("day", F.lag("day").over(days)) <= quiet_days
-    starts = active_days.withColumn("start", F.when(continues, None).otherwise(F.col("day")))
-    first_day = f"date_sub(day, datediff(day, start) % {burst_days})"
-    return starts.withColumn("start", F.max("start").over(days)).selectExpr(
-        "business_id", "day", f"struct(business_id, {first_day} AS first_day) AS burst"
+def _votes_in_company(visits: DataFrame, grids: int, step: int, min_accounts: int) -> DataFrame:
+    """Who (`owner`) reviewed in which window (`item`), for the windows with enough accounts.
+
+    The calendar is cut in several grids, each `step` days after the other. A burst of that length
+    crosses a border of one grid at most, so fewer bursts than grids are all whole in one of them.
+    """
+    window = f"floor((unix_date(day) + grid * {step}) / {grids * step})"
+    votes = materialize(
+        visits.selectExpr("*", f"explode(sequence(1, {grids})) AS grid")
+        .groupBy(
+            "user_id",
+            "business_id",
+            F.expr("concat(grid, ' ', user_id) AS owner"),
+            F.expr(f"concat(grid, ' ', {window}, ' ', business_id) AS item"),
+        )
+        .agg(F.expr("min(day) AS first_day"), F.expr("max(day) AS last_day"))
+    )
+    attended = count_by(votes, ["item"]).where(f"count >= {min_accounts}")
+    return materialize(spread_join(votes, attended, ["item"], "semi"))
+
+
+def _pushes(votes: DataFrame, min_businesses: int, min_accounts: int) -> DataFrame:
+    """Both votes of every push, each with its `pair` of accounts and its account's `stake`."""
+    links = strongest_overlaps(votes.select("owner", "item"), min_businesses, min_accounts)
+    sizes = count_by(votes, ["owner"], "size")
+    # The less active account of a pair comes first, since its votes are the ones looked up.
+    both = "struct(size, owner), struct(other_size AS size, other_owner AS owner)"
+    pairs = materialize(
+        spread_join(materialize(links), sizes.toDF("other_owner", "other_size"), ["other_owner"])
+        .join(sizes, "owner")
+        .selectExpr(f"sort_array(array({both})).owner AS owners")
+        .distinct()
+        .selectExpr("owners[0] AS owner", "owners[1] AS partner", "to_json(owners) AS pair")
+    )
+    tried = materialize(spread_join(pairs, votes.select("owner", "item"), ["owner"]))
+    theirs = votes.selectExpr("owner AS partner", "item")
+    met = spread_join(tried, theirs, ["partner", "item"], "semi")
+    meetings = materialize(met.selectExpr("pair", "item", "stack(2, owner, partner) AS owner"))
+    backed = count_by(meetings, ["owner", "item"]).where(f"count + 1 >= {min_accounts}")
+    pushed = spread_join(meetings, backed, ["owner", "item"], "semi").select("pair", "item")
+    return materialize(
+        HotKeys.of(meetings, ["owner", "item"])
+        .join(meetings.join(pushed, ["pair", "item"], "semi"), votes)
+        .withColumn("stake", F.expr("to_json(struct(user_id, business_id))"))
     )

@@ -8,6 +8,7 @@ from datetime import date, datetime, timedelta
 import numpy as np
 import pytest
 
+from bizhours.operators import set_search
 from bizhours.operators.components import connected_components
 from bizhours.operators.overlaps import strongest_overlaps
 from bizhours.operators.reviews import cool_links
@@ -32,8 +33,9 @@ def test_components_of_a_chain_a_star_and_scraps_across_partitions(spark, saltin
 
 @pytest.mark.parametrize("min_shared, partners, popular_from", [(2, 5, 10), (3, 1, 10), (2, 2, 2)])
 def test_overlaps_keep_every_best_partner_but_not_all_pairs(
-    spark, salting, min_shared, partners, popular_from
+    spark, salting, monkeypatch, min_shared, partners, popular_from
 ):
+    monkeypatch.setattr(set_search, "VARIANTS_PER_BLOCK", 10)
     rng = random.Random(6)
     chances = [1, 0.9, 0.6, 0.3, *60 * [0.02]]
     held = {
@@ -61,6 +63,20 @@ def test_overlaps_keep_every_best_partner_but_not_all_pairs(
     assert len(found) < len(qualifying) / 8
 
 
+def test_pairs_grow_with_the_owners_when_all_items_are_popular(spark):
+    def search(size):
+        rng = random.Random(size)
+        sets = [(f"{n:05}", sorted(rng.sample(range(40), 12))) for n in range(size)]
+        table = frame(spark, sets, "id string, items array<long>")
+        pairs = rows_of(set_search.closest_sets(table, min_shared=2, places=6))
+        held = np.array([np.isin(range(40), items) for _, items in sets], np.float32)
+        best = np.argsort(-(held @ held.T), axis=1, kind="stable")[:, :6]
+        assert {(f"{a:05}", f"{b:05}") for a, row in enumerate(best) for b in row} <= set(pairs)
+        return len(pairs)
+
+    assert search(2000) < 2.1 * search(1000) < 250_000
+
+
 def test_ranks_are_within_one_percent_of_the_solved_equations(spark, sample_dir, awkward, salting):
     extremes = [(f"fan{n}", "star") for n in range(300)] + [("same", "same")]
     extremes += [("critic", f"stop{n}") for n in range(300)]
@@ -84,11 +100,12 @@ def test_ranks_are_within_one_percent_of_the_solved_equations(spark, sample_dir,
         assert score == pytest.approx(solved[index["business", business]], rel=0.01)
 
 
-def test_a_ring_is_told_from_regulars_a_couple_and_a_crowd(spark, salting):
-    def review(user, business, day, cool=1):
-        written = str(datetime(2024, 1, 1) + timedelta(days=day))
-        return {"user_id": user, "business_id": business, "review_date": written, "cool": cool}
+def review(user, business, day, cool=1):
+    written = str(datetime(2024, 1, 1) + timedelta(days=day))
+    return {"user_id": user, "business_id": business, "review_date": written, "cool": cool}
 
+
+def test_a_ring_is_told_from_regulars_a_couple_and_a_crowd(spark, salting):
     rng = random.Random(8)
     grid = list(itertools.product(range(4), range(3)))
     rows = [review(f"ring{u}", f"client{b}", 40 * b + u % 2) for u, b in grid]
@@ -99,9 +116,26 @@ def test_a_ring_is_told_from_regulars_a_couple_and_a_crowd(spark, salting):
     rows += [review(f"tourist{n}", "landmark", rng.randrange(30)) for n in range(400)]
 
     expected = [
-        ("ring0", 4, "ring0", 3, date(2024, 1, 1), date(2024, 3, 21), 1.0),
-        ("ring0", 4, "ring1", 3, date(2024, 1, 2), date(2024, 3, 22), 1.0),
-        ("ring0", 4, "ring2", 3, date(2024, 1, 1), date(2024, 3, 21), 1.0),
-        ("ring0", 4, "ring3", 3, date(2024, 1, 2), date(2024, 3, 22), 0.75),
+        ("ring0/client0", 4, "ring0", 3, date(2024, 1, 1), date(2024, 3, 21), 1.0),
+        ("ring0/client0", 4, "ring1", 3, date(2024, 1, 2), date(2024, 3, 22), 1.0),
+        ("ring0/client0", 4, "ring2", 3, date(2024, 1, 1), date(2024, 3, 21), 1.0),
+        ("ring0/client0", 4, "ring3", 3, date(2024, 1, 2), date(2024, 3, 22), 0.75),
     ]
     assert_rows(network.vote_rings(reviews(spark, rows)), expected)
+
+
+def test_rings_are_found_on_any_day_among_crowds_and_with_a_common_account(spark):
+    rows, expected = [], []
+    for start in range(14):
+        clients = [f"busy{start}-{b}" for b in range(3)]
+        ring = [f"ring{start}-{u}" for u in range(4)]
+        rows += [review(f"guest {c} {day}", c, day) for c in clients for day in range(40)]
+        for (u, user), (b, client) in itertools.product(enumerate(ring), enumerate(clients)):
+            rows.append(review(user, client, start + 4 * b + u))
+        expected += [(f"{ring[0]}/{clients[0]}", 4, user) for user in ring]
+    for team, size in enumerate((4, 4, 4, 150)):
+        ring = ["broker", *(f"team{team}-{u}" for u in range(size - 1))]
+        rows += [review(user, f"shop{team}-{b}", 20 * b) for user in ring for b in range(3)]
+        expected += [(f"broker/shop{team}-0", size, user) for user in ring]
+    found = network.vote_rings(reviews(spark, rows))
+    assert_rows(found.select("ring_id", "ring_size", "user_id"), expected)
