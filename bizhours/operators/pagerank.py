@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from bizhours.execution import cached
 from bizhours.operators.skew import HotKeys
-from bizhours.scratch import materialize
+from bizhours.scratch import materialize, release
 
 _MAX_SWEEPS = 100
 
@@ -56,11 +56,13 @@ def bipartite_pagerank(links: DataFrame, damping: float, tolerance: float) -> Da
             given = scores.selectExpr("node", "guess / degree AS share")
             improved = f"guess + {2 / (2 - decay)}D * (score - guess)"
             extrapolated = F.expr(f"tried + {weight}D * ({improved} - tried)")
+            previous = scores
             scores = materialize(
                 pass_back(by_node.join(outward, given))
-                .join(scores.select("node", "guess", "tried"), "node")
+                .join(previous.select("node", "guess", "tried"), "node")
                 .withColumns({"guess": extrapolated, "tried": F.col("guess")})
             )
+            release(previous)
             if scores.where(f"abs(score - tried) > {tolerance}D * floor").isEmpty():
                 return scores.select("node", "degree", "score")
     raise ArithmeticError(f"scores are not within {tolerance} after {_MAX_SWEEPS} sweeps")

@@ -4,8 +4,10 @@ Adaptive execution splits a skewed join only if both inputs come straight from a
 lookups here are aggregates, which rules that out, so hot keys are salted explicitly.
 """
 
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
+from math import ceil, log2
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,8 +16,7 @@ from pyspark.sql.types import IntegralType, StringType, TimestampNTZType
 ROWS_PER_PIECE_SETTING = "spark.bizhours.hotKey.rowsPerPiece"
 _DEFAULT_ROWS_PER_PIECE = 100_000
 _DRAWS_PER_PIECE = 50
-_MAX_HOT_KEYS = 256
-_MAX_PIECES = 8192
+_MAX_PIECES = 16_384
 _SALT = "hot_key_piece"
 _EXACT_TYPES = (StringType, IntegralType, TimestampNTZType)
 
@@ -29,19 +30,24 @@ class HotKeys:
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str]) -> "HotKeys":
-        """Estimate them from a sample of the key columns; a poor estimate costs only time."""
+        """Estimate them from a sample of the key columns; a poor estimate costs only time.
+
+        A piece is never smaller than one `_MAX_PIECES`-th of the rows. Fewer keys than that can
+        exceed a piece, so every one of them is found and split.
+        """
         setting = rows.sparkSession.conf.get(ROWS_PER_PIECE_SETTING, None)
         rows_per_piece = int(setting or _DEFAULT_ROWS_PER_PIECE)
         draws = min(_DRAWS_PER_PIECE, rows_per_piece)
-        hottest = (
+        drawn = dict(
             rows.sample(draws / rows_per_piece, seed=0)
-            .groupBy(F.expr(f"xxhash64({', '.join(keys)})"))
-            .agg(F.expr(f"least(ceil(count(*) / {draws}), {_MAX_PIECES}) AS pieces"))
-            .where("pieces > 1")
-            .orderBy(F.desc("pieces"))
-            .take(_MAX_HOT_KEYS)
+            .rollup(F.expr(f"xxhash64({', '.join(keys)}) AS key"))
+            .count()
+            .where(f"count > {draws}")
+            .orderBy(F.desc("count"))
+            .take(_MAX_PIECES)
         )
-        return cls(keys, dict(hottest))
+        piece = max(draws, drawn.pop(None, 0) / _MAX_PIECES)
+        return cls(keys, {key: 2 ** ceil(log2(n / piece)) for key, n in drawn.items() if n > piece})
 
     def partition(self, rows: DataFrame, partitions: int) -> DataFrame:
         """Lay `rows` out as `join` needs them. Once cached, they join again without a shuffle."""
@@ -64,9 +70,11 @@ class HotKeys:
     def _count(self) -> str:
         """The number of pieces for a row's key, as SQL."""
         key = f"xxhash64({', '.join(self.keys)})"
-        hot = ", ".join(f"{value}L" for value in self.pieces)
-        counts = ", ".join(f"{value}L, {count}" for value, count in self.pieces.items())
-        return f"IF({key} IN ({hot}), map({counts})[{key}], 1)"
+        by_count = defaultdict(list)
+        for value, count in self.pieces.items():
+            by_count[count].append(f"{value}L")
+        cases = (f"WHEN {key} IN ({', '.join(hot)}) THEN {n}" for n, hot in by_count.items())
+        return f"CASE {' '.join(cases)} ELSE 1 END"
 
     def _salted(self, rows: DataFrame) -> DataFrame:
         if not self.pieces or _SALT in rows.columns:

@@ -70,7 +70,7 @@ def reviews_as_of_listing(
     'unlisted'. Reviews are never paired with all changes of their business: the distinct review
     times are sorted in among the changes and take the last one before them.
     """
-    written = dated(reviews.select("review_id", "business_id", "review_date"))
+    written = materialize(dated(reviews.select("review_id", "business_id", "review_date")))
     changes = add_weekly_measures(updates).selectExpr(
         "business_id",
         "changed_at AS written_at",
@@ -95,7 +95,7 @@ def reviews_as_of_listing(
         .agg(F.expr("struct(max(open_seconds) AS open_seconds) AS snapshot"))
     )
     changed = spread_join(written, in_force, ["business_id", "written_at"], "left")
-    versioned = HotKeys.of(reviews, ["business_id"]).join(changed, snapshot, "left")
+    versioned = HotKeys.of(written, ["business_id"]).join(changed, snapshot, "left")
     return versioned.selectExpr(
         "review_id",
         "business_id",

@@ -8,7 +8,7 @@ from fractions import Fraction
 import pytest
 from pyspark.sql import functions as F
 
-from bizhours.operators import grouping, timeline
+from bizhours.operators import grouping, skew, timeline
 from bizhours.operators.skew import HotKeys, spread_join
 from tests.helpers import assert_rows, frame, settings
 
@@ -67,6 +67,13 @@ def test_copies_of_one_row_are_spread_over_the_tasks(spark, salting):
     assert largest <= 3200 / 3
 
 
+def test_every_hot_key_is_split_however_many_there_are(spark, salting, monkeypatch):
+    rows = spark.range(40_000).selectExpr("IF(id < 20000, id % 1000, -1) AS key")
+    assert sorted(HotKeys.of(rows, ["key"]).pieces.values()) == [*1000 * [2], 2048]
+    monkeypatch.setattr(skew, "_MAX_PIECES", 100)
+    assert list(HotKeys.of(rows, ["key"]).pieces.values()) == [64]
+
+
 def test_a_join_that_salting_would_falsify_is_refused(spark):
     with pytest.raises(ValueError, match="full"):
         HotKeys(["id"], {}).join(spark.range(1), spark.range(1), "full")

@@ -5,7 +5,7 @@ from types import SimpleNamespace
 import pytest
 
 from bizhours import folders
-from bizhours.scratch import materialize, scratch_folder, staged
+from bizhours.scratch import materialize, release, scratch_folder, staged
 from tests.helpers import assert_rows
 
 
@@ -40,3 +40,12 @@ def test_staged_rows_last_only_for_the_block(spark):
         folder = rows.inputFiles()[0].rpartition("/")[0]
         assert folders.matching(spark, folder, "*.parquet")
     assert not folders.matching(spark, folder, "*.parquet")
+
+
+def test_only_own_tables_can_be_released(spark, tmp_path):
+    rows = materialize(spark.range(2))
+    folder = rows.inputFiles()[0].rpartition("/")[0]
+    release(rows)
+    assert not folders.exists(spark, folder)
+    with pytest.raises(ValueError, match="not a scratch path"):
+        folders.remove_own(spark, str(tmp_path))
