@@ -20,6 +20,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     parser.add_argument("--open-late", required=True, help="folder for the open-late report")
     parser.add_argument("--coolest", required=True, help="folder for the coolest-business report")
     parser.add_argument("--rejects", help="folder for unusable lines (<percentiles>-rejected)")
+    parser.add_argument("--manifest", help="names the current files (<percentiles>-manifest.json)")
+    parser.add_argument("--single-file", action="store_true", help="write one file per report")
     parser.add_argument("--strict", action="store_true", help="stop at an invalid record")
     options = parser.parse_args(arguments)
 
@@ -32,7 +34,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
             options.open_late,
             options.coolest,
             rejects_path=options.rejects,
+            manifest_path=options.manifest,
             strict=options.strict,
+            single_file=options.single_file,
         )
     except InvalidInputError as error:
         print(error, file=sys.stderr)

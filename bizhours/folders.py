@@ -6,16 +6,22 @@ They go through Hadoop, so they work on every store that Spark itself can reach.
 import re
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
+from py4j.java_gateway import is_instance_of
 from pyspark.sql import SparkSession
 
 _OWN_NAME = f"bizhours-{uuid.uuid4().hex}"
+_WITH_CHECKSUMS = "org.apache.hadoop.fs.ChecksumFileSystem"
 
 
 def _resolve(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+    file_system = location.getFileSystem(spark._jsc.hadoopConfiguration())
+    if is_instance_of(spark.sparkContext._gateway, file_system, _WITH_CHECKSUMS):
+        # Without checksum files beside them, local files can be replaced in one step.
+        file_system = file_system.getRawFileSystem()
+    return file_system, location
 
 
 def own_folder(spark: SparkSession, parent: str) -> str:
@@ -54,3 +60,59 @@ def matching(spark: SparkSession, parent: str, pattern: str) -> list[str]:
     found = file_system.globStatus(glob)
     paths = (found[index].getPath().toString() for index in range(len(found)))
     return sorted("/".join(path.split("/")[-depth:]) for path in paths)
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at `path`."""
+    file_system, location = _resolve(spark, path)
+    return file_system.exists(location)
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path as other programs can use it: absolute, and with its scheme unless it is local."""
+    file_system, location = _resolve(spark, path)
+    full = file_system.makeQualified(location).toString()
+    is_default = _resolve(spark, "/")[0].getUri().getScheme() == "file"
+    return full.removeprefix("file:") if is_default else full
+
+
+def subfolder_sizes(spark: SparkSession, parent: str) -> dict[str, int]:
+    """The bytes in each folder directly below `parent`, by its name."""
+    file_system, location = _resolve(spark, parent)
+    listed = file_system.listStatus(location)
+    entries = (listed[index] for index in range(len(listed)))
+    paths = (entry.getPath() for entry in entries if entry.isDirectory())
+    return {path.getName(): file_system.getContentSummary(path).getLength() for path in paths}
+
+
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """The content of a small UTF-8 file, or nothing if there is none."""
+    file_system, location = _resolve(spark, path)
+    if not file_system.exists(location):
+        return None
+    with closing(file_system.open(location)) as stream:
+        return stream.readAllBytes().decode()
+
+
+def put_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file under another name and rename it, so that readers never see a part."""
+    parent, _, name = qualified(spark, path).rpartition("/")
+    file_system, draft = _resolve(spark, f"{parent}/.{name}.{uuid.uuid4().hex}")
+    with closing(file_system.create(draft)) as stream:
+        stream.write(text.encode())
+    target = _resolve(spark, path)[1]
+    if file_system.getUri().getScheme() != "file" and file_system.exists(target):
+        hadoop = spark._jvm.org.apache.hadoop.fs
+        options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+        options[0] = hadoop.Options.Rename.OVERWRITE
+        context = hadoop.FileContext.getFileContext(file_system.getUri(), file_system.getConf())
+        context.rename(draft, target, options)
+    elif not file_system.rename(draft, target):
+        raise OSError(f"could not write {path}")
+
+
+def move_own(spark: SparkSession, path: str, target: str) -> None:
+    """Give a folder that this application has just written its lasting name."""
+    file_system, location = _resolve(spark, path)
+    if not file_system.rename(location, _resolve(spark, target)[1]):
+        raise OSError(f"could not move {path} to {target}")

@@ -54,17 +54,23 @@ def json_type(value: str) -> Column:
         END""")
 
 
+def keys_without_text(value: str) -> Column:
+    """The keys of an object whose values are not JSON strings."""
+    entries = f"try_cast({value} AS map<string, binary>)"
+    return F.expr(f"map_keys(map_filter({entries}, (key, text) -> text IS NULL))")
+
+
 def typed(value: str, data_type: DataType) -> Column:
     """A variant as `data_type`, or null if its JSON type is another or it is out of range.
 
     Integers must be written without fraction or exponent. A map of strings keeps every key,
-    with null for the values that are not strings.
+    and the JSON text of the values that are neither strings nor null.
     """
     # Only JSON strings cast to binary, whereas every JSON value casts to string.
     if data_type == StringType():
         return F.expr(f"string(try_cast({value} AS binary))")
     if data_type == MapType(StringType(), StringType()):
-        return F.expr(f"CAST(try_cast({value} AS map<string, binary>) AS map<string, string>)")
+        return F.expr(f"try_cast({value} AS map<string, string>)")
 
     if isinstance(data_type, IntegralType):
         fits = "= 'BIGINT'"

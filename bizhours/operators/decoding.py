@@ -49,13 +49,15 @@ def _malformed() -> Column:
     return F.when(F.expr("fields IS NULL"), MALFORMED_JSON)
 
 
-def decode_lines(lines: DataFrame, schema: StructType) -> DataFrame:
+def decode_lines(lines: DataFrame, schema: StructType, *derived: Column) -> DataFrame:
     """Add the declared fields, and a `reason` for lines that are not exactly one JSON object.
 
     A field that is absent or of another JSON type is null and costs the row nothing else.
+    `derived` are further columns over the `fields` of `parse_lines`.
     """
     parsed = parse_lines(lines, schema.names)
-    return parsed.select(*lines.columns, _malformed().alias("reason"), *_typed_fields(schema))
+    fields = [*_typed_fields(schema), *derived]
+    return parsed.select(*lines.columns, _malformed().alias("reason"), *fields)
 
 
 def decode_json_lines(lines: DataFrame, schema: StructType) -> DataFrame:

@@ -5,12 +5,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from bizhours import schemas
+from bizhours.functions.json_values import keys_without_text
 from bizhours.operators import decoding
 from bizhours.sources.dumps import read_dump
-from bizhours.sources.tables import replace_table
+from bizhours.sources.tables import replace_table, split_by_reason
 
 log = logging.getLogger(__name__)
 
@@ -35,26 +35,32 @@ def load_businesses(
 ) -> DataFrame:
     """Replace the typed table at `path` with the business dump, and return its rows.
 
-    Undecodable lines go to `rejects_path`; with `strict`, one raises `InvalidInputError`.
+    The dump is read and parsed once. Map values that are not strings keep their JSON text, and
+    `hours_without_text` lists their keys in `hours`. Undecodable lines go to `rejects_path`; with
+    `strict`, one raises `InvalidInputError` and the earlier table stays.
     """
-    records = _decodable(read_dump(spark, dump), schemas.BUSINESSES, rejects_path, strict)
-    return replace_table(records, path)
+    misfits = keys_without_text("fields.hours").alias("hours_without_text")
+    decoded = decoding.decode_lines(read_dump(spark, dump), schemas.BUSINESSES, misfits)
+    return _load(decoded, path, rejects_path, strict)
 
 
 def load_reviews(
     spark: SparkSession, dump: str, path: str, rejects_path: str, *, strict: bool = False
 ) -> DataFrame:
     """As `load_businesses`, for the review dump. Its `date` becomes `review_date`, as text."""
-    records = _decodable(read_dump(spark, dump), schemas.DUMPED_REVIEWS, rejects_path, strict)
-    return replace_table(records.withColumnRenamed("date", "review_date"), path)
-
-
-def _decodable(lines: DataFrame, schema: StructType, rejects_path: str, strict: bool) -> DataFrame:
-    # Two passes over the dump, the first without decoding any field. Caching the records in
-    # between would need as much executor disk as the whole dump.
-    rejects = decoding.rejected(decoding.decode_lines(lines, StructType()))
-    quarantine(rejects, rejects_path, [decoding.MALFORMED_JSON] if strict else [])
-    return decoding.decode_json_lines(lines, schema).select(schema.names)
+    decoded = decoding.decode_lines(read_dump(spark, dump), schemas.DUMPED_REVIEWS)
+    return _load(decoded.withColumnRenamed("date", "review_date"), path, rejects_path, strict)
+
+
+def _load(decoded: DataFrame, path: str, rejects_path: str, strict: bool) -> DataFrame:
+    trace = ["file_name", "line", "reason"]
+    stop_at = [decoding.MALFORMED_JSON] if strict else []
+    return split_by_reason(
+        decoded.withColumns({name: F.expr(f"IF(reason IS NULL, NULL, {name})") for name in trace}),
+        [name for name in decoded.columns if name not in trace],
+        path,
+        lambda rejects: quarantine(rejects.select(trace), rejects_path, stop_at),
+    )
 
 
 def quarantine_unusable_lines(

@@ -1,26 +1,24 @@
 """The nightly run: JSON-lines dumps in, CSV reports out.
 
 Each dump is read and parsed once. Unusable lines go to a quarantine table first, so a strict
-run stops before it touches last night's reports. Each output replaces the earlier one whole and
-at once (see `sources.revisions`), so it is safe to run again after a stop at any point.
+run stops before it touches last night's reports. The reports replace the earlier ones together
+and at once (see `sources.releases`), so it is safe to run again after a stop at any point.
 """
 
-import logging
 from contextlib import ExitStack
+from datetime import datetime, timezone
 from functools import reduce
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bizhours.execution import cached, run_side_by_side
+from bizhours.execution import cached
 from bizhours.operators import decoding
 from bizhours.operators.grouping import count_by
 from bizhours.plans import reports
 from bizhours.plans.ingest import quarantine
-from bizhours.sources.csv_reports import write_report
 from bizhours.sources.dumps import read_dump
-
-log = logging.getLogger(__name__)
+from bizhours.sources.releases import Manifest
 
 
 def run_nightly(
@@ -32,18 +30,23 @@ def run_nightly(
     coolest_path: str | None = None,
     *,
     rejects_path: str | None = None,
+    manifest_path: str | None = None,
     strict: bool = False,
+    single_file: bool = False,
 ) -> None:
     """Publish each report that is given a path. Only the coolest business needs the reviews.
 
     Rejected lines go to `rejects_path`, by default the first report's path plus `-rejected`.
+    The manifest that names the current files is by default that path plus `-manifest.json`.
     With `strict`, a record with a missing or mistyped field raises `InvalidInputError`.
+    `single_file` writes each report as one file, through one task.
     """
     first_path = percentiles_path or open_late_path or coolest_path
     if not first_path:
         raise ValueError("give the path of at least one report")
     if coolest_path and not review_dump:
         raise ValueError("the coolest-business report needs the review dump")
+    stem = first_path.rstrip("/")
 
     businesses = reports.measure(decoding.screen_business_lines(read_dump(spark, business_dump)))
     if not percentiles_path and not open_late_path:
@@ -61,21 +64,23 @@ def run_nightly(
         }
         quarantine(
             _rejects(records),
-            rejects_path or f"{first_path.rstrip('/')}-rejected",
+            rejects_path or f"{stem}-rejected",
             stop_at=decoding.INVALID_RECORD if strict else (),
         )
 
         listings = decoding.accepted(records["businesses"])
-        outputs = []
+        outputs = {}
         if percentiles_path:
-            outputs.append((reports.hours_percentiles(listings), percentiles_path))
+            outputs["percentiles"] = (reports.hours_percentiles(listings), percentiles_path)
         if open_late_path:
-            outputs.append((reports.open_late(listings), open_late_path))
+            outputs["open_late"] = (reports.open_late(listings), open_late_path)
         if coolest_path:
             cool_reviews = decoding.accepted(records["reviews"])
             counts = count_by(cool_reviews, ["business_id"], "cool_reviews")
-            outputs.append((reports.coolest_business(listings, counts), coolest_path))
-        run_side_by_side(spark, lambda output: _publish(*output), outputs)
+            outputs["coolest"] = (reports.coolest_business(listings, counts), coolest_path)
+        release = datetime.now(timezone.utc).isoformat(timespec="seconds")
+        manifest = Manifest(spark, manifest_path or f"{stem}-manifest.json")
+        manifest.publish(release, outputs, single_file)
 
 
 def _rejects(records: dict[str, DataFrame]) -> DataFrame:
@@ -84,9 +89,3 @@ def _rejects(records: dict[str, DataFrame]) -> DataFrame:
         for source, rows in records.items()
     )
     return reduce(DataFrame.union, by_source)
-
-
-def _publish(report: DataFrame, path: str) -> None:
-    written = Observation()
-    folder = write_report(report.observe(written, F.expr("count(*) AS rows")), path)
-    log.info("published %s rows in %s", written.get["rows"], folder)

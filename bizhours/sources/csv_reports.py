@@ -10,6 +10,7 @@ from pyspark.sql.types import BooleanType, StructType
 from bizhours.sources import revisions
 
 SEPARATOR = ";"
+ROWS_PER_FILE = 5_000_000
 
 # By default Spark trims values, escapes with backslashes and guesses the line ending.
 _DIALECT = {
@@ -24,24 +25,42 @@ _DIALECT = {
 }
 
 
-def write_report(report: DataFrame, output: str, rows_per_file: int = 5_000_000) -> str:
-    """Publish the report in place of an earlier one, and return the folder that has its files.
+def write_files(report: DataFrame, folder: str, rows_per_file: int = ROWS_PER_FILE) -> None:
+    """Add the report's files to a folder, with no bound on their rows if `rows_per_file` is 0.
 
     Every file starts with a header. Values holding a separator, a quote or a line break are
-    quoted. Such a file cannot be split between readers, hence the bound on its rows.
+    quoted. Such a file cannot be split between readers, hence the bound.
+    """
+    writer = report.write.options(**_DIALECT, emptyValue="", maxRecordsPerFile=rows_per_file)
+    writer.csv(folder, mode="append")
+
+
+def write_report(
+    report: DataFrame, output: str, rows_per_file: int = ROWS_PER_FILE, single_file: bool = False
+) -> str:
+    """Publish the report in place of an earlier one, and return the folder that has its files.
+
+    `single_file` passes all rows through one task, so it suits small reports only.
     """
     path = revisions.upcoming(report.sparkSession, output)
-    report.write.options(**_DIALECT, emptyValue="", maxRecordsPerFile=rows_per_file).csv(path)
+    if single_file:
+        report, rows_per_file = report.repartition(1), 0
+    write_files(report, path, rows_per_file)
     return path
 
 
-def _read_files(spark: SparkSession, paths: list[str], schema: StructType | str) -> DataFrame:
+def _scan(spark: SparkSession, paths: list[str], schema: StructType | str) -> DataFrame:
     return spark.read.options(**_DIALECT, multiLine=True, mode="FAILFAST").csv(paths, schema)
 
 
+def read_files(spark: SparkSession, paths: list[str], schema: StructType | str) -> DataFrame:
+    """The rows of report files. CSV has no null text, so a null string comes back as ''."""
+    return _scan(spark, paths, schema).fillna("")
+
+
 def read_report(spark: SparkSession, output: str, schema: StructType | str) -> DataFrame:
-    """The report last published. CSV has no null text, so a null string comes back as ''."""
-    return _read_files(spark, [revisions.current(spark, output)], schema).fillna("")
+    """The rows of the report last published."""
+    return read_files(spark, [revisions.current(spark, output)], schema)
 
 
 def render_delimited(
@@ -83,4 +102,4 @@ class ReportVersions:
         paths = revisions.all_current(self.spark, self.folder)
         wanted = [paths[version] for version in (paths if versions is None else versions)]
         version = "element_at(split(_metadata.file_path, '/'), -3) AS version"
-        return _read_files(self.spark, wanted, self.schema).selectExpr(version, "*").fillna("")
+        return _scan(self.spark, wanted, self.schema).selectExpr(version, "*").fillna("")

@@ -4,14 +4,19 @@ An output is a folder of numbered revisions, each of them one Spark write. The n
 has finished, as its `_SUCCESS` file shows, is the output. So readers switch from the old rows to
 the new ones at once, and a run that stops halfway changes nothing that they can see.
 
+A revision that is part of a release (see `releases`) is withheld until its manifest names it.
+
 Nothing is deleted here. `superseded` lists what a retention policy may remove.
 """
 
+import json
+
 from pyspark.sql import SparkSession
 
 from bizhours import folders
 
 _REVISION = "revision-" + "[0-9]" * 6
+_AWAITS = "_AWAITS"
 
 
 def upcoming(spark: SparkSession, output: str) -> str:
@@ -20,16 +25,32 @@ def upcoming(spark: SparkSession, output: str) -> str:
     return f"{output}/revision-{max(taken, default=0) + 1:06d}"
 
 
+def withheld(spark: SparkSession, output: str, manifest: str) -> str:
+    """As `upcoming`, for a revision that counts only once the `manifest` names it."""
+    path = upcoming(spark, output)
+    folders.put_text(spark, f"{path}/{_AWAITS}", manifest)
+    return path
+
+
+def confirm(spark: SparkSession, path: str) -> None:
+    """Let a withheld revision count for good, whatever its manifest goes on to name."""
+    folders.put_text(spark, f"{path}/{_AWAITS}", "")
+
+
 def current(spark: SparkSession, output: str) -> str:
-    """The path of the newest finished revision."""
-    markers = folders.matching(spark, output, f"{_REVISION}/_SUCCESS")
-    if not markers:
-        raise FileNotFoundError(f"nothing has been published in {output}")
-    return f"{output}/{markers[-1].removesuffix('/_SUCCESS')}"
+    """The path of the newest finished revision that is not withheld."""
+    for marker in reversed(folders.matching(spark, output, f"{_REVISION}/_SUCCESS")):
+        path = f"{output}/{marker.removesuffix('/_SUCCESS')}"
+        manifest = folders.read_text(spark, f"{path}/{_AWAITS}")
+        if not manifest:
+            return path
+        if json.dumps(folders.qualified(spark, path)) in (folders.read_text(spark, manifest) or ""):
+            return path
+    raise FileNotFoundError(f"nothing has been published in {output}")
 
 
 def all_current(spark: SparkSession, parent: str) -> dict[str, str]:
-    """The same for every output in `parent` that has one, by the output's name."""
+    """The newest finished revision of every output in `parent`, by the output's name."""
     markers = folders.matching(spark, parent, f"*/{_REVISION}/_SUCCESS")
     oldest_first = (marker.split("/") for marker in markers)
     return {name: f"{parent}/{name}/{revision}" for name, revision, _ in oldest_first}

@@ -1,11 +1,13 @@
 """Parquet tables: the five inputs of a data folder, and the ones that jobs publish."""
 
+import json
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from bizhours import schemas
+from bizhours import folders, schemas
 from bizhours.sources import revisions
 
 
@@ -52,6 +54,32 @@ def replace_table(rows: DataFrame, output: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def split_by_reason(
+    rows: DataFrame, columns: Sequence[str], output: str, set_aside: Callable[[DataFrame], object]
+) -> DataFrame:
+    """As `replace_table` for the `columns` of the rows without a `reason`, computing `rows` once.
+
+    The other rows go to `set_aside` first. If that raises, the earlier table stays.
+    """
+    spark, schema = rows.sparkSession, rows.select(*columns).schema
+    with folders.temporary_path(spark, output) as draft:
+        rows.selectExpr("*", "int(reason IS NULL) AS kept").write.partitionBy("kept").parquet(draft)
+        outcomes = folders.matching(spark, draft, "kept=*")
+        others = [f"{draft}/kept=0"] if "kept=0" in outcomes else []
+        set_aside(spark.read.schema(rows.schema).parquet(*others))
+
+        path = revisions.upcoming(spark, output)
+        if "kept=1" in outcomes:
+            folders.move_own(spark, f"{draft}/kept=1", path)
+        # The files also have the columns that only the other rows use. The schema omits them.
+        folders.put_text(spark, f"{path}/_SCHEMA", schema.json())
+        folders.put_text(spark, f"{path}/_SUCCESS", "")
+    return spark.read.schema(schema).parquet(path)
+
+
 def read_table(spark: SparkSession, output: str) -> DataFrame:
-    """The table that `replace_table` last published."""
-    return spark.read.parquet(revisions.current(spark, output))
+    """The table last published."""
+    path = revisions.current(spark, output)
+    if declared := folders.read_text(spark, f"{path}/_SCHEMA"):
+        return spark.read.schema(StructType.fromJson(json.loads(declared))).parquet(path)
+    return spark.read.parquet(path)

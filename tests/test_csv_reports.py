@@ -34,6 +34,11 @@ def test_every_file_has_a_header_and_quotes_only_where_needed(spark, tmp_path):
     assert contents == {f"name;count\n{row}\n" for row in rows}
 
 
+def test_a_report_can_be_one_file(spark, tmp_path):
+    folder = write_report(spark.range(9, numPartitions=3), str(tmp_path), 2, single_file=True)
+    assert [len(file.read_text().splitlines()) for file in Path(folder).glob("*.csv")] == [10]
+
+
 def test_an_empty_report_keeps_its_header(spark, tmp_path):
     folder = write_report(frame(spark, [], SCHEMA), str(tmp_path))
     assert [file.read_text() for file in Path(folder).glob("*.csv")] == ["name;count\n"]

@@ -1,13 +1,15 @@
 """Decoding and screening dump lines. The corrupted lines are made up for these tests."""
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from bizhours.errors import InvalidInputError
-from bizhours.operators import decoding
+from bizhours.operators import decoding, listings
 from bizhours.plans import ingest, profiling, quality
+from bizhours.sources.dumps import read_dump
 from bizhours.sources.tables import read_table
-from tests.helpers import HOME, assert_rows, businesses, lines, reviews, rows_of
+from tests.helpers import HOME, as_line, assert_rows, businesses, lines, reviews, rows_of
 
 NOT_ONE_OBJECT = [
     *("", " ", "foo", "null", "5", '"text"', '[{"n": 1}]', '{"n": 1', "{'n': 1}", "{n: 1}"),
@@ -52,7 +54,7 @@ def test_nested_objects_become_maps_that_keep_every_key(spark):
     record = {"hours": {"Monday": "9:0-17:0", "Sunday": False}, "attributes": {"P": "{'a': True}"}}
     schema = "hours map<string, string>, attributes map<string, string>"
     assert decoded(spark, [record, {"hours": "varies"}], schema) == [
-        ({"Monday": "9:0-17:0", "Sunday": None}, {"P": "{'a': True}"}),
+        ({"Monday": "9:0-17:0", "Sunday": "false"}, {"P": "{'a': True}"}),
         (None, None),
     ]
 
@@ -116,6 +118,32 @@ def test_loading_again_replaces_the_table_and_strict_loading_leaves_it(spark, tm
     assert_rows(read_table(spark, table).select("review_id", "review_date"), [("new", "today")])
 
 
+def test_a_dump_is_read_once_and_keeps_values_that_are_not_strings(spark, tmp_path, monkeypatch):
+    records = [
+        {**BUSINESS, "hours": {"Sunday": False}, "attributes": {"WiFi": True, "Price": 2}},
+        {**BUSINESS, "business_id": "shut", "hours": {"Sunday": None}},
+        "damaged",
+    ]
+    (tmp_path / "dump").write_text("\n".join(map(as_line, records)))
+    seen = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda line: seen.add(1) or line).asNondeterministic()("line")
+    monkeypatch.setattr(ingest, "read_dump", lambda *a: read_dump(*a).withColumn("line", counted))
+
+    table = ingest.load_businesses(spark, *(str(tmp_path / n) for n in ("dump", "table", "bad")))
+    assert table.where("business_id = 'a'").first().attributes == {"WiFi": "true", "Price": "2"}
+    assert seen.value == len(records)
+    assert read_table(spark, str(tmp_path / "table")).columns == table.columns
+    for listed in (table, decoding.accepted(decoding.screen_business_lines(lines(spark, records)))):
+        assert_rows(listings.closed_on_day(listed).select("business_id"), [("shut",)])
+
+
+def test_an_empty_dump_gives_empty_tables(spark, tmp_path):
+    dump, table, rejects = (str(tmp_path / name) for name in ("dump", "table", "bad"))
+    (tmp_path / "dump").touch()
+    ingest.load_reviews(spark, dump, table, rejects, strict=True)
+    assert read_table(spark, table).count() == read_table(spark, rejects).count() == 0
+
+
 def test_strict_quarantine_stops_only_at_invalid_records(spark, tmp_path):
     everyday = lines(spark, ["foo", {"business_id": "a"}])
     no_reviews = lines(spark, [])

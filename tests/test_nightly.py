@@ -1,6 +1,7 @@
 """The nightly run from files to files. Businesses and damaged lines are made up for the tests."""
 
 import gzip
+import json
 from pathlib import Path
 
 import pytest
@@ -8,7 +9,7 @@ import pytest
 from bizhours.__main__ import main
 from bizhours.functions.hours import DAYS
 from bizhours.plans import reports
-from bizhours.sources import revisions
+from bizhours.sources import csv_reports, revisions
 from bizhours.sources.tables import read_table
 from tests.helpers import HOME, as_line, assert_rows, businesses, frame
 
@@ -90,6 +91,30 @@ def test_a_strict_run_shows_the_record_and_keeps_the_last_reports(run, published
     assert published() == EXPECTED
 
 
+def test_the_three_reports_become_current_together(run, published, tmp_path, monkeypatch):
+    def by_manifest():
+        entries = json.loads((tmp_path / "percentiles-manifest.json").read_text())["reports"]
+        files = {name.replace("_", "-"): Path(*entry["files"]) for name, entry in entries.items()}
+        texts = {name: file.read_text().splitlines() for name, file in files.items()}
+        return {name: [text[0], *sorted(text[1:])] for name, text in texts.items()}
+
+    def stop_at_the_last(report, folder, rows_per_file, write=csv_reports.write_files):
+        if "coolest" in folder:
+            raise InterruptedError
+        write(report, folder, rows_per_file)
+
+    with monkeypatch.context() as stopped_after_the_manifest:
+        stopped_after_the_manifest.setattr(revisions, "confirm", lambda spark, path: None)
+        run([DINER, SHOP], REVIEWS, "--single-file")
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(csv_reports, "write_files", stop_at_the_last)
+        run([SHOP], [])
+    assert published() == by_manifest() == EXPECTED
+
+    run([SHOP], [], "--single-file")
+    assert published() == by_manifest() != EXPECTED
+
+
 def test_ties_zeros_orphans_and_repeated_ids_in_the_coolest_report(spark):
     listed = businesses(
         spark,
