@@ -7,13 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from bizhours.operators.listings import add_weekly_measures
 from bizhours.plans import history, percentiles
 from bizhours.plans.incremental import CoolestBusinessRefresh
+from bizhours.plans.releases import NightlyReleases
 from bizhours.plans.upserts import ListingsTable, ReviewsTable
 from bizhours.schemas import LOCATION
 from bizhours.scratch import scratch_folder
-from bizhours.sources.replay import in_batches
+from bizhours.sources.replay import in_batches, in_step
 from bizhours.sources.tables import Tables, replace_table
 
 RUN_DATES = (date(2024, 10, 1), date(2024, 11, 1), date(2024, 12, 1), date(2025, 1, 1))
+RELEASE_DATES = (date(2024, 11, 10), date(2024, 11, 14), date(2025, 1, 1))
 
 
 def upsert_businesses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,8 +44,8 @@ def incremental_coolest_business(spark: SparkSession, data_dir: str) -> DataFram
     tables = Tables(spark, data_dir)
     job = CoolestBusinessRefresh(spark, scratch_folder(spark, "coolest"))
     job.initialize(tables.businesses)
-    feeds = (in_batches(feed, "delivered_at") for feed in (tables.reviews, tables.business_updates))
-    for batch, (reviews, updates) in enumerate(zip(*feeds)):
+    nights = in_step([tables.reviews, tables.business_updates], "delivered_at")
+    for batch, (reviews, updates) in enumerate(nights):
         job.refresh(batch, reviews, updates)
     return job.report()
 
@@ -63,6 +65,15 @@ def versioned_open_late_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return versions.read()
 
 
+def nightly_release(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each of the `RELEASE_DATES`, whether it was published and what readers then got."""
+    tables = Tables(spark, data_dir)
+    releases = NightlyReleases(spark, scratch_folder(spark, "releases"))
+    for run_date in RELEASE_DATES:
+        releases.run(run_date, tables.businesses, tables.business_updates, tables.reviews)
+    return releases.log()
+
+
 def percentiles_report_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The locations whose weekly-hours percentiles have changed since the snapshot."""
     tables = Tables(spark, data_dir)

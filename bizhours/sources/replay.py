@@ -1,6 +1,7 @@
 """Replaying an archived feed in batches, to backfill an incremental or streaming job."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,15 +14,29 @@ BATCHES = 3
 
 def in_batches(rows: DataFrame, order: str, batches: int = BATCHES) -> list[DataFrame]:
     """Cut all rows into consecutive ranges of a non-null column, of about equal size."""
+    return [batch for (batch,) in in_step([rows], order, batches)]
+
+
+def in_step(
+    feeds: Sequence[DataFrame], order: str, batches: int = BATCHES
+) -> list[list[DataFrame]]:
+    """Cut several feeds at the same borders, so that a batch is one stretch of time in them all.
+
+    The borders divide the rows from the point on at which every feed has begun.
+    """
+    times = reduce(DataFrame.union, (feed.select(order) for feed in feeds))
+    if len(feeds) > 1:
+        beginnings = (feed.agg(F.min(order)).scalar() for feed in feeds)
+        times = times.where(F.col(order) >= F.greatest(*beginnings))
     fractions = ", ".join(f"{batch / batches}D" for batch in range(batches))
     quantiles = f"CAST(percentile_approx({order}, array({fractions}), 100) AS array<string>)"
-    (starts,) = rows.selectExpr(quantiles).first()
+    (starts,) = times.selectExpr(quantiles).first()
     if starts is None:
-        return [rows] * batches
-    data_type = rows.schema[order].dataType
+        return [list(feeds)] * batches
+    data_type = times.schema[order].dataType
     reached = [F.col(order) >= F.lit(start).cast(data_type) for start in starts[1:]]
     ranges = zip([F.lit(True), *reached], [*reached, F.lit(False)])
-    return [rows.where(own & ~following) for own, following in ranges]
+    return [[feed.where(own & ~following) for feed in feeds] for own, following in ranges]
 
 
 def replay(
@@ -35,7 +50,7 @@ def replay(
     spark = feeds[0].sparkSession
     landings = [scratch_folder(spark, "feed") for _ in feeds]
     job = None
-    for arrivals in zip(*(in_batches(rows, order, batches) for rows in feeds)):
+    for arrivals in in_step(feeds, order, batches):
         for rows, landing in zip(arrivals, landings):
             rows.write.parquet(landing, mode="append")
         # A stream can be defined only once its folder exists.

@@ -1,63 +1,176 @@
 """Parquet tables that incremental and streaming jobs extend one numbered batch at a time.
 
-Each batch is an output of its own (see `revisions`), so it counts only once it is complete.
-Writing a complete batch again does nothing, and a job resumes after a stop by simply repeating
-its last batch. A table has one writer at a time.
+A table is cut into *parts*, by time or by a hash of its key, and a batch adds one *segment* to
+each part that it touches. Reads open only the parts that they need. When a part has many
+segments, its newer ones are merged; an old, large one is rewritten only once the rest has grown
+to half its size.
+
+A batch counts once its commit names the segments of every part. Writing a committed batch again
+does nothing, so a job resumes after a stop by repeating its last batch. Segments that the newest
+commit does not name are left to a retention policy. A table has one writer at a time.
 """
 
 import math
-from collections.abc import Sequence
+import uuid
+from abc import ABC, abstractmethod
+from collections.abc import Collection, Iterable, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from bizhours import folders
+from bizhours.functions.clock import DAY_SECONDS, period_number
 from bizhours.operators.grouping import first_per_group
+from bizhours.operators.skew import spread_join
 from bizhours.scratch import staged
-from bizhours.sources import revisions
+from bizhours.sources.commits import Commits
 
+BUCKETS_SETTING = "spark.bizhours.table.buckets"
+MAX_BROADCAST_KEY_BYTES = 64 << 20
+_DEFAULT_BUCKETS = 8
+_KEY_OVERHEAD_BYTES = 48
+_FIRST_STATE = -1
 
-class AppendTable:
-    """A table whose batches add rows."""
 
-    def __init__(self, spark: SparkSession, folder: str, schema: StructType | str):
+class Segment(NamedTuple):
+    """A folder of files within the table's, and their bytes."""
+
+    path: str
+    size: int
+
+
+Parts = dict[int, list[Segment]]
+
+
+class StoredTable(ABC):
+    """What both kinds of table share. They differ in a row's part and in how segments combine."""
+
+    def __init__(
+        self, spark: SparkSession, folder: str, schema: StructType | str, max_segments: int = 16
+    ):
         self.spark = spark
         self.folder = folder
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self.max_segments = max_segments
+        self._commits = Commits(spark, f"{folder}/commits")
 
-    def batches(self) -> dict[int, str]:
-        """The path of every complete batch, by number."""
-        outputs = revisions.all_current(self.spark, self.folder)
-        return {int(name.removeprefix("batch-")): path for name, path in outputs.items()}
+    def has(self, batch: int) -> bool:
+        """Whether the batch has been stored."""
+        commit = self._commits.last(before=batch + 1)
+        return commit is not None and commit["batch"] == batch
 
     def write(self, batch: int, rows: DataFrame) -> None:
         """Store a batch, unless it is there already. Batch numbers must rise."""
-        written = self.batches()
-        if batch in written:
+        if self.has(batch):
             return
-        if batch < max(written, default=0):
+        newest = self._commits.last()
+        if newest and batch < newest["batch"]:
             raise ValueError(f"batch {batch} is out of order in {self.folder}")
-        numbered = rows.selectExpr(*self.schema.names, f"{batch}L AS batch")
-        numbered.write.parquet(revisions.upcoming(self.spark, f"{self.folder}/batch-{batch}"))
 
-    def read(self, batches: Sequence[int] | None = None) -> DataFrame:
-        """The rows of the given batches, or of all, each with the number of its `batch`."""
-        written = self.batches()
-        paths = [written[batch] for batch in (written if batches is None else batches)]
+        parts = self._parts()
+        added = self._write_segments(rows.selectExpr(*self.schema.names, f"{batch}L AS batch"))
+        for part, segment in added.items():
+            parts.setdefault(part, []).append(segment)
+        crowded = {p: _due_for_merge(parts[p]) for p in added if len(parts[p]) > self.max_segments}
+        if crowded:
+            for part, merged in self._write_segments(self._combined(crowded)).items():
+                parts[part][-len(crowded[part]) :] = [merged]
+        self._commits.append(
+            {"batch": batch, "added": list(added.values()), "parts": parts, **self._layout()}
+        )
+
+    def changes(self, batch: int) -> DataFrame:
+        """The rows that one batch wrote, with its number; none if it has not been stored."""
+        added = self._commits.last(before=batch + 1)["added"] if self.has(batch) else []
+        return self._scan(map(Segment._make, added))
+
+    @abstractmethod
+    def _part_of_row(self) -> Column:
+        """The number of the part that a row belongs to."""
+
+    def _layout(self) -> dict:
+        """What a later run must know to assign rows to the same parts."""
+        return {}
+
+    def _combined(self, parts: Parts) -> DataFrame:
+        return self._scan(segment for segments in parts.values() for segment in segments)
+
+    def _parts(self, wanted: Collection[int] | None = None, before: float = math.inf) -> Parts:
+        commit = self._commits.last(before) or {"parts": {}}
+        return {
+            int(part): list(map(Segment._make, segments))
+            for part, segments in commit["parts"].items()
+            if wanted is None or int(part) in wanted
+        }
+
+    def _scan(self, segments: Iterable[Segment]) -> DataFrame:
+        paths = [f"{self.folder}/{segment.path}" for segment in segments]
         schema = StructType([*self.schema, StructField("batch", LongType())])
         if not paths:
             # The filter lets Spark drop the empty table, and the joins with it, from the plan.
             return self.spark.createDataFrame([], schema).where("false")
         return self.spark.read.schema(schema).parquet(*paths)
 
+    def _write_segments(self, rows: DataFrame) -> dict[int, Segment]:
+        name = f"data/{uuid.uuid4().hex}"
+        placed = rows.withColumn("part", self._part_of_row()).hint("rebalance", "part")
+        placed.write.partitionBy("part").parquet(f"{self.folder}/{name}")
+        return {
+            int(part.removeprefix("part=")): Segment(f"{name}/{part}", size)
+            for part, size in folders.subfolder_sizes(self.spark, f"{self.folder}/{name}").items()
+        }
+
+
+def _due_for_merge(segments: list[Segment]) -> list[Segment]:
+    """The newest segments, from the first that is at most twice as large as all after it."""
+    for first, segment in enumerate(segments):
+        if segment.size <= 2 * sum(later.size for later in segments[first + 1 :]):
+            return segments[first:]
+    return segments[-2:]
+
+
+class AppendTable(StoredTable):
+    """A table whose batches add rows. Its parts are periods of the column `time`, if it has one."""
+
+    PERIOD_SECONDS = 60 * DAY_SECONDS
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: StructType | str,
+        time: str | None = None,
+        max_segments: int = 16,
+    ):
+        super().__init__(spark, folder, schema, max_segments)
+        self.time = time
+
+    def read(self, during: DataFrame | None = None) -> DataFrame:
+        """All rows, or those of the periods touched by the spans (`start`, `end`) in `during`.
+
+        Each has the number of its `batch`.
+        """
+        wanted = None
+        if during is not None:
+            ends = (period_number(end, self.PERIOD_SECONDS) for end in ("start", "end"))
+            periods = during.select(F.explode(F.sequence(*ends))).distinct()
+            wanted = {period for (period,) in periods.collect()}
+        return self._combined(self._parts(wanted))
+
+    def _part_of_row(self) -> Column:
+        if self.time is None:
+            return F.lit(0)
+        return F.coalesce(period_number(self.time, self.PERIOD_SECONDS), F.lit(0))
 
-class KeyedTable:
+
+class KeyedTable(StoredTable):
     """A table whose batches replace rows by key; a batch holds at most one row per key.
 
-    A batch stores only the rows it changes, so a merge writes in proportion to the batch and
-    not to the table. Reads lay the changes over the last snapshot, where snapshot N is the whole
-    table before batch N. One is taken after every `snapshot_every` batches, which bounds the
-    work of a read. Keys must not be null.
+    Rows are looked up by the `lookup` columns, by default the whole key, and the parts are hash
+    buckets of those. Their number is taken from `BUCKETS_SETTING` when the table is made. Keys
+    must not be null.
     """
 
     def __init__(
@@ -66,56 +179,57 @@ class KeyedTable:
         folder: str,
         schema: StructType | str,
         keys: Sequence[str],
-        snapshot_every: int = 16,
+        lookup: Sequence[str] | None = None,
+        max_segments: int = 16,
     ):
+        super().__init__(spark, folder, schema, max_segments)
         self.keys = list(keys)
-        self.snapshot_every = snapshot_every
-        self._changes = AppendTable(spark, f"{folder}/changes", schema)
-        self._snapshots = AppendTable(spark, f"{folder}/snapshots", self._changes.schema)
-        self._columns = self._changes.schema.names
+        self.lookup = list(lookup or keys)
+        made = self._commits.last() or {"buckets": spark.conf.get(BUCKETS_SETTING, None)}
+        self.buckets = int(made["buckets"] or _DEFAULT_BUCKETS)
 
     def initialize(self, rows: DataFrame) -> None:
         """Store the table's first state, unless it has one. These rows may repeat a key."""
-        if not self._snapshots.batches():
-            self._snapshots.write(0, rows)
-
-    def has(self, batch: int) -> bool:
-        """Whether the batch has been applied."""
-        return batch in self._changes.batches()
-
-    def write(self, batch: int, rows: DataFrame) -> None:
-        """Replace the stored rows of each key in `rows`, unless the batch has been applied."""
-        self._changes.write(batch, rows)
-        _, batches = self._layers()
-        if len(batches) >= self.snapshot_every:
-            self._snapshots.write(max(batches) + 1, self.read())
+        if self._commits.last() is None:
+            self.write(_FIRST_STATE, rows)
 
     def add(self, batch: int, increments: DataFrame) -> None:
         """Add to the stored totals, in a table whose other columns are all totals."""
-        sums = (F.expr(f"sum({c}) AS {c}") for c in self._columns if c not in self.keys)
+        sums = (F.expr(f"sum({c}) AS {c}") for c in self.schema.names if c not in self.keys)
         with staged(increments) as added:
             touched = self.read(only=added).unionByName(added)
             self.write(batch, touched.groupBy(self.keys).agg(*sums))
 
     def read(self, only: DataFrame | None = None, before: float = math.inf) -> DataFrame:
-        """The rows now or `before` a batch: all of them, or those whose key occurs in `only`."""
-        snapshot, batches = self._layers(before)
-        changes = self._changes.read(batches)
-        rows = changes
-        if len(batches) > 1:
-            rows = first_per_group(changes, self.keys, [F.desc("batch")])
-        if snapshot is not None:
-            unchanged = self._snapshots.read([snapshot]).join(changes, self.keys, "anti")
-            rows = rows.unionByName(unchanged)
-        if only is not None:
-            rows = rows.join(only.select(self.keys).distinct(), self.keys, "semi")
-        return rows.select(self._columns)
-
-    def changes(self, batch: int) -> DataFrame:
-        """The rows that one batch wrote."""
-        return self._changes.read([batch]).drop("batch")
-
-    def _layers(self, before: float = math.inf) -> tuple[int | None, list[int]]:
-        """The newest snapshot, if any, and the batches that came after it."""
-        snapshot = max((n for n in self._snapshots.batches() if n <= before), default=None)
-        return snapshot, [n for n in self._changes.batches() if (snapshot or 0) <= n < before]
+        """The rows now or `before` a batch: all of them, or those that `only` looks up.
+
+        A lookup opens only its keys' buckets. Unless the keys are too many to broadcast, it also
+        filters every segment where it is read, so that no other stored row is shuffled.
+        """
+        if only is None:
+            return self._combined(self._parts(before=before)).drop("batch")
+        keys = only.select(self.lookup).distinct()
+        key_bytes = F.octet_length(F.concat_ws("", *self.lookup)) + _KEY_OVERHEAD_BYTES
+        sizes = dict(keys.groupBy(self._part_of_row()).agg(F.sum(key_bytes)).collect())
+
+        def select(rows: DataFrame) -> DataFrame:
+            if sum(sizes.values()) <= MAX_BROADCAST_KEY_BYTES:
+                return rows.join(F.broadcast(keys), self.lookup, "semi")
+            return spread_join(rows, keys, self.lookup, "semi")
+
+        return self._combined(self._parts(sizes, before), select).drop("batch")
+
+    def _part_of_row(self) -> Column:
+        return F.pmod(F.xxhash64(*self.lookup), F.lit(self.buckets))
+
+    def _layout(self) -> dict:
+        return {"buckets": self.buckets}
+
+    def _combined(self, parts: Parts, select=lambda rows: rows) -> DataFrame:
+        """Each part's newer segments laid over its oldest, which is never sorted."""
+        oldest = select(self._scan(segments[0] for segments in parts.values()))
+        newer = select(self._scan(later for segments in parts.values() for later in segments[1:]))
+        rows = oldest.join(newer, self.keys, "anti")
+        if any(len(segments) > 2 for segments in parts.values()):
+            newer = first_per_group(newer, self.keys, [F.desc("batch")])
+        return rows.unionByName(newer).select(*self.schema.names, "batch")

@@ -18,7 +18,8 @@ class ReviewsAfterClosure:
 
     Either feed may be late without bound, so a stream-to-stream join could never drop state.
     The reviews' ids and times are kept in a table instead, and each batch recounts only its new
-    closures and the stored ones whose period it may have added a review to.
+    closures and the stored ones whose period it may have added a review to. For that it opens
+    only the reviews written around those periods.
     """
 
     def __init__(self, spark: SparkSession, folder: str, period: timedelta = WATCH_PERIOD):
@@ -28,13 +29,15 @@ class ReviewsAfterClosure:
             spark,
             f"{folder}/reviews",
             "business_id string, review_id string, written_at timestamp_ntz",
+            time="written_at",
         )
         self._closures = KeyedTable(
             spark,
             f"{folder}/closures",
             "update_id bigint, business_id string, changed_at timestamp_ntz, "
             "reviews_after bigint, first_review_at timestamp_ntz",
-            ["update_id"],
+            keys=["business_id", "update_id"],
+            lookup=["business_id"],
         )
 
     def writer(self, updates: DataFrame, reviews: DataFrame) -> DataStreamWriter:
@@ -50,12 +53,12 @@ class ReviewsAfterClosure:
     def _store(self, batch: int, arrivals: DataFrame) -> None:
         self._reviews.write(batch, arrivals.where("update_id IS NULL"))
         reviewed = (
-            self._reviews.read([batch])
+            self._reviews.changes(batch)
             .groupBy("business_id")
             .agg(F.expr("min(written_at) AS first"), F.expr("max(written_at) AS last"))
         )
         reopened = (
-            self._closures.read()
+            self._closures.read(only=reviewed)
             .join(reviewed, "business_id")
             .where(F.col("changed_at").between(F.col("first") - F.lit(self.period), F.col("last")))
         )
@@ -63,5 +66,7 @@ class ReviewsAfterClosure:
         new = arrivals.where("update_id IS NOT NULL")
         with staged(reopened.select(columns).union(new.select(columns))) as affected:
             if not affected.isEmpty():
-                recounted = reviews_after(affected, self._reviews.read(), self.period)
-                self._closures.write(batch, recounted)
+                start = F.col("changed_at")
+                watched = affected.withColumns({"start": start, "end": start + F.lit(self.period)})
+                written = self._reviews.read(during=watched)
+                self._closures.write(batch, reviews_after(affected, written, self.period))

@@ -59,14 +59,17 @@ class ReviewIngest:
 class DropRepeats:
     """Passes on each delivery of a review once: resent copies go, later revisions stay.
 
-    Copies share their `delivered_at`, so a batch is checked only against the stored rows that are
-    no older than its oldest: for a feed in order, the last instant of the batch before. Unlike a
-    watermark, this loses no straggler, and copies are merged before the shuffle.
+    Copies share their `delivered_at`, so a batch opens only the periods that it has rows for, and
+    is checked only against the stored rows that are no older than its oldest: for a feed in order,
+    the last instant of the batch before. Unlike a watermark, this loses no straggler, and copies
+    are merged before the shuffle.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.folder = folder
-        self._deliveries = AppendTable(spark, f"{folder}/deliveries", schemas.REVIEWS)
+        self._deliveries = AppendTable(
+            spark, f"{folder}/deliveries", schemas.REVIEWS, time="delivered_at"
+        )
 
     def writer(self, reviews: DataFrame) -> DataStreamWriter:
         """Appends the surviving rows, with all their fields, to a table."""
@@ -80,7 +83,8 @@ class DropRepeats:
         key = ["review_id", "delivered_at"]
         overlap = F.col("delivered_at") >= earliest(reviews, "delivered_at")
         distinct = first_per_group(reviews, key, ["review_id"])
-        unseen = distinct.join(self._deliveries.read().where(overlap), key, "anti")
+        instants = reviews.selectExpr("delivered_at AS start", "delivered_at AS end")
+        unseen = distinct.join(self._deliveries.read(during=instants).where(overlap), key, "anti")
         self._deliveries.write(batch, unseen)
 
 
@@ -115,9 +119,9 @@ class DeliveryOutages:
         return self._alerts.read().drop("batch")
 
     def _store(self, batch: int, deliveries: DataFrame) -> None:
-        previous = [batch - 1] if batch else []
-        so_far = self._activity.read(previous).selectExpr("max(last) AS first", "max(last) AS last")
+        previous = self._activity.changes(batch - 1)
+        so_far = previous.selectExpr("max(last) AS first", "max(last) AS last")
         stretches = monitoring.active_stretches(deliveries, self.allowed_silence)
         self._activity.write(batch, so_far.union(stretches))
-        alerts = monitoring.outages(self._activity.read([batch]), self.allowed_silence)
+        alerts = monitoring.outages(self._activity.changes(batch), self.allowed_silence)
         self._alerts.write(batch, alerts)

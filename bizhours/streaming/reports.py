@@ -78,7 +78,7 @@ class CoolestBusiness:
         return self._leaders.read()
 
     def _store(self, batch: int, counts: DataFrame) -> None:
-        with staged(self._candidates.read().join(counts, "business_id")) as challengers:
+        with staged(self._candidates.read(only=counts).join(counts, "business_id")) as challengers:
             field = self._leaders.read(only=challengers).unionByName(challengers)
             self._leaders.write(batch, reports.location_leaders(field))
 
@@ -113,7 +113,8 @@ class DailyCoolReviews:
         return self._totals.read()
 
     def _store(self, batch: int, reviews: DataFrame) -> None:
-        self._totals.add(batch, city_review_counts(self._homes.read(), reviews, "review_day"))
+        homes = self._homes.read(only=reviews)
+        self._totals.add(batch, city_review_counts(homes, reviews, "review_day"))
 
 
 class OpenLateCounts:

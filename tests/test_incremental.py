@@ -4,20 +4,22 @@ from contextlib import suppress
 from datetime import date, datetime, timedelta
 
 import pytest
-from pyspark.errors import StreamingQueryException
+from pyspark.errors import PySparkException, StreamingQueryException
 from pyspark.sql import functions as F
 
+from bizhours import folders
 from bizhours.plans.history import OpenLateVersions
 from bizhours.plans.incremental import CoolestBusinessRefresh
 from bizhours.plans.upserts import ListingsTable, ReviewsTable
 from bizhours.queries.changes import RUN_DATES
 from bizhours.schemas import BUSINESS_UPDATES, REVIEWS
-from bizhours.sources import revisions
+from bizhours.sources import revisions, stored
+from bizhours.sources.commits import Commits
 from bizhours.sources.dumps import watch_dump
-from bizhours.sources.replay import in_batches
-from bizhours.sources.stored import AppendTable, KeyedTable
+from bizhours.sources.replay import in_batches, in_step
+from bizhours.sources.stored import AppendTable, KeyedTable, StoredTable
 from bizhours.streaming import closures, deliveries, reports
-from tests.helpers import assert_matches_sql, assert_rows, businesses, frame, reviews
+from tests.helpers import assert_matches_sql, assert_rows, businesses, frame, reviews, settings
 
 PAIRS = "key string, value bigint"
 NOON = datetime(2024, 3, 9, 12)
@@ -30,15 +32,15 @@ class Stopped(Exception):
 @pytest.fixture
 def stop_after_every_write(monkeypatch):
     """Once called, a job dies each time that it has stored something new."""
-    write = AppendTable.write
+    write = StoredTable.write
 
     def write_and_stop(table, batch, rows):
-        is_new = batch not in table.batches()
+        is_new = not table.has(batch)
         write(table, batch, rows)
         if is_new:
             raise Stopped
 
-    return lambda: monkeypatch.setattr(AppendTable, "write", write_and_stop)
+    return lambda: monkeypatch.setattr(StoredTable, "write", write_and_stop)
 
 
 def until_done(step, *arguments):
@@ -78,8 +80,9 @@ def test_batches_hold_every_row_once_and_in_order(awkward):
     assert all(earlier[1] < later[0] for earlier, later in zip(batches, batches[1:]))
 
 
-def test_a_keyed_table_reads_the_same_before_and_after_its_snapshots(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), PAIRS, ["key"], snapshot_every=3)
+def test_a_keyed_table_reads_the_same_before_and_after_its_merges(spark, tmp_path, monkeypatch):
+    with settings(spark, {stored.BUCKETS_SETTING: "1"}):
+        table = KeyedTable(spark, str(tmp_path), PAIRS, ["key"], max_segments=3)
     assert_rows(table.read(), [])
     expected = [("a", 0), ("a", 0), ("z", 0), ("z", 0)]
     table.initialize(frame(spark, expected, PAIRS))
@@ -88,7 +91,8 @@ def test_a_keyed_table_reads_the_same_before_and_after_its_snapshots(spark, tmp_
         table.write(batch, frame(spark, [(key, batch)], PAIRS))
         expected = [row for row in expected if row[0] != key] + [(key, batch)]
         assert_rows(table.read(), expected)
-    assert (tmp_path / "snapshots" / "batch-5").exists()
+    assert len(table.read().inputFiles()) <= 3
+    table = KeyedTable(spark, str(tmp_path), PAIRS, ["key"])
     assert_rows(table.read(before=4), [("a", 1), ("b", 2), ("z", 0), ("z", 0)])
 
     for batch in (2, 6):
@@ -98,12 +102,58 @@ def test_a_keyed_table_reads_the_same_before_and_after_its_snapshots(spark, tmp_
     table.add(7, frame(spark, [("c", 10), ("d", 1), ("d", 1)], PAIRS))
     wanted = frame(spark, [("c",), ("c",), ("d",), ("ignored",)], "key string")
     assert_rows(table.read(only=wanted), [("c", 16), ("d", 2)])
+    monkeypatch.setattr(stored, "MAX_BROADCAST_KEY_BYTES", 0)
+    assert_rows(table.read(only=wanted), [("c", 16), ("d", 2)])
+
+
+def test_small_batches_neither_shuffle_nor_rewrite_the_table(spark, tmp_path, capsys):
+    table = KeyedTable(spark, str(tmp_path), PAIRS, ["key"], max_segments=2)
+    table.initialize(spark.range(50_000).selectExpr("string(id) AS key", "id AS value"))
+    first_files = set(table.read().inputFiles())
+    for batch in range(3):
+        table.write(batch, frame(spark, [("7", -batch)], PAIRS))
+    assert len(set(table.read().inputFiles()) - first_files) == 1 < len(first_files)
+
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        found = table.read(only=frame(spark, [("7",)], "key string"))
+        found.explain()
+    assert_rows(found, [("7", -2)])
+    assert len(first_files & set(found.inputFiles())) == 1
+    steps = [line for line in capsys.readouterr().out.splitlines() if "- Filter" not in line]
+    readers = [above for above, step in zip(steps, steps[1:]) if "FileScan" in step]
+    assert len(readers) == 3 and all("BroadcastHashJoin" in reader for reader in readers)
+
+
+def test_a_read_opens_only_the_periods_asked_for(spark, tmp_path):
+    table = AppendTable(spark, str(tmp_path), "at timestamp_ntz", time="at")
+    times = [(NOON + timedelta(days=400 * n),) for n in range(4)]
+    table.write(0, frame(spark, [*times, (None,)], table.schema))
+    instant = frame(spark, [2 * times[1]], "start timestamp_ntz, end timestamp_ntz")
+    found = table.read(during=instant)
+    assert_rows(found, [times[1]])
+    assert (len(found.inputFiles()), table.read().count()) == (1, 5)
+
+
+def test_finding_the_newest_batch_costs_the_same_at_any_age(monkeypatch):
+    files, probes = {}, []
+    monkeypatch.setattr(folders, "exists", lambda spark, path: probes.append(path) or path in files)
+    monkeypatch.setattr(folders, "read_text", lambda spark, path: files[path])
+    monkeypatch.setattr(folders, "put_text", lambda spark, path, text: files.update({path: text}))
+    commits = Commits(None, "commits")
+    for batch in range(0, 3000, 2):
+        probes.clear()
+        commits.append({"batch": batch})
+        assert commits.last() == {"batch": batch} and len(probes) <= 4
+        probes.clear()
+        assert Commits(None, "commits").last() == {"batch": batch} and len(probes) <= 22
+    assert (commits.last(before=0), commits.last(before=1001)) == (None, {"batch": 1000})
 
 
 def test_a_half_written_batch_is_invisible_and_a_skipped_one_is_refused(spark, tmp_path):
     table = AppendTable(spark, str(tmp_path), PAIRS)
-    table.write(1, frame(spark, [("half", 1)], PAIRS))
-    (tmp_path / "batch-1" / "revision-000001" / "_SUCCESS").unlink()
+    failing = "IF(id < 8, 'half', raise_error('stopped')) AS key"
+    with pytest.raises(PySparkException, match="stopped"):
+        table.write(1, spark.range(9).selectExpr(failing, "id AS value"))
     assert_rows(table.read(), [])
     table.write(1, frame(spark, [("whole", 1)], PAIRS))
     assert_rows(table.read(), [("whole", 1, 1)])
@@ -149,6 +199,24 @@ def test_the_refresh_resumes_within_a_batch(spark, awkward, tmp_path, stop_after
     assert_matches_sql(job.report(), "incremental_coolest_business", awkward.folder)
 
 
+def test_each_refreshed_report_describes_one_moment_of_both_feeds(spark, tmp_path):
+    def at(day):
+        return dict.fromkeys(["changed_at", "delivered_at"], NOON + timedelta(days=day))
+
+    votes = [{"business_id": "b", "cool": 1, **at(day)} for day in (*range(-9, 0), 1, 2, 3, 4)]
+    changes = [
+        {"update_id": day, "business_id": name, "is_deleted": True, **at(day)}
+        for day, name in ((0, "unknown"), (5, "b"))
+    ]
+    job = CoolestBusinessRefresh(spark, str(tmp_path))
+    job.initialize(businesses(spark, [{"business_id": name, "hours": {}} for name in "ab"]))
+    feeds = [reviews(spark, votes), frame(spark, changes, BUSINESS_UPDATES)]
+    nights = in_step(feeds, "delivered_at")
+    for batch, leader in enumerate([("b", 9), ("b", 11), ("a", 0)]):
+        job.refresh(batch, *nights[batch])
+        assert_rows(job.report().select("business_id", "cool_reviews"), [leader])
+
+
 def test_a_backfill_writes_only_the_missing_dates(spark, awkward, tmp_path):
     versions = OpenLateVersions(spark, str(tmp_path))
     known_then = awkward.business_updates.where("delivered_at < TIMESTAMP_NTZ '2024-11-01'")
