@@ -55,7 +55,7 @@ def _renamed(rows: DataFrame, merge: DataFrame, columns: tuple[str, ...]) -> Dat
 
 
 def _merge_targets(links: DataFrame, seed: int) -> DataFrame:
-    # Nested, so that they are sent to the executors by value, which then need not have this package.
+    # Nested, so that they are sent by value and the executors need not have this package.
     def roots_of(batches):
         table = pa.Table.from_batches(batches)
         ends = pa.chunked_array(table["a"].chunks + table["b"].chunks)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from bizhours import schemas
 from bizhours.execution import run_side_by_side
 from bizhours.operators import decoding, listings
-from bizhours.plans import ingest, quality, reports
+from bizhours.plans import ingest, quality, recovery, reports
 from bizhours.plans.nightly import run_nightly
 from bizhours.schemas import LOCATION
 from bizhours.scratch import scratch_folder
@@ -74,10 +74,10 @@ def scan_businesses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The business dump loaded into a typed table, with its two maps summarised."""
     dump, out = _as_files(Tables(spark, data_dir).business_lines), scratch_folder(spark, "load")
     return ingest.load_businesses(spark, dump, f"{out}/table", f"{out}/rejected").selectExpr(
-        "* EXCEPT (attributes, hours)",
+        "* EXCEPT (attributes, hours, hours_without_text)",
         "array_size(map_keys(attributes)) AS attribute_keys",
         "array_size(map_keys(hours)) AS hours_keys",
-        "hours['Sunday'] AS sunday",
+        "IF(array_contains(hours_without_text, 'Sunday'), NULL, hours['Sunday']) AS sunday",
     )
 
 
@@ -99,6 +99,13 @@ def rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.quarantine_unusable_lines(tables.business_lines, tables.review_lines, out)
 
 
+def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records recovered from the quarantined lines of both dumps."""
+    tables, out = Tables(spark, data_dir), scratch_folder(spark, "replay")
+    ingest.quarantine_unusable_lines(tables.business_lines, tables.review_lines, f"{out}/held")
+    return recovery.replay_quarantine(spark, f"{out}/held", f"{out}/recovered").drop("line")
+
+
 def input_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """What became of the lines of each dump file."""
     tables = Tables(spark, data_dir)

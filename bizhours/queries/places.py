@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bizhours.plans import city_names, places, repairs
+from bizhours.plans import city_names, cleaning, places, repairs
+from bizhours.scratch import scratch_folder
 from bizhours.sources.tables import Tables
 
 
@@ -34,3 +35,10 @@ def late_night_districts(spark: SparkSession, data_dir: str) -> DataFrame:
 def canonical_city_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every city as typed, with the one name that it stands for."""
     return city_names.canonical_city_names(Tables(spark, data_dir).businesses)
+
+
+def cleaned_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each real business of the cleaned tables, with its corrected place and its review counts."""
+    tables, out = Tables(spark, data_dir), scratch_folder(spark, "cleaned")
+    cleaning.clean_inputs(tables.businesses, tables.reviews, out)
+    return cleaning.cleaned_summary(spark, out)
