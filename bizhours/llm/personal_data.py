@@ -64,9 +64,13 @@ def find_personal_data(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     Every row is returned, also with a null or repeated id, and counts in the estimates. Null and
     empty texts have no spans.
     """
-    public = "transform(spans, s -> struct(s.kind, s.start, s.end, s.replacement))"
-    typed = "array<struct<kind: string, start: long, end: long, replacement: string>>"
-    return _with_spans(docs, policy).withColumn("spans", F.expr(public).cast(typed))
+    found = _find_spans(docs, policy)
+    # Until the join is done, the key stands in the one column that is free to be replaced.
+    keyed = docs.withColumn("spans", _key())
+    public = F.transform(found["spans"], lambda span: span.dropFields("reached"))
+    spans = F.coalesce(public, F.array()).alias("spans")
+    joined = keyed.alias("docs").join(found, F.col("docs.spans") == found["key"], "left")
+    return joined.select(F.expr("docs.* EXCEPT (spans)"), spans)
 
 
 def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
@@ -85,15 +89,28 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
         array_join(transform(spans, s -> concat(
             {between("s.reached", "s.start")}, IF(s.end > s.reached, s.replacement, ''))), ''),
         {between(last, "length(wide) DIV 4")}))[0]"""
-    text = F.expr(f"IF(size(spans) = 0, text, {rewritten})")
-    wrapped = _with_spans(docs.select("doc_id", "text", F.struct("*").alias("row")), policy)
-    return wrapped.select(F.col("row").withField("text", text).alias("row")).select("row.*")
+    text = F.expr(f"IF(spans IS NULL, text, {rewritten})")
+    found = _find_spans(docs, policy)
+    keyed = docs.select(_key(), F.struct("*").alias("row"))
+    touched = _among(keyed, found, "semi").join(found, "key", "left").select("*", "row.text")
+    rows = touched.select(F.col("row").withField("text", text).alias("row"))
+    return _among(keyed, found, "anti").select("row.*").union(rows.select("row.*"))
 
 
-def _with_spans(docs: DataFrame, policy: Policy) -> DataFrame:
-    """Each span also says how far the ones before it have `reached`."""
-    digest = F.xxhash64("text")
-    texts = docs.select(F.struct("doc_id", digest.alias("digest")).alias("key"), whole_text())
+def _key() -> Column:
+    """What tells a row from all that are not copies of it, even without a unique id."""
+    return F.struct("doc_id", F.xxhash64("text").alias("digest")).alias("key")
+
+
+def _among(rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
+    """Filter by a hash of `key`, so that the texts left out need not be shuffled."""
+    rows, others = (table.withColumn("tag", F.xxhash64("key")) for table in (rows, others))
+    return filter_by_id(rows, others, how, "tag").drop("tag")
+
+
+def _find_spans(docs: DataFrame, policy: Policy) -> DataFrame:
+    """The `spans` of each `key` that has any. Each says how far those before it have `reached`."""
+    texts = docs.select(_key(), whole_text())
     mentions = store(_mentions(texts, policy))
     columns = ("key", "kind", "start", "end", "replacement")
     entities = mentions.withColumn("replacement", F.expr("concat('[', upper(kind), ']')"))
@@ -101,19 +118,16 @@ def _with_spans(docs: DataFrame, policy: Policy) -> DataFrame:
 
     earlier = Window.partitionBy("key").orderBy("start", "rank")
     reached = F.max("end").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
-    found = store(
+    span = "struct(kind, start, end, replacement, reached) AS span"
+    return store(
         entities.select(*columns)
         .union(terms.select(*columns))
         .withColumn("rank", F.array_position(F.lit(list(KINDS)), F.col("kind")))
         .withColumn("reached", F.coalesce(reached, F.lit(0)))
         .where("kind != 'term' OR end > reached")
         .groupBy("key")
-        .agg(F.expr("collect_list(struct(start, rank, end, kind, replacement, reached)) AS list"))
-        .selectExpr("struct(key, sort_array(list) AS list) AS spans")
+        .agg(F.expr(f"sort_array(collect_list(struct(start, rank, {span}))).span AS spans"))
     )
-    same = F.expr("doc_id <=> spans.key.doc_id") & (digest == F.col("spans.key.digest"))
-    joined = docs.drop("spans").join(found, same, "left")
-    return joined.withColumn("spans", F.coalesce("spans.list", F.array()))
 
 
 def _matches(texts: DataFrame, patterns: Mapping[str, Column], context_chars: int) -> DataFrame:
@@ -207,7 +221,7 @@ def _term_spans(texts: DataFrame, mentions: DataFrame, policy: Policy) -> DataFr
             F.expr("map_from_entries(collect_set(struct(term, replacement))) AS replacements"),
         )
     )
-    affected = filter_by_id(texts, wanted, "semi", "key").join(wanted, "key")
+    affected = _among(texts, wanted, "semi").join(wanted, "key")
     replacements = wanted.selectExpr("key", "explode(replacements) AS (term, replacement)")
     return (
         _matches(affected, {"term": F.col("pattern")}, 0)

@@ -45,7 +45,10 @@ def test_identifiers_equal_plain_regular_expressions(spark):
     pieces = [*"0 . - + @ ( a é 🙂 _ 25 256 0000000000007 a@b.c 1.2.3.4".split(), " ", "\n"]
     pieces += ["4111 1111-1111 1111", "+1 (555) 010-0199", "000000000000"]
     texts = ["".join(chance.choices(pieces, k=30)) for _ in range(600)] + ODD_TEXTS
-    for number, row in by_id(find_personal_data(documents(spark, texts))).items():
+    docs = documents(spark, texts).withColumns({"spans": F.lit(1), "key": F.lit(2)})
+    found = find_personal_data(docs)
+    assert found.columns == ["doc_id", "text", "key", "spans"]
+    for number, row in by_id(found).items():
         assert [span[:3] for span in row.spans if span.kind != "term"] == identifiers(texts[number])
 
 
