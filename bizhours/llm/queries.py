@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from bizhours.llm import bpe, decontamination, licenses, near_duplicates, personal_data, repeats
 from bizhours.llm.language_model import PpmModel, unigram_scores
 from bizhours.llm.neighbours import GraphIndex
-from bizhours.llm.toxicity import ClassifierChain
+from bizhours.llm.toxicity import REJECT_FROM, ClassifierChain
 
 RANK_FILE_NAME = "byte_bpe_multi_50k.tiktoken"
 LABEL_CHAIN = ("quality", "toxic")
@@ -120,7 +120,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document is toxic, with the probability of every link of the chain."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     scored = toxicity_chain(spark, data_dir).predict(docs)
-    return scored.selectExpr("doc_id", "p_toxic >= 0.5 AS toxic", "p_toxic", "p_quality")
+    return scored.selectExpr("doc_id", f"p_toxic >= {REJECT_FROM} AS toxic", "p_toxic", "p_quality")
 
 
 def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,9 @@ from bizhours.llm.arrays import bounds_of
 from bizhours.llm.frames import add_columns, slices, store, whole_text
 from bizhours.llm.linear import FEATURES, LogisticModel, Sparse, text_features
 
+# The probability from which to reject, if a toxic text kept is as bad as three clean ones lost.
+REJECT_FROM = 0.25
+
 
 @dataclass(frozen=True)
 class ClassifierChain:
@@ -39,7 +42,7 @@ class ClassifierChain:
         and `sample_bytes`. Half of both bounds is reserved for texts of the last category, and
         weights restore the true proportions. Copies of a text are positive if any of them is. A
         null label leaves a text out of that category only, and a category without any positive
-        text gets a probability below one half everywhere.
+        text rejects nothing.
         """
         sample = _sample(docs, labels, categories, sample_rows, sample_bytes)
         return cls(tuple(categories), _fit_chain(sample, len(categories), folds))
@@ -66,7 +69,7 @@ class ClassifierChain:
         added = ", ".join(f"`p_{category}` double" for category in self.categories)
         return add_columns(docs, [whole_text()], added, prepare)
 
-    def drop(self, docs: DataFrame, category: str, threshold: float = 0.5) -> DataFrame:
+    def drop(self, docs: DataFrame, category: str, threshold: float = REJECT_FROM) -> DataFrame:
         """The rows of `docs`, unchanged, whose probability of `category` is below `threshold`."""
         scored = self.predict(docs.select("text", F.struct("*").alias("row")))
         return scored.where(F.col(f"`p_{category}`") < threshold).select("row.*")

@@ -85,5 +85,5 @@ def test_held_out_accuracy_on_the_sample(spark, large_sample_dir):
     held_out = queries.held_out("doc_id")
     model = ClassifierChain.train(docs, labels.where(~held_out), queries.LABEL_CHAIN)
     rows = model.predict(docs.join(labels.where(held_out), "doc_id")).drop("text").toPandas()
-    flagged, is_toxic = rows.p_toxic >= 0.5, rows.toxic == 1
+    flagged, is_toxic = rows.p_toxic >= toxicity.REJECT_FROM, rows.toxic == 1
     assert is_toxic[flagged].mean() >= 0.95 and flagged[is_toxic].mean() >= 0.85
