@@ -14,7 +14,6 @@ import math
 import re
 from collections.abc import Iterator
 from functools import partial
-from itertools import pairwise
 
 import ahocorasick
 import numpy as np
@@ -22,12 +21,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bizhours.llm.arrays import GOLDEN, covered, mix, run_starts
+from bizhours.llm.arrays import GOLDEN, bounds_of, covered, mix, run_starts
 from bizhours.llm.frames import SLICE_BYTES, add_columns, filter_by_id, slices, store, whole_text
 from bizhours.llm.words import SPACED, SPANS, Words, as_phrase, window_hashes
 from bizhours.operators.skew import spread_join
 
-_WINDOW = np.dtype([("fingerprint", "<u8"), ("doc_id", "<i8"), ("start", "<i4")])
+# A window is its fingerprint, its document and its start.
+_WINDOW_TYPES = (np.dtype("<u8"), np.dtype("<i8"), np.dtype("<i4"))
+_WINDOW_BYTES = bounds_of([kind.itemsize for kind in _WINDOW_TYPES])
+_SIEVE_BITS = 22
 _WINDOWS_PER_BLOCK = 64
 _RESULT = f"kept_text string, n_words long, n_removed long, removed_spans {SPANS}"
 
@@ -92,54 +94,70 @@ def _fingerprints(window: int, buckets: int, batches) -> Iterator[pa.RecordBatch
         first, hashes = words.window_starts(window), words.hashes()
         if not len(first):
             continue
-        windows = np.empty(len(first), _WINDOW)
-        windows["fingerprint"] = window_hashes(hashes, window)[first]
-        windows["doc_id"] = doc_ids[words.owners[first]]
-        windows["start"] = first - words.bounds[words.owners[first]]
+        owners = words.owners[first]
+        starts = first - words.bounds[owners]
+        windows = (window_hashes(hashes, window)[first], doc_ids[owners], starts)
         # An independent hash picks the bucket, so collisions do not grow with the corpus.
         routes = window_hashes(hashes, window, GOLDEN + 2)[first]
 
         # However common a window is, its bucket gets only a slice's earliest occurrence. The
         # others meet a copy of that one in a bucket salted by the slice.
-        later, earliest = _recurrences(windows)
+        later, earliest = _recurrences(*windows)
         copied = np.unique(earliest)
         salt = mix(doc_ids[:1])
         routes[later] = routes[earliest] ^ salt
-        routes = np.append(routes, routes[copied] ^ salt) % buckets
-        yield _packed(np.append(windows, windows[copied]), routes.astype(np.int64))
+        routes = (np.append(routes, routes[copied] ^ salt) >> 32) * buckets >> 32
+        yield _packed([np.append(field, field[copied]) for field in windows], routes.view(np.int64))
 
 
-def _packed(windows: np.ndarray, buckets: np.ndarray) -> pa.RecordBatch:
+def _packed(windows: list[np.ndarray], buckets: np.ndarray) -> pa.RecordBatch:
     """One row per bucket. Like bytes of its windows lie side by side, where they compress well."""
     order = np.argsort(buckets.astype(np.min_scalar_type(buckets.max())), kind="stable")
-    planes = windows.view(np.uint8).reshape(-1, _WINDOW.itemsize)[order].T
+    planes = np.empty((_WINDOW_BYTES[-1], len(order)), np.uint8)
+    for field, kind, own in zip(windows, _WINDOW_TYPES, np.split(planes, _WINDOW_BYTES[1:])):
+        own[:] = field.astype(kind, copy=False)[order].view(np.uint8).reshape(len(order), -1).T
     starts = run_starts(buckets[order])
-    parts = [planes[:, start:end].tobytes() for start, end in pairwise([*starts, len(order)])]
+    parts = [part.copy().tobytes() for part in np.split(planes, starts[1:], axis=1)]
     return pa.record_batch({"bucket": buckets[order[starts]], "windows": parts})
 
 
-def _recurrences(windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _unpacked(parts: list[bytes]) -> list[np.ndarray]:
+    planes = np.hstack([np.frombuffer(p, np.uint8).reshape(_WINDOW_BYTES[-1], -1) for p in parts])
+    fields = zip(np.split(planes, _WINDOW_BYTES[1:]), _WINDOW_TYPES)
+    return [own.T.copy().view(kind).ravel() for own, kind in fields]
+
+
+def _recurrences(
+    fingerprints: np.ndarray, doc_ids: np.ndarray, starts: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
     """The windows that are not the earliest with their fingerprint, and the ones that are."""
-    order = np.argsort(windows["fingerprint"])
-    sizes = np.diff(run_starts(windows["fingerprint"][order]), append=len(order))
-    order = order[np.repeat(sizes > 1, sizes)]
-    order = order[np.lexsort([windows[name][order] for name in reversed(_WINDOW.names)])]
-    earliest = np.repeat(order[run_starts(windows["fingerprint"][order])], sizes[sizes > 1])
+    # Sorting values is much faster than sorting positions, so most windows are sieved out first.
+    values, sieve = np.sort(fingerprints), np.zeros(1 << _SIEVE_BITS, bool)
+    sieve[values[1:][values[1:] == values[:-1]] >> 64 - _SIEVE_BITS] = True
+    order = np.flatnonzero(sieve[fingerprints >> 64 - _SIEVE_BITS])
+    order = order[np.argsort(fingerprints[order])]
+    groups = run_starts(fingerprints[order])
+
+    def least_in_group(keys: np.ndarray) -> np.ndarray:
+        return np.repeat(np.minimum.reduceat(keys, groups), np.diff(groups, append=len(keys)))
+
+    places = starts[order].astype(np.int64) << 32 | order
+    places[doc_ids[order] > least_in_group(doc_ids[order])] = np.iinfo(np.int64).max
+    earliest = least_in_group(places) & 0xFFFFFFFF
     return order[order != earliest], earliest[order != earliest]
 
 
 def _repeats_in_bucket(bucket: pa.Table) -> pa.Table:
-    parts = (np.frombuffer(part, np.uint8) for part in bucket["windows"].to_pylist())
-    planes = np.hstack([part.reshape(_WINDOW.itemsize, -1) for part in parts])
-    windows = np.ascontiguousarray(planes.T).view(_WINDOW).ravel()
-    later, earliest = (windows[chosen] for chosen in _recurrences(windows))
+    fingerprints, doc_ids, starts = _unpacked(bucket["windows"].to_pylist())
+    later, earliest = _recurrences(fingerprints, doc_ids, starts)
     repeats = {
-        "doc_id": later["doc_id"],
-        "origin": earliest["doc_id"],
-        "start": earliest["start"],
-        "shift": later["start"] - earliest["start"],
+        "doc_id": doc_ids[later],
+        "origin": doc_ids[earliest],
+        "start": starts[earliest],
+        "shift": starts[later] - starts[earliest],
     }
-    return pa.table({name: values[later != earliest] for name, values in repeats.items()})
+    is_elsewhere = (repeats["doc_id"] != repeats["origin"]) | (repeats["shift"] != 0)
+    return pa.table(repeats).filter(is_elsewhere)
 
 
 def _cut_passages(window: int, batches) -> Iterator[pa.RecordBatch]:
