@@ -51,16 +51,18 @@ class PpmModel:
         `document` holds the `doc_id`, which may be null. A null text is scored as empty, and
         rows equal in id and text give one row.
         """
+        siblings = "OVER (PARTITION BY token >> 8)"
+        seen = _coded("n", f"sum(n) {siblings}", f"count(*) {siblings}")
+        known = store(self.counts.selectExpr("token", "n", f"{seen} AS score"))
         paths = partial(_paths, self.order)
-        costs = store(self._log_probabilities(count_tokens(docs, paths, "long")))
-        return sum_over_tokens(docs, paths, costs, {"score": 0.0}).selectExpr(
+        return sum_over_tokens(docs, paths, known, self._log_probabilities).selectExpr(
             "document", "score", "-score / log10(2) / n_tokens AS bits_per_byte"
         )
 
     def _log_probabilities(self, wanted: DataFrame) -> DataFrame:
         """The `score` of each wanted path's last byte: the sum of its steps at all depths."""
         steps = store(self._steps(wanted))
-        scores = steps.where("depth = 1")
+        scores = steps.where("depth = 1").drop("depth")
         for depth in range(2, self.order + 1):
             # At most 256 paths share a suffix, so this join has no hot keys.
             shorter = scores.selectExpr("token AS suffix", "score AS inherited")
@@ -68,7 +70,7 @@ class PpmModel:
                 steps.where(f"depth = {depth}")
                 .withColumn("suffix", F.expr(_newest("token", depth)))
                 .join(shorter, "suffix")
-                .selectExpr("token", "n", "score + inherited AS score")
+                .selectExpr("token", "score + inherited AS score")
             )
         return scores
 
@@ -77,13 +79,13 @@ class PpmModel:
 
         That needs only the paths that differ in their oldest and newest bytes: 65,536 at most.
         """
-        paths = self.counts.selectExpr("token", "n AS own", "0L AS n").union(
-            wanted.selectExpr("token", "0L AS own", "n")
+        paths = self.counts.selectExpr("token", "n AS own", "false AS wanted").union(
+            wanted.selectExpr("token", "0L AS own", "true AS wanted")
         )
         trie = (
             paths.selectExpr("*", f"explode(sequence(1, {self.order})) AS depth")
             .groupBy("depth", F.expr(_newest("token", "depth + 1")).alias("token"))
-            .agg(F.sum("own").alias("own"), F.sum("n").alias("n"))
+            .agg(F.sum("own").alias("own"), F.max("wanted").alias("wanted"))
             .selectExpr("*", "token >> 8 AS context", "token & 255 AS symbol")
             .withColumn("shorter", F.expr(_newest("context", "depth - 1")))
             .repartition("depth", "shorter")
@@ -103,10 +105,9 @@ class PpmModel:
         )
         longest = _coded("own", "total", "kinds")
         escaped = _coded("fallback", "shorter_total - excluded", "shorter_kinds - kinds")
-        return counted.where("n > 0").selectExpr(
+        return counted.where("wanted").selectExpr(
             "depth",
             "token",
-            "n",
             f"""IF(depth = {self.order}, {longest}, 0) + IF(own = 0, {escaped}, 0)
                 - IF(depth = 1 AND fallback = 0, log10(256 - shorter_kinds), 0) AS score""",
         )
@@ -122,7 +123,11 @@ def unigram_scores(training: DataFrame, docs: DataFrame) -> DataFrame:
     total, distinct = counts.selectExpr("nvl(sum(n), 0)", "count(*)").first()
     unseen = -math.log10(total + distinct + 1)
     table = counts.selectExpr("*", f"log10(n + 1) + {unseen}D AS base_score", "1D AS n_known")
-    sums = sum_over_tokens(docs, _words_and_end, table, {"base_score": unseen, "n_known": 0.0})
+
+    def values_of(tokens: DataFrame) -> DataFrame:
+        return tokens.join(table, "token", "left").fillna({"base_score": unseen, "n_known": 0})
+
+    sums = sum_over_tokens(docs, _words_and_end, table, values_of)
     known, trained = "bigint(n_known) AS n_known", f"{total}L AS train_tokens"
     return sums.selectExpr("document", "n_tokens", known, trained, "base_score")
 

@@ -3,7 +3,7 @@
 Both hold for vocabularies of any size. A tokenizer turns an Arrow array of texts into one of lists.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from bizhours.llm.arrays import owners_of
 from bizhours.llm.frames import slices, store, whole_text
+from bizhours.operators.skew import spread_join
 
 Tokenizer = Callable[[pa.Array], pa.ListArray]
 
@@ -39,22 +40,25 @@ def count_tokens(docs: DataFrame, tokenize: Tokenizer, token_type: str) -> DataF
                     yield from held.pop().to_batches()
         if held:
             yield from summed(held).to_batches()
+        pa.default_memory_pool().release_unused()
 
     partial_counts = docs.select(whole_text()).mapInArrow(count, f"token {token_type}, n long")
     return partial_counts.groupBy("token").agg(F.sum("n").alias("n"))
 
 
 def sum_over_tokens(
-    docs: DataFrame, tokenize: Tokenizer, table: DataFrame, defaults: Mapping[str, float]
+    docs: DataFrame,
+    tokenize: Tokenizer,
+    table: DataFrame,
+    values_of: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
     """Per distinct `document` (its `doc_id` and a hash of its text): `n_tokens` and some sums.
 
-    `table` has a row per `token` with its frequency `n` and the columns to sum. These are the
-    keys of `defaults`, whose values stand in for tokens that the table lacks. The most frequent
-    tokens are broadcast and summed in place. Only the others are shuffled to a join, which
-    therefore has no hot keys.
+    `table` has a row per known `token` with its frequency `n` and the columns to sum. The most
+    frequent of them are broadcast and summed in place. Only the other tokens, unknown ones
+    included, are shuffled to a join, for which `values_of` adds the same columns to them.
     """
-    names = list(defaults)
+    names = table.drop("token", "n").columns
     frequent = _most_frequent(table).select("token", *names).toArrow()
     shared = docs.sparkSession.sparkContext.broadcast(frequent)
 
@@ -84,10 +88,9 @@ def sum_over_tokens(
         "struct(bigint(doc_id) AS doc_id, xxhash64(text) AS hash) AS document", "text"
     )
     partial_sums = store(texts.mapInArrow(look_up, ", ".join(schema)).dropDuplicates(["document"]))
+    rare = partial_sums.select("document", F.explode("rare").alias("token"))
     rare_sums = (
-        partial_sums.select("document", F.explode("rare").alias("token"))
-        .join(table, "token", "left")
-        .fillna(dict(defaults))
+        spread_join(rare, store(values_of(rare.select("token").distinct())), ["token"])
         .groupBy("document")
         .agg(*(F.sum(name).alias(f"rare_{name}") for name in names))
     )
