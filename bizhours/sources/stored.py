@@ -48,11 +48,17 @@ class StoredTable(ABC):
     """What both kinds of table share. They differ in a row's part and in how segments combine."""
 
     def __init__(
-        self, spark: SparkSession, folder: str, schema: StructType | str, max_segments: int = 16
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: StructType | str,
+        order: Sequence[str],
+        max_segments: int,
     ):
         self.spark = spark
         self.folder = folder
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self.order = order
         self.max_segments = max_segments
         self._commits = Commits(spark, f"{folder}/commits")
 
@@ -116,7 +122,8 @@ class StoredTable(ABC):
     def _write_segments(self, rows: DataFrame) -> dict[int, Segment]:
         name = f"data/{uuid.uuid4().hex}"
         placed = rows.withColumn("part", self._part_of_row()).hint("rebalance", "part")
-        placed.write.partitionBy("part").parquet(f"{self.folder}/{name}")
+        ordered = placed.sortWithinPartitions("part", *self.order)
+        ordered.write.partitionBy("part").parquet(f"{self.folder}/{name}")
         return {
             int(part.removeprefix("part=")): Segment(f"{name}/{part}", size)
             for part, size in folders.subfolder_sizes(self.spark, f"{self.folder}/{name}").items()
@@ -144,7 +151,7 @@ class AppendTable(StoredTable):
         time: str | None = None,
         max_segments: int = 16,
     ):
-        super().__init__(spark, folder, schema, max_segments)
+        super().__init__(spark, folder, schema, [time] if time else [], max_segments)
         self.time = time
 
     def read(self, during: DataFrame | None = None) -> DataFrame:
@@ -182,7 +189,7 @@ class KeyedTable(StoredTable):
         lookup: Sequence[str] | None = None,
         max_segments: int = 16,
     ):
-        super().__init__(spark, folder, schema, max_segments)
+        super().__init__(spark, folder, schema, keys, max_segments)
         self.keys = list(keys)
         self.lookup = list(lookup or keys)
         made = self._commits.last() or {"buckets": spark.conf.get(BUCKETS_SETTING, None)}
