@@ -14,12 +14,14 @@ _LOCATION = f"struct({', '.join(LOCATION)})"
 
 
 class CoolestBusinessRefresh:
-    """Keeps two narrow tables under `folder`, and one version of the report per batch.
+    """Keeps four narrow tables under `folder`, and one version of the report per batch.
 
     `votes` holds the business that each review currently counts for, if any, and the one it
     counted for before its last delivery. `standings` holds each business's cool reviews and the
-    location it competes in, if any. A batch writes `votes`, `standings` and the report in turn,
-    each from what the step before has stored, so it can be repeated after a stop at any point.
+    location it competes in, if any. `rivals` holds the same by location, with a null score for a
+    business that has left, so that `leaders` is decided anew only where the batch changed
+    something. A batch writes these and the report in turn, each from what the step before has
+    stored, so it can be repeated after a stop at any point.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -36,6 +38,10 @@ class CoolestBusinessRefresh:
             "competes_in struct<state: string, city: string, postal_code: string>",
             ["business_id"],
         )
+        self._rivals = KeyedTable(
+            spark, f"{folder}/rivals", reports.COOLEST_SCHEMA, [*LOCATION, "business_id"], LOCATION
+        )
+        self._leaders = KeyedTable(spark, f"{folder}/leaders", reports.COOLEST_SCHEMA, LOCATION)
         self._reports = ReportVersions(spark, f"{folder}/report", reports.COOLEST_SCHEMA)
 
     def initialize(self, snapshot: DataFrame) -> None:
@@ -44,6 +50,8 @@ class CoolestBusinessRefresh:
         self._standings.initialize(
             candidates.selectExpr("*", "0L AS cool_reviews", f"{_LOCATION} AS competes_in")
         )
+        self._rivals.initialize(self._standings.read().select("*", "competes_in.*"))
+        self._leaders.initialize(reports.location_leaders(self._rivals.read()))
 
     def refresh(self, batch: int, reviews: DataFrame, updates: DataFrame) -> None:
         """Apply one batch of both feeds and publish the report."""
@@ -51,10 +59,13 @@ class CoolestBusinessRefresh:
             self._votes.write(batch, self._revised_votes(reviews))
         if not self._standings.has(batch):
             self._standings.write(batch, self._new_standings(self._votes.changes(batch), updates))
-        if str(batch) not in self._reports.published():
-            competing = self._standings.read().where("competes_in IS NOT NULL")
-            scored = competing.select("competes_in.*", "business_id", "cool_reviews")
-            self._reports.publish(str(batch), reports.location_leaders(scored))
+        if not self._rivals.has(batch):
+            self._rivals.write(batch, self._changed_rivals(batch))
+        if not self._leaders.has(batch):
+            contested = self._rivals.read(only=self._rivals.changes(batch))
+            self._leaders.write(batch, reports.location_leaders(contested))
+        if not self._reports.has(str(batch)):
+            self._reports.publish(str(batch), self._leaders.read().dropna(subset="cool_reviews"))
 
     def report(self) -> DataFrame:
         """The newest published report."""
@@ -93,3 +104,14 @@ class CoolestBusinessRefresh:
             )
             .select("business_id", "cool_reviews", "listing.*")
         )
+
+    def _changed_rivals(self, batch: int) -> DataFrame:
+        now = self._standings.changes(batch)
+        before = self._standings.read(only=now, before=batch).drop("cool_reviews")
+        return (
+            now.unionByName(before, allowMissingColumns=True)
+            .where("competes_in IS NOT NULL")
+            .select("competes_in.*", "business_id", "cool_reviews")
+            .groupBy(*LOCATION, "business_id")
+            .agg(F.expr("max(cool_reviews) AS cool_reviews"))
+        )

@@ -29,7 +29,7 @@ def replay_quarantine(spark: SparkSession, quarantine: str, output: str) -> Data
     with staged(objects.selectExpr(*_LINE, "position + 1 AS object_no", "line")) as candidates:
         screened = _screened(candidates)
         recovered = decoding.accepted(screened)
-        if "records" in revisions.all_current(spark, output):
+        if revisions.all_current(spark, output, "records"):
             recovered = recovered.unionByName(read_table(spark, f"{output}/records")).distinct()
         ledger = replace_table(recovered, f"{output}/records")
         for source in SOURCES:

@@ -93,6 +93,10 @@ class ReportVersions:
         """The names of the complete versions."""
         return list(revisions.all_current(self.spark, self.folder))
 
+    def has(self, version: str) -> bool:
+        """Whether a version is complete. The other versions are not looked at."""
+        return bool(revisions.all_current(self.spark, self.folder, version))
+
     def publish(self, version: str, report: DataFrame) -> None:
         """Add or replace one version, leaving all others as they are."""
         write_report(report, f"{self.folder}/{version}")

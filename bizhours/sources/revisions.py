@@ -49,9 +49,9 @@ def current(spark: SparkSession, output: str) -> str:
     raise FileNotFoundError(f"nothing has been published in {output}")
 
 
-def all_current(spark: SparkSession, parent: str) -> dict[str, str]:
-    """The newest finished revision of every output in `parent`, by the output's name."""
-    markers = folders.matching(spark, parent, f"*/{_REVISION}/_SUCCESS")
+def all_current(spark: SparkSession, parent: str, names: str = "*") -> dict[str, str]:
+    """The newest finished revision of each output in `parent` that matches the glob `names`."""
+    markers = folders.matching(spark, parent, f"{names}/{_REVISION}/_SUCCESS")
     oldest_first = (marker.split("/") for marker in markers)
     return {name: f"{parent}/{name}/{revision}" for name, revision, _ in oldest_first}
 

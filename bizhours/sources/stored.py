@@ -213,8 +213,9 @@ class KeyedTable(StoredTable):
         A lookup opens only its keys' buckets. Unless the keys are too many to broadcast, it also
         filters every segment where it is read, so that no other stored row is shuffled.
         """
-        if only is None:
-            return self._combined(self._parts(before=before)).drop("batch")
+        parts = self._parts(before=before)
+        if only is None or not parts:
+            return self._combined(parts).drop("batch")
         keys = only.select(self.lookup).distinct()
         key_bytes = F.octet_length(F.concat_ws("", *self.lookup)) + _KEY_OVERHEAD_BYTES
         sizes = dict(keys.groupBy(self._part_of_row()).agg(F.sum(key_bytes)).collect())

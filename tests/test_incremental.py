@@ -44,7 +44,7 @@ def stop_after_every_write(monkeypatch):
 
 
 def until_done(step, *arguments):
-    for _ in range(4):
+    for _ in range(5):
         with suppress(Stopped):
             return step(*arguments)
     pytest.fail("the job makes no progress")
