@@ -3,7 +3,7 @@
 import base64
 import os
 from collections.abc import Iterator
-from functools import cached_property
+from functools import cached_property, partial
 from itertools import pairwise
 
 import numpy as np
@@ -23,6 +23,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 _SAFE_BOUNDARY = regex.compile(r"\P{White_Space}(?=[ \t\r\n])|[\p{L}\p{N}](?=\p{P})")
 
 MAX_RANK_FILE_BYTES = 32 << 20
+_SEGMENT_CHARS = 1 << 15
 
 
 def read_ranks(rank_file: str) -> dict[bytes, int]:
@@ -34,7 +35,7 @@ def read_ranks(rank_file: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in entries}
 
 
-def encode(docs: DataFrame, rank_file: str, segment_chars: int = 1 << 15) -> DataFrame:
+def encode(docs: DataFrame, rank_file: str, segment_chars: int = _SEGMENT_CHARS) -> DataFrame:
     """Add `token_ids`: the whole `text` as tiktoken encodes it, without special tokens.
 
     A text longer than `segment_chars` is encoded in segments, cut where that cannot change the
@@ -56,22 +57,26 @@ def decode(docs: DataFrame, rank_file: str) -> DataFrame:
     ranks = docs.sparkSession.sparkContext.broadcast(read_ranks(rank_file))
 
     def prepare():
-        encoding = _encoding(ranks.value, SPLIT_PATTERN)
+        return partial(_decoded, _encoding(ranks.value, SPLIT_PATTERN))
 
-        def to_bytes(ids: np.ndarray) -> bytes | None:
-            try:
-                return encoding.decode_bytes(ids.tolist())
-            except (KeyError, OverflowError):
-                return None
+    ids = F.array_compact(F.coalesce("token_ids", F.array()))
+    return add_columns(docs, [ids], "decoded binary", prepare)
 
-        def decode_lists(lists: pa.ListArray):
-            ids = lists.values.to_numpy()
-            return [[to_bytes(ids[start:end]) for start, end in pairwise(lists.offsets.to_numpy())]]
 
-        return decode_lists
+def round_trip(docs: DataFrame, rank_file: str, segment_chars: int = _SEGMENT_CHARS) -> DataFrame:
+    """`decode` after `encode`, in one Python worker per task instead of two."""
+    ranks = docs.sparkSession.sparkContext.broadcast(read_ranks(rank_file))
 
-    ids = F.array_compact(F.coalesce("token_ids", F.array()))
-    return add_columns(docs, [ids], "decoded binary", prepare)
+    def prepare():
+        encoder = _Encoder(ranks.value, segment_chars)
+
+        def there_and_back(texts: pa.Array) -> list:
+            ids = encoder(texts)
+            return ids + _decoded(encoder.encoding, *ids)
+
+        return there_and_back
+
+    return add_columns(docs, [whole_text()], "token_ids array<int>, decoded binary", prepare)
 
 
 def safe_segments(text: str, segment_chars: int) -> Iterator[str]:
@@ -87,10 +92,21 @@ def _encoding(ranks: dict[bytes, int], pattern: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("local", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
 
 
+def _decoded(encoding: tiktoken.Encoding, lists: pa.ListArray) -> list[list]:
+    def to_bytes(ids: np.ndarray) -> bytes | None:
+        try:
+            return encoding.decode_bytes(ids.tolist())
+        except (KeyError, OverflowError):
+            return None
+
+    ids = lists.values.to_numpy()
+    return [[to_bytes(ids[start:end]) for start, end in pairwise(lists.offsets.to_numpy())]]
+
+
 class _Encoder:
     def __init__(self, ranks: dict[bytes, int], segment_chars: int):
         self._ranks, self._segment_chars = ranks, segment_chars
-        self._splitting = _encoding(ranks, SPLIT_PATTERN)
+        self.encoding = _encoding(ranks, SPLIT_PATTERN)
 
     def __call__(self, texts: pa.Array) -> list[pa.ListArray]:
         ids = [np.concatenate(list(self._parts(text))) for text in texts.to_pylist()]
@@ -104,7 +120,7 @@ class _Encoder:
     def _parts(self, text: str) -> Iterator[np.ndarray]:
         for segment in safe_segments(text, self._segment_chars):
             if len(segment) <= 2 * self._segment_chars:
-                yield self._splitting.encode_to_numpy(segment)
+                yield self.encoding.encode_to_numpy(segment)
             else:
                 # A vast run of white space would overflow the stack of tiktoken's own matcher.
                 yield from map(self._unsplit.encode_to_numpy, regex.findall(SPLIT_PATTERN, segment))

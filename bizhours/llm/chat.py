@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bizhours.llm.arrays import bounds_of
-from bizhours.llm.frames import add_columns, slices, whole_text
+from bizhours.llm.frames import add_columns, map_batches, slices, whole_text
 
 # The usual labels of each role.
 ROLE_LABELS = {
@@ -71,15 +71,11 @@ class TranscriptModel:
         `openings` lists the `line`, from 0, and the `role` of each turn. A row teaches nothing if
         it names no turn for line 0, a line that its text lacks, or a role outside `ROLES`.
         """
-        counts = (
-            transcripts.select(whole_text(), "openings")
-            .mapInArrow(_count_events, "cell long, n double")
-            .groupBy("cell")
-            .sum("n")
-        )
+        labelled = transcripts.select(whole_text(), "openings")
+        events = map_batches(labelled, _count_events, "cell long, n double")
         prior = cls.prior()
         cells = np.append(prior.moves, prior.emissions)
-        for cell, n in counts.collect():
+        for cell, n in events.groupBy("cell").sum("n").collect():
             cells[cell] += n
         moves, emissions = np.split(cells, [prior.moves.size])
         return cls(moves.reshape(prior.moves.shape), emissions.reshape(prior.emissions.shape))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bizhours.llm.arrays import covered, owners_of
-from bizhours.llm.frames import add_columns, store, whole_text
+from bizhours.llm.frames import add_columns, keep_where, store, whole_text
 from bizhours.llm.words import ALPHANUMERIC, SPANS, Words, as_phrase
 
 _FINDINGS = f"n_words long, n_hit long, item_ids array<string>, hit_spans {SPANS}"
@@ -49,9 +49,8 @@ def find_contamination(
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
     """The rows of `docs`, unchanged, in which `find_contamination` finds no hit."""
-    wrapped = docs.select("text", F.struct("*").alias("document"))
-    clean = find_contamination(wrapped, benchmark, **options).where("n_hit = 0")
-    return clean.select("document.*")
+    find = partial(find_contamination, benchmark=benchmark, **options)
+    return keep_where(docs, find, F.col("n_hit") == 0)
 
 
 def _window_sets(

@@ -16,6 +16,7 @@ from bizhours.scratch import materialize
 SLICE_BYTES = 1 << 20
 MAX_BROADCAST_IDS = 2_000_000
 _ROW_BYTES = 64
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -24,6 +25,29 @@ def whole_text() -> Column:
     return F.make_valid_utf8(F.coalesce("text", F.lit(""))).alias("text")
 
 
+def map_batches(rows: DataFrame, function: Callable, schema: StructType | str) -> DataFrame:
+    """`mapInArrow` within modest memory.
+
+    Spark's default batch of 64 MB is held several times over, in the JVM and in a Python worker
+    that outlives its task. So a session that has not chosen a size is given one of 8 MB, and
+    every task hands back what it has freed.
+    """
+    if rows.sparkSession.conf.get(_BATCH_BYTES, None) is None:
+        rows.sparkSession.conf.set(_BATCH_BYTES, "8m")
+
+    def run(batches):
+        yield from function(batches)
+        return_freed_memory()
+
+    return rows.mapInArrow(run, schema)
+
+
+def return_freed_memory() -> None:
+    """Give the system what this process's allocators hold but no longer use."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def slices(
     batches: Iterable[pa.RecordBatch], column: str | int = "text", size: int = SLICE_BYTES
 ) -> Iterator[pa.RecordBatch]:
@@ -62,13 +86,22 @@ def add_columns(
             computed = map(_as_array, compute(*piece.columns[len(kept) :]), types)
             yield pa.record_batch([*piece.columns[: len(kept)], *computed], names=schema.names)
 
-    return numbered.mapInArrow(extend, schema).toDF(*kept, *new.names)
+    return map_batches(numbered, extend, schema).toDF(*kept, *new.names)
 
 
 def _as_array(values, kind: pa.DataType) -> pa.Array:
     return values.cast(kind) if isinstance(values, pa.Array) else pa.array(values, kind)
 
 
+def keep_where(
+    docs: DataFrame, annotate: Callable[[DataFrame], DataFrame], condition: Column
+) -> DataFrame:
+    """The rows of `docs`, unchanged, that meet `condition` once their `text` is annotated."""
+    others = F.struct("*").withField("text", F.lit("")).alias("row")
+    kept = annotate(docs.select("text", others)).where(condition)
+    return kept.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
+
+
 def store(rows: DataFrame) -> DataFrame:
     """Write `rows` to a shared scratch table and free the shuffle files that led to it.
 

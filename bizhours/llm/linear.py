@@ -1,6 +1,7 @@
 """Sparse text features and logistic regression over them, for samples that fit in memory."""
 
-from collections.abc import Callable
+from array import array
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -12,6 +13,7 @@ from bizhours.llm.words import ALPHANUMERIC, Words
 FEATURES = 1 << 20
 _PREFIX_BYTES = (5, 7)
 _KEPT_FEATURES = 1000
+_ENTRIES_PER_BLOCK = 1 << 20
 _PENALTY = 0.1
 _TOLERANCE = 1e-5
 
@@ -25,11 +27,30 @@ class Sparse:
     columns: np.ndarray
     values: np.ndarray
 
-    def only(self, entries: np.ndarray) -> "Sparse":
+    @classmethod
+    def stacked(cls, parts: Iterable["Sparse"]) -> "Sparse":
+        """The rows of all parts, of which only one is held at a time."""
+        height, fields = 0, (array("i"), array("i"), array("f"))
+        for part in parts:
+            for field, entries in zip(fields, (part.rows + height, part.columns, part.values)):
+                field.frombytes(entries.tobytes())
+            height += part.height
+        return cls(height, *map(np.asarray, fields))
+
+    def only(self, entries: np.ndarray | slice) -> "Sparse":
         return Sparse(self.height, self.rows[entries], self.columns[entries], self.values[entries])
 
+    def column_counts(self, rows: np.ndarray) -> np.ndarray:
+        """How many of the marked rows have an entry in each column."""
+        return sum(np.bincount(b.columns[rows[b.rows]], minlength=FEATURES) for b in self._blocks())
+
     def __matmul__(self, weights: np.ndarray) -> np.ndarray:
-        return np.bincount(self.rows, self.values * weights[self.columns], self.height)
+        products = ((b.rows, b.values * weights[b.columns]) for b in self._blocks())
+        return sum(np.bincount(rows, terms, self.height) for rows, terms in products)
+
+    def _blocks(self) -> Iterator["Sparse"]:
+        for start in range(0, len(self.rows) or 1, _ENTRIES_PER_BLOCK):
+            yield self.only(slice(start, start + _ENTRIES_PER_BLOCK))
 
 
 def text_features(texts: pa.Array, wanted: np.ndarray | None = None) -> Sparse:
@@ -69,15 +90,15 @@ class LogisticModel:
         less the larger their log-count ratio is (Wang and Manning, 2012).
         """
         sides = (labels & (counts > 0), ~labels & (counts > 0))
-        present = [np.bincount(sparse.columns[s[sparse.rows]], minlength=FEATURES) for s in sides]
+        present = [sparse.column_counts(side) for side in sides]
         share = (sides[0].sum() + 1) / ((counts > 0).sum() + 2)
         ratio = np.log((present[0] / share + 2) / (present[1] / (1 - share) + 2))
         evidence = np.abs(ratio) * np.sqrt(present[0] + present[1])
-        columns = np.argpartition(-evidence, _KEPT_FEATURES)[:_KEPT_FEATURES]
+        columns = np.argpartition(-evidence, _KEPT_FEATURES)[:_KEPT_FEATURES].copy()
 
         position = np.full(FEATURES, -1, np.int32)
         position[columns] = np.arange(len(columns))
-        kept = sparse.only((position[sparse.columns] >= 0) & (counts > 0)[sparse.rows])
+        kept = sparse.only((position >= 0)[sparse.columns] & (counts > 0)[sparse.rows])
         scaled = kept.values * ratio[kept.columns]
         kept = Sparse(kept.height, kept.rows, position[kept.columns], scaled)
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from bizhours.llm.arrays import bounds_of, owners_of, ranges
 from bizhours.llm.darts import WeightedSets, band_keys, signatures
-from bizhours.llm.frames import filter_by_id, slices, store, whole_text
+from bizhours.llm.frames import filter_by_id, map_batches, slices, store, whole_text
 from bizhours.operators.components import connected_components
 from bizhours.operators.grouping import first_per_group
 from bizhours.operators.skew import spread_join
@@ -53,13 +53,11 @@ def near_duplicate_classes(
     texts.
     """
     texts = docs.select(F.col("doc_id").cast("long"), whole_text()).where("doc_id IS NOT NULL")
-    signed = store(
-        texts.selectExpr("*", "unhex(sha2(text, 256)) AS digest", "octet_length(text) AS size")
-        .mapInArrow(
-            partial(_sign, shingle, bands, band_size),
-            "doc_id long, digest binary, size int, bands array<long>",
-        )
+    described = texts.withColumns(
+        {"digest": F.unhex(F.sha2("text", 256)), "size": F.octet_length("text")}
     )
+    columns = "doc_id long, digest binary, size int, bands array<long>"
+    signed = store(map_batches(described, partial(_sign, shingle, bands, band_size), columns))
     distinct = store(
         signed.groupBy("digest").agg(
             F.expr("min(doc_id) AS doc_id"),

@@ -22,7 +22,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bizhours.llm.arrays import GOLDEN, bounds_of, covered, mix, run_starts
-from bizhours.llm.frames import SLICE_BYTES, add_columns, filter_by_id, slices, store, whole_text
+from bizhours.llm.frames import (
+    SLICE_BYTES,
+    add_columns,
+    filter_by_id,
+    map_batches,
+    slices,
+    store,
+    whole_text,
+)
 from bizhours.llm.words import SPACED, SPANS, Words, as_phrase, window_hashes
 from bizhours.operators.skew import spread_join
 
@@ -52,11 +60,9 @@ def remove_repeats(docs: DataFrame, window: int = 20, bucket_bytes: int = 6 << 2
     origins = store(
         repeats.groupBy(F.col("origin").alias("doc_id")).agg(F.collect_set("block").alias("blocks"))
     )
-    passages = store(
-        filter_by_id(texts, origins, "semi")
-        .join(origins, "doc_id")
-        .mapInArrow(partial(_cut_passages, window), "origin long, block long, passage binary")
-    )
+    sources = filter_by_id(texts, origins, "semi").join(origins, "doc_id")
+    columns = "origin long, block long, passage binary"
+    passages = store(map_batches(sources, partial(_cut_passages, window), columns))
     suspects = (
         spread_join(repeats, passages, ["origin", "block"])
         .groupBy(F.col("doc_id").alias("n_words"))
@@ -76,9 +82,9 @@ def _repeated_blocks(texts: DataFrame, window: int, bucket_bytes: int) -> DataFr
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 1
     fingerprints = partial(_fingerprints, window, math.ceil(size / bucket_bytes))
     # Sorting makes a task that runs again cut the same slices, and so route its windows alike.
+    ordered = texts.sortWithinPartitions("doc_id", "text")
     return (
-        texts.sortWithinPartitions("doc_id", "text")
-        .mapInArrow(fingerprints, "bucket long, windows binary")
+        map_batches(ordered, fingerprints, "bucket long, windows binary")
         .groupBy("bucket")
         .applyInArrow(_repeats_in_bucket, "doc_id long, origin long, start int, shift int")
         .groupBy("doc_id", "origin", "shift", F.expr(f"start DIV {_WINDOWS_PER_BLOCK} AS block"))

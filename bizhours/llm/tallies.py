@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bizhours.llm.arrays import owners_of
-from bizhours.llm.frames import slices, store, whole_text
+from bizhours.llm.frames import map_batches, slices, store, whole_text
 from bizhours.operators.skew import spread_join
 
 Tokenizer = Callable[[pa.Array], pa.ListArray]
@@ -40,9 +40,8 @@ def count_tokens(docs: DataFrame, tokenize: Tokenizer, token_type: str) -> DataF
                     yield from held.pop().to_batches()
         if held:
             yield from summed(held).to_batches()
-        pa.default_memory_pool().release_unused()
 
-    partial_counts = docs.select(whole_text()).mapInArrow(count, f"token {token_type}, n long")
+    partial_counts = map_batches(docs.select(whole_text()), count, f"token {token_type}, n long")
     return partial_counts.groupBy("token").agg(F.sum("n").alias("n"))
 
 
@@ -87,7 +86,8 @@ def sum_over_tokens(
     texts = docs.select("doc_id", whole_text()).selectExpr(
         "struct(bigint(doc_id) AS doc_id, xxhash64(text) AS hash) AS document", "text"
     )
-    partial_sums = store(texts.mapInArrow(look_up, ", ".join(schema)).dropDuplicates(["document"]))
+    looked_up = map_batches(texts, look_up, ", ".join(schema))
+    partial_sums = store(looked_up.dropDuplicates(["document"]))
     rare = partial_sums.select("document", F.explode("rare").alias("token"))
     rare_sums = (
         spread_join(rare, store(values_of(rare.select("token").distinct())), ["token"])

@@ -8,8 +8,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bizhours.llm.arrays import bounds_of
-from bizhours.llm.frames import add_columns, slices, store, whole_text
+from bizhours.llm.frames import (
+    add_columns,
+    keep_where,
+    return_freed_memory,
+    slices,
+    store,
+    whole_text,
+)
 from bizhours.llm.linear import FEATURES, LogisticModel, Sparse, text_features
 
 # The probability from which to reject, if a toxic text kept is as bad as three clean ones lost.
@@ -44,8 +50,10 @@ class ClassifierChain:
         null label leaves a text out of that category only, and a category without any positive
         text rejects nothing.
         """
-        sample = _sample(docs, labels, categories, sample_rows, sample_bytes)
-        return cls(tuple(categories), _fit_chain(sample, len(categories), folds))
+        bounds = (sample_rows, sample_bytes)
+        models = _fit_chain(_sample(docs, labels, categories, *bounds), len(categories), folds)
+        return_freed_memory()
+        return cls(tuple(categories), models)
 
     def predict(self, docs: DataFrame) -> DataFrame:
         """Add `p_<category>` for each category, from the whole text, without a shuffle.
@@ -71,8 +79,7 @@ class ClassifierChain:
 
     def drop(self, docs: DataFrame, category: str, threshold: float = REJECT_FROM) -> DataFrame:
         """The rows of `docs`, unchanged, whose probability of `category` is below `threshold`."""
-        scored = self.predict(docs.select("text", F.struct("*").alias("row")))
-        return scored.where(F.col(f"`p_{category}`") < threshold).select("row.*")
+        return keep_where(docs, self.predict, F.col(f"`p_{category}`") < threshold)
 
 
 def _sample(
@@ -108,16 +115,7 @@ def _fit_chain(sample: pa.Table, links: int, folds: int) -> list[LogisticModel]:
     empty |= {f"label_{link}": False for link in range(links)}
     sample = pa.concat_tables([pa.Table.from_pylist([empty], sample.schema), sample])
 
-    parts = [text_features(piece["text"]) for piece in slices(sample.to_batches())]
-    firsts = bounds_of([part.height for part in parts]).tolist()
-    features = Sparse(
-        len(sample),
-        np.concatenate([part.rows + first for part, first in zip(parts, firsts)]),
-        np.concatenate([part.columns for part in parts]),
-        np.concatenate([part.values for part in parts]),
-    )
-    del parts
-
+    features = Sparse.stacked(text_features(piece["text"]) for piece in slices(sample.to_batches()))
     fold_of = sample["digest"].to_numpy() % folds
     models, earlier = [], np.ones((len(sample), 1))
     for link in range(links):

@@ -48,8 +48,17 @@ def test_ids_are_the_librarys_and_decode_to_the_text(spark, rank_file, library,
 
 def test_a_vast_run_of_white_space_survives(spark, rank_file):
     docs = documents(spark, ["a" + " " * 1_100_000 + "b"])
-    decoded = bpe.decode(bpe.encode(docs, rank_file), rank_file)
-    assert decoded.where("decoded = binary(text)").count() == 1
+    in_two_steps = bpe.decode(bpe.encode(docs, rank_file), rank_file)
+    for decoded in (in_two_steps, bpe.round_trip(docs, rank_file)):
+        assert decoded.where("decoded = binary(text)").count() == 1
+
+
+def test_batches_are_made_small_unless_the_session_has_chosen_a_size(spark, rank_file):
+    setting, session = "spark.sql.execution.arrow.maxBytesPerBatch", spark.newSession()
+    for size in ("8m", "1m"):
+        bpe.encode(session.sql("SELECT '' AS text"), rank_file)
+        assert session.conf.get(setting) == size
+        session.conf.set(setting, "1m")
 
 
 def test_decoding_gives_raw_bytes_and_null_for_unknown_ids(spark, rank_file, library):
