@@ -39,13 +39,11 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
 def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Put `token_ids` and `n_tokens` in place of each text, with whether they decode back to it."""
-    digest = F.sha2(F.coalesce("text", F.lit("")), 256)
-    encoded = bpe.encode(docs, default_rank_file()).withColumn("text", digest)
     checked = {
         "n_tokens": F.size("token_ids").cast("long"),
-        "round_trip": F.sha2("decoded", 256) == F.col("text"),
+        "round_trip": F.expr("decoded = binary(coalesce(text, ''))"),
     }
-    return bpe.decode(encoded, default_rank_file()).withColumns(checked).drop("text", "decoded")
+    return bpe.round_trip(docs, default_rank_file()).withColumns(checked).drop("text", "decoded")
 
 
 STAGES = [
