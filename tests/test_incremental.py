@@ -130,7 +130,7 @@ def test_a_read_opens_only_the_periods_asked_for(spark, tmp_path):
     table.write(0, frame(spark, [*times, (None,)], table.schema))
     instant = frame(spark, [2 * times[1]], "start timestamp_ntz, end timestamp_ntz")
     found = table.read(during=instant)
-    assert_rows(found, [times[1]])
+    assert_rows(found, [(*times[1], 0)])
     assert (len(found.inputFiles()), table.read().count()) == (1, 5)
 
 
