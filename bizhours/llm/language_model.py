@@ -14,8 +14,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bizhours.llm.adaptive import adaptive_log_probabilities
 from bizhours.llm.arrays import bounds_of, ranges
-from bizhours.llm.frames import store
+from bizhours.llm.frames import add_columns, store, whole_text
 from bizhours.llm.tallies import count_tokens, sum_over_tokens
 
 # UTF-8 never holds this byte. It fills the context before a text and is the symbol for its end.
@@ -36,8 +37,7 @@ class PpmModel:
     @classmethod
     def train(cls, docs: DataFrame, order: int = 4) -> "PpmModel":
         """Count every byte and the end of every row. A null text counts as empty."""
-        if not 1 <= order <= _MAX_ORDER:
-            raise ValueError(f"the order must lie from 1 to {_MAX_ORDER}, got {order}")
+        _check_order(order)
         return cls(store(count_tokens(docs, partial(_paths, order), "long")), order)
 
     def score(self, docs: DataFrame) -> DataFrame:
@@ -113,6 +113,26 @@ class PpmModel:
         )
 
 
+def adaptive_scores(docs: DataFrame, order: int = 4) -> DataFrame:
+    """Add `score` and `bits_per_byte` as in `PpmModel.score`, but learning from the text alone.
+
+    The trie starts empty for each text and counts every byte once it is coded, as a compressor
+    would. Few bits per byte therefore mark a text that repeats itself, in any language.
+
+    A null text is scored as empty. Rows are handled one by one, repeated ones too, without
+    training or a shuffle. A task needs about 200 bytes per byte of its longest text.
+    """
+    _check_order(order)
+
+    def scores(texts: pa.Array) -> list[np.ndarray]:
+        paths = _paths(order, texts)
+        lengths = np.diff(paths.offsets)
+        logs = adaptive_log_probabilities(paths.values.to_numpy(), lengths, order)
+        return [logs, -logs / math.log10(2) / lengths]
+
+    return add_columns(docs, [whole_text()], "score double, bits_per_byte double", lambda: scores)
+
+
 def unigram_scores(training: DataFrame, docs: DataFrame) -> DataFrame:
     """Per `document`, as in `PpmModel.score`: its log10 probability under add-one word counts.
 
@@ -132,6 +152,11 @@ def unigram_scores(training: DataFrame, docs: DataFrame) -> DataFrame:
     return sums.selectExpr("document", "n_tokens", known, trained, "base_score")
 
 
+def _check_order(order: int) -> None:
+    if not 1 <= order <= _MAX_ORDER:
+        raise ValueError(f"the order must lie from 1 to {_MAX_ORDER}, got {order}")
+
+
 def _newest(path: str, count: int | str) -> str:
     return f"{path} & (shiftleft(1L, 8 * ({count})) - 1)"
 

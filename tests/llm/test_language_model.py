@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from bizhours.llm import queries, tallies
-from bizhours.llm.language_model import PpmModel, unigram_scores
+from bizhours.llm.language_model import PpmModel, adaptive_scores, unigram_scores
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose
 
 
@@ -16,9 +16,12 @@ class TextbookPpm:
     def __init__(self, texts, order):
         self.order, self.successors = order, defaultdict(Counter)
         for text in texts:
-            for context, symbol in self.events(text):
-                for start in range(order + 1):
-                    self.successors[context[start:]][symbol] += 1
+            for event in self.events(text):
+                self.learn(*event)
+
+    def learn(self, context, symbol):
+        for start in range(self.order + 1):
+            self.successors[context[start:]][symbol] += 1
 
     def events(self, text):
         data = b"\xff" * self.order + (text or "").encode() + b"\xff"
@@ -39,6 +42,14 @@ class TextbookPpm:
         return sum(math.log10(self.probability(*event)) for event in self.events(text))
 
 
+def textbook_adaptive(text, order):
+    coder, score = TextbookPpm([], order), 0
+    for event in coder.events(text):
+        score += math.log10(coder.probability(*event))
+        coder.learn(*event)
+    return score
+
+
 def textbook_unigrams(training, text):
     tokens = [*(text or "").encode().lower().split(), None]
     total = training.total()
@@ -68,6 +79,26 @@ def test_scores_equal_the_textbook_however_much_is_broadcast(spark, monkeypatch,
     }
 
 
+@pytest.mark.parametrize("order", [1, 4, 6])
+def test_adaptive_scores_equal_a_coder_that_learns_as_it_goes(spark, order):
+    texts = ["abracadabra", "abracadabra", *ODD_TEXTS, " ".join(prose("long", 12_000, 900))]
+    scores = by_id(adaptive_scores(documents(spark, texts), order))
+    assert [scores[number].score for number in range(len(texts))] == pytest.approx(
+        [textbook_adaptive(text, order) for text in texts]
+    )
+
+
+def test_adaptive_scores_keep_every_row_and_reward_repetition(spark):
+    rows = [(1, "buy now " * 200), (2, " ".join(prose(0, 400, 900))), (None, None), (None, None)]
+    docs = documents(spark, rows).withColumns({"score": F.lit("old"), "_0": F.lit(1)})
+    scored = adaptive_scores(docs)
+    assert scored.columns == ["doc_id", "text", "_0", "score", "bits_per_byte"]
+    assert scored.count() == len(rows)
+    bits = {row.doc_id: row.bits_per_byte for row in scored.collect()}
+    assert bits[1] < 0.2 and bits[2] > 2 and bits[None] == pytest.approx(8)
+    assert adaptive_scores(documents(spark, [])).count() == 0
+
+
 def test_unigrams_with_null_and_repeated_rows(spark, monkeypatch):
     monkeypatch.setattr(tallies, "MAX_BROADCAST_TOKENS", 2)
     training = ["a A a b $END", "É é a", *ODD_TEXTS]
