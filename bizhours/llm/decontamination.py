@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from bizhours.llm.arrays import covered, owners_of
 from bizhours.llm.frames import add_columns, keep_where, store, whole_text
 from bizhours.llm.words import ALPHANUMERIC, SPANS, Words, as_phrase
+from bizhours.scratch import release
 
 _FINDINGS = f"n_words long, n_hit long, item_ids array<string>, hit_spans {SPANS}"
 
@@ -34,7 +35,7 @@ def find_contamination(
 
     All windows go into one automaton and every text is scanned once, without a shuffle. Only a
     benchmark whose windows exceed `automaton_bytes` takes a further automaton and scan for each
-    such amount, with the same result.
+    such amount, with the same result and with two scratch copies of the corpus at most.
 
     Null texts and fields have no words. An item without an id causes hits but is not listed.
     Repeated items count once, and repeated documents each get their result.
@@ -42,8 +43,12 @@ def find_contamination(
     found = docs.withColumns(
         {"item_ids": F.array().cast("array<string>"), "hit_spans": F.array().cast(SPANS)}
     )
-    for number, windows in enumerate(_window_sets(benchmark, fields, window, automaton_bytes)):
-        found = _scanned(store(found) if number else found, windows)
+    window_sets = _window_sets(benchmark, fields, window, automaton_bytes)
+    found, superseded = _scanned(found, next(window_sets)), []
+    for windows in window_sets:
+        so_far = store(found)
+        release(*superseded)
+        found, superseded = _scanned(so_far, windows), [so_far]
     return found
 
 

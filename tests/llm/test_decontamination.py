@@ -7,6 +7,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from bizhours import scratch
 from bizhours.llm import queries
 from bizhours.llm.decontamination import drop_contaminated, find_contamination
 from tests.helpers import assert_rows, frame
@@ -52,6 +53,15 @@ def test_findings_equal_brute_force(spark, automaton_bytes):
     assert rows == list(brute_force(texts, benchmark, 4))
 
 
+def test_many_automata_leave_one_scratch_table(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(scratch, "_shared_folder", lambda spark: tmp_path.as_uri())
+    benchmark = items(spark, [(number, f"answer {number}") for number in range(5)])
+    docs = documents(spark, ["answer 0 or answer 4"])
+    found = find_contamination(docs, benchmark, automaton_bytes=1)
+    assert found.first().item_ids == ["0", "4"]
+    assert len(list(tmp_path.rglob("_SUCCESS"))) == 1
+
+
 def test_spans_point_into_the_original_text(spark):
     quiz = [("q1", "What is the capital of Öz?", "Emerald City")]
     benchmark = frame(spark, quiz, "item_id string, question string, answer string")
