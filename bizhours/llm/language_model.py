@@ -120,7 +120,7 @@ def adaptive_scores(docs: DataFrame, order: int = 4) -> DataFrame:
     would. Few bits per byte therefore mark a text that repeats itself, in any language.
 
     A null text is scored as empty. Rows are handled one by one, repeated ones too, without
-    training or a shuffle. A task needs about 200 bytes per byte of its longest text.
+    training or a shuffle. A task needs about 260 bytes per byte of its longest text.
     """
     _check_order(order)
 
