@@ -1,12 +1,12 @@
 """Approximate nearest neighbours by inner product: greedy search of an NN-descent graph.
 
-The graph and the vectors stay tables. All queries advance together, one hop per pass, and each
-block of queries is joined with just the links and vectors that it needs next.
+The graph and the vectors stay tables. All queries that still improve advance together, one hop
+per pass, and each block of them is joined with just the links and vectors that it needs next.
 """
 
 import logging
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from itertools import pairwise
 
 import numpy as np
@@ -57,9 +57,7 @@ class GraphIndex:
         lengths = _usable(embeddings).groupBy(F.size("vector").alias("length")).count()
         commonest = lengths.orderBy(F.desc("count"), "length").first()
         dimension = commonest.length if commonest else 1
-        rows = _one_per_id(embeddings, dimension)
-        nodes = store(rows.groupBy("vector").agg(F.min("vec_id").alias("node")))
-        members = store(spread_join(rows, nodes, ["vector"]).select("node", "vec_id"))
+        nodes, members = _nodes_and_members(_one_per_id(embeddings, dimension))
         return cls(nodes, members, build_graph(nodes, _bytes(nodes, dimension), degree), dimension)
 
     def search(self, queries: DataFrame, k: int, beam: int = 128) -> DataFrame:
@@ -70,19 +68,23 @@ class GraphIndex:
         follows their links until none is new. Queries are screened as the indexed rows were.
         """
         beam = max(beam, k + 1)
-        size, vector_bytes = self.nodes.count(), _bytes(self.nodes, self.dimension)
-        beams = store(self._entered(self._screened(queries), beam))
-        moving = beams.count()
-        degree = self.links.agg(F.max(F.size("links"))).first()[0] or 0
-        fetched_bytes = moving * beam * degree * vector_bytes
-        blocks = block_count(beams, fetched_bytes if size * vector_bytes > BLOCK_BYTES else 0)
-        while moving and degree:
-            advanced = store(self._hop(beams, blocks, beam))
-            release(beams)
-            beams, moving = advanced, advanced.where("size(frontier) > 0").count()
-
+        size, degree = self.links.selectExpr("count(*)", "max(size(links))").first()
+        passes = [store(self._entered(self._screened(queries), beam))]
+        while size:
+            moving = passes[-1].where("size(frontier) > 0")
+            count, frontier = moving.selectExpr("count(*)", "sum(size(frontier))").first()
+            if not count:
+                break
+            held = self._hop_bytes(count, beam, frontier, size, degree)
+            passes.append(store(self._hop(moving, block_count(moving, held), beam)))
+
+        # A query stays in the table of the pass in which it came to rest.
+        rested = (beams.where("size(frontier) = 0") for beams in passes[:-1])
+        beams = reduce(DataFrame.union, rested, passes[-1])
         best = f"inline(slice(arrays_zip(nodes, scores), 1, {k + 1})) AS (node, score)"
-        return store(self._rows_of(beams.selectExpr("query_id", best), k))
+        found = store(self._rows_of(beams.selectExpr("query_id", best), k))
+        release(*passes)
+        return found
 
     def search_to_recall(
         self, queries: DataFrame, k: int, min_recall: float = 0.92, beam: int = 128
@@ -147,6 +149,14 @@ class GraphIndex:
         answerable = queries.where(F.lit(len(entries) > 0))
         return answerable.mapInArrow(enter, f"{queries.schema.toDDL()}, {_BEAM}")
 
+    def _hop_bytes(self, queries: int, beam: int, frontier: int, size: int, degree: int) -> int:
+        """What the blocks of a hop share out: the beams, and the graph unless each can hold it."""
+        vector_bytes, link_bytes = _bytes(self.nodes, self.dimension), 8 * degree
+        beam_bytes = queries * (vector_bytes + 8 * len(_BEAM_COLUMNS) * beam)
+        if size * (link_bytes + vector_bytes) <= BLOCK_BYTES:
+            return beam_bytes
+        return beam_bytes + frontier * (link_bytes + degree * vector_bytes)
+
     def _hop(self, beams: DataFrame, blocks: int, beam: int) -> DataFrame:
         block = block_of("query_id", blocks)
         frontier = beams.select(block, F.explode("frontier").alias("node")).distinct()
@@ -170,6 +180,18 @@ def _one_per_id(embeddings: DataFrame, dimension: int) -> DataFrame:
     return first_per_group(fitting, ["vec_id"], ["vector"])
 
 
+def _nodes_and_members(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each distinct `vector` as a `node`, and its `vec_id`s. Only copies are joined by vector."""
+    rows = store(rows)
+    summary = F.expr("min(vec_id) AS node"), F.expr("count(*) AS copies")
+    nodes = store(rows.groupBy("vector").agg(*summary))
+    repeated = store(nodes.where("copies > 1"))
+    alone = nodes.where("copies = 1").selectExpr("node", "node AS vec_id")
+    members = store(alone.union(spread_join(rows, repeated, ["vector"]).select("node", "vec_id")))
+    release(rows, repeated)
+    return nodes.drop("copies"), members
+
+
 def _bytes(nodes: DataFrame, dimension: int) -> int:
     """What a fetched vector takes in memory, with at least as much as goes with a short one."""
     single = nodes.schema["vector"].dataType.elementType == FloatType()

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from bizhours.llm import queries
+from bizhours.llm import descent, neighbours, queries
 from bizhours.llm.neighbours import GraphIndex
 from tests.helpers import assert_rows, frame, rows_of
 
@@ -54,6 +54,26 @@ def test_clusters_unequal_lengths_and_a_crowd_of_copies(spark):
     assert_rows(found.where("query_id = 0"), exact(vectors, [0], 10))
 
 
+@pytest.mark.parametrize("graph_fits_a_block", [True, False])
+def test_many_queries_are_cut_into_blocks(spark, monkeypatch, graph_fits_a_block):
+    points = np.random.default_rng(1).normal(size=(1500, 4))
+    table = frame(spark, list(enumerate(points.tolist())), SCHEMA)
+    index = GraphIndex.build(table.where("vec_id < 6"))
+    monkeypatch.setattr(descent, "BLOCK_BYTES", 1 << 18 if graph_fits_a_block else 1 << 20)
+    monkeypatch.setattr(neighbours, "BLOCK_BYTES", 1 << 18 if graph_fits_a_block else 0)
+    counts = []
+
+    def by_block(rows, blocks):
+        counts.append(blocks)
+        return descent.by_block(rows, blocks)
+
+    monkeypatch.setattr(neighbours, "by_block", by_block)
+    found = index.search(table.where("vec_id >= 6"), 1)
+    nearest = (points[6:] @ points[:6].T).argmax(axis=1).tolist()
+    assert_rows(found.select("query_id", "vec_id"), list(enumerate(nearest, 6)))
+    assert counts[0] >= 16
+
+
 def test_tables_without_a_second_row(spark):
     for rows in ([], [(0, [1.0])]):
         table = frame(spark, rows, SCHEMA)
