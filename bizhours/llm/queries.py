@@ -42,8 +42,7 @@ def toxicity_chain(spark: SparkSession, data_dir: str) -> ClassifierChain:
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, and digests of its ids and of the bytes they decode to."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    encoded = bpe.encode(docs, default_rank_file()).drop("text")
-    return bpe.decode(encoded, default_rank_file()).select(
+    return bpe.round_trip(docs, default_rank_file()).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         _list_digest(F.col("token_ids").cast("array<string>")).alias("ids_sha256"),
