@@ -28,11 +28,17 @@ ROLE_LABELS = {
 ROLES = tuple(ROLE_LABELS)
 
 _NAME = r"([^\W\d]\w{0,19}(?: \w{1,20})?)"
-_STYLES = (r"{}:", r"\*\*{}(?::\*\*|\*\*:)", r"#+ {}(?::|$)", r"\[{}\]:?", r"<\|{}\|>", r"<{}>")
-_MARKER = re.compile(
-    rf"(?:\[[\d:. /-]+\] )?(?:{'|'.join(style.replace('{}', _NAME) for style in _STYLES)})(?: |$)"
-)
 _ROLE_OF = {label: role for role, labels in enumerate(ROLE_LABELS.values()) for label in labels}
+# The tokens with which common chat templates open and close a turn.
+_TURN_TOKENS = {"<|im_start|>": "<|im_end|>", "<start_of_turn>": "<end_of_turn>"}
+_STYLES = (
+    *(r"{}:", r"\*\*{}(?::\*\*|\*\*:)", r"#+ {}(?::|$)", r"\[{}\]:?", r"<\|{}\|>", r"<{}>"),
+    *(re.escape(opener) + "{}$" for opener in _TURN_TOKENS),
+)
+_SPACED = rf"(?:{'|'.join(style.replace('{}', _NAME) for style in _STYLES)})(?:[ \t]|$)"
+_UNSPACED = rf"((?i:{'|'.join(_ROLE_OF)})):"
+_MARKER = re.compile(rf"(?:\[[\d:. /-]+\] )?(?:{_SPACED}|{_UNSPACED})")
+_FENCE = re.compile(r"```([\w+#.-]*)\s*$")
 _FIRST_NAME, _SECOND_NAME, _OTHER_NAME, _STRAY, _UNMARKED, _BLANK, _CODE = range(4, 11)
 # The number of values of each feature: marker by what precedes the line, length, last character.
 _OFFSETS = bounds_of([11 * 3, 5, 3])
@@ -83,9 +89,10 @@ class TranscriptModel:
     def parse(self, transcripts: DataFrame) -> DataFrame:
         """Add `turns`, each a `role` and its `content`, along the most likely states of `text`.
 
-        Content is the turn's lines without its marker and without empty lines around them; other
-        text is never lost. Null and blank texts have no turns. Rows are handled one by one,
-        repeated ones too, without a shuffle.
+        Content is the turn's lines without its markers, the transcript's own indentation and empty
+        lines around them; other text is never lost. A code fence that is never closed hides no
+        marker. Null and blank texts have no turns. Rows are handled one by one, repeated ones
+        too, without a shuffle.
         """
         with np.errstate(divide="ignore"):
             moves = np.log(self.moves / self.moves.sum(axis=1, keepdims=True))
@@ -124,13 +131,35 @@ def viterbi(moves: np.ndarray, evidence: np.ndarray) -> list[int]:
     return path[::-1]
 
 
+def _lines(text: str) -> list[str]:
+    """The lines, without the indentation or the closing tokens that the first marker implies."""
+    lines = re.split(r"\r?\n", text)
+    first = lines[0].lstrip(" \t")
+    if not _MARKER.match(first):
+        return lines
+    indent = lines[0].removesuffix(first)
+    closer = next((end for start, end in _TURN_TOKENS.items() if first.startswith(start)), "")
+    return [line.removeprefix(indent).removesuffix(closer) for line in lines]
+
+
+def _in_code_blocks(lines: list[str]) -> list[bool]:
+    """Which lines lie in a closed block. A fence that names a language can only open one."""
+    code, opened = [False] * len(lines), None
+    for number, line in enumerate(lines):
+        fence = line.count("```") % 2 and _FENCE.search(line)
+        if fence and (opened is None or fence[1]):
+            opened = number
+        elif fence:
+            code[opened + 1 : number + 1] = [True] * (number - opened)
+            opened = None
+    return code
+
+
 def _observe(text: str) -> tuple[list[str], list[str], np.ndarray]:
     """The lines, the same without their markers, and for each its value of every feature."""
-    lines, markers, code, fenced = re.split(r"\r?\n", text), [], [], False
-    for line in lines:
-        code.append(fenced)
-        markers.append(None if fenced else _MARKER.match(line))
-        fenced ^= line.count("```") % 2 == 1
+    lines = _lines(text)
+    code = _in_code_blocks(lines)
+    markers = [None if is_code else _MARKER.match(line) for line, is_code in zip(lines, code)]
     speakers = _speakers([marker for marker in markers if marker])
 
     features, before = [], 0
@@ -170,6 +199,7 @@ def _speakers(markers: list[re.Match]) -> dict[tuple[int, str], int]:
 
 
 def _turns(moves: np.ndarray, emissions: np.ndarray, text: str) -> list[dict]:
+    text = text.removeprefix("\N{BYTE ORDER MARK}")
     if not text.strip():
         return []
     lines, bare, features = _observe(re.sub(r"\A\s*\n", "", text))

@@ -14,6 +14,11 @@ LABELLED = "doc_id long, text string, openings array<struct<line: int, role: str
 USER, ASSISTANT = "user", "assistant"
 
 
+def parsed_by_prior(spark, texts) -> dict:
+    parsed = by_id(TranscriptModel.prior().parse(documents(spark, list(texts))))
+    return {row.text: list(map(tuple, row.turns)) for row in parsed.values()}
+
+
 def test_viterbi_finds_the_best_of_all_paths():
     chance = np.random.default_rng(0)
     for steps in (1, 2, 6):
@@ -44,8 +49,42 @@ def test_the_prior_reads_common_layouts(spark):
         "Q: x\nA: y\n" * 20_000: [(USER, "x"), (ASSISTANT, "y")] * 20_000,
         **dict.fromkeys([None, "", " \n "], []),
     }
-    parsed = by_id(TranscriptModel.prior().parse(documents(spark, list(cases))))
-    assert {row.text: list(map(tuple, row.turns)) for row in parsed.values()} == cases
+    assert parsed_by_prior(spark, cases) == cases
+
+
+def test_templates_and_spacing_do_not_hide_turns(spark):
+    texts = [
+        "<|im_start|>user\nhi<|im_end|>\n<|im_start|>assistant\nyes\n<|im_end|>\n",
+        "<start_of_turn>user\nhi<end_of_turn>\n<start_of_turn>model\nyes<end_of_turn>",
+        "User:hi\nAssistant:yes",
+        "User:\thi\nAssistant:\tyes",
+        "    User: hi\n    Assistant: yes",
+        "﻿User: hi\nAssistant: yes",
+    ]
+    cases = dict.fromkeys(texts, [(USER, "hi"), (ASSISTANT, "yes")])
+    quoting = "log in as\nuser:guest\n  Assistant: quoted"
+    cases[f"User: {quoting}\nAssistant: yes"] = [(USER, quoting), (ASSISTANT, "yes")]
+    assert parsed_by_prior(spark, cases) == cases
+
+
+def test_a_fence_that_is_never_closed_hides_no_turn(spark):
+    answer = "```text\nUser: quoted\n```"
+    cases = {
+        f"User: {question}\nAssistant: {answer}\nUser: thanks": [
+            (USER, question),
+            (ASSISTANT, answer),
+            (USER, "thanks"),
+        ]
+        for question in ("fix\n```py\nx = 1", "what does ``` mean?", "```")
+    }
+    assert parsed_by_prior(spark, cases) == cases
+
+
+def test_rendered_turns_parse_back(spark):
+    turns = [("system", "Be brief"), (USER, "Q: a\n\nA: b"), (ASSISTANT, "```\nx\n```"), (USER, "")]
+    rows = frame(spark, [(turns,)], "given array<struct<role: string, content: string>>")
+    parsed = TranscriptModel.prior().parse(rows.withColumn("text", render("given")))
+    assert list(map(tuple, parsed.first().turns)) == turns
 
 
 def test_training_recovers_held_out_turns_whose_markers_are_lost(spark):
