@@ -43,6 +43,10 @@ class WeightedSets:
     def sizes(self) -> np.ndarray:
         return np.diff(self.bounds)
 
+    @property
+    def totals(self) -> np.ndarray:
+        return np.add.reduceat(self.weights, self.bounds[:-1])
+
 
 def signatures(sets: WeightedSets, length: int) -> np.ndarray:
     """`length` values per set. Two sets share each with their weighted Jaccard probability.

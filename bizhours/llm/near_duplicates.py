@@ -6,7 +6,9 @@ Texts that share a band of their signatures are candidates, but their pairs are
 2. Each text is compared with the smallest id among its candidates. That connects nearly all of
    a group of copies, however large, in linear work.
 3. Where a band's bucket still holds several classes, the members outside the class of its
-   smallest id are compared with all the others, in tiles of bounded size.
+   smallest id are compared with all the others, in tiles of bounded size. If they are many, as
+   when a site's pages share a long footer, one count of their shingles first rules out those with
+   too much text of their own to be similar to anything.
 
 So no bucket is capped, and the classes include every link that checking all candidates would give.
 """
@@ -29,6 +31,8 @@ from bizhours.scratch import release
 _TEXTS_PER_THROW = 64
 _MEMBER_BYTES = 1024
 _ROUNDING = 1e-9
+# Beyond this many blocks of probes, counting a pool's shingles is cheaper than copying its texts.
+_CROWDED_BLOCKS = 4
 
 
 def near_duplicate_classes(
@@ -162,13 +166,12 @@ def _links(
     with one further block, so a few probes in a vast pool cost one pass over the pool.
     """
     pools = store(pools)
-    blocks = f"ceil(sum(IF({{}}, size + {_MEMBER_BYTES}, 0)) / {block_bytes})"
-    counts = store(
-        pools.groupBy("pool").agg(
-            F.expr(blocks.format("probe")).alias("probing"),
-            F.expr(blocks.format("NOT probe")).alias("resting"),
-        )
-    )
+    counts = _block_counts(pools, block_bytes)
+    crowded = counts.where(F.col("probing") > _CROWDED_BLOCKS)
+    if not crowded.isEmpty():
+        thinned = _without_hopeless(pools, crowded, texts, threshold, shingle)
+        release(pools, counts)
+        pools, counts = thinned, _block_counts(thinned, block_bytes)
     block = "IF(probe, pmod(xxhash64(doc_id), probing), probing + pmod(xxhash64(doc_id), resting))"
     partners = "array_remove(sequence(0, probing + IF(probe, resting, 0) - 1), block)"
 
@@ -177,7 +180,7 @@ def _links(
         links = np.array(_spanning_links(sets, tile["class_id"].to_numpy(), threshold), np.int64)
         return pa.table(list(links.reshape(-1, 2).T), names=["a", "b"])
 
-    return store(
+    links = store(
         spread_join(pools, counts, ["pool"])
         .withColumn("block", F.expr(block))
         .join(texts, "doc_id")
@@ -185,12 +188,61 @@ def _links(
         .groupBy("pool", F.least("block", "partner"), F.greatest("block", "partner"))
         .applyInArrow(link_tile, "a long, b long")
     )
+    release(pools, counts)
+    return links
+
+
+def _block_counts(pools: DataFrame, block_bytes: int) -> DataFrame:
+    """The blocks of each pool with probes. One always rests, so a lone probing one gets a tile."""
+    blocks = f"ceil(sum(IF({{}}, size + {_MEMBER_BYTES}, 0)) / {block_bytes})"
+    counts = pools.groupBy("pool").agg(
+        F.expr(blocks.format("probe")).alias("probing"),
+        F.greatest(F.expr(blocks.format("NOT probe")), F.lit(1)).alias("resting"),
+    )
+    return store(counts.where("probing > 0"))
+
+
+def _without_hopeless(
+    pools: DataFrame, crowded: DataFrame, texts: DataFrame, threshold: float, shingle: int
+) -> DataFrame:
+    """`pools` without those members of the `crowded` ones that cannot link to another class.
+
+    A text's similarity to another is at most the share of its weight that other classes hold too.
+    """
+    marked = store(spread_join(pools, crowded.select("pool", "probing"), ["pool"], "left"))
+    in_crowds = marked.where("probing IS NOT NULL")
+    members = in_crowds.select("doc_id", "class_id").distinct().join(texts, "doc_id")
+    columns = "doc_id long, class_id long, element long, share double"
+    shingles = store(map_batches(members, partial(_shingle_shares, shingle), columns))
+    mixed = F.expr("min(class_id) < max(class_id) AS mixed")
+    common = store(shingles.groupBy("element").agg(mixed).where("mixed"))
+    hopeful = (
+        spread_join(shingles, common, ["element"], "semi")
+        .groupBy("doc_id")
+        .agg(F.sum("share").alias("reach"))
+        .where(F.col("reach") >= threshold - 2 * _ROUNDING)
+    )
+    kept = marked.where("probing IS NULL").unionByName(in_crowds.join(hopeful, "doc_id", "semi"))
+    thinned = store(kept.drop("probing"))
+    release(marked, shingles, common)
+    return thinned
+
+
+def _shingle_shares(shingle: int, batches):
+    for piece in slices(batches):
+        sets = WeightedSets.of_shingles(piece["text"], shingle)
+        owners = owners_of(sets.sizes)
+        yield (
+            piece.drop_columns("text")
+            .take(owners)
+            .append_column("element", pa.array(sets.elements.view(np.int64)))
+            .append_column("share", pa.array(sets.weights / sets.totals[owners]))
+        )
 
 
 def _spanning_links(sets: WeightedSets, classes: np.ndarray, threshold: float) -> list[tuple]:
     """Just enough links between `classes` to connect all of them that hold similar sets."""
-    classes, owners = classes.copy(), owners_of(sets.sizes)
-    totals = np.bincount(owners, sets.weights)
+    classes, owners, totals = classes.copy(), owners_of(sets.sizes), sets.totals
 
     def similar(one: int, others: np.ndarray, overlap: np.ndarray) -> np.ndarray:
         return overlap >= (threshold - _ROUNDING) * (totals[one] + totals[others] - overlap)

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from bizhours.llm import frames, queries
+from bizhours.llm import frames, near_duplicates, queries
 from bizhours.llm.arrays import bounds_of, mix
 from bizhours.llm.darts import WeightedSets, signatures
 from bizhours.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
@@ -83,6 +83,23 @@ def test_classes_equal_brute_force(spark, block_bytes):
     }
 
 
+def test_texts_that_only_share_a_footer_are_not_compared_with_one_another(spark, monkeypatch):
+    compared, compare = spark.sparkContext.accumulator(0), near_duplicates._spanning_links
+
+    def counting(sets, classes, threshold):
+        compared.add(len(classes))
+        return compare(sets, classes, threshold)
+
+    monkeypatch.setattr(near_duplicates, "_spanning_links", counting)
+    footer = prose("footer", 100)
+    pages = [prose(n, 35) + footer for n in range(1500)]
+    nearly_bare = [prose(f"bare{n}", 8) + footer for n in range(3)]
+    docs = documents(spark, [" ".join(words) for words in pages + nearly_bare])
+    linked = near_duplicate_classes(docs, block_bytes=50_000).where("class_size > 1")
+    assert_rows(linked, [(len(pages) + n, len(pages), 3) for n in range(3)])
+    assert 0 < compared.value < 2 * len(pages)
+
+
 def test_one_row_of_each_class_stays_whole(spark, monkeypatch):
     monkeypatch.setattr(frames, "MAX_BROADCAST_IDS", 0)
     text = " ".join(prose(1, 80))
