@@ -1,6 +1,10 @@
 """Templates of common licenses: their published wording, and the sentences that refer to them."""
 
 from dataclasses import dataclass
+from itertools import permutations
+from pathlib import Path
+
+MAX_TEMPLATE_BYTES = 16 << 20
 
 
 @dataclass(frozen=True)
@@ -12,6 +16,16 @@ class Template:
     required: str = ""
 
 
+def read_templates(folder: str) -> list[Template]:
+    """A template for each `<license>.txt` of a local folder, such as the SPDX list's texts."""
+    paths = sorted(Path(folder).glob("*.txt"))
+    if not paths:
+        raise FileNotFoundError(f"{folder} holds no license texts")
+    if sum(path.stat().st_size for path in paths) > MAX_TEMPLATE_BYTES:
+        raise ValueError(f"the texts in {folder} are too large to send to every task")
+    return [Template(path.stem, path.read_text("utf-8", "replace")) for path in paths]
+
+
 # The published texts and standard file headers, without their copyright lines.
 MIT = """
 Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
@@ -74,6 +88,10 @@ MOZILLA_HEADER = """
 This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of
 the MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.
 """
+EARLIER_MOZILLA_HEADER = """
+The contents of this file are subject to the Mozilla Public License Version 1.1 (the "License"); you
+may not use this file except in compliance with the License.
+"""
 UNLICENSE = """
 This is free and unencumbered software released into the public domain. Anyone is free to copy,
 modify, publish, use, compile, sell, or distribute this software, either in source code form or as
@@ -82,8 +100,10 @@ a compiled binary, for any purpose, commercial or non-commercial, and by any mea
 
 # The names of licenses by their SPDX identifiers, and the parts that those of families consist of.
 _GNU = [
+    ("GPL", "GNU General Public License", "1"),
     ("GPL", "GNU General Public License", "2"),
     ("GPL", "GNU General Public License", "3"),
+    ("LGPL", "GNU Library General Public License", "2"),
     ("LGPL", "GNU Lesser General Public License", "2.1"),
     ("LGPL", "GNU Lesser General Public License", "3"),
     ("AGPL", "GNU Affero General Public License", "3"),
@@ -95,8 +115,12 @@ _NAMES = {
     "BSD-2-Clause": ["BSD 2-Clause"],
     "BSD-3-Clause": ["BSD 3-Clause"],
     "Apache-2.0": ["Apache 2.0"],
-    "MPL-2.0": ["Mozilla Public License 2.0"],
     "CC0-1.0": ["CC0 1.0"],
+    "Unlicense": ["Unlicense"],
+    "BSL-1.0": ["Boost Software License 1.0"],
+    **{f"MPL-{v}": [f"Mozilla Public License {v}"] for v in ("1.1", "2.0")},
+    **{f"EPL-{v}": [f"Eclipse Public License {v}"] for v in ("1.0", "2.0")},
+    **{f"GFDL-{v}": [f"GNU Free Documentation License {v}"] for v in ("1.2", "1.3")},
     **{f"{short}-{float(v)}": [f"{name} {v}", f"{short}v{v}"] for short, name, v in _GNU},
     **{
         f"CC-{terms}-{version}": [
@@ -107,6 +131,17 @@ _NAMES = {
         for version in ("3.0", "4.0")
     },
 }
+# The headings of full texts that include no file header.
+_HEADINGS = {
+    "LGPL-3.0": "GNU Lesser General Public License Version 3, 29 June 2007",
+    "CC0-1.0": "CC0 1.0 Universal",
+}
+# Licenses that are often offered as a choice.
+_CHOICES = [
+    ("Apache-2.0", "MIT"),
+    ("MIT", "Unlicense"),
+    *(("GPL-2.0", other) for other in ("MIT", "BSD-2-Clause", "BSD-3-Clause")),
+]
 
 TEMPLATES = (
     Template("MIT", MIT),
@@ -115,6 +150,7 @@ TEMPLATES = (
     Template("BSD-3-Clause", BSD_CONDITIONS + BSD_NO_ENDORSEMENT + BSD_DISCLAIMER, "endorse"),
     Template("Apache-2.0", APACHE_HEADER, "Apache"),
     Template("MPL-2.0", MOZILLA_HEADER, "Mozilla"),
+    Template("MPL-1.1", EARLIER_MOZILLA_HEADER, "Mozilla 1.1"),
     Template("Unlicense", UNLICENSE),
     Template("LicenseRef-All-Rights-Reserved", "All rights reserved"),
     *(
@@ -128,4 +164,10 @@ TEMPLATES = (
         for lead in ("under", "under the terms of the")
     ),
     *(Template(spdx, f"SPDX-License-Identifier: {spdx}", f"SPDX {spdx}") for spdx in _NAMES),
+    *(Template(spdx, heading, heading) for spdx, heading in _HEADINGS.items()),
+    *(
+        Template(" OR ".join(choice), f"SPDX-License-Identifier: {a} OR {b}", f"SPDX {a} OR {b}")
+        for choice in _CHOICES
+        for a, b in permutations(choice)
+    ),
 )

@@ -25,6 +25,7 @@ def scan_licenses(
     to about a third of the template's length. Of overlapping matches, the one with the most
     aligned less missing words stays; ties go to the tighter match, then to the earlier template.
 
+    A match shows that the wording is there, not that it applies: a denial of a license matches too.
     Matches are sorted by start. Null and empty texts have none. Rows are handled one by one,
     repeated ones too, without a shuffle.
     """

@@ -70,6 +70,14 @@ def test_notices_are_told_apart_by_name_and_version(spark):
         "under the GNU Lesser General Public License, version 2.1": ["LGPL-2.1"],
         "under the terms of the GNU General Public License version 2": ["GPL-2.0"],
         "under the MIT License or under the Apache License, Version 2.0": ["MIT", "Apache-2.0"],
+        license_texts.GNU_HEADER.format(name="GNU Library General Public License", version=2): [
+            "LGPL-2.0"
+        ],
+        "under the terms of the GNU Free Documentation License, Version 1.3": ["GFDL-1.3"],
+        "// SPDX-License-Identifier: MIT OR Apache-2.0": ["Apache-2.0 OR MIT"],
+        "/* SPDX-License-Identifier: (GPL-2.0-only OR MIT) */": ["GPL-2.0 OR MIT"],
+        "# SPDX-License-Identifier: Unlicense": ["Unlicense"],
+        "Mozilla Public License Version 2.0\n1. Definitions\n1.1. Contributor": [],
         "She studied under a professor, and later at MIT got her license": [],
     }
     names = [[match.license for match in matches] for matches in found(spark, list(cases))]
@@ -84,6 +92,17 @@ def test_odd_rows_and_own_templates(spark):
     assert scan_licenses(docs.limit(0)).count() == 0
 
 
+def test_full_texts_from_a_folder_are_told_from_their_revisions(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        license_texts.read_templates(str(tmp_path))
+    first = prose("terms", 3000, vocabulary=700)
+    texts = [" ".join(first), " ".join(first[:1500] + prose("clause", 90) + first[1500:])]
+    for name, text in zip(("Own-1.0", "Own-1.1"), texts):
+        (tmp_path / f"{name}.txt").write_text(text)
+    matches = found(spark, texts, templates=license_texts.read_templates(str(tmp_path)))
+    assert [[m[:2] for m in own] for own in matches] == [[("Own-1.0", 1.0)], [("Own-1.1", 1.0)]]
+
+
 def test_the_query_finds_the_notices_that_a_plain_search_does(spark, sample_dir):
     phrases = {"MIT": "under the MIT License", "CC-BY-NC-4.0": "under CC BY-NC 4.0"}
     result = by_id(queries.license_matches(spark, sample_dir))
