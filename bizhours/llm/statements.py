@@ -1,11 +1,11 @@
 """The queries with exact results, said once more in DuckDB's SQL by listing every window.
 
-The statements expect `documents`, with a unique `doc_id`, and `benchmark` as views.
+The statements expect `documents` and `benchmark` as views. They number the rows, as ids may repeat.
 """
 
 BENCHMARK_CONTAMINATION_SQL = r"""
-WITH texts AS (
-    SELECT * EXCLUDE (text), regexp_extract_all(
+WITH texts AS MATERIALIZED (
+    SELECT * EXCLUDE (text), row_number() OVER () AS number, regexp_extract_all(
         translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
         '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
     FROM (
@@ -17,46 +17,51 @@ WITH texts AS (
     ]) AS phrase
     FROM texts WHERE is_item AND len(words) > 0
 ), words AS (
-    SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place
+    SELECT number, unnest(words) AS word, generate_subscripts(words, 1) AS place
     FROM texts WHERE NOT is_item
 ), runs AS (
-    SELECT doc_id, place, list(word) OVER (
-        PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 9 FOLLOWING) AS run
+    SELECT number, place, list(word) OVER (
+        PARTITION BY number ORDER BY place ROWS BETWEEN CURRENT ROW AND 9 FOLLOWING) AS run
     FROM words
 ), sized AS (
     SELECT *, unnest((SELECT list(DISTINCT size) FROM windows)) AS size FROM runs
 ), hits AS (
-    SELECT doc_id, item_id, unnest(range(place, place + windows.size)) AS place
+    SELECT number, item_id, unnest(range(place, place + windows.size)) AS place
     FROM sized JOIN windows
         ON sized.size = windows.size AND array_to_string(run[1 : sized.size], ' ') = phrase
 ), found AS (
-    SELECT doc_id, count(DISTINCT place) AS n_hit, count(DISTINCT item_id) AS n_items,
+    SELECT number, count(DISTINCT place) AS n_hit, count(DISTINCT item_id) AS n_items,
         string_agg(DISTINCT item_id, ',' ORDER BY item_id) AS items
-    FROM hits GROUP BY doc_id
+    FROM hits GROUP BY number
 )
 SELECT doc_id, len(words) AS n_words, coalesce(n_hit, 0) AS n_hit, coalesce(n_items, 0) AS n_items,
     sha256(coalesce(items, '')) AS items_sha256, found.n_hit IS NOT NULL AS contaminated
-FROM texts LEFT JOIN found USING (doc_id) WHERE NOT is_item
+FROM texts LEFT JOIN found USING (number) WHERE NOT is_item
 """
 
 REPEATED_PASSAGES_SQL = r"""
-WITH words AS (
-    SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place, len(words) AS size
-    FROM (SELECT doc_id, regexp_extract_all(text, '[^\x20\x09-\x0D]+') AS words FROM documents)
+WITH texts AS MATERIALIZED (
+    SELECT doc_id, row_number() OVER () AS number,
+        regexp_extract_all(text, '[^\x20\x09-\x0D]+') AS words
+    FROM documents
+), words AS (
+    SELECT doc_id, number, len(words) AS size,
+        unnest(words) AS word, generate_subscripts(words, 1) AS place
+    FROM texts
 ), windows AS (
     SELECT *, string_agg(word, ' ') OVER (
-        PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 19 FOLLOWING) AS phrase
+        PARTITION BY number ORDER BY place ROWS BETWEEN CURRENT ROW AND 19 FOLLOWING) AS phrase
     FROM words
 ), starts AS (
-    SELECT doc_id, place, word, place + 19 <= size
-        AND row_number() OVER (PARTITION BY phrase ORDER BY doc_id, place) > 1 AS repeats
+    SELECT number, place, word, doc_id IS NOT NULL AND place + 19 <= size
+        AND rank() OVER (PARTITION BY phrase ORDER BY doc_id NULLS LAST, place) > 1 AS repeats
     FROM windows
 ), judged AS (
     SELECT *, bool_or(repeats) OVER (
-        PARTITION BY doc_id ORDER BY place ROWS BETWEEN 19 PRECEDING AND CURRENT ROW) AS removed
+        PARTITION BY number ORDER BY place ROWS BETWEEN 19 PRECEDING AND CURRENT ROW) AS removed
     FROM starts
 )
 SELECT doc_id, count(word) AS n_words, count(*) FILTER (removed) AS n_removed,
     sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT removed), '')) AS kept_sha256
-FROM documents LEFT JOIN judged USING (doc_id) GROUP BY doc_id
+FROM texts LEFT JOIN judged USING (number) GROUP BY number, doc_id
 """

@@ -59,7 +59,7 @@ def test_templates_and_spacing_do_not_hide_turns(spark):
         "User:hi\nAssistant:yes",
         "User:\thi\nAssistant:\tyes",
         "    User: hi\n    Assistant: yes",
-        "﻿User: hi\nAssistant: yes",
+        "\N{BYTE ORDER MARK}User: hi\nAssistant: yes",
     ]
     cases = dict.fromkeys(texts, [(USER, "hi"), (ASSISTANT, "yes")])
     quoting = "log in as\nuser:guest\n  Assistant: quoted"

@@ -20,9 +20,10 @@ def odd_dir(tmp_path):
     passage = prose("passage", 30)
     texts = ODD_TEXTS + [" ".join(passage[:size]) for size in (30, 9, 10, 19, 20, 21)]
     texts += ["\n".join(passage).upper(), "again " * 50]
+    rows = list(enumerate(texts)) + 2 * [(None, " ".join(passage)), (99, " ".join(prose(0, 25)))]
     items = [" ".join(passage[:12]), "WORD", "straße, joined", "", None]
     tables = {
-        "documents": {"doc_id": range(len(texts)), "text": texts},
+        "documents": dict(zip(("doc_id", "text"), zip(*rows))),
         "benchmark": {"item_id": [f"item{n}" for n in range(len(items))], "text": items},
     }
     for name, columns in tables.items():
