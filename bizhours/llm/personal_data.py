@@ -78,17 +78,11 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
 
     An entity becomes its kind, such as `[EMAIL]`, and a term its broader term or `REMOVED`.
     """
-
-    def between(start: str, end: str) -> str:
-        # Cutting UTF-32 takes constant time. The byte order mark shields one that the text holds.
-        piece = f"substring(wide, int(4 * {start} + 1), int(4 * ({end} - {start})))"
-        return f"decode(concat(X'0000FEFF', {piece}), 'UTF-32')"
-
     last = "greatest(element_at(spans, -1).end, element_at(spans, -1).reached)"
     rewritten = f"""transform(array(encode(make_valid_utf8(text), 'UTF-32')), wide -> concat(
         array_join(transform(spans, s -> concat(
-            {between("s.reached", "s.start")}, IF(s.end > s.reached, s.replacement, ''))), ''),
-        {between(last, "length(wide) DIV 4")}))[0]"""
+            {_between("s.reached", "s.start")}, IF(s.end > s.reached, s.replacement, ''))), ''),
+        {_between(last, "length(wide) DIV 4")}))[0]"""
     text = F.expr(f"IF(spans IS NULL, text, {rewritten})")
     found = _find_spans(docs, policy)
     keyed = docs.select(_key(), F.struct("*").alias("row"))
@@ -97,6 +91,13 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     return _among(keyed, found, "anti").select("row.*").union(rows.select("row.*"))
 
 
+def _between(start: str, end: str) -> str:
+    """SQL for the text between two offsets of `wide`, which holds it in UTF-32."""
+    # Cutting UTF-32 takes constant time. The byte order mark shields one that the text holds.
+    piece = f"substring(wide, int(4 * {start} + 1), int(4 * ({end} - {start})))"
+    return f"decode(concat(X'0000FEFF', {piece}), 'UTF-32')"
+
+
 def _key() -> Column:
     """What tells a row from all that are not copies of it, even without a unique id."""
     return F.struct("doc_id", F.xxhash64("text").alias("digest")).alias("key")
@@ -130,8 +131,8 @@ def _find_spans(docs: DataFrame, policy: Policy) -> DataFrame:
     )
 
 
-def _matches(texts: DataFrame, patterns: Mapping[str, Column], context_chars: int) -> DataFrame:
-    """Every match of each kind's pattern, with its offsets and the text `before` and `after` it.
+def _matches(texts: DataFrame, patterns: Mapping[str, Column]) -> DataFrame:
+    """Every match of each kind's pattern with its offsets, once for all copies of a row.
 
     Spark does not report where a pattern matches, so offsets are running sums of the lengths of
     the matches and of the gaps between them.
@@ -144,24 +145,21 @@ def _matches(texts: DataFrame, patterns: Mapping[str, Column], context_chars: in
     found = texts.select("*", *values).select("key", *patterns, *gaps)
     described = ", ".join(
         f"""transform({kind}, (value, i) -> named_struct(
-            'kind', '{kind}', 'number', i, 'value', value, 'gap', length({kind}_gaps[i]),
-            'before', right({kind}_gaps[i], {context_chars}),
-            'after', left({kind}_gaps[i + 1], {context_chars})))"""
+            'kind', '{kind}', 'number', i, 'value', value, 'gap', length({kind}_gaps[i])))"""
         for kind in patterns
     )
     rows = found.selectExpr("key", f"inline(concat({described}))")
     in_order = Window.partitionBy("key", "kind").orderBy("number")
     return (
         rows.repartition("key")
-        .groupBy(*rows.columns)
-        .agg(F.expr("count(*) AS copies"))
+        .distinct()
         .withColumn("end", F.expr("sum(gap + length(value))").over(in_order))
         .selectExpr("*", "end - length(value) AS start")
     )
 
 
 def _mentions(texts: DataFrame, policy: Policy) -> DataFrame:
-    """The valid matches, each with the `entity` that it stands for and the `words` around it."""
+    """The valid matches, each with the `entity` that it stands for."""
     patterns = {kind: F.lit(pattern) for kind, pattern in IDENTIFIERS.items()}
     if names := sorted(filter(None, policy.names), key=len, reverse=True):
         quoted = ("".join(f"\\x{{{ord(character):x}}}" for character in name) for name in names)
@@ -175,33 +173,54 @@ def _mentions(texts: DataFrame, policy: Policy) -> DataFrame:
         WHEN 'card' THEN IF(length(digits) BETWEEN 12 AND 19, {luhn_sum} % 10 = 0, false)
         WHEN 'phone' THEN length(digits) BETWEEN 9 AND 15
         ELSE true END"""
-
-    # A word that touches the mention or the cut is only a piece of one. Padding saves the others.
-    reach = policy.context_chars + 1
-    inner_word = F.lit(f"(?<=[^{_LETTER}]){_LETTER}++(?=[^{_LETTER}])")
-    sides = (F.lpad("before", reach, " "), F.rpad("after", reach, " "))
     return (
-        _matches(texts, patterns, reach)
+        _matches(texts, patterns)
         .withColumn("digits", F.regexp_replace("value", "[^0-9]", ""))
         .where(valid)
         .select(
-            *("key", "kind", "start", "end", "copies"),
+            *("key", "kind", "start", "end"),
             F.expr("concat(kind, IF(kind IN ('card', 'phone'), digits, lower(value))) AS entity"),
-            F.concat(*(F.regexp_extract_all(side, inner_word, 0) for side in sides)).alias("words"),
         )
     )
 
 
+def _contexts(texts: DataFrame, mentions: DataFrame, context_chars: int) -> DataFrame:
+    """The `words` on either side of each mention of an `entity`, in every copy of its text.
+
+    A word that stands near several mentions of one entity is listed only with the first.
+    """
+    # A word that touches the mention or the cut is only a piece of one. Padding saves the others.
+    reach = context_chars + 1
+    inner_word = F.lit(f"(?<=[^{_LETTER}]){_LETTER}++(?=[^{_LETTER}])")
+    padded = f"encode(concat(space({reach}), text, space({reach})), 'UTF-32')"
+
+    previous = F.lag("origin").over(Window.partitionBy("key", "entity").orderBy("origin"))
+    wanted = store(
+        mentions.selectExpr("key", "entity", f"explode(array(start, end + {reach})) AS origin")
+        .withColumn("overlap", F.greatest(previous + reach - F.col("origin"), F.lit(0)))
+        .groupBy("key")
+        .agg(F.expr("collect_list(struct(entity, origin, overlap)) AS sides"))
+    )
+    cut = f"""inline(transform(array({padded}), wide -> transform(sides, s -> named_struct(
+        'entity', s.entity, 'overlap', int(s.overlap),
+        'side', {_between("s.origin", f"s.origin + {reach}")})))[0])"""
+    sides = _among(texts, wanted, "semi").join(wanted, "key").selectExpr("key", cut)
+    listed = F.regexp_count(F.left("side", "overlap"), inner_word)
+    words = F.slice(F.regexp_extract_all("side", inner_word, 0), listed + 1, reach)
+    return sides.select("key", "entity", words.alias("words"))
+
+
 def _term_spans(texts: DataFrame, mentions: DataFrame, policy: Policy) -> DataFrame:
     """Where revealing terms stand, and what replaces them."""
     words, term = F.regexp_extract_all("text", F.lit(f"{_LETTER}+"), 0), F.lower("word")
     anywhere = texts.select("key", F.explode(words).alias("word")).withColumn("term", term)
-    nearby = mentions.withColumn("word", F.explode("words")).withColumn("term", term)
-    nearby = nearby.select("key", "entity", "copies", "word", "term")
+    contexts = store(_contexts(texts, mentions, policy.context_chars))
+    nearby = contexts.withColumn("word", F.explode("words")).withColumn("term", term)
+    nearby = nearby.select("key", "entity", "word", "term")
     vocabulary = store(anywhere.groupBy("term").agg(F.expr("count(*) AS uses")))
     total = vocabulary.agg(F.sum("uses")).first()[0] or 1
-    share = F.expr(f"sum(copies * size(words)) / {total} AS p")
-    priors = store(mentions.groupBy("entity").agg(share))
+    share = F.expr(f"sum(size(words)) / {total} AS p")
+    priors = store(contexts.groupBy("entity").agg(share))
 
     revealing = _revealing(nearby, vocabulary, priors, policy)
     if policy.taxonomy is None:
@@ -224,7 +243,7 @@ def _term_spans(texts: DataFrame, mentions: DataFrame, policy: Policy) -> DataFr
     affected = _among(texts, wanted, "semi").join(wanted, "key")
     replacements = wanted.selectExpr("key", "explode(replacements) AS (term, replacement)")
     return (
-        _matches(affected, {"term": F.col("pattern")}, 0)
+        _matches(affected, {"term": F.col("pattern")})
         .withColumn("term", F.lower("value"))
         .join(replacements, ["key", "term"], "left")
         .fillna({"replacement": REMOVED})
@@ -237,7 +256,7 @@ def _revealing(
     """The pairs of `entity` and `term` that reach the disclosure threshold."""
     evidence = store(
         nearby.groupBy(*_ENTITY_TERM)
-        .agg(F.expr("sum(copies) AS together"), F.expr("count(DISTINCT key.digest) AS texts"))
+        .agg(F.expr("count(*) AS together"), F.expr("count(DISTINCT key.digest) AS texts"))
         .where(F.col("texts") >= policy.min_texts)
     )
     estimated = spread_join(spread_join(evidence, vocabulary, ["term"]), priors, ["entity"])

@@ -6,7 +6,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from bizhours.llm import queries
+from bizhours.llm import personal_data, queries
 from bizhours.llm.personal_data import Policy, find_personal_data, sanitise
 from tests.helpers import assert_rows, frame
 from tests.llm.corpus import ODD_TEXTS, by_id, documents
@@ -71,6 +71,37 @@ def test_sanitising_keeps_rows_columns_and_all_other_text(spark):
     assert_rows(result, [(doc_id, clean, *clashing) for doc_id, _, clean in cases])
 
 
+def test_context_reaches_past_other_matches_and_no_further_than_its_length(spark):
+    card, gap = "4111 1111 1111 1111", " in 2019 a ".ljust(94)
+    cases = [
+        2 * (FILLER + "in 2019 " * 40,),
+        (f"Zarv in 2019 a {card} in 2019 Plomb", "[REDACTED] in 2019 a [CARD] in 2019 [REDACTED]"),
+        (f"Wendra{gap}{card}{gap}Oskelt", f"[REDACTED]{gap}[CARD]{gap}[REDACTED]"),
+        (f"Hurnick{gap}{card}{gap}Trelmop", f"Hurnick{gap}[CARD]{gap}Trelmop"),
+    ]
+    result = sanitise(documents(spark, [text for text, _ in cases]))
+    assert_rows(result, [(number, clean) for number, (_, clean) in enumerate(cases)])
+
+
+def test_each_word_near_an_entity_counts_once(spark):
+    chance = random.Random(2)
+    pieces = ["1.2.3.4", "5.6.7.8", "999.1.1.1", "é🙂", "word", "\ufeff", *5 * [" "]]
+    texts = ["".join(chance.choices(pieces, k=60)) for _ in range(50)]
+    expected = set()
+    for number, text in enumerate(texts):
+        for start, end in (span[1:] for span in identifiers(text) if span[0] == "ip"):
+            expected |= {
+                (number, f"ip{text[start:end]}", word[0], word.start())
+                for word in re.finditer(r"\w+", text)
+                if (start - 30 <= word.start() and word.end() < start)
+                or (end < word.start() and word.end() <= end + 30)
+            }
+    keyed = documents(spark, texts).toDF("key", "text")
+    mentions = personal_data._mentions(keyed, Policy()).where("kind = 'ip'")
+    found = personal_data._contexts(keyed, mentions, 30)
+    assert_rows(found.select("key", "entity", F.explode("words")), [row[:3] for row in expected])
+
+
 def test_terms_are_generalised_only_as_far_as_that_is_safe(spark):
     texts = [
         "the doctor and Ada Lark write about zolprex and harp",
