@@ -12,7 +12,6 @@ from bizhours.llm.words import ALPHANUMERIC, Words
 
 FEATURES = 1 << 20
 _PREFIX_BYTES = (5, 7)
-_KEPT_FEATURES = 1000
 _ENTRIES_PER_BLOCK = 1 << 20
 _PENALTY = 0.1
 _TOLERANCE = 1e-5
@@ -20,7 +19,7 @@ _TOLERANCE = 1e-5
 
 @dataclass(frozen=True)
 class Sparse:
-    """A matrix of `height` rows and `FEATURES` columns, by its non-zero entries."""
+    """A matrix of `height` rows and `FEATURES` columns, by its non-zero entries, row by row."""
 
     height: int
     rows: np.ndarray
@@ -86,27 +85,29 @@ class LogisticModel:
     ) -> "LogisticModel":
         """Minimise the penalised log loss, in which each row counts `counts` times, or not at all.
 
-        The sparse columns that differ most between the classes are kept, and are penalised the
-        less the larger their log-count ratio is (Wang and Manning, 2012).
+        Every sparse column that occurs in those rows gets a weight, which is penalised the less
+        the larger the column's log-count ratio is (Wang and Manning, 2012).
         """
         sides = (labels & (counts > 0), ~labels & (counts > 0))
         present = [sparse.column_counts(side) for side in sides]
         share = (sides[0].sum() + 1) / ((counts > 0).sum() + 2)
         ratio = np.log((present[0] / share + 2) / (present[1] / (1 - share) + 2))
-        evidence = np.abs(ratio) * np.sqrt(present[0] + present[1])
-        columns = np.argpartition(-evidence, _KEPT_FEATURES)[:_KEPT_FEATURES].copy()
+        columns = np.flatnonzero(present[0] + present[1])
 
-        position = np.full(FEATURES, -1, np.int32)
+        position = np.full(FEATURES, -1)
         position[columns] = np.arange(len(columns))
-        kept = sparse.only((position >= 0)[sparse.columns] & (counts > 0)[sparse.rows])
-        scaled = kept.values * ratio[kept.columns]
-        kept = Sparse(kept.height, kept.rows, position[kept.columns], scaled)
+        counted = (counts > 0)[sparse.rows]
+        rows, lengths = np.unique(sparse.rows[counted], return_counts=True)
+        places, starts = position[sparse.columns[counted]], np.cumsum(lengths) - lengths
+        scaled = sparse.values[counted] * ratio[columns][places]
 
         def margins(weights):
-            return kept @ weights + dense @ weights[len(columns) :]
+            sums = dense @ weights[len(columns) :]
+            sums[rows] += np.add.reduceat(weights[places] * scaled, starts)
+            return sums
 
         def transposed(residuals):
-            sums = np.bincount(kept.columns, kept.values * residuals[kept.rows], len(columns))
+            sums = np.bincount(places, np.repeat(residuals[rows], lengths) * scaled, len(columns))
             return np.append(sums, residuals @ dense)
 
         weights = _newton(margins, transposed, labels, counts)
@@ -123,28 +124,33 @@ def _sigmoid(margins: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -margins))
 
 
+def _dot(a: np.ndarray, b: np.ndarray) -> float:
+    # For long vectors, `@` wakes a thread on every core, which costs more than the sum itself.
+    return np.einsum("i,i", a, b)
+
+
 def _newton(margins: Callable, transposed: Callable, labels: np.ndarray, counts: np.ndarray):
     """Newton steps by conjugate gradients, halved where needed, until the loss settles."""
 
-    def loss(weights):
-        errors = np.logaddexp(0, np.where(labels, -1, 1) * margins(weights))
-        return counts @ errors + _PENALTY * weights @ weights / 2
+    def loss(weights, scores):
+        errors = np.logaddexp(0, np.where(labels, -1, 1) * scores)
+        return _dot(counts, errors) + _PENALTY * _dot(weights, weights) / 2
 
-    weights = np.zeros(len(transposed(counts)))
+    weights, scores = np.zeros(len(transposed(counts))), np.zeros(len(counts))
     while True:
-        predicted = _sigmoid(margins(weights))
+        predicted = _sigmoid(scores)
         curvature = counts * predicted * (1 - predicted)
         residual = direction = transposed(counts * (labels - predicted)) - _PENALTY * weights
-        step, enough = np.zeros_like(weights), residual @ residual / 100
-        while (size := residual @ residual) > enough:
+        step, enough = np.zeros_like(weights), _dot(residual, residual) / 100
+        while (size := _dot(residual, residual)) > enough:
             bent = transposed(curvature * margins(direction)) + _PENALTY * direction
-            length = size / (direction @ bent)
+            length = size / _dot(direction, bent)
             step, residual = step + length * direction, residual - length * bent
-            direction = residual + residual @ residual / size * direction
+            direction = residual + _dot(residual, residual) / size * direction
 
-        before = loss(weights)
-        while (after := loss(weights + step)) > before:
-            step /= 2
-        weights = weights + step
+        before, moved = loss(weights, scores), margins(step)
+        while (after := loss(weights + step, scores + moved)) > before:
+            step, moved = step / 2, moved / 2
+        weights, scores = weights + step, scores + moved
         if before - after <= _TOLERANCE * before:
             return weights

@@ -57,6 +57,18 @@ def test_labels_that_were_merely_memorised_are_not_passed_on(spark, monkeypatch)
     assert np.corrcoef(in_sample, truth)[0, 1] > 0.7
 
 
+def test_rare_cues_count_beside_a_large_vocabulary_of_common_ones(spark):
+    common = [" ".join(f"c{20 * n + k}" for k in range(20)) for n in range(75)]
+    rare = [[f"r{5 * n + k}" for k in range(5)] for n in range(20)]
+    cues = 6 * common + 2 * [" ".join(words) for words in rare] + 1000 * [""]
+    texts = [" ".join([*prose(number, 30, 300), cue]) for number, cue in enumerate(cues)]
+    labels = frame(spark, [(n, 0, 0, int(bool(cue))) for n, cue in enumerate(cues)], LABELS)
+    model = ClassifierChain.train(documents(spark, texts), labels, ["toxic"])
+
+    unseen = [" ".join(prose(5000 + n, 30, 300) + cue) for n, cue in enumerate(rare + 20 * [[]])]
+    assert sorted(by_id(model.drop(documents(spark, unseen), "toxic"))) == list(range(20, 40))
+
+
 def test_the_sample_keeps_its_bounds_and_the_true_proportions(spark, corpus):
     texts, labels = corpus
     tables = documents(spark, texts), frame(spark, labels, LABELS)
