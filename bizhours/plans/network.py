@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from bizhours.operators.components import connected_components
 from bizhours.operators.grouping import count_by, top_per_group
-from bizhours.operators.overlaps import strongest_overlaps
+from bizhours.operators.overlaps import POPULAR_FROM, strongest_overlaps
 from bizhours.operators.pagerank import bipartite_pagerank
 from bizhours.operators.reviews import cool_links, cool_reviews, dated
 from bizhours.operators.skew import HotKeys, spread_join
+from bizhours.operators.witnesses import witnesses
 from bizhours.scratch import materialize
 
 
@@ -47,7 +48,11 @@ def cool_graph_rank(
 
 
 def vote_rings(
-    reviews: DataFrame, min_businesses: int = 3, min_accounts: int = 3, burst_days: int = 3
+    reviews: DataFrame,
+    min_businesses: int = 3,
+    min_accounts: int = 3,
+    burst_days: int = 3,
+    popular_from: int = POPULAR_FROM,
 ) -> DataFrame:
     """Groups of accounts whose cool reviews hit the same businesses at the same times.
 
@@ -60,6 +65,8 @@ def vote_rings(
     One row per ring and member: `ring_id` (its smallest account and business), `ring_size`, the
     `businesses_pushed` between `first_day` and `last_day`, and their `focus`, which is their
     share of all businesses that the account wrote a cool review for.
+
+    Windows with `popular_from` accounts are searched instead of paired, which changes no result.
     """
     visits = materialize(
         dated(cool_reviews(reviews).where("user_id IS NOT NULL"))
@@ -73,7 +80,7 @@ def vote_rings(
     )
     active = spread_join(visits, accounts, ["user_id"], "semi")
     votes = _votes_in_company(active, min_businesses + 1, burst_days, min_accounts)
-    pushes = _pushes(votes, min_businesses, min_accounts)
+    pushes = _pushes(votes, min_businesses, min_accounts, popular_from)
 
     groups = connected_components(pushes.selectExpr("pair AS a", "stake AS b"))
     members = materialize(
@@ -124,9 +131,16 @@ def _votes_in_company(visits: DataFrame, grids: int, step: int, min_accounts: in
     return materialize(spread_join(votes, attended, ["item"], "semi"))
 
 
-def _pushes(votes: DataFrame, min_businesses: int, min_accounts: int) -> DataFrame:
-    """Both votes of every push, each with its `pair` of accounts and its account's `stake`."""
-    links = strongest_overlaps(votes.select("owner", "item"), min_businesses, min_accounts)
+def _pushes(
+    votes: DataFrame, min_businesses: int, min_accounts: int, popular_from: int
+) -> DataFrame:
+    """Every vote that is part of a push, with a `pair` of accounts and its account's `stake`.
+
+    The pairs connect the same stakes as those of all pushes would.
+    """
+    # The overlaps have all pairs that meet in a small window. Witnesses stand for the others.
+    search = (votes.select("owner", "item"), min_businesses, min_accounts, popular_from)
+    links = strongest_overlaps(*search).drop("shared").union(witnesses(*search))
     sizes = count_by(votes, ["owner"], "size")
     # The less active account of a pair comes first, since its votes are the ones looked up.
     both = "struct(size, owner), struct(other_size AS size, other_owner AS owner)"

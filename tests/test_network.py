@@ -2,13 +2,13 @@
 
 import itertools
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 from datetime import date, datetime, timedelta
 
 import numpy as np
 import pytest
 
-from bizhours.operators import set_search
+from bizhours.operators import set_search, witnesses
 from bizhours.operators.components import connected_components
 from bizhours.operators.overlaps import strongest_overlaps
 from bizhours.operators.reviews import cool_links
@@ -139,3 +139,61 @@ def test_rings_are_found_on_any_day_among_crowds_and_with_a_common_account(spark
         expected += [(f"broker/shop{team}-0", size, user) for user in ring]
     found = network.vote_rings(reviews(spark, rows))
     assert_rows(found.select("ring_id", "ring_size", "user_id"), expected)
+
+
+def pushed_stakes(held, pairs, min_accounts):
+    """The groups of (account, business) that the given pairs of co-voters connect."""
+    company = defaultdict(set)
+    for a, b in pairs:
+        for business in held[a] & held[b]:
+            company[a, business].add(b)
+            company[b, business].add(a)
+    links = [
+        (("pair", *sorted((a, b))), ("stake", user, business))
+        for (a, business), others in company.items()
+        if len(others) + 1 >= min_accounts
+        for b in others
+        for user in (a, b)
+    ]
+    groups = defaultdict(set)
+    for node, component, _ in brute_force.components(links):
+        if node[0] == "stake":
+            groups[component].add(node[1:])
+    return sorted(map(sorted, groups.values()))
+
+
+def test_witnesses_connect_the_same_votes_as_all_pairs(spark, monkeypatch):
+    monkeypatch.setattr(witnesses, "OWNERS_PER_BLOCK", 40)
+    monkeypatch.setattr(witnesses, "PAIRED_ABOVE_ITEMS", 4)
+    rng, held = random.Random(9), {}
+    for town, n in itertools.product(range(8), range(120)):
+        (size,) = rng.choices((2, 3, 4, 5), (5, 80, 14, 1))
+        held[f"u{town}-{n}"] = {f"b{town}-{b}" for b in rng.sample(range(5 + town), size)}
+    everyone = {(a, b) for a, b in itertools.permutations(held, 2) if len(held[a] & held[b]) >= 3}
+    holdings = frame(spark, [(o, i) for o in held for i in held[o]], "owner string, item string")
+    found = set(rows_of(witnesses.witnesses(holdings, min_shared=3, partners=3, popular_from=2)))
+    assert found < everyone
+    for min_accounts in (2, 3, 4):
+        expected = pushed_stakes(held, everyone, min_accounts)
+        assert pushed_stakes(held, found, min_accounts) == expected
+
+
+@pytest.mark.parametrize("popular_from", [2, 14, 100])
+def test_votes_with_weak_partners_count_in_windows_of_any_size(spark, popular_from):
+    # At j and k, x has z as its only co-voter. At i, both have better ones, and zz bridges them.
+    town = {"x": "ijkabc", "z": "ijkgpqr", "zz": "iabpq"}
+    teams = {"iabc": 1, "ipqr": 1, "jkg": 14, "abc": 14, "pqr": 14}
+    teams |= {f"{team}{extra}": 1 for team in ("iabc", "ipqr") for extra in "stuv"} | {"stuv": 14}
+    town |= {f"{team}{n}": team for team, size in teams.items() for n in range(size)}
+    rows = [review(f"{t}{u}", f"{t}{b}", 0) for t in range(10) for u in town for b in town[u]]
+    found = network.vote_rings(reviews(spark, rows), popular_from=popular_from)
+
+    held = {user: set(businesses) for user, businesses in town.items()}
+    pairs = [(a, b) for a, b in itertools.combinations(held, 2) if len(held[a] & held[b]) >= 3]
+    expected = []
+    for t, stakes in itertools.product(range(10), pushed_stakes(held, pairs, 3)):
+        pushed = {user: n for user, n in Counter(user for user, _ in stakes).items() if n >= 3}
+        first, business = min(stake for stake in stakes if stake[0] in pushed)
+        ring = (f"{t}{first}/{t}{business}", len(pushed))
+        expected += [(*ring, f"{t}{user}", n, n / len(held[user])) for user, n in pushed.items()]
+    assert_rows(found.drop("first_day", "last_day"), expected)
