@@ -1,72 +1,61 @@
-"""A graph of largest inner products, by NN-descent (Dong, Charikar and Li, 2011).
+"""Graphs of largest inner products, by NN-descent (Dong, Charikar and Li, 2011), and their search.
 
-Nodes that share a neighbour are likely to be neighbours. Each round joins every node's forward
-and reverse neighbours with their vectors, compares them with one another, and merges the better
-pairs into the lists. No task holds more than one block of nodes and their neighbours.
+Nodes that share a neighbour are likely to be neighbours. Each round compares every node's forward
+and reverse neighbours with one another, and merges the better pairs into the lists. Links stay
+within a shard of bounded size, so a vector is shuffled once however many rounds there are.
 """
 
 import math
 from collections.abc import Iterator
-from functools import partial
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, GroupedData
 
-from bizhours.llm.arrays import owners_of, ranges, run_starts
-from bizhours.llm.frames import store
-from bizhours.operators.grouping import top_per_group
-from bizhours.scratch import release
+from bizhours.llm.arrays import ranges, run_starts
+from bizhours.llm.best_lists import BestLists, steps
+from bizhours.llm.frames import return_freed_memory, store
+from bizhours.llm.vectors import directions, matrix, packed, scaled
 
 BLOCK_BYTES = 128 << 20
-_LISTS = "node long, neighbours array<long>, scores array<double>, fresh array<boolean>"
-_OFFERS_PER_MEMBER = 4
-_HUBS_PER_STEP = 128
+_GRAPH = "shard int, node long, vector binary, links binary"
+_BYTES_PER_NEIGHBOUR = 40
+_PIVOTS = 256
+_PIVOTS_PER_VISIT = 8
+_HOSTS = 512
 _LONG_LINKS = 4
-_ENTRIES_IN_MEMORY = 2_000_000
+_ENTRY_POINTS = 256
+_NODES_PER_ENTRY_POINT = 16
+_QUERIES_PER_TILE = 32
 
 
-def build_graph(
-    nodes: DataFrame, vector_bytes: int, degree: int = 32, settled: float = 0.3
-) -> DataFrame:
-    """The `links` of each `node`, given their `vector`s, which take `vector_bytes` each.
+def build_graph(nodes: DataFrame, shards: int, dimension: int, degree: int = 32) -> DataFrame:
+    """Rows of `shard`, `node` and packed `vector`, with the packed `links` of each.
 
-    Rounds go on until at most the share `settled` of the `degree` neighbours per node is new.
-    Links are those neighbours, as many of the best reverse ones, and a few from the random start,
-    which keep distant clusters connected.
+    A link is the position of its target among the nodes of the shard, sorted by id.
     """
-    size = nodes.count()
-    blocks = block_count(nodes, size * 2 * degree * vector_bytes)
-    lists = start = _descend(nodes, None, _random_circles(nodes, size, degree), blocks, degree)
-    for seed in count():
-        changes = lists.selectExpr("nvl(sum(size(array_remove(fresh, false))), 0)").first()[0]
-        if changes <= settled * size * degree:
-            break
-        order = [F.desc("is_fresh"), F.xxhash64("hub", "member", F.lit(seed))]
-        improved = _descend(nodes, lists, _both_ways(lists, order, degree), blocks, degree)
-        if lists is not start:
-            release(lists)
-        lists = improved
-
-    near = _both_ways(lists, [F.desc("score"), "member"], degree).select("hub", "member")
-    far = start.select("node", F.explode(F.slice("neighbours", 1, _LONG_LINKS)))
-    links = near.union(far).groupBy(F.col("hub").alias("node"))
-    graph = store(links.agg(F.collect_set("member").alias("links")))
-    release(*{start, lists})
-    return graph
-
-
-def block_count(rows: DataFrame, total_bytes: int) -> int:
-    """Enough blocks to keep each within `BLOCK_BYTES` and all cores busy."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return max(math.ceil(total_bytes / BLOCK_BYTES), cores)
-
-
-def block_of(column: str, blocks: int) -> Column:
-    """The block of an id. Ids that have a common divisor spread evenly too."""
-    return F.pmod(F.xxhash64(column), F.lit(blocks)).cast("int").alias("block")
+
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = pa.Table.from_batches(batches).sort_by("node").rename_columns({"block": "shard"})
+        points = scaled(matrix(rows["vector"], dimension))
+        return_freed_memory()
+        links = _links(points, degree)
+        for step in steps(len(rows), rows.nbytes // len(rows)):
+            yield from rows[step].append_column("links", packed(links[step])).to_batches()
+        return_freed_memory()
+
+    blocks = nodes.selectExpr("shard AS block", "node", "vector")
+    return store(by_block(blocks, shards).applyInArrow(link, _GRAPH))
+
+
+def shard_capacity(vector_bytes: int, degree: int) -> int:
+    """How many nodes a task can link within `BLOCK_BYTES`."""
+    return max(BLOCK_BYTES // (3 * vector_bytes + _BYTES_PER_NEIGHBOUR * degree), 1)
+
+
+def link_type(size: int) -> np.dtype:
+    """The type of the links in a shard of so many nodes."""
+    return np.min_scalar_type(size)
 
 
 def by_block(rows: DataFrame, blocks: int) -> GroupedData:
@@ -74,124 +63,135 @@ def by_block(rows: DataFrame, blocks: int) -> GroupedData:
     return rows.repartitionById(blocks, "block").groupBy("block")
 
 
-def flat(lists: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
-    """The items of a list column and the length of each list."""
-    lists = lists.combine_chunks()
-    return lists.flatten().to_numpy(zero_copy_only=False), np.diff(lists.offsets)
-
-
-def matrix(vectors: pa.ChunkedArray) -> np.ndarray:
-    """A non-empty column of equally long lists as a two-dimensional array."""
-    return flat(vectors)[0].reshape(len(vectors), -1)
-
-
-def _random_circles(nodes: DataFrame, size: int, degree: int) -> DataFrame:
-    """Deal all nodes into small random circles, often enough to fill their first lists."""
-    deals, circles = math.ceil(degree / _OFFERS_PER_MEMBER), max(size // degree, 1)
-    return nodes.selectExpr("node", f"explode(sequence(1, {deals})) AS deal").selectExpr(
-        f"xxhash64(deal, pmod(xxhash64(node, deal), {circles})) AS hub",
-        "node AS member",
-        "true AS is_fresh",
-    )
-
-
-def _both_ways(lists: DataFrame, order: list, degree: int) -> DataFrame:
-    """Each `hub` with its neighbours, and the first `degree` of the nodes that list it."""
-    edges = lists.selectExpr("node", "inline(arrays_zip(neighbours, scores, fresh))")
-    reverse = edges.toDF("member", "hub", "score", "is_fresh")
-    chosen = top_per_group(reverse, ["hub"], order, degree).drop("place")
-    return edges.toDF("hub", "member", "score", "is_fresh").unionByName(chosen)
-
-
-def _descend(
-    nodes: DataFrame, lists: DataFrame | None, circles: DataFrame, blocks: int, degree: int
-) -> DataFrame:
-    """The lists after all members of each hub's circle have been introduced to one another."""
-    if lists is None:
-        known = nodes.withColumn("floor", F.lit(None).cast("double"))
-    else:
-        floors = lists.select("node", F.get("scores", degree - 1).alias("floor"))
-        known = nodes.join(floors, "node", "left")
-    # A vector travels once per block, however many of the block's circles it is in.
-    memberships = circles.groupBy(block_of("hub", blocks), F.col("member").alias("node")).agg(
-        F.collect_list(F.struct("hub", "is_fresh")).alias("circles")
-    )
-    joined = memberships.join(known, "node").select(
-        "block", "node", "vector", "floor", "circles.hub", "circles.is_fresh"
-    )
-    offers = by_block(joined, blocks).applyInArrow(lambda rows: _local_join(rows, degree), _LISTS)
-    if lists is not None:
-        offers = offers.union(lists.withColumn("fresh", F.expr("array_repeat(false, size(fresh))")))
-
-    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = []
-        for batch in batches:
-            held.append(batch)
-            if sum(map(len, held[1:])) * degree > _ENTRIES_IN_MEMORY:
-                held = _merged(held, degree).to_batches()
-        yield from _merged(held, degree).to_batches()
-
-    offers = offers.select("*", block_of("node", blocks))
-    return store(by_block(offers, blocks).applyInArrow(merge, _LISTS))
-
-
-def _local_join(rows: pa.Table, degree: int) -> pa.Table:
-    """Offer each member its best partners in each circle, if they beat its worst neighbour."""
-    rows = rows.sort_by("node")
-    ids, vectors = rows["node"].to_numpy(), matrix(rows["vector"])
-    floors = rows["floor"].fill_null(-np.inf).to_numpy()
-    (hubs, lengths), is_fresh = flat(rows["hub"]), flat(rows["is_fresh"])[0]
-
-    # One row of seats per circle. A mutual neighbour sits once, and spare seats hold -1.
-    hubs = np.unique(hubs, return_inverse=True)[1]
-    seats, firsts = np.unique(hubs * len(ids) + owners_of(lengths), return_index=True)
-    sizes = np.bincount(seats // len(ids))
-    members = np.full((len(sizes), sizes.max()), -1)
-    fresh = np.zeros(members.shape, bool)
-    places = (seats // len(ids), ranges(0, sizes))
-    members[places], fresh[places] = seats % len(ids), is_fresh[firsts]
-
-    offers = []
-    steps = partial(np.array_split, indices_or_sections=math.ceil(len(sizes) / _HUBS_PER_STEP))
-    for seated, new in zip(steps(members), steps(fresh)):
-        points = vectors[seated].astype(np.float64)
-        scores = points @ points.transpose(0, 2, 1)
+def greedy_search(
+    points: np.ndarray, links: np.ndarray, queries: np.ndarray, beam: int, least: int
+) -> np.ndarray:
+    """Each query's `beam` best nodes in one shard, once it has followed all their links.
+
+    A query starts from the best of some random nodes, `least` or more, and never steps below the
+    worst of these. Vacant places hold the number of points.
+    """
+    size, owners = len(points), np.arange(len(queries))
+    beams = BestLists(len(queries), size, min(beam, size))
+    entries = np.random.default_rng(0).permutation(size)
+    entries = entries[: max(size // _NODES_PER_ENTRY_POINT, _ENTRY_POINTS, least)]
+    # About three beams of the shard's nodes score above the worst start.
+    starts = max(3 * beam * len(entries) // size, least)
+    worst = _offer_best(queries, owners, points, entries, starts, beams)
+    if starts < len(entries):
+        beams.refuse_below(worst)
+
+    while True:
+        beams.merge()
+        taken, nodes = beams.take_fresh(math.ceil(beam / 2))
+        if not len(nodes):
+            return beams.items()
+        for sources, askers in _tiles(nodes, np.repeat(owners, taken.sum(axis=1))):
+            for step in steps(len(sources), links.shape[1] * max(points[0].nbytes, 256)):
+                reached, asking = links[sources[step]], queries.take(askers[step], axis=0)
+                beams.offer(askers[step], reached, points.take(reached, axis=0) @ asking.mT)
+
+
+def _offer_best(vectors, owners, points, items, most: int, lists: BestLists) -> np.ndarray:
+    """Offer every owner the `most` items that best match its vector. Gives the worst of each."""
+    candidates, worst, cut = points[items].T, [], max(len(items) - most, 0)
+    for step in steps(len(owners), 8 * len(items) + vectors[0].nbytes):
+        scores = vectors.take(owners[step], axis=0) @ candidates
+        worst.append(np.partition(scores, cut)[:, cut].copy())
+        at = np.flatnonzero(scores >= worst[-1][:, None])
+        lists.offer_pairs(owners[step][at // len(items)], items[at % len(items)], scores.take(at))
+    return np.concatenate(worst)
+
+
+def _tiles(nodes: np.ndarray, queries: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Nodes with a row of queries for each, which then share the vectors that its links lead to."""
+    pairs = np.sort(nodes.astype(np.int64) << 32 | queries)
+    nodes, queries = pairs >> 32, pairs & 0xFFFFFFFF
+    places = ranges(0, np.diff(run_starts(nodes), append=len(nodes)))
+    starts = np.flatnonzero(places % _QUERIES_PER_TILE == 0)
+    sizes = np.diff(starts, append=len(nodes))
+    for size in np.unique(sizes):
+        chosen = starts[sizes == size]
+        yield nodes[chosen], queries[chosen[:, None] + np.arange(size)]
+
+
+def _links(points: np.ndarray, degree: int, settled: float = 0.3) -> np.ndarray:
+    """One row of links per point.
+
+    Rounds go on until at most the share `settled` of the `degree` neighbours per node is new.
+    Links are those neighbours, as many of the best reverse ones, and a few along random tours of
+    all nodes, which keep distant clusters connected.
+    """
+    size, chance = len(points), np.random.default_rng(0)
+    lists = _first_lists(points, degree, chance)
+    while (fresh := lists.take_fresh(degree)[0]).sum() > settled * (lists.items() < size).sum():
+        # Fresh reverse neighbours come first, and chance decides among them.
+        reverse = _reversed(lists.items(), chance.random(fresh.shape, np.float32) + fresh)
+        circles, fresh = _seated(lists, reverse), np.hstack([fresh, reverse.scores() >= 1])
+        del reverse
+        _introduce(points, circles, fresh, lists)
+
+    far = np.empty((size, _LONG_LINKS), link_type(size))
+    for successors in far.T:
+        tour = chance.permutation(size)
+        successors[tour] = np.roll(tour, 1)
+    return np.hstack([_seated(lists, _reversed(lists.items(), lists.scores())), far])
+
+
+def _first_lists(points: np.ndarray, degree: int, chance: np.random.Generator) -> BestLists:
+    """The lists that the descent starts from.
+
+    Nodes gather around random pivots, and each meets some of those around its nearest few pivots.
+    """
+    size = len(points)
+    count = min(math.ceil(size / degree), _PIVOTS)
+    pivots = directions(points[chance.choice(size, count, replace=False)]).T
+    nearest = np.empty((size, math.ceil(count / _PIVOTS_PER_VISIT)), np.uint16)
+    for step in steps(size, 16 * count):
+        nearest[step] = np.argsort(-points[step] @ pivots)[:, : nearest.shape[1]]
+
+    lists = BestLists(size, size, degree, others_only=True)
+    groups = {pivot: np.flatnonzero(nearest[:, 0] == pivot) for pivot in np.unique(nearest[:, 0])}
+    hosts = {pivot: chance.permutation(group)[:_HOSTS] for pivot, group in groups.items()}
+    for pivot, group in groups.items():
+        _offer_best(points, group, points, hosts[pivot], degree + 1, lists)
+    for visited in np.split(nearest, [1, 4, 12], axis=1)[1:]:
+        lists.merge()
+        for pivot, met in hosts.items():
+            guests = np.flatnonzero(visited == pivot) // max(visited.shape[1], 1)
+            for step in steps(len(guests), 8 * len(met) + points[0].nbytes):
+                scores = points[met] @ points.take(guests[step], axis=0).T
+                lists.offer(guests[None, step], met[None], scores[None])
+    lists.merge()
+    return _reversed(lists.items(), lists.scores(), lists)
+
+
+def _reversed(neighbours, scores, known: BestLists | None = None) -> BestLists:
+    """For each node, the best of the nodes that list it, merged into those already `known`."""
+    size, degree = neighbours.shape
+    reverse = known or BestLists(size, size, degree)
+    for step in steps(size, 64 * degree):
+        held = neighbours[step] < size
+        nodes = np.flatnonzero(held) // degree + step.start
+        reverse.offer_pairs(neighbours[step][held], nodes, scores[step][held])
+    reverse.merge()
+    return reverse
+
+
+def _seated(*lists: BestLists) -> np.ndarray:
+    """Each node's items from all `lists`. The node itself fills the vacant seats."""
+    members = np.hstack([each.items() for each in lists])
+    hubs = np.arange(len(members), dtype=link_type(len(members)))
+    return np.where(members < len(members), members.astype(hubs.dtype), hubs[:, None])
+
+
+def _introduce(points: np.ndarray, circles: np.ndarray, fresh: np.ndarray, lists: BestLists):
+    """Offer all members of each circle to one another."""
+    seats = circles.shape[1]
+    for step in steps(len(circles), seats * (2 * points[0].nbytes + 4 * seats)):
+        members, new = circles[step], fresh[step]
+        seated = points.take(members, axis=0)
         # Two old members have met in an earlier round.
-        meet = (new[:, :, None] | new[:, None, :]) & ~np.eye(seated.shape[1], dtype=bool)
-        scores = np.where(meet & (seated >= 0)[:, None, :], scores, -np.inf)[seated >= 0]
-        circle, member = np.nonzero(seated >= 0)[0], seated[seated >= 0]
-        for _ in range(_OFFERS_PER_MEMBER):
-            seat = scores.argmax(axis=1)
-            best = scores[np.arange(len(seat)), seat]
-            scores[np.arange(len(seat)), seat] = -np.inf
-            better = best > floors[member]
-            scores, circle, member = scores[better], circle[better], member[better]
-            offers.append((ids[member], ids[seated[circle, seat[better]]], best[better]))
-    nodes, partners, scores = map(np.concatenate, zip(*offers))
-    return _best_lists(nodes, partners, scores, np.ones(len(nodes), bool), degree)
-
-
-def _merged(batches: list[pa.RecordBatch], degree: int) -> pa.Table:
-    rows = pa.Table.from_batches(batches)
-    neighbours, lengths = flat(rows["neighbours"])
-    nodes = np.repeat(rows["node"].to_numpy(), lengths)
-    return _best_lists(nodes, neighbours, flat(rows["scores"])[0], flat(rows["fresh"])[0], degree)
-
-
-def _best_lists(nodes, neighbours, scores, fresh, degree: int) -> pa.Table:
-    """Each node's `degree` best distinct neighbours. One that it already had is not fresh."""
-    entries = (
-        pa.table({"node": nodes, "neighbours": neighbours, "scores": scores, "fresh": fresh})
-        .group_by(["node", "neighbours"], use_threads=False)
-        .aggregate([("scores", "max"), ("fresh", "all")])
-        .rename_columns({"scores_max": "scores", "fresh_all": "fresh"})
-        .sort_by([("node", "ascending"), ("scores", "descending"), ("fresh", "ascending")])
-    )
-    starts = run_starts(entries["node"].to_numpy())
-    lengths = np.minimum(np.diff(starts, append=len(entries)), degree)
-    kept, bounds = entries.take(ranges(starts, lengths)), np.append(0, np.cumsum(lengths))
-    lists = {
-        name: pa.ListArray.from_arrays(bounds, kept[name].combine_chunks())
-        for name in ("neighbours", "scores", "fresh")
-    }
-    return pa.table({"node": entries["node"].take(starts), **lists})
+        meet = None if new.all() else new[:, :, None] | new[:, None, :]
+        lists.offer(members, members, seated @ seated.mT, meet)
+    lists.merge()

@@ -1,13 +1,14 @@
-"""Approximate nearest neighbours by inner product: greedy search of an NN-descent graph.
+"""Approximate nearest neighbours by inner product: greedy search of NN-descent graphs.
 
-The graph and the vectors stay tables. All queries that still improve advance together, one hop
-per pass, and each block of them is joined with just the links and vectors that it needs next.
+Vectors are dealt by direction into shards of bounded size, each with a graph of its own. Queries
+travel to the shards that are nearest to them and walk those graphs, and their finds are merged.
 """
 
 import logging
+import math
+from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial, reduce
-from itertools import pairwise
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -15,36 +16,40 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import FloatType
 
-from bizhours.llm.arrays import bounds_of, ranges
+from bizhours.llm.arrays import bounds_of, mix, owners_of
+from bizhours.llm.best_lists import steps
+from bizhours.llm.cells import Cells
 from bizhours.llm.descent import (
     BLOCK_BYTES,
-    block_count,
-    block_of,
     build_graph,
     by_block,
-    flat,
-    matrix,
+    greedy_search,
+    link_type,
+    shard_capacity,
 )
-from bizhours.llm.frames import slices, store
+from bizhours.llm.frames import map_batches, return_freed_memory, slices, store
+from bizhours.llm.vectors import matrix, packed, scaled, unpacked
 from bizhours.operators.grouping import first_per_group, top_per_group
 from bizhours.operators.skew import spread_join
 from bizhours.scratch import release
 
 _LOG = logging.getLogger(__name__)
-_ENTRY_POINTS = 256
 _RECALL_QUERIES = 200
-_BEAM_COLUMNS = ("nodes", "scores", "frontier")
-_BEAM = "nodes array<long>, scores array<double>, frontier array<long>"
+_LEAST_REACH = 1 << 16
+_LEAST_BLOCK_QUERIES = 64
+_BYTES_PER_BEAM_PLACE = 32
+_FINDS = "query_id long, node long, score double, ahead long"
 
 
 @dataclass(frozen=True)
 class GraphIndex:
-    """One `node` per distinct `vector`, the `vec_id`s that each stands for, and its `links`."""
+    """One `node` per distinct `vector`, with its `shard` and `links`, and its `vec_id`s."""
 
     nodes: DataFrame
     members: DataFrame
-    links: DataFrame
+    cells: Cells
     dimension: int
+    vector_bytes: int
 
     @classmethod
     def build(cls, embeddings: DataFrame, degree: int = 32) -> "GraphIndex":
@@ -58,126 +63,167 @@ class GraphIndex:
         commonest = lengths.orderBy(F.desc("count"), "length").first()
         dimension = commonest.length if commonest else 1
         nodes, members = _nodes_and_members(_one_per_id(embeddings, dimension))
-        return cls(nodes, members, build_graph(nodes, _bytes(nodes, dimension), degree), dimension)
 
-    def search(self, queries: DataFrame, k: int, beam: int = 128) -> DataFrame:
+        vector_bytes, distinct = _bytes(embeddings, dimension), nodes.drop("copies")
+        cells = Cells.fit(distinct, dimension, vector_bytes, shard_capacity(vector_bytes, degree))
+        graph = build_graph(cells.assign(distinct), len(cells.shard_sizes), dimension, degree)
+        release(nodes)
+        return cls(graph, members, cells, dimension, vector_bytes)
+
+    def search(
+        self, queries: DataFrame, k: int, beam: int = 128, reach: float = math.inf
+    ) -> DataFrame:
         """For each row of `vec_id` and `embedding`, the `k` nearest rows found with another id.
 
         Columns are `query_id`, `rank` from 1, `vec_id` and `score`, the exact inner product in
-        double precision. Ties go to the smaller id. A query keeps its `beam` best nodes and
-        follows their links until none is new. Queries are screened as the indexed rows were.
+        double precision. Ties go to the smaller id. A query visits its nearest cells until they
+        hold `reach` nodes. In each shard it keeps its `beam` best nodes and follows their links
+        until none is new. Queries are screened as the indexed rows were.
         """
-        beam = max(beam, k + 1)
-        size, degree = self.links.selectExpr("count(*)", "max(size(links))").first()
-        passes = [store(self._entered(self._screened(queries), beam))]
-        while size:
-            moving = passes[-1].where("size(frontier) > 0")
-            count, frontier = moving.selectExpr("count(*)", "sum(size(frontier))").first()
-            if not count:
-                break
-            held = self._hop_bytes(count, beam, frontier, size, degree)
-            passes.append(store(self._hop(moving, block_count(moving, held), beam)))
-
-        # A query stays in the table of the pass in which it came to rest.
-        rested = (beams.where("size(frontier) = 0") for beams in passes[:-1])
-        beams = reduce(DataFrame.union, rested, passes[-1])
-        best = f"inline(slice(arrays_zip(nodes, scores), 1, {k + 1})) AS (node, score)"
-        found = store(self._rows_of(beams.selectExpr("query_id", best), k))
-        release(*passes)
+        asked = store(self._screened(queries))
+        best = self._best_nodes(asked, k + 1, beam, reach)
+        found = store(self._rows_of(best, k).drop("ahead"))
+        release(asked, best)
         return found
 
     def search_to_recall(
         self, queries: DataFrame, k: int, min_recall: float = 0.92, beam: int = 128
     ) -> DataFrame:
-        """`search`, with the beam doubled until the measured `recall` is at least `min_recall`."""
+        """`search`, with a beam and a reach at which the measured `recall` is `min_recall` or more.
+
+        The queries of that measure go first, through all cells, and the beam is doubled until they
+        find enough. All queries then reach as far as was needed for that, and a little further.
+        """
+        sample = self._sample(queries)
+        truth = self._truth(sample, k)
         while True:
-            found = self.search(queries, k, beam)
-            recall = self.recall(queries, found, k)
-            _LOG.info("recall at %d is %.3f with a beam of %d", k, recall, beam)
-            if recall >= min_recall:
-                return found
-            if beam >= self.nodes.count():
-                raise RuntimeError(f"recall stays at {recall:.3f}; build with a larger degree")
-            release(found)
+            best = self._best_nodes(sample, k + 1, beam, math.inf)
+            due, hits = _hits(truth, self._rows_of(best, k))
+            ahead = np.sort(hits.select("ahead").toArrow()["ahead"].to_numpy())
+            release(best)
+            if len(ahead) >= min_recall * due:
+                break
+            if beam >= self.cells.sizes.max():
+                raise RuntimeError(f"recall stays at {len(ahead) / due:.3f}")
             beam *= 2
 
+        # The margin is for the queries that were not measured.
+        wanted = math.ceil((min_recall + (1 - min_recall) / 8) * due)
+        reach = int(ahead[:wanted].max(initial=_LEAST_REACH)) + 1
+        recall = (ahead < reach).sum() / due if due else 1
+        _LOG.info("recall at %d is %.3f with a beam of %d, reaching %d", k, recall, beam, reach)
+        release(sample, truth)
+        return self.search(queries, k, beam, reach)
+
     def recall(self, queries: DataFrame, found: DataFrame, k: int) -> float:
         """The share of true neighbours in `found`, for 200 random queries against every row.
 
         A row that ties with the last true neighbour is as good as that one.
         """
+        sample = self._sample(queries)
+        truth = self._truth(sample, k)
+        due, hits = _hits(truth, found)
+        share = hits.count() / due if due else 1.0
+        release(sample, truth)
+        return share
+
+    def _sample(self, queries: DataFrame) -> DataFrame:
         drawn = self._screened(queries).orderBy(F.xxhash64("query_id", F.lit(1)))
-        sample = drawn.limit(_RECALL_QUERIES).toArrow()
-        if not len(sample):
-            return 1.0
-        scored = self.nodes.mapInArrow(
-            partial(_best_in_slices, sample, k + 1), "query_id long, node long, score double"
-        )
-        best = top_per_group(scored, ["query_id"], [F.desc("score"), "node"], k + 1).drop("place")
-        truth = self._rows_of(store(best), k).groupBy("query_id")
-        hits = (
-            truth.agg(F.expr("count(*) AS due"), F.expr("min(score) AS last"))
-            .join(found, "query_id", "left")
-            .groupBy("query_id", "due")
-            .agg(F.expr("count_if(score >= last - 1e-12 * abs(last)) AS hits"))
-        )
-        return hits.selectExpr("nvl(sum(hits) / sum(due), 1)").first()[0]
+        return store(drawn.limit(_RECALL_QUERIES))
+
+    def _truth(self, sample: DataFrame, k: int) -> DataFrame:
+        """By brute force, how many neighbours are `due` to each query, and the `last` score."""
+        scoring = partial(_best_in_slices, sample.toArrow(), self.dimension, k + 1)
+        nodes = self.nodes.select("node", "vector")
+        scored = map_batches(nodes, scoring, "query_id long, node long, score double")
+        best = store(_best(scored, k + 1))
+        summary = F.expr("count(*) AS due"), F.expr("min(score) AS last")
+        truth = store(self._rows_of(best, k).groupBy("query_id").agg(*summary))
+        release(best)
+        return truth
 
     def _rows_of(self, best: DataFrame, k: int) -> DataFrame:
         """Nodes bear their smallest id, so a query's best k + 1 hold its best k other rows."""
         copies = top_per_group(self.members, ["node"], ["vec_id"], k + 1).drop("place")
         others = spread_join(best, copies, ["node"]).where("vec_id != query_id")
         ranked = top_per_group(others, ["query_id"], [F.desc("score"), "vec_id"], k)
-        return ranked.selectExpr("query_id", "place AS rank", "vec_id", "score")
+        measures = best.drop("query_id", "node", "place").columns
+        return ranked.selectExpr("query_id", "place AS rank", "vec_id", *measures)
 
     def _screened(self, queries: DataFrame) -> DataFrame:
         return _one_per_id(queries, self.dimension).toDF("query_id", "vector")
 
-    def _entered(self, queries: DataFrame, beam: int) -> DataFrame:
-        """Each query's first beam: the best of a fixed number of random nodes."""
-        entries = self.nodes.orderBy(F.xxhash64("node")).limit(_ENTRY_POINTS).toArrow()
-        shared = queries.sparkSession.sparkContext.broadcast(entries)
-
-        def enter(batches):
-            for piece in slices(batches, "vector"):
-                ids, points = shared.value["node"].to_numpy(), matrix(shared.value["vector"])
-                rows = pa.Table.from_batches([piece])
-                start = (np.empty(0, np.int64), np.empty(0))
-                beams = [_extended(*start, ids, points, q, beam) for q in matrix(rows["vector"])]
-                yield from _with_beams(rows, beams).to_batches()
-
-        answerable = queries.where(F.lit(len(entries) > 0))
-        return answerable.mapInArrow(enter, f"{queries.schema.toDDL()}, {_BEAM}")
-
-    def _hop_bytes(self, queries: int, beam: int, frontier: int, size: int, degree: int) -> int:
-        """What the blocks of a hop share out: the beams, and the graph unless each can hold it."""
-        vector_bytes, link_bytes = _bytes(self.nodes, self.dimension), 8 * degree
-        beam_bytes = queries * (vector_bytes + 8 * len(_BEAM_COLUMNS) * beam)
-        if size * (link_bytes + vector_bytes) <= BLOCK_BYTES:
-            return beam_bytes
-        return beam_bytes + frontier * (link_bytes + degree * vector_bytes)
-
-    def _hop(self, beams: DataFrame, blocks: int, beam: int) -> DataFrame:
-        block = block_of("query_id", blocks)
-        frontier = beams.select(block, F.explode("frontier").alias("node")).distinct()
-        links = frontier.join(self.links, "node")
-        reached = links.select("block", F.explode("links").alias("node")).distinct()
-        fetched = links.unionByName(reached.join(self.nodes, "node"), allowMissingColumns=True)
-        paired = by_block(beams.select("*", block_of("query_id", blocks)), blocks).cogroup(
-            by_block(fetched, blocks)
-        )
-        return paired.applyInArrow(lambda own, graph: _advance(own, graph, beam), beams.schema)
+    def _best_nodes(self, queries: DataFrame, count: int, beam: int, reach: float) -> DataFrame:
+        """Each query's `count` best nodes, and how many nodes lay `ahead` of their cells.
+
+        A block is one shard with a share of its visitors. Blocks are searched in waves, which
+        free their shuffle files, so the disk needed does not grow with the number of visits.
+        """
+        spark, beam, reach = queries.sparkSession, max(beam, count), max(reach, count)
+        parts, waves = self._blocks(queries, beam, reach)
+        shards = owners_of(parts)
+        walk = partial(_walk, self.dimension, count, beam)
+        best = store(spark.createDataFrame([], f"{_FINDS}, place int").limit(0))
+        for wave in waves:
+            floors = best.where(f"place = {count}").selectExpr("query_id", "score AS floor")
+            visitors = map_batches(
+                queries.join(floors, "query_id", "left"),
+                partial(_route, self.cells, reach, parts, wave),
+                "query_id long, vector binary, floor double, ahead long, block int",
+            )
+            served = pa.table({"shard": shards[wave], "block": wave - wave[0]})
+            blocks = F.broadcast(spark.createDataFrame(served, "shard int, block int"))
+            in_wave = F.col("shard").between(int(shards[wave[0]]), int(shards[wave[-1]]))
+            graphs = self.nodes.where(in_wave).join(blocks, "shard")
+            paired = by_block(visitors, len(wave)).cogroup(by_block(graphs, len(wave)))
+            finds = paired.applyInArrow(lambda own, graph: walk(own, graph), _FINDS)
+            earlier, best = best, store(_best(finds.union(best.drop("place")), count))
+            release(earlier)
+        return best
+
+    def _blocks(self, queries: DataFrame, beam: int, reach: float) -> tuple[np.ndarray, list]:
+        """The number of blocks per shard, and waves of blocks that move about the index's size."""
+        sizes, node_bytes = self.cells.shard_sizes, 2 * self.vector_bytes
+        counting = partial(_count_visits, self.cells, reach)
+        counted = map_batches(queries, counting, "shard long, visits long")
+        visits = np.zeros_like(sizes)
+        for shard, total in counted.groupBy("shard").sum("visits").collect():
+            visits[shard] = total if sizes[shard] else 0
+
+        room = (BLOCK_BYTES - sizes * node_bytes) // (node_bytes + _BYTES_PER_BEAM_PLACE * beam)
+        parts = -(-visits // np.maximum(room, _LEAST_BLOCK_QUERIES))
+        blocks, cores = parts.sum(), queries.sparkSession.sparkContext.defaultParallelism
+        if not blocks:
+            return parts, []
+        share = max(sizes.sum(), _LEAST_REACH) / (parts @ sizes + visits.sum())
+        per_wave = max(int(blocks * share / cores), 1) * cores
+        return parts, np.split(np.arange(blocks), range(per_wave, blocks, per_wave))
 
 
 def _usable(embeddings: DataFrame) -> DataFrame:
-    rows = embeddings.selectExpr("bigint(vec_id) AS vec_id", "embedding AS vector")
-    finite = "forall(vector, x -> abs(x) < double('inf'))"
-    return rows.where(f"vec_id IS NOT NULL AND {finite} AND exists(vector, x -> x != 0)")
+    kind = "float" if _is_single(embeddings) else "double"
+    vector = F.col("embedding").cast(f"array<{kind}>").alias("vector")
+    rows = embeddings.select(F.expr("bigint(vec_id) AS vec_id"), vector)
+    # Without a match, array_contains is null if a component is, which drops the row as well.
+    numbers = f"NOT array_contains(vector, {kind}('nan'))"
+    largest = F.expr("greatest(array_max(vector), -array_min(vector))")
+    return rows.where(f"vec_id IS NOT NULL AND {numbers}").where(~largest.isin(0.0, math.inf))
 
 
 def _one_per_id(embeddings: DataFrame, dimension: int) -> DataFrame:
+    """Each `vec_id` with its packed `vector`. Vectors are sorted only if an id is repeated."""
     fitting = _usable(embeddings).where(F.size("vector") == dimension)
-    return first_per_group(fitting, ["vec_id"], ["vector"])
+    ids = embeddings.selectExpr("bigint(vec_id) AS vec_id").dropna()
+    if not ids.groupBy("vec_id").count().where("count > 1").isEmpty():
+        fitting = first_per_group(fitting, ["vec_id"], ["vector"])
+
+    def pack(batches):
+        for piece in slices(batches, "vector"):
+            # Adding zero gives -0.0 the bytes of 0.0.
+            vectors = piece["vector"].flatten().to_numpy().reshape(-1, dimension) + 0
+            yield pa.record_batch({"vec_id": piece["vec_id"], "vector": packed(vectors)})
+
+    return map_batches(fitting, pack, "vec_id long, vector binary")
 
 
 def _nodes_and_members(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -189,66 +235,99 @@ def _nodes_and_members(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     alone = nodes.where("copies = 1").selectExpr("node", "node AS vec_id")
     members = store(alone.union(spread_join(rows, repeated, ["vector"]).select("node", "vec_id")))
     release(rows, repeated)
-    return nodes.drop("copies"), members
+    return nodes, members
+
+
+def _is_single(embeddings: DataFrame) -> bool:
+    return embeddings.select("embedding").schema[0].dataType.elementType == FloatType()
 
 
-def _bytes(nodes: DataFrame, dimension: int) -> int:
+def _bytes(embeddings: DataFrame, dimension: int) -> int:
     """What a fetched vector takes in memory, with at least as much as goes with a short one."""
-    single = nodes.schema["vector"].dataType.elementType == FloatType()
-    return max(dimension * (4 if single else 8), 256)
-
-
-def _extended(nodes, scores, new_nodes, new_points, query, beam: int) -> tuple:
-    """The best nodes and their scores once the new ones are scored, and which of them are new."""
-    new_scores = np.einsum("ij,j->i", new_points.astype(np.float64), query.astype(np.float64))
-    all_nodes, all_scores = np.append(nodes, new_nodes), np.append(scores, new_scores)
-    floor = np.partition(all_scores, -beam)[-beam] if len(all_scores) > beam else -np.inf
-    best = np.flatnonzero(all_scores >= floor)
-    best = best[np.lexsort((all_nodes[best], -all_scores[best]))][:beam]
-    return all_nodes[best], all_scores[best], all_nodes[best[best >= len(nodes)]]
-
-
-def _with_beams(queries: pa.Table, beams: list[tuple]) -> pa.Table:
-    result = queries.select(["query_id", "vector"])
-    for name, rows in zip(_BEAM_COLUMNS, zip(*beams)):
-        lists = pa.ListArray.from_arrays(bounds_of(list(map(len, rows))), np.concatenate(rows))
-        result = result.append_column(name, lists)
-    return result
-
-
-def _advance(queries: pa.Table, fetched: pa.Table, beam: int) -> pa.Table:
-    """Follow the links of every query's frontier. Rows of `fetched` hold links or a vector."""
-    sources = fetched.filter(fetched["links"].is_valid()).sort_by("node")
-    targets = fetched.filter(fetched["vector"].is_valid()).sort_by("node")
-    source_ids, target_ids = sources["node"].to_numpy(), targets["node"].to_numpy()
-    links, degrees = flat(sources["links"])
-    links, bounds = np.searchsorted(target_ids, links), bounds_of(degrees)
-    vectors = matrix(queries["vector"])
-    points = flat(targets["vector"])[0].reshape(-1, vectors.shape[1])
-
-    def rows_of(name: str) -> list[np.ndarray]:
-        items, lengths = flat(queries[name])
-        return [items[start:end] for start, end in pairwise(bounds_of(lengths))]
-
-    beams = []
-    for query, nodes, scores, frontier in zip(vectors, *map(rows_of, _BEAM_COLUMNS)):
-        at = np.searchsorted(source_ids, frontier)
-        reached = np.sort(links[ranges(bounds[at], degrees[at])])
-        reached = reached[np.diff(reached, prepend=-1) > 0]
-        reached = reached[np.isin(target_ids[reached], nodes, assume_unique=True, invert=True)]
-        beams.append(_extended(nodes, scores, target_ids[reached], points[reached], query, beam))
-    return _with_beams(queries, beams)
-
-
-def _best_in_slices(queries: pa.Table, k: int, batches):
-    query_ids, vectors = queries["query_id"].to_numpy(), matrix(queries["vector"])
+    return max(dimension * (4 if _is_single(embeddings) else 8), 256)
+
+
+def _best(scored: DataFrame, count: int) -> DataFrame:
+    return top_per_group(scored, ["query_id"], [F.desc("score"), "node"], count)
+
+
+def _hits(truth: DataFrame, found: DataFrame) -> tuple[int, DataFrame]:
+    """The number of true neighbours, and the rows of `found` that are as near as they."""
+    due = truth.selectExpr("nvl(sum(due), 0)").first()[0]
+    return due, found.join(truth, "query_id").where("score >= last - 1e-12 * abs(last)")
+
+
+def _with_ahead(cells: Cells, batches) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    for batch in batches:
+        for step in steps(len(batch), 32 * len(cells.shard_sizes)):
+            yield batch[step], cells.ahead(batch[step]["vector"])
+
+
+def _count_visits(cells: Cells, reach: float, batches):
+    visits = np.zeros_like(cells.shard_sizes)
+    for _, ahead in _with_ahead(cells, batches):
+        visits += (ahead < reach).sum(axis=0)
+    yield pa.record_batch({"shard": np.arange(len(visits)), "visits": visits})
+
+
+def _route(cells: Cells, reach: float, parts: np.ndarray, wave: np.ndarray, batches):
+    """A copy of each query for every block of the wave that it visits."""
+    for queries, ahead in _with_ahead(cells, batches):
+        rows, shards = np.nonzero((ahead < reach) & (parts > 0))
+        scattered = mix(queries["query_id"].to_numpy()).view(np.int64)[rows]
+        blocks = bounds_of(parts)[shards] + scattered % parts[shards] - wave[0]
+        sent = np.flatnonzero((blocks >= 0) & (blocks < len(wave)))
+        for step in steps(len(sent), queries.nbytes // len(queries)):
+            at = sent[step]
+            copies = queries.take(rows[at]).append_column("ahead", ahead[rows[at], shards[at]])
+            yield copies.append_column("block", blocks[at].astype(np.int32))
+
+
+def _walk(dimension: int, count: int, beam: int, queries: pa.Table, graph: pa.Table) -> pa.Table:
+    """Search one shard, score the beams exactly, and keep what may be among the `count` best."""
+    if not len(queries) or not len(graph):
+        return pa.table({})
+    graph = graph.sort_by("node")
+    ids, points = graph["node"].to_numpy(), matrix(graph["vector"], dimension)
+    links = unpacked(graph["links"], link_type(len(ids)))
+    vectors = matrix(queries["vector"], dimension)
+    del graph
+    # Moving all points alike keeps their order for a query, and leaves more digits to tell it by.
+    centred = scaled(points / 2 - np.median(points[:: len(points) // 99 + 1] / 2, axis=0))
+    return_freed_memory()
+    beams = greedy_search(centred, links, scaled(vectors, axis=1), beam, count)
+
+    floors, finds = queries["floor"].fill_null(-np.inf).to_numpy(), []
+    cut = max(beams.shape[1] - count, 0)
+    for step in steps(len(beams), 12 * dimension * beams.shape[1]):
+        held, reached = beams[step] < len(ids), points.take(beams[step], axis=0, mode="clip")
+        scores = np.einsum("qij,qj->qi", reached.astype(float), vectors[step].astype(float))
+        scores[~held] = -np.inf
+        floor = np.maximum(floors[step], np.partition(scores, cut)[:, cut])
+        rows, places = np.nonzero(held & (scores >= floor[:, None]))
+        finds.append((rows + step.start, ids[beams[step][rows, places]], scores[rows, places]))
+    rows, nodes, scores = map(np.concatenate, zip(*finds))
+    query_ids, ahead = (queries[name].take(rows) for name in ("query_id", "ahead"))
+    return pa.table({"query_id": query_ids, "node": nodes, "score": scores, "ahead": ahead})
+
+
+def _best_in_slices(queries: pa.Table, dimension: int, k: int, batches):
+    """Each query's `k` best nodes per slice, unless an earlier slice had as many better ones."""
+    if not len(queries):
+        return
+    query_ids = queries["query_id"].to_numpy()
+    vectors = matrix(queries["vector"], dimension).astype(np.float64)
+    floors = np.full((len(queries), 1), -np.inf)
     for piece in slices(batches, "vector"):
-        rows = pa.Table.from_batches([piece]).sort_by("node")
-        scores = vectors.astype(np.float64) @ matrix(rows["vector"]).astype(np.float64).T
-        best = np.argsort(-scores, axis=1, kind="stable")[:, :k]
+        scores = vectors @ matrix(piece["vector"], dimension).astype(np.float64).T
+        best = np.argpartition(scores, max(len(piece) - k, 0))[:, -k:]
+        scores = np.take_along_axis(scores, best, axis=1)
+        rows, places = np.nonzero(scores >= floors)
+        if len(piece) >= k:
+            floors = np.maximum(floors, scores[:, :1])
         columns = {
-            "query_id": np.repeat(query_ids, best.shape[1]),
-            "node": rows["node"].to_numpy()[best].ravel(),
-            "score": np.take_along_axis(scores, best, axis=1).ravel(),
+            "query_id": query_ids[rows],
+            "node": piece["node"].to_numpy()[best[rows, places]],
+            "score": scores[rows, places],
         }
         yield pa.record_batch(columns)

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from bizhours.llm import descent, neighbours, queries
+from bizhours.llm.best_lists import BestLists
 from bizhours.llm.neighbours import GraphIndex
 from tests.helpers import assert_rows, frame, rows_of
 
@@ -29,6 +30,19 @@ def recall_of(found, truth) -> float:
     return np.mean([scores.get((q, v)) == pytest.approx(s, rel=1e-12) for q, _, v, s in truth])
 
 
+def vectors_moved(monkeypatch, module) -> list[list[int]]:
+    """Fills with the number of vectors in each block, whenever `module` deals rows into blocks."""
+    moved, deal = [], module.by_block
+
+    def by_block(rows, blocks):
+        if "vector" in rows.columns:
+            moved.append([n for _, n in rows.groupBy("block").agg(F.count("vector")).collect()])
+        return deal(rows, blocks)
+
+    monkeypatch.setattr(module, "by_block", by_block)
+    return moved
+
+
 def test_small_tables_give_all_candidates_and_skip_unusable_rows(spark):
     usable = {0: [1, 0], 1: [2, 0], 2: [2, 5], 3: [-1, 0], 4: [1, 0], 5: [0, 1e30]}
     unusable = [None, [], [0, -0.0], [1, None], [math.nan, 1], [1, -math.inf], [1, 2, 3]]
@@ -74,6 +88,59 @@ def test_many_queries_are_cut_into_blocks(spark, monkeypatch, graph_fits_a_block
     assert counts[0] >= 16
 
 
+def test_building_moves_each_vector_once_and_splits_a_crowded_direction(spark, monkeypatch):
+    points = np.random.default_rng(2).normal(size=(2400, 8))
+    points[:1200] = np.linspace(1, 2, 1200)[:, None] * np.eye(8)[0]
+    monkeypatch.setattr(descent, "BLOCK_BYTES", 1 << 20)
+    moved = vectors_moved(monkeypatch, descent)
+    index = GraphIndex.build(frame(spark, list(enumerate(points.tolist())), SCHEMA))
+    assert sum(map(sum, moved)) == index.nodes.count() == 2400
+    assert max(map(max, moved)) < 600
+
+
+def test_queries_visit_only_the_shards_that_recall_needs(spark, monkeypatch):
+    chance = np.random.default_rng(3)
+    points = chance.normal(size=(60, 16))[chance.integers(60, size=6000)]
+    points += chance.normal(scale=0.3, size=points.shape)
+    vectors = dict(enumerate(points.tolist()))
+    table = frame(spark, list(vectors.items()), SCHEMA)
+    monkeypatch.setattr(descent, "BLOCK_BYTES", 1 << 20)
+    monkeypatch.setattr(neighbours, "_LEAST_REACH", 0)
+    index = GraphIndex.build(table)
+
+    moved = vectors_moved(monkeypatch, neighbours)
+    found = rows_of(index.search_to_recall(table.where("vec_id % 5 = 0"), 10))
+    assert len(found) == 12000 and recall_of(found, exact(vectors, range(0, 6000, 5), 10)) >= 0.9
+    assert sum(map(sum, moved[::2])) < 1200 * len(index.cells.shard_sizes) / 2
+
+
+def test_a_wide_beam_is_exact_over_many_shards_and_waves(spark, monkeypatch):
+    points = np.random.default_rng(4).integers(-3, 4, (900, 4)) * np.array([1.0, 1, 1, -1])
+    vectors = {n: point for n, point in enumerate(points.tolist()) if any(point)}
+    table = frame(spark, list(vectors.items()), "vec_id long, embedding array<double>")
+    monkeypatch.setattr(descent, "BLOCK_BYTES", 1 << 17)
+    monkeypatch.setattr(neighbours, "_LEAST_REACH", 0)
+    index = GraphIndex.build(table)
+    assert_rows(index.search(table, 5), exact(vectors, vectors, 5))
+    assert index.search(table, 100, reach=1).count() == 100 * len(vectors)
+
+
+def test_lists_keep_their_best_distinct_items():
+    chance = np.random.default_rng(5)
+    scores = chance.normal(size=(50, 40)).astype(np.float32)
+    lists, offered = BestLists(50, 40, 6), np.zeros(scores.shape, bool)
+    for _ in range(4):
+        before = lists.items().tolist()
+        owners, items = chance.integers(50, size=200), chance.integers(40, size=200)
+        offered[owners, items] = True
+        lists.offer_pairs(owners, items, scores[owners, items])
+        lists.merge()
+        best = [[n for n in np.argsort(-row) if seen[n]][:6] for row, seen in zip(scores, offered)]
+        assert lists.items().tolist() == [row + [40] * (6 - len(row)) for row in best]
+        fresh = [n for row, old in zip(best, before) for n in row if n not in old]
+        assert lists.take_fresh(6)[1].tolist() == fresh
+
+
 def test_tables_without_a_second_row(spark):
     for rows in ([], [(0, [1.0])]):
         table = frame(spark, rows, SCHEMA)
